@@ -48,6 +48,7 @@ PRESETS = {
     "north_america_tags": Subscription(("en",), NORTH_AMERICA_BOX, (HASH,)),
     "north_america": Subscription(("en",), NORTH_AMERICA_BOX),
     "english": Subscription(("en",)),
+    "everything": Subscription(),
 }
 
 

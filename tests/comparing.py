@@ -1,8 +1,9 @@
 """Compare Spark results with DuckDB's, row by row and type by type."""
 
+import io
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -72,3 +73,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_table(df.toArrow(), run_sql(data_dir, sql))
+
+
+def physical_plan(df: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
