@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,9 +90,6 @@ def _stream(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
         return feeds.read_messages(spark, args.input, file_format=args.format)
     if table != "relay_lines":
         return stream_files(spark, args.input, schemas.TABLES[table], args.format)
-    if args.input.startswith("tcp://"):
-        host, _, port = args.input.removeprefix("tcp://").rpartition(":")
-        return feeds.read_socket_lines(spark, host, int(port))
     lines = feeds.read_lines(spark, args.input, file_format=args.format)
     return lines if args.port is None else feeds.on_port(lines, args.port)
 
@@ -114,8 +112,12 @@ def _feed_board(spark: SparkSession, args: Namespace) -> Job:
 
 def _line_board(spark: SparkSession, args: Namespace) -> Job:
     """keep a live board from relayed lines, landed as files or read from tcp://HOST:PORT"""
-    lines = _stream(spark, args, "relay_lines")
-    return boards.start_line_board(lines, _options(args), _RANKINGS[args.board], _publishers(args))
+    settings = (_options(args), _RANKINGS[args.board], _publishers(args))
+    source = urlsplit(args.input)
+    if source.scheme == "tcp":
+        lines = feeds.read_socket_lines(spark, source.hostname, source.port)
+        return boards.start_socket_board(lines, *settings)
+    return boards.start_line_board(_stream(spark, args, "relay_lines"), *settings)
 
 
 def _relay(spark: SparkSession, args: Namespace) -> Job:

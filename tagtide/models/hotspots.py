@@ -12,6 +12,7 @@ from tagtide.operators.filters import Box, filter_bbox
 from tagtide.storage.workspace import Steps, materialize
 
 _GLOBE = Box(-180.0, -90.0, 180.0, 90.0)
+_AXES = ("lon", "lat")
 _CELLS_PER_AXIS = 1024
 _MAX_PASSES = 500
 
@@ -22,7 +23,9 @@ class _Centre(NamedTuple):
 
 
 def _weighted_mean(axis: str) -> Column:
-    return F.sum(F.col(axis) * F.col("count")) / F.sum("count")
+    # The bounds undo floating-point error, so that the mean of one place is that place.
+    mean = F.sum(F.col(axis) * F.col("count")) / F.sum("count")
+    return F.least(F.greatest(mean, F.min(axis)), F.max(axis))
 
 
 def _nearest(centres: list[_Centre]) -> Column:
@@ -40,33 +43,30 @@ def _nearest(centres: list[_Centre]) -> Column:
     return F.array_min(F.array(*(option(*numbered) for numbered in enumerate(sorted(centres), 1))))
 
 
-def _first_centres(points: DataFrame, k: int, seed: int) -> list[_Centre]:
+def _first_centres(points: DataFrame, k: int, cell: float, seed: int) -> list[_Centre]:
     """k-means on a fine grid over the points, so that its many passes read a bounded table."""
-    extent = points.agg(F.greatest(*(F.max(axis) - F.min(axis) for axis in _Centre._fields)))
-    cell = (extent.first()[0] or 0.0) / _CELLS_PER_AXIS
     if cell == 0 or k == 1:
-        return [_Centre(0.0, 0.0)]
-    cells = points.groupBy(F.floor(F.col("lon") / cell), F.floor(F.col("lat") / cell)).agg(
-        array_to_vector(F.array(*map(_weighted_mean, _Centre._fields))).alias("features"),
+        return [_Centre(*points.agg(*(F.zeroifnull(F.min(axis)) for axis in _AXES)).first())]
+    cells = points.groupBy(*(F.floor(F.col(axis) / cell) for axis in _AXES)).agg(
+        array_to_vector(F.array(*map(_weighted_mean, _AXES))).alias("features"),
         F.sum("count").alias("weight"),
     )
-    model = KMeans(k=k, seed=seed, weightCol="weight", tol=cell).fit(
-        materialize(cells.select("features", "weight"))
-    )
+    k_means = KMeans(k=k, seed=seed, weightCol="weight", tol=cell / 4, maxIter=200)
+    model = k_means.fit(materialize(cells.select("features", "weight")))
     return [_Centre(*map(float, centre)) for centre in model.clusterCenters()]
 
 
-def find_hotspots(
-    posts: DataFrame, k: int = 20, tolerance: float = 0.1, seed: int = 1
-) -> DataFrame:
+def find_hotspots(posts: DataFrame, k: int = 20, seed: int = 1) -> DataFrame:
     """``k`` hotspots, or one per distinct place if there are fewer, numbered from west to east.
 
-    The first centres are refined on all places until each lies within ``tolerance`` degrees of
-    the mean of its posts. A centre that is missing or has no posts moves to the farthest place.
+    The first centres are refined on all places until each lies within one grid cell, at most
+    0.36 degrees, of the mean of its posts. A centre that is missing or has no posts moves to the
+    farthest place.
     """
-    points = materialize(filter_bbox(posts, _GLOBE).groupBy("lon", "lat").count())
-    wanted = min(k, points.count())
-    centres, steps = _first_centres(points, k, seed), Steps(posts.sparkSession)
+    points = materialize(filter_bbox(posts, _GLOBE).groupBy(*_AXES).count())
+    extent = F.zeroifnull(F.greatest(*(F.max(axis) - F.min(axis) for axis in _AXES)))
+    wanted, tolerance = points.agg(F.least(F.count("*"), F.lit(k)), extent / _CELLS_PER_AXIS).first()
+    centres, steps = _first_centres(points, k, tolerance, seed), Steps(posts.sparkSession)
     for _ in range(_MAX_PASSES):
         assigned = points.select("*", F.inline(F.array(_nearest(centres))))
         hotspots = steps.save(
@@ -76,7 +76,7 @@ def find_hotspots(
                 F.min("lat").alias("south"),
                 F.max("lon").alias("east"),
                 F.max("lat").alias("north"),
-                F.struct(*map(_weighted_mean, _Centre._fields)).alias("mean"),
+                F.struct(*map(_weighted_mean, _AXES)).alias("mean"),
             )
         )
         found = hotspots.take(k)

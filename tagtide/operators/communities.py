@@ -5,12 +5,14 @@ move nodes to better communities, shrink each community to a node, and repeat. H
 move at once, as a join and two aggregations.
 """
 
+from itertools import cycle, islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.counting import sum_by
 from tagtide.operators.graph import strengths
-from tagtide.storage.workspace import Steps
+from tagtide.storage.workspace import Steps, materialize
 
 
 def find_communities(
@@ -29,7 +31,7 @@ def find_communities(
     graphs, memberships = Steps(spark), Steps(spark)
     quality = _modularity(edges, total, resolution)
     while True:
-        labels = _move_nodes(edges, resolution / total, sweeps).select("node", "community")
+        labels = _move_nodes(edges, resolution / total, sweeps)
         edges = graphs.save(_shrink(edges, labels))
         gain = _modularity(edges, total, resolution) - quality
         if gain > 0:
@@ -53,31 +55,30 @@ def _shrink(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _move_nodes(edges: DataFrame, penalty: float, sweeps: int) -> DataFrame:
-    steps = Steps(edges.sparkSession)
-    labels = strengths(edges).withColumn("community", F.col("node"))
-    for sweep in range(sweeps):
-        labels = steps.save(_sweep(edges, labels, penalty, upward=sweep % 2 == 1))
-    return labels
-
+    """Start each node alone, and move it ``sweeps`` times to the adjacent community that gains
+    most. A sweep moves only toward greater or only toward lesser names, so no two nodes swap."""
+    nodes = materialize(strengths(edges).toDF("src", "strength"))
+    # An edge of weight 0 to itself makes staying at home one of every node's options.
+    staying = nodes.select("src", F.col("src").alias("dst"), F.lit(0).alias("weight"), "strength")
+    ties = materialize(staying.union(edges.where(F.col("src") != F.col("dst")).join(nodes, "src")))
+    is_home = F.bool_or(F.col("src") == F.col("dst"))
+    others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)
+    gain = F.sum("weight") - penalty * F.col("strength") * others
+    best = F.max(F.struct("gain", "is_home", "community")).community
+    home = F.max(F.when(F.col("is_home"), F.col("community")))
 
-def _sweep(edges: DataFrame, labels: DataFrame, penalty: float, upward: bool) -> DataFrame:
-    """Move every node to the adjacent community that gains most, or leave it where it is.
-
-    Moves go only to greater or only to lesser community names, so that no two nodes swap.
-    """
-    neighbours = edges.where(F.col("src") != F.col("dst")).join(
-        labels.select(F.col("node").alias("dst"), "community"), "dst"
-    )
-    staying = labels.select("node", "community", F.lit(0).alias("weight"))
-    ties = sum_by(staying.union(neighbours.select("src", "community", "weight")), ["node", "community"])
-    volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
-    option, home, strength = F.col("community"), F.col("home"), F.col("strength")
-    others = F.col("volume") - F.when(option == home, strength).otherwise(0)
-    gain = F.col("weight") - penalty * strength * others
-    return (
-        ties.join(volumes, "community")
-        .join(labels.withColumnRenamed("community", "home"), "node")
-        .where(option >= home if upward else option <= home)
-        .groupBy("node", "strength")
-        .agg(F.max(F.struct(gain, option == home, option)).community.alias("community"))
-    )
+    labels = nodes.withColumn("community", F.col("src"))
+    steps = Steps(edges.sparkSession)
+    for direction in islice(cycle([F.least, F.greatest]), sweeps):
+        volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
+        neighbours = labels.join(volumes, "community").select(
+            F.col("src").alias("dst"), "community", "volume"
+        )
+        labels = steps.save(
+            ties.join(neighbours, "dst")
+            .groupBy("src", "strength", "community", "volume")
+            .agg(gain.alias("gain"), is_home.alias("is_home"))
+            .groupBy("src", "strength")
+            .agg(direction(best, home).alias("community"))
+        )
+    return labels.select(F.col("src").alias("node"), "community")

@@ -24,15 +24,15 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_everywhere(df) else df.hint("merge")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Give a scan that has too few splits one partition per core, ahead of costly row work.
 
-    A large input has splits enough and is left alone, so this never shuffles much.
+    A large input has splits enough and is left alone, so this never shuffles much. A stream has
+    no splits to count, and is judged by the table it is ``sized_like``.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() * 2 > cores:
-        return df
-    return df.repartition(cores)
+    splits = (df if sized_like is None else sized_like).rdd.getNumPartitions()
+    return df if splits * 2 > cores else df.repartition(cores)
 
 
 def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:

@@ -4,13 +4,14 @@
 algorithm runs until it has converged and writes its state to the shared workspace as it goes.
 """
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.storage.tables import AppendTable
-from tagtide.storage.workspace import Steps, work_folder
+from tagtide.storage.workspace import Steps, materialize, work_folder
 
 _STEPS_PER_SAVE = 6
 _MAX_SAVES = 200
@@ -101,45 +102,31 @@ def smooth_over_neighbours(
     ``nodes`` holds ``(node, base, is_fixed)`` with ``base`` above 0; a fixed node's value is just
     its base, which may be 0. Returns ``(node, value)``.
 
-    Chebyshev acceleration needs about a third of the steps of plain iteration. The loop stops
-    when every equation holds to within ``tolerance * base``, which guarantees that every value
-    is within ``tolerance`` of its solution, relatively.
+    Each step carries momentum (second-order Richardson iteration), which saves about two thirds
+    of the steps. The loop stops when every equation holds to within ``tolerance * base``; that
+    guarantees that every value is within ``tolerance`` of its solution, relatively.
     """
-    spark = edges.sparkSession
     # Each node also gets an edge to itself that carries its own data through the aggregation,
     # so a step reads the state once and several steps chain into one plan.
     own = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), "base", "is_fixed")
-    terms = Steps(spark).save(edges.unionByName(own, allowMissingColumns=True))
-    state = nodes.select("node", F.col("base").alias("value"), F.col("base").alias("previous"))
-    steps, momentum = Steps(spark), None
+    terms = materialize(edges.unionByName(own, allowMissingColumns=True))
+    is_own, value, previous = F.col("base").isNotNull(), F.col("value"), F.col("previous")
+    mean = F.try_divide(F.sum(F.col("weight") * value), F.sum("weight"))
+    target = F.max("base") + F.zeroifnull(F.when(~F.bool_or("is_fixed"), damping * mean))
+    own_value, own_previous = F.max(F.when(is_own, value)), F.max(F.when(is_own, previous))
+    momentum = 2 / (1 + math.sqrt(1 - damping**2))
+    next_state = [
+        (own_previous + momentum * (target - own_previous)).alias("value"),
+        own_value.alias("previous"),
+        (F.abs(target - own_value) > tolerance * F.max("base")).alias("previous_is_off"),
+    ]
+
+    state = nodes.select("node", "base", "base").toDF("src", "value", "previous")
+    steps = Steps(edges.sparkSession)
     for _ in range(_MAX_SAVES):
         for _ in range(_STEPS_PER_SAVE):
-            state = _smoothing_step(terms, state, damping, momentum or 1.0)
-            momentum = 4 / (4 - damping**2 * (momentum or 2.0))
+            state = terms.join(state, "src").groupBy(F.col("dst").alias("src")).agg(*next_state)
         state = steps.save(state)
-        if state.where(F.col("previous_error") > tolerance * F.col("base")).isEmpty():
-            return state.select("node", F.col("previous").alias("value"))
+        if state.where("previous_is_off").isEmpty():
+            return state.select("src", "previous").toDF("node", "value")
     raise RuntimeError(f"values did not settle to within {tolerance} at damping {damping}")
-
-
-def _smoothing_step(terms: DataFrame, state: DataFrame, damping: float, momentum: float) -> DataFrame:
-    is_own = F.col("base").isNotNull()
-    gathered = (
-        terms.join(state.select(F.col("node").alias("src"), "value", "previous"), "src")
-        .groupBy(F.col("dst").alias("node"))
-        .agg(
-            F.try_divide(F.sum(F.col("weight") * F.col("value")), F.sum("weight")).alias("mean"),
-            F.max("base").alias("base"),
-            F.bool_or("is_fixed").alias("is_fixed"),
-            F.max(F.when(is_own, F.col("value"))).alias("value"),
-            F.max(F.when(is_own, F.col("previous"))).alias("previous"),
-        )
-    )
-    target = F.col("base") + F.zeroifnull(F.when(~F.col("is_fixed"), damping * F.col("mean")))
-    return gathered.select(
-        "node",
-        "base",
-        (F.col("previous") + momentum * (target - F.col("previous"))).alias("value"),
-        F.col("value").alias("previous"),
-        F.abs(target - F.col("value")).alias("previous_error"),
-    )

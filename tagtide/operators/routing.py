@@ -42,6 +42,14 @@ def _admits_language() -> Column:
     return _is_unset("languages") | F.array_contains("languages", F.col("lang"))
 
 
+def _with_offered_tokens(posts: DataFrame) -> DataFrame:
+    return posts.withColumn("_offered", F.coalesce(search_tokens("text"), F.array()))
+
+
+def _is_offered(wanted: Column) -> Column:
+    return has_all_tokens(F.col("_offered"), wanted)
+
+
 def _distinct_terms() -> Column:
     return F.array_distinct(F.array_compact(F.coalesce("track", F.array())))
 
@@ -56,7 +64,7 @@ def match_terms(posts: DataFrame, terms: DataFrame) -> DataFrame:
     wanted = terms.withColumn("_wanted", term_tokens(F.col("term")))
     index = broadcast_if_small(wanted.withColumn("_key", _anchor(F.col("_wanted"))))
     return (
-        with_computed(posts, "_offered", search_tokens("text"))
+        _with_offered_tokens(posts)
         .withColumn("_key", F.explode("_offered"))
         .join(index, "_key")
         .where(F.size(F.array_except("_wanted", "_offered")) == 0)
@@ -94,18 +102,15 @@ class SubscriptionIndex:
         )
         return by_term.union(by_cell).union(by_language).toDF("subscription_id", "_term_no", "_key")
 
-    def _candidates(self, posts: DataFrame, keys: Column) -> DataFrame:
-        """Posts with each index entry they hit, and ``_matches``: which of its terms match."""
-        hits = (
-            with_computed(posts, "_offered", search_tokens("text"))
-            .withColumn("_keys", keys)
-            .withColumn("_key", F.explode_outer("_keys"))
+    def _hits(self, posts: DataFrame, keys: Column) -> DataFrame:
+        """Posts with the rule of each index entry they hit, if it admits their language."""
+        return (
+            _with_offered_tokens(posts)
+            .withColumn("_key", F.explode(keys))
             .join(self._keys, "_key")
             .join(self._rules, "subscription_id")
             .where(_admits_language())
         )
-        matches = F.transform("_wanted", lambda wanted: has_all_tokens(F.col("_offered"), wanted))
-        return with_computed(hits, "_matches", matches)
 
     def route(self, posts: DataFrame) -> DataFrame:
         """One row per post and subscription it matches, with ``by_track`` and ``by_box``.
@@ -114,18 +119,15 @@ class SubscriptionIndex:
         term is kept, or the cell or language hit if no term matches, so no shuffle is needed to
         remove doubles.
         """
-        keys = F.concat(
-            F.coalesce("_offered", F.array()),
-            F.transform(point_cells(), _cell_key),
-            F.array(_language_key(F.col("lang")), F.lit(_ANY_LANGUAGE)),
-        )
+        other_keys = [*map(_cell_key, point_cells()), _language_key(F.col("lang"))]
+        keys = F.concat("_offered", F.array(*other_keys, F.lit(_ANY_LANGUAGE)))
+        by_track = F.col("_term_no") > 0
+        by_box = F.coalesce(in_box(F.col("box")), F.lit(False))
         return (
-            self._candidates(posts, keys)
-            .where(F.array_position("_matches", True) == F.col("_term_no"))
-            .withColumn("by_track", F.col("_term_no") > 0)
-            .withColumn("by_box", F.coalesce(in_box(F.col("box")), F.lit(False)))
-            .where(F.col("by_track") | F.col("by_box") | F.col("_language_only"))
-            .select("subscription_id", *posts.columns, "by_track", "by_box")
+            self._hits(posts, keys)
+            .where(by_track | by_box | F.col("_language_only"))
+            .where(F.array_position(F.transform("_wanted", _is_offered), True) == F.col("_term_no"))
+            .select("subscription_id", *posts.columns, by_track.alias("by_track"), by_box.alias("by_box"))
         )
 
     def count_items(self, posts: DataFrame, ranking: Ranking) -> DataFrame:
@@ -137,12 +139,13 @@ class SubscriptionIndex:
     def term_matches(self, posts: DataFrame) -> DataFrame:
         """One row per post and tracked ``term`` that matches it, within the subscription's
         languages. ``is_sole`` says that no other term of that subscription matches."""
+        position = F.col("_term_no") - 1
         return (
-            self._candidates(posts, F.col("_offered"))
-            .where(F.get("_matches", F.col("_term_no") - 1))
+            self._hits(posts, F.col("_offered"))
+            .where(_is_offered(F.get("_wanted", position)))
             .select(
                 "subscription_id",
-                F.get("_terms", F.col("_term_no") - 1).alias("term"),
-                (F.size(F.array_remove("_matches", False)) == 1).alias("is_sole"),
+                F.get("_terms", position).alias("term"),
+                (F.size(F.filter("_wanted", _is_offered)) == 1).alias("is_sole"),
             )
         )

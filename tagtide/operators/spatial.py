@@ -27,12 +27,12 @@ def _cell(grid: Column, x: Column, y: Column) -> Column:
     return (grid * _CELLS_PER_AXIS + x) * _CELLS_PER_AXIS + y
 
 
-def point_cells() -> Column:
-    """The cell of ``lon`` and ``lat`` in each grid; none for a post without a place."""
+def point_cells() -> list[Column]:
+    """The cell of ``lon`` and ``lat`` in each grid; null for a post without a place."""
     lon, lat = F.col("lon"), F.col("lat")
+    placed = lon.isNotNull() & lat.isNotNull()
     grids = map(F.lit, range(_GRIDS))
-    cells = F.array(*(_cell(grid, _index(lon, grid), _index(lat, grid)) for grid in grids))
-    return F.when(lon.isNotNull() & lat.isNotNull(), cells).otherwise(F.array())
+    return [F.when(placed, _cell(grid, _index(lon, grid), _index(lat, grid))) for grid in grids]
 
 
 def with_box_cells(boxes: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ class AreaIndex:
         """One row per post and area that it lies in, with the ``area_id``."""
         return (
             posts.dropna(subset=["lon", "lat"])
-            .withColumn("cell", F.explode(point_cells()))
+            .withColumn("cell", F.explode(F.array(*point_cells())))
             .join(self._cells, "cell")
             .where(in_box(F.col("box")))
             .select("area_id", *posts.columns)

@@ -12,7 +12,12 @@ from tagtide.sinks.publishers import Publisher, RecordingSender, console_sink, h
 from tagtide.sources.feeds import HASHTAG_PORT, REPEATS_PORT, on_port, read_messages
 from tagtide.sources.tables import read_table, stream_table, table_path
 from tagtide.storage.workspace import work_folder
-from tagtide.streaming.boards import start_feed_board, start_hourly_boards, start_line_board
+from tagtide.streaming.boards import (
+    start_feed_board,
+    start_hourly_boards,
+    start_line_board,
+    start_socket_board,
+)
 from tagtide.streaming.replay import replay
 from tagtide.streaming.runner import Job, JobOptions
 
@@ -69,6 +74,16 @@ def relay_repeated_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return _relay_board(lines, REPEATED_LINES, RecordingSender()).result()
 
 
+def socket_hashtag_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The board of the socket job, with the recorded relay lines in place of a live connection.
+
+    To read from a TCP endpoint, run ``tagtide line-board hashtags --input tcp://HOST:PORT``.
+    """
+    recorded = on_port(stream_table(spark, data_dir, "relay_lines"), HASHTAG_PORT)
+    publishers = _dry_run(RecordingSender())
+    return start_socket_board(recorded, JobOptions.one_off(spark), HASHTAGS, publishers).result()
+
+
 def publish_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last payload that a dashboard gets when it was down for the first one."""
     sender = RecordingSender(outages=1)

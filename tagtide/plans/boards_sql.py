@@ -38,6 +38,8 @@ LANGUAGE_HASHTAGS = _english_boards(FEED_POSTS)["language"]
 
 RELAY_HASHTAG_BOARD = board(RELAY_TAGS, "hashtag")
 
+SOCKET_HASHTAG_BOARD = RELAY_HASHTAG_BOARD
+
 RELAY_REPEATED_BOARD = board(
     "(SELECT line AS tweet FROM relay_lines WHERE port = 9008 AND line <> '')", "tweet", more_than=2
 )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.operators.distribution import spread
 from tagtide.operators.sentiment import Lexicon
-from tagtide.sources.tables import read_table
+from tagtide.sources.tables import read_table, stream_table
 
 
 def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
@@ -15,3 +15,8 @@ def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table on all cores, for queries whose work per row is costly."""
     return spread(read_table(spark, data_dir, name))
+
+
+def stream_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_spread`` as a stream."""
+    return spread(stream_table(spark, data_dir, name), read_table(spark, data_dir, name))

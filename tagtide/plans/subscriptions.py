@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.operators.boards import REPEATED_LINES
 from tagtide.operators.routing import SubscriptionIndex
-from tagtide.plans.inputs import read_spread
+from tagtide.plans.inputs import read_spread, stream_spread
 from tagtide.reports.subscriptions import boards_by_subscription, term_yield
-from tagtide.sources.tables import read_table, stream_table
+from tagtide.sources.tables import read_table
 from tagtide.streaming.boards import start_subscription_boards
 from tagtide.streaming.runner import JobOptions
 
@@ -20,7 +20,7 @@ def route_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_hashtags_by_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscription's live hashtag board."""
-    posts = stream_table(spark, data_dir, "posts")
+    posts = stream_spread(spark, data_dir, "posts")
     subscriptions = read_table(spark, data_dir, "subscriptions")
     return start_subscription_boards(posts, JobOptions.one_off(spark), subscriptions).result()
 

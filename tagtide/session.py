@@ -10,6 +10,8 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column makes each micro-batch's plan slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

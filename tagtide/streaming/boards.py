@@ -5,6 +5,7 @@ made from the previous board and those changes, so a batch costs the same after
 first day.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -17,7 +18,7 @@ from tagtide.operators.routing import SubscriptionIndex
 from tagtide.operators.sentiment import Scorer, filter_negative
 from tagtide.sinks.latest import LatestBoard
 from tagtide.sinks.publishers import Publisher, console_sink
-from tagtide.storage.tables import SnapshotTable
+from tagtide.storage.tables import AppendTable, SnapshotTable
 from tagtide.streaming.feed import audit_sink, unscored
 from tagtide.streaming.runner import Job, JobOptions
 
@@ -47,11 +48,32 @@ def start_line_board(
     ranking: Ranking = HASHTAGS,
     publishers: Sequence[Publisher] = (console_sink,),
 ) -> Job:
-    """Keep a board from relayed lines, read by ``read_lines`` or ``read_socket_lines``."""
+    """Keep a board from relayed lines that land as files."""
     job = Job(lines.sparkSession, f"{ranking.key}_board", options)
     return job.returning(keep_board(job, ranking.in_lines(lines), ranking, publishers).read)
 
 
+def start_socket_board(
+    lines: DataFrame,
+    options: JobOptions,
+    ranking: Ranking = HASHTAGS,
+    publishers: Sequence[Publisher] = (console_sink,),
+) -> Job:
+    """Keep a board from a source that cannot be read twice, such as ``read_socket_lines``.
+
+    Spark cannot resume such a source from a checkpoint. Every connection therefore gets a query
+    of its own that only appends to the table ``lines``, and the totals are kept from that table.
+    They survive a restart; only lines that were in flight are lost.
+    """
+    job = Job(lines.sparkSession, f"{ranking.key}_socket_board", options)
+    landed = AppendTable(job.spark, job.path_of("lines"), lines.schema)
+    first = max(landed.numbers(), default=-1) + 1
+    connection = f"connection_{uuid.uuid4().hex}"
+    job.run_batches(connection, lines, lambda batch, n: landed.append(batch, first + n))
+    latest = keep_board(job, ranking.in_lines(landed.stream()), ranking, publishers)
+    return job.returning(latest.read)
+
+
 def start_feed_board(
     messages: DataFrame,
     options: JobOptions,

@@ -64,7 +64,7 @@ class Landing:
         self._spark = spark
         self._name = name
         self.folder = folder / f"landing-{name}"
-        self.folder.mkdir()
+        self.folder.mkdir(parents=True)
 
     def add(self, rows: Sequence[dict]) -> None:
         hidden = self.folder / "_writing"

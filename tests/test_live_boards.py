@@ -15,7 +15,7 @@ from tagtide.plans.inputs import read_lexicon
 from tagtide.sinks.latest import LatestBoard
 from tagtide.sinks.publishers import RecordingSender, console_sink, http_sink, post_form
 from tagtide.sources.feeds import read_lines, read_messages, read_socket_lines
-from tagtide.streaming.boards import start_feed_board, start_line_board
+from tagtide.streaming.boards import start_feed_board, start_line_board, start_socket_board
 from tagtide.streaming.feed import ingest_batch, start_line_relay
 from tagtide.streaming.runner import Job
 from tests.building import Landing, message_rows
@@ -175,6 +175,15 @@ def test_socket_lines_look_like_landed_lines(spark, relay):
     assert count_by(HASHTAGS.in_lines(lines), "hashtag").isStreaming
 
 
+def test_the_socket_job_keeps_its_totals_from_one_connection_to_the_next(spark, options, tmp_path):
+    # A fresh folder stands in for each connection: its batches also start from 0.
+    for number, line in enumerate(["#a #b", "#a"]):
+        connection = Landing(spark, tmp_path / str(number), "relay_lines")
+        connection.add([{"line": line}])
+        job = start_socket_board(connection.stream(), options)
+    assert rows(job.result()) == [("#a", 2), ("#b", 1)]
+
+
 def test_payloads_escape_only_what_json_must(spark):
     board = spark.createDataFrame([("#é/😀 ", 2), ('#"a"\\\t\x01', 2), ("#b", 2**40)])
     assert rows(chart_payload(board)) == [
