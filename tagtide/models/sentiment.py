@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import words
-from tagtide.operators.deliveries import earliest_deliveries
+from tagtide.operators.deliveries import earliest_deliveries, rated_deliveries
 from tagtide.operators.distribution import with_computed
 from tagtide.operators.filters import english_texts
 from tagtide.operators.sentiment import NEGATORS
@@ -30,8 +30,8 @@ def with_ratings(posts: DataFrame, labels: DataFrame) -> DataFrame:
 
 def training_posts(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """The rated English posts that are not held out, each once."""
-    ratings = labels.where(~F.col("held_out")).select(F.col("post_id").alias("id"), "rating")
-    return english_texts(earliest_deliveries(posts.join(ratings, "id")))
+    rated = rated_deliveries(posts, labels.where(~F.col("held_out")))
+    return english_texts(earliest_deliveries(rated))
 
 
 def _with_terms(df: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from tagtide.functions.clock import utc_date
 from tagtide.functions.text import has_hash, hashtags, on_one_line, search_tokens, tokens
 from tagtide.operators.counting import first_per_group, sum_by, top_k
 from tagtide.operators.deliveries import earliest_deliveries
+from tagtide.operators.distribution import join_splitting_hot_keys
 from tagtide.storage.workspace import materialize
 
 
@@ -34,16 +35,19 @@ class TagSuggester:
         share = F.count("*") / max(examples.count(), 1)
         self._shares = materialize(by_tag.groupBy("hashtag").agg(share.alias("share")))
         word_posts = examples.select(F.explode("words").alias("word")).groupBy("word").count()
-        excess = F.col("together") - F.col("count") * F.col("share")
-        self._evidence = materialize(
+        together = (
             by_tag.withColumn("word", F.explode("words"))
             .groupBy("word", "hashtag")
             .agg(F.count("*").alias("together"))
             .where(F.col("together") > 1)
-            .join(word_posts, "word")
+        )
+        excess = F.col("together") - F.col("count") * F.col("share")
+        self._evidence = materialize(
+            join_splitting_hot_keys(together, word_posts, "word")
             .join(self._shares, "hashtag")
-            .select("word", "hashtag", "share", (excess / (F.col("count") + shrinkage)).alias("evidence"))
+            .withColumn("evidence", excess / (F.col("count") + shrinkage))
             .where(F.col("evidence") >= min_evidence)
+            .select("word", "hashtag", "share", "evidence")
         )
 
     def suggest(self, posts: DataFrame, k: int = 3) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.counting import sum_by
+from tagtide.operators.distribution import join_splitting_hot_keys
 from tagtide.operators.graph import strengths
 from tagtide.storage.workspace import Steps, materialize
 
@@ -71,7 +72,7 @@ def _move_nodes(edges: DataFrame, penalty: float, sweeps: int) -> DataFrame:
     steps = Steps(edges.sparkSession)
     for direction in islice(cycle([F.least, F.greatest]), sweeps):
         volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
-        neighbours = labels.join(volumes, "community").select(
+        neighbours = join_splitting_hot_keys(labels, volumes, "community").select(
             F.col("src").alias("dst"), "community", "volume"
         )
         labels = steps.save(

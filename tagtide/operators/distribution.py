@@ -1,4 +1,4 @@
-"""Helpers that decide where work runs: broadcasts, salted joins and spreading small inputs."""
+"""Helpers that decide where work runs: broadcasts, joins on hot keys, and small inputs."""
 
 from collections.abc import Callable
 
@@ -45,6 +45,18 @@ def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode_outer(F.array(value)))
 
 
+def join_splitting_hot_keys(
+    df: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """An equi-join in which adaptive execution is always free to split the hot keys of ``df``.
+
+    Spark leaves a skewed join whole if it shares its shuffle with a grouping by ``key`` just
+    before or after it. A second join key gives the join a shuffle of its own.
+    """
+    left, right = (side.withColumn("_hash", F.xxhash64(key)) for side in (df, lookup))
+    return left.join(right, ["_hash", key], how).drop("_hash")
+
+
 def join_group_summary(
     df: DataFrame,
     key: str,

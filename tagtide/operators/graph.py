@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.operators.distribution import join_splitting_hot_keys
 from tagtide.storage.tables import AppendTable
 from tagtide.storage.workspace import Steps, materialize, work_folder
 
@@ -39,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _is_star_forest(stars):
         stars = steps.save(_small_star(_large_star(stars)))
     sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("size"))
-    members = stars.join(sizes, "low").select("high", "low", "size")
+    members = join_splitting_hot_keys(stars, sizes, "low").select("high", "low", "size")
     return members.union(sizes.select("low", "low", "size")).toDF("node", "component", "size")
 
 
@@ -50,13 +51,14 @@ def _least_neighbours(stars: DataFrame) -> DataFrame:
 def _large_star(stars: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its least neighbour."""
     onward = _least_neighbours(stars).toDF("low", "least")
-    return stars.join(onward, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    handed = join_splitting_hot_keys(stars, onward, "low", "left")
+    return handed.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(stars: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the least of them."""
     other_end = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    tied = stars.join(_least_neighbours(stars), "high")
+    tied = join_splitting_hot_keys(stars, _least_neighbours(stars), "high")
     return tied.select(other_end.alias("high"), F.col("least").alias("low")).distinct()
 
 
@@ -125,7 +127,8 @@ def smooth_over_neighbours(
     steps = Steps(edges.sparkSession)
     for _ in range(_MAX_SAVES):
         for _ in range(_STEPS_PER_SAVE):
-            state = terms.join(state, "src").groupBy(F.col("dst").alias("src")).agg(*next_state)
+            sent = join_splitting_hot_keys(terms, state, "src")
+            state = sent.groupBy(F.col("dst").alias("src")).agg(*next_state)
         state = steps.save(state)
         if state.where("previous_is_off").isEmpty():
             return state.select("src", "previous").toDF("node", "value")

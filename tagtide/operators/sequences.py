@@ -1,6 +1,6 @@
 """Order-dependent operators that stay parallel when one key holds most of the rows.
 
-A plain window sends all rows of a key to one task. These first cut each key's history into time
+A plain window sends all rows of a key to one task. These first cut each key's history into
 slices, work inside the slices, and connect them through one summary row per slice.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import micros_between, slot
+from tagtide.storage.workspace import materialize
 
 _AGGREGATES = {
     "sum": (F.sum, lambda carried, within: F.zeroifnull(carried) + F.zeroifnull(within)),
@@ -19,6 +20,15 @@ _AGGREGATES = {
 }
 
 
+def with_even_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``slice``, which cuts the rows in ``order`` into runs of about equal length.
+
+    Unlike slices of time, these also split a burst. Their bounds come from a sample, so the
+    result is stored to keep them the same for every reader.
+    """
+    return materialize(df.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+
+
 def with_running(
     df: DataFrame,
     name: str,
@@ -26,15 +36,15 @@ def with_running(
     value: Column,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    time_slice: Column,
+    slice_no: Column,
 ) -> DataFrame:
     """Add the running ``kind`` of ``value`` over each key's rows in ``order``, this row included.
 
-    ``time_slice`` must never decrease along ``order``. Keys must not be null.
+    ``slice_no`` must never decrease along ``order``. Keys must not be null.
     """
     aggregate, combine = _AGGREGATES[kind]
     slice_keys = [*keys, "_slice"]
-    sliced = df.withColumn("_slice", time_slice)
+    sliced = df.withColumn("_slice", slice_no)
     earlier_slices = (
         Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -43,7 +53,8 @@ def with_running(
         .agg(aggregate(value).alias("_carried"))
         .withColumn("_carried", aggregate("_carried").over(earlier_slices))
     )
-    so_far = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         sliced.withColumn("_within", aggregate(value).over(so_far))
         .join(carried, slice_keys)

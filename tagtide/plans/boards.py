@@ -59,7 +59,8 @@ def language_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _relay_board(lines: DataFrame, ranking: Ranking, sender: RecordingSender) -> Job:
-    return replay(lines, partial(start_line_board, ranking=ranking, publishers=_dry_run(sender)))
+    start = partial(start_line_board, ranking=ranking, publishers=_dry_run(sender))
+    return replay(lines, start, restart_halfway=True)
 
 
 def relay_hashtag_board(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,7 +104,7 @@ def crowded_texts(posts: DataFrame, within: int = 10 * MINUTE, min_authors: int
         F.col("change"),
         keys=["text_id"],
         order=["at"],
-        time_slice=floor_div(F.col("at"), 10 * SECOND),
+        slice_no=floor_div(F.col("at"), 10 * SECOND),
     )
     peaks = (
         crowds.where(F.col("crowd") >= min_authors)

@@ -153,6 +153,6 @@ def _links_across_borders(points: DataFrame, within: int) -> DataFrame:
         F.col("far"),
         keys=["border"],
         order=["x"],
-        time_slice=floor_div(F.col("x"), max(1, within // _SLICES_PER_CELL)),
+        slice_no=floor_div(F.col("x"), max(1, within // _SLICES_PER_CELL)),
     )
     return swept.where(F.col("lowest.y") <= F.col("near.y")).select("near.user_id", "lowest.user_id")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tagtide.functions.text import HASH, fingerprint, has_hash, hashtags
 from tagtide.operators import graph
 from tagtide.operators.communities import find_communities
-from tagtide.operators.counting import sum_by
+from tagtide.operators.counting import count_by, sum_by
+from tagtide.operators.deliveries import rated_deliveries
 from tagtide.operators.routing import tracked_terms
 from tagtide.storage.workspace import materialize
 
@@ -60,28 +61,24 @@ class TagGraph:
         )
         return sum_by(pairs, ["src", "dst"])
 
+    def _links_with_rows(self) -> DataFrame:
+        with_src = self.links.join(self._tag_rows.toDF("src", "src_rows"), "src")
+        return with_src.join(self._tag_rows.toDF("dst", "dst_rows"), "dst")
+
     def pairs(self) -> DataFrame:
         """Each link with its ``lift``: how many times more often than by chance it occurs."""
         by_chance = F.col("src_rows").cast("double") * F.col("dst_rows")
         lift = F.col("weight").cast("double") * self._tagged_rows.scalar() / by_chance
-        return (
-            self.links.join(self._tag_rows.toDF("src", "src_rows"), "src")
-            .join(self._tag_rows.toDF("dst", "dst_rows"), "dst")
-            .select("src", "dst", "weight", lift)
-            .toDF("hashtag_a", "hashtag_b", "pair_count", "lift")
-        )
+        pairs = self._links_with_rows().select("src", "dst", "weight", lift)
+        return pairs.toDF("hashtag_a", "hashtag_b", "pair_count", "lift")
 
     def clusters(self, one_in: int = 20) -> DataFrame:
         """Stories: tags joined by chains of strong links. A link is strong if at least one in
         ``one_in`` of the posts with either tag holds both."""
         either = F.col("src_rows") + F.col("dst_rows") - F.col("weight")
-        strong = (
-            self.links.join(self._tag_rows.toDF("src", "src_rows"), "src")
-            .join(self._tag_rows.toDF("dst", "dst_rows"), "dst")
-            .where(F.col("weight") * one_in >= either)
-            .select("src", "dst")
-        )
-        degrees = strong.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").count()
+        is_strong = F.col("weight") * one_in >= either
+        strong = self._links_with_rows().where(is_strong).select("src", "dst")
+        degrees = count_by(strong.select(F.explode(F.array("src", "dst")).alias("node")), "node")
         return (
             graph.connected_components(strong)
             .join(degrees, "node")
@@ -106,9 +103,9 @@ class TagGraph:
     def near_tracked(self, subscriptions: DataFrame) -> DataFrame:
         """The tags that links lead to from a tracked tag, with the distance and the nearest one."""
         tracked = tracked_terms(subscriptions).where(F.col("term") != HASH)
-        seeds = self.edges.join(tracked, F.col("src") == F.col("term"), "left_semi")
-        reached = graph.nearest_seeds(self.edges, seeds.select(F.col("src").alias("node")))
-        return reached.toDF("hashtag", "hops", "nearest_seed")
+        linked = self.edges.select(F.col("src").alias("node")).distinct()
+        seeds = linked.join(tracked, F.col("node") == F.col("term"))
+        return graph.nearest_seeds(self.edges, seeds).toDF("hashtag", "hops", "nearest_seed")
 
     def negativity(
         self, posts: DataFrame, labels: DataFrame, min_rated: int = 3, damping: float = DAMPING
@@ -118,9 +115,8 @@ class TagGraph:
         A tag in ``min_rated`` rated posts is a seed and gets their share of negative ratings.
         Every other tag leans from neutral toward the mean of its neighbours.
         """
-        ratings = labels.select(F.col("post_id").alias("id"), "rating")
         seeds = (
-            _with_tag_set(posts.join(ratings, "id"))
+            _with_tag_set(rated_deliveries(posts, labels))
             .select(F.explode("tags").alias("node"), "rating")
             .groupBy("node")
             .agg(F.count("*").alias("rated"), F.count_if(F.col("rating") == -1).alias("negative"))

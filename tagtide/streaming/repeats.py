@@ -70,19 +70,22 @@ def start_repeat_alerts(
     return job.returning(alerts.read)
 
 
-def start_expiring_counts(lines: DataFrame, options: JobOptions, quiet: int = 10 * MINUTE) -> Job:
+def start_expiring_counts(
+    lines: DataFrame, options: JobOptions, quiet: int = 10 * MINUTE, disorder: int = 0
+) -> Job:
     """Count repeated lines in runs, and forget a line once it is ``quiet`` microseconds old.
 
     Expired runs are appended to ``runs`` and leave the state, so state holds only recent lines.
     The result also holds the runs still in the state, and tells both apart by ``expired``.
+    A line may land up to ``disorder`` microseconds of ``received_at`` behind an earlier batch.
     """
     job = Job(lines.sparkSession, "expiring_counts", options)
     closed = AppendTable(job.spark, job.path_of("runs"), RUNS)
-    # The smallest possible delay keeps a run open for a line that comes exactly at its end.
+    # One more millisecond keeps a run open for a line that comes exactly at its end.
     # Empty lines are dropped only on output, so that they move the clock too.
     runs = (
         lines.select(F.col("line").alias("tweet"), "received_at")
-        .withWatermark("received_at", "1 millisecond")
+        .withWatermark("received_at", f"{disorder} microseconds 1 millisecond")
         .groupBy("tweet", F.session_window("received_at", f"{quiet} microseconds"))
         .agg(
             F.count("*").alias("tweet_count"),

@@ -1,37 +1,64 @@
 """Backfill a streaming job from an archived table, in arrival order."""
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.clock import floor_div
 from tagtide.storage.tables import AppendTable
 from tagtide.storage.workspace import work_folder
 from tagtide.streaming.runner import Job, JobOptions
 
+_BATCH_ROWS_PER_CORE = 2_000_000
 
-def arrival_periods(table: DataFrame, periods: int) -> Iterator[DataFrame]:
-    """Cut a table into equally long periods of ``received_at``. Some may be empty."""
-    arrival = F.col("received_at")
-    first, last = table.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
-    first, last = first or 0, last or 0
-    cuts = [first + (last + 1 - first) * period // periods for period in range(periods + 1)]
-    for start, end in pairwise(F.timestamp_micros(F.lit(cut)) for cut in cuts):
-        yield table.where((arrival >= start) & (arrival < end))
 
+class _Tape:
+    """A table cut into equally long periods of ``received_at``, which land one at a time."""
 
-def replay(table: DataFrame, start: Callable[[DataFrame, JobOptions], Job], periods: int = 2) -> Job:
-    """Land the table period by period, and after each let the job catch up and stop.
+    def __init__(self, table: DataFrame, batch_rows: int):
+        spark = table.sparkSession
+        arrival = F.unix_micros("received_at")
+        first, last, rows = table.agg(
+            F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival)), F.count("*")
+        ).first()
+        self.periods = range(max(2, rows // batch_rows))
+        period = floor_div(arrival - first, (last - first) // len(self.periods) + 1)
+        self.landing = AppendTable(spark, work_folder(spark, "replay"), table.schema)
+        self._staged = self.landing.folder.stage(table.withColumn("period", period), ["period"])
 
-    ``start`` is a job's start function. Every period but the first resumes from the checkpoint,
-    just as a scheduled catch-up run does.
+    def land(self, period: int) -> None:
+        """Make a period's rows appear, all at once. An idle period lands as an empty batch."""
+        staged = f"{self._staged}/period={period}"
+        if self.landing.folder.exists(staged):
+            self.landing.folder.rename(staged, self.landing.piece(period))
+        else:
+            self.landing.append(self.landing.read_pieces([]), period)
+
+
+def replay(
+    table: DataFrame,
+    start: Callable[[DataFrame, JobOptions], Job],
+    restart_halfway: bool = False,
+    batch_rows: int | None = None,
+) -> Job:
+    """Run the job that ``start`` starts over the table, and return it once it has stopped.
+
+    The job sees two or more batches in order of ``received_at``, of about ``batch_rows`` rows; by
+    default that follows the size of the cluster. ``restart_halfway`` rehearses a recovery: the job
+    is stopped after half of the batches and resumed from its checkpoint.
     """
     spark = table.sparkSession
-    options = JobOptions.one_off(spark)
-    landing = AppendTable(spark, work_folder(spark, "replay"), table.schema)
-    for period, rows in enumerate(arrival_periods(table, periods)):
-        landing.append(rows, period)
-        job = start(landing.stream(split_backlog=False), options)
-    landing.discard(range(periods))
+    tape = _Tape(table, batch_rows or spark.sparkContext.defaultParallelism * _BATCH_ROWS_PER_CORE)
+    options = replace(JobOptions.one_off(spark), interval="0 seconds", drain=False)
+    half = len(tape.periods) // 2
+    for run in [tape.periods[:half], tape.periods[half:]] if restart_halfway else [tape.periods]:
+        job = start(tape.landing.stream(split_backlog=False), options)
+        try:
+            for period in run:
+                tape.land(period)
+                job.catch_up()
+        finally:
+            job.stop()
     return job

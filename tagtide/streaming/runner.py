@@ -139,6 +139,11 @@ class Job:
         """What the job's main table holds now."""
         return self._read_result()
 
+    def catch_up(self) -> None:
+        """Block until the job has worked off all input that has landed."""
+        for query in self.queries:
+            query.processAllAvailable()
+
     def wait(self) -> None:
         """Block until any query ends, stop the others, and raise its error if it failed."""
         try:

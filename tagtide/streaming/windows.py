@@ -44,13 +44,18 @@ def start_sliding_counts(
 
 
 def start_on_time_counts(
-    posts: DataFrame, options: JobOptions, length: int = 10 * MINUTE, grace: int = 10 * MINUTE
+    posts: DataFrame,
+    options: JobOptions,
+    length: int = 10 * MINUTE,
+    grace: int = 10 * MINUTE,
+    disorder: int = 0,
 ) -> Job:
     """Count hashtags per window of posting time, and close each window ``grace`` after its end.
 
     Closed windows are appended to ``windows`` once and never revised. Posts that came after
     their window's closing time, or have no ``ts``, go to ``set_aside``. The result also holds
-    the windows that are still open. Posts must land in arrival order.
+    the windows that are still open. A post must not land more than ``disorder`` microseconds of
+    ``received_at`` behind a post of an earlier batch.
     """
     job = Job(posts.sparkSession, "on_time_counts", options)
     late = micros_between(slot_start("ts", length), "received_at") >= length + grace
@@ -61,7 +66,7 @@ def start_on_time_counts(
 
     # A post dated in the future must not close windows early. Spark follows the slower of two
     # watermarks, so a second input that carries arrival times and no rows holds it back.
-    delay = f"{grace} microseconds"
+    delay = f"{grace + disorder} microseconds"
     tags = post_hashtags(posts.where(~late)).select("ts", "hashtag").withWatermark("ts", delay)
     arrivals = posts.select(F.col("received_at").alias("ts")).withWatermark("ts", delay)
     paced = tags.unionByName(arrivals.where(F.col("ts").isNull()), allowMissingColumns=True)

@@ -7,10 +7,11 @@ import pytest
 from tagtide.streaming.dashboards import start_dashboard_state
 from tagtide.streaming.deletions import start_totals_after_deletes
 from tagtide.streaming.repeats import start_expiring_counts, start_repeat_alerts
-from tagtide.streaming.replay import arrival_periods
+from tagtide.streaming.replay import replay
+from tagtide.streaming.runner import Job
 from tagtide.streaming.totals import NewValues, start_hashtag_fold
 from tagtide.streaming.windows import start_on_time_counts
-from tests.building import Landing, at, frame, message_rows, posts_of
+from tests.building import Landing, at, frame, message_rows
 from tests.comparing import rows
 
 
@@ -111,6 +112,14 @@ def test_refused_updates_are_set_aside(spark, tmp_path, options):
     assert rows(refused.select("request_id", "status")) == [(1, 400), (2, 500)]
 
 
-def test_a_replay_keeps_simultaneous_rows_together(spark):
-    periods = arrival_periods(posts_of(spark, ["a", "b"]), 3)
-    assert sorted(period.count() for period in periods) == [0, 0, 2]
+def test_a_replay_delivers_periods_in_order_and_keeps_ties_together(spark):
+    batches = []
+
+    def start(lines, options):
+        job = Job(spark, "recorder", options)
+        job.run_batches("record", lines.select("line"), lambda df, _: batches.append(rows(df)))
+        return job
+
+    table = frame(spark, "relay_lines", _lines((39, "d"), (10, "b"), (0, "a"), (10, "c")))
+    replay(table, start, restart_halfway=True, batch_rows=1)
+    assert batches == [[("a",)], [("b",), ("c",)], [], [("d",)]]
