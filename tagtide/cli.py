@@ -122,8 +122,9 @@ def _line_board(spark: SparkSession, args: Namespace) -> Job:
 
 def _relay(spark: SparkSession, args: Namespace) -> Job:
     """pass the feed's subscribed posts on as lines"""
-    messages, subscription = _stream(spark, args, "feed_messages"), _subscription(args, PRESETS["wide"])
-    return feed.start_line_relay(messages, _options(args), subscription, args.port or feeds.HASHTAG_PORT)
+    messages = _stream(spark, args, "feed_messages")
+    subscription, port = _subscription(args, PRESETS["wide"]), args.port or feeds.HASHTAG_PORT
+    return feed.start_line_relay(messages, _options(args), subscription, port)
 
 
 def _negative_audit(spark: SparkSession, args: Namespace) -> Job:
@@ -247,7 +248,7 @@ def build_parser() -> ArgumentParser:
 
     def command(name: str, run: Callable, *groups: str) -> ArgumentParser:
         parents = [shared[group] for group in groups]
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        added = commands.add_parser(name, parents=parents, help=run.__doc__)
         added.set_defaults(run=run)
         return added
 

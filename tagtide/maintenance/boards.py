@@ -40,7 +40,8 @@ def all_boards(
 
     def entry(name: str, board: Board) -> Column:
         counts = F.col("polarity") < 0 if board.negative_only else F.lit(True)
-        return F.struct(F.lit(name).alias("board"), F.when(counts, F.col(f"_{name}")).alias("items"))
+        items = F.when(counts, F.col(f"_{name}"))
+        return F.struct(F.lit(name).alias("board"), items.alias("items"))
 
     entries = rows.select(F.inline(F.array(*(entry(*named) for named in boards.items()))))
     counts = count_by(entries.withColumn("label", F.explode("items")), "label", per=["board"])

@@ -40,7 +40,9 @@ def train_and_rate(posts: DataFrame, labels: DataFrame, output: str) -> DataFram
     return ratings.read()
 
 
-def extend_lexicon(posts: DataFrame, labels: DataFrame, lexicon: DataFrame, output: str) -> DataFrame:
+def extend_lexicon(
+    posts: DataFrame, labels: DataFrame, lexicon: DataFrame, output: str
+) -> DataFrame:
     """Learn word polarities, and store at ``output`` the words that the lexicon lacks.
 
     Returns all learned words, with the lexicon's ``known_polarity`` for comparison.
@@ -53,5 +55,6 @@ def extend_lexicon(posts: DataFrame, labels: DataFrame, lexicon: DataFrame, outp
     )
     missing = learned.where(F.col("known_polarity").isNull())
     polarity = F.col("learned_polarity").cast("decimal(3,2)")
-    SnapshotTable(posts.sparkSession, output, NEW_WORDS).replace(missing.withColumn("polarity", polarity))
+    new_words = SnapshotTable(posts.sparkSession, output, NEW_WORDS)
+    new_words.replace(missing.withColumn("polarity", polarity))
     return learned

@@ -69,7 +69,9 @@ class HashtagTotals:
         merged = (
             totals.union(added)
             .groupBy("hashtag")
-            .agg(F.sum("hashtag_count").alias("hashtag_count"), F.max("last_load").alias("last_load"))
+            .agg(
+                F.sum("hashtag_count").alias("hashtag_count"), F.max("last_load").alias("last_load")
+            )
         )
         self._table.replace(merged, notes={"loads": sorted([*applied, load_day.isoformat()])})
 

@@ -65,7 +65,8 @@ def find_hotspots(posts: DataFrame, k: int = 20, seed: int = 1) -> DataFrame:
     """
     points = materialize(filter_bbox(posts, _GLOBE).groupBy(*_AXES).count())
     extent = F.zeroifnull(F.greatest(*(F.max(axis) - F.min(axis) for axis in _AXES)))
-    wanted, tolerance = points.agg(F.least(F.count("*"), F.lit(k)), extent / _CELLS_PER_AXIS).first()
+    places, tolerance = points.agg(F.count("*"), extent / _CELLS_PER_AXIS).first()
+    wanted = min(k, places)
     centres, steps = _first_centres(points, k, tolerance, seed), Steps(posts.sparkSession)
     for _ in range(_MAX_PASSES):
         assigned = points.select("*", F.inline(F.array(_nearest(centres))))

@@ -101,7 +101,7 @@ class SentimentModel:
 
 
 def held_out_accuracy(predictions: DataFrame) -> dict:
-    """How many held-out posts there are, the share rated right, and the commonest rating's share."""
+    """The number of held-out posts, the share rated right, and the commonest rating's share."""
     per_rating = (
         predictions.where("held_out")
         .groupBy("rating")

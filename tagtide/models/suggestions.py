@@ -70,7 +70,7 @@ class TagSuggester:
 
 
 def suggest_for_last_day(posts: DataFrame, k: int = 3) -> DataFrame:
-    """Learn from all posts received before the last UTC date, and suggest for those of that date."""
+    """Learn from the posts received before the last UTC date; suggest for those of that date."""
     last_day = F.lit(posts.agg(utc_date(F.max("received_at"))).first()[0])
     once = earliest_deliveries(posts.select("id", "received_at", "text")).dropna(subset=["text"])
     suggester = TagSuggester(once.where(utc_date("received_at") < last_day))

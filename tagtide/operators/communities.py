@@ -17,7 +17,7 @@ from tagtide.storage.workspace import Steps, materialize
 
 
 def find_communities(
-    edges: DataFrame, resolution: float = 1.0, sweeps: int = 4, min_gain: float = 0.005
+    edges: DataFrame, resolution: float = 1.0, sweeps: int = 3, min_gain: float = 0.005
 ) -> DataFrame:
     """``(node, community)`` for ``(src, dst, weight)`` edges in both directions.
 
@@ -25,7 +25,7 @@ def find_communities(
     moves, until that raises modularity by less than ``min_gain``.
     """
     spark = edges.sparkSession
-    membership = edges.select(F.col("src").alias("node"), F.col("src").alias("community")).distinct()
+    membership = edges.select("src", "src").toDF("node", "community").distinct()
     total = edges.agg(F.sum("weight")).first()[0]
     if total is None:
         return membership

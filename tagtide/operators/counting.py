@@ -13,7 +13,8 @@ REPEAT_THRESHOLD = 2
 
 def split_lines(posts: DataFrame) -> DataFrame:
     """One row per transmitted ``line`` of each post, numbered from 1 in ``line_no``."""
-    numbered = posts.select("*", F.posexplode(text.transmitted_lines("text")).alias("line_no", "line"))
+    pieces = F.posexplode(text.transmitted_lines("text"))
+    numbered = posts.select("*", pieces.alias("line_no", "line"))
     return numbered.withColumn("line_no", F.col("line_no") + 1)
 
 

@@ -127,7 +127,8 @@ class SubscriptionIndex:
             self._hits(posts, keys)
             .where(by_track | by_box | F.col("_language_only"))
             .where(F.array_position(F.transform("_wanted", _is_offered), True) == F.col("_term_no"))
-            .select("subscription_id", *posts.columns, by_track.alias("by_track"), by_box.alias("by_box"))
+            .withColumns({"by_track": by_track, "by_box": by_box})
+            .select("subscription_id", *posts.columns, "by_track", "by_box")
         )
 
     def count_items(self, posts: DataFrame, ranking: Ranking) -> DataFrame:

@@ -88,7 +88,8 @@ def socket_hashtag_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last payload that a dashboard gets when it was down for the first one."""
     sender = RecordingSender(outages=1)
-    _relay_board(on_port(read_table(spark, data_dir, "relay_lines"), HASHTAG_PORT), HASHTAGS, sender)
+    lines = on_port(read_table(spark, data_dir, "relay_lines"), HASHTAG_PORT)
+    _relay_board(lines, HASHTAGS, sender)
     return spark.sql("SELECT :label AS label, :data AS data", args=sender.payloads[-1])
 
 

@@ -22,7 +22,8 @@ def _english_boards(posts: str) -> dict[str, str]:
         uses = f"(SELECT unnest({TAGS}) AS hashtag FROM {rows} WHERE lang = 'en' AND {condition})"
         return board(uses, "hashtag")
 
-    lines = f"(SELECT unnest({LINES}) AS tweet FROM {posts} WHERE lang = 'en' AND {IN_NORTH_AMERICA})"
+    lines = f"""(
+        SELECT unnest({LINES}) AS tweet FROM {posts} WHERE lang = 'en' AND {IN_NORTH_AMERICA})"""
     return {
         "trending": tags(posts, IN_WIDE_BOX),
         "negative": tags(scored(posts), "polarity < 0"),

@@ -19,7 +19,8 @@ _REQUESTS = f"""(
 
 _CHANGES = f"""(
     SELECT board_id, request_id AS set_by, received_at AS set_at,
-           CASE WHEN accepted THEN labels END AS labels, CASE WHEN accepted THEN counts END AS counts
+           CASE WHEN accepted THEN labels END AS labels,
+           CASE WHEN accepted THEN counts END AS counts
     FROM {_REQUESTS} WHERE accepted OR route = '/')"""
 
 DASHBOARD_STATE = f"""

@@ -48,7 +48,8 @@ def negative_post_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_feed_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after the feed's new posts, edits and delete notices are applied."""
     archive = Archive(spark, work_folder(spark, "archive"))
-    archive.merge(read_spread(spark, data_dir, "feed_messages"), read_table(spark, data_dir, "posts"))
+    messages = read_spread(spark, data_dir, "feed_messages")
+    archive.merge(messages, archived=read_table(spark, data_dir, "posts"))
     return archive.read()
 
 

@@ -9,7 +9,8 @@ from tagtide.sources.tables import read_table, stream_table
 
 def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """The scorer made from the ``lexicon`` and ``intensifiers`` tables."""
-    return Lexicon(read_table(spark, data_dir, "lexicon"), read_table(spark, data_dir, "intensifiers"))
+    polarities = read_table(spark, data_dir, "lexicon")
+    return Lexicon(polarities, read_table(spark, data_dir, "intensifiers"))
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

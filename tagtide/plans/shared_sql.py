@@ -44,7 +44,8 @@ def boards(occurrences: str, per: str, key: str, more_than: int = 0) -> str:
                CAST(row_number() OVER (PARTITION BY {per} ORDER BY count(*) DESC, {key}) AS INT)
                    AS place,
                {key}, count(*) AS {key}_count
-        FROM {occurrences} GROUP BY {per}, {key} HAVING count(*) > {more_than} QUALIFY place <= 10"""
+        FROM {occurrences} GROUP BY {per}, {key} HAVING count(*) > {more_than}
+        QUALIFY place <= 10"""
 
 
 def chart(hashtag_board: str) -> str:
@@ -65,7 +66,8 @@ def payload(hashtag_board: str) -> str:
 
 def tokens(text: str) -> str:
     """The lower-cased runs of letters and digits of a text."""
-    return rf"list_transform(regexp_extract_all({text}, '[\p{{L}}\p{{N}}]+'), lambda run: lower(run))"
+    runs = rf"regexp_extract_all({text}, '[\p{{L}}\p{{N}}]+')"
+    return f"list_transform({runs}, lambda run: lower(run))"
 
 
 # Whether ``term`` matches a row that has ``text`` and its tokens as ``offered``.
@@ -81,7 +83,8 @@ def word_scores(rows: str) -> str:
             SELECT text, regexp_extract_all(lower(text), '[a-z]+(?:''[a-z]+)?') AS words
             FROM (SELECT DISTINCT text FROM {rows})),
         placed AS (
-            SELECT text, word, lag(word) OVER reading AS before, lag(word, 2) OVER reading AS before2
+            SELECT text, word,
+                   lag(word) OVER reading AS before, lag(word, 2) OVER reading AS before2
             FROM (SELECT text, unnest(words) AS word, generate_subscripts(words, 1) AS n FROM split)
             WINDOW reading AS (PARTITION BY text ORDER BY n))
         SELECT text, placed.word, subjectivity,

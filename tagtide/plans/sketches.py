@@ -38,6 +38,7 @@ def approx_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hashtag_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each saved hashtag occurs in the archive, from one stored sketch."""
     count_min = CountMin()
-    sketch = _stored(count_min.build(post_hashtags(read_table(spark, data_dir, "posts")), "hashtag"))
+    occurrences = post_hashtags(read_table(spark, data_dir, "posts"))
+    sketch = _stored(count_min.build(occurrences, "hashtag"))
     asked = read_table(spark, data_dir, "saved_totals").select("hashtag")
     return count_min.estimate(sketch, asked, "hashtag")

@@ -39,7 +39,8 @@ def filter_track(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts of the wide subscription: English, and either tagged or in the wide box."""
-    return filters.filter_subscription(read_table(spark, data_dir, "posts"), filters.PRESETS["wide"])
+    posts = read_table(spark, data_dir, "posts")
+    return filters.filter_subscription(posts, filters.PRESETS["wide"])
 
 
 def filter_negative(spark: SparkSession, data_dir: str) -> DataFrame:

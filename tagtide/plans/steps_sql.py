@@ -32,7 +32,8 @@ FILTER_SUBSCRIPTION = f"""
     SELECT * FROM posts WHERE lang = 'en' AND (contains(text, '#') OR {IN_WIDE_BOX})"""
 
 FILTER_NEGATIVE = f"""
-    SELECT id, received_at, text, polarity, subjectivity FROM {scored("posts")} WHERE polarity < 0"""
+    SELECT id, received_at, text, polarity, subjectivity
+    FROM {scored("posts")} WHERE polarity < 0"""
 
 SPLIT_LINES = f"""
     SELECT id, received_at, CAST(generate_subscripts(lines, 1) AS INT) AS line_no,

@@ -28,7 +28,8 @@ def top_hashtags_by_subscription(spark: SparkSession, data_dir: str) -> DataFram
 def repeated_texts_by_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscription's board of repeated lines."""
     posts = read_spread(spark, data_dir, "posts")
-    return boards_by_subscription(posts, read_table(spark, data_dir, "subscriptions"), REPEATED_LINES)
+    subscriptions = read_table(spark, data_dir, "subscriptions")
+    return boards_by_subscription(posts, subscriptions, REPEATED_LINES)
 
 
 def track_term_yield(spark: SparkSession, data_dir: str) -> DataFrame:

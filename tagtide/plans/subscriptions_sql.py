@@ -16,7 +16,7 @@ _MATCHED_TEXTS = f"""(
 
 _ROUTED = f"""(
     SELECT *, matched IS NOT NULL AS by_track,
-           coalesce(lon BETWEEN box.west AND box.east AND lat BETWEEN box.south AND box.north, false)
+           (lon BETWEEN box.west AND box.east AND lat BETWEEN box.south AND box.north) IS TRUE
                AS by_box
     FROM {_ADMITTED} LEFT JOIN {_MATCHED_TEXTS} USING (subscription_id, text)
     WHERE by_track OR by_box OR (box IS NULL AND coalesce(len(track), 0) = 0))"""

@@ -93,7 +93,8 @@ def crowded_texts(posts: DataFrame, within: int = 10 * MINUTE, min_authors: int
     """
     texts, postings = shared_texts(posts)
     joins = F.struct(F.unix_micros("first_ts").alias("at"), F.lit(1).alias("change"))
-    leaves = F.struct((F.unix_micros("last_ts") + within + 1).alias("at"), F.lit(-1).alias("change"))
+    too_old = F.unix_micros("last_ts") + within + 1
+    leaves = F.struct(too_old.alias("at"), F.lit(-1).alias("change"))
     moves = activity_spans(postings, ["text_id", "user_id"], within).select(
         "text_id", F.inline(F.array(joins, leaves))
     )

@@ -37,8 +37,10 @@ def account_rings(posts: DataFrame, within: int = MINUTE) -> DataFrame:
 
 
 def _visits(posts: DataFrame, within: int) -> DataFrame:
-    """An account's first and last post of a text in each time slot, and how many other visits
-    lie ``nearby``. Visits in one slot always coincide, those in adjacent slots may, others never."""
+    """An account's first and last post of a text in each time slot, with the visits ``nearby``.
+
+    Visits in one slot always coincide, those in adjacent slots may, and others never do.
+    """
     _, postings = shared_texts(posts)
     at = F.unix_micros("ts")
     visits = materialize(
@@ -144,7 +146,9 @@ def _links_across_borders(points: DataFrame, within: int) -> DataFrame:
     columns = (
         points.select("user_id", F.inline(sides))
         .groupBy("border", "x")
-        .agg(F.max(F.when(is_near, point)).alias("near"), F.min(F.when(~is_near, point)).alias("far"))
+        .agg(
+            F.max(F.when(is_near, point)).alias("near"), F.min(F.when(~is_near, point)).alias("far")
+        )
     )
     swept = with_running(
         columns,
@@ -155,4 +159,5 @@ def _links_across_borders(points: DataFrame, within: int) -> DataFrame:
         order=["x"],
         slice_no=floor_div(F.col("x"), max(1, within // _SLICES_PER_CELL)),
     )
-    return swept.where(F.col("lowest.y") <= F.col("near.y")).select("near.user_id", "lowest.user_id")
+    reaching = swept.where(F.col("lowest.y") <= F.col("near.y"))
+    return reaching.select("near.user_id", "lowest.user_id")

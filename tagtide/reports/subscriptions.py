@@ -7,7 +7,9 @@ from tagtide.operators.boards import Ranking
 from tagtide.operators.routing import SubscriptionIndex, tracked_terms
 
 
-def boards_by_subscription(posts: DataFrame, subscriptions: DataFrame, ranking: Ranking) -> DataFrame:
+def boards_by_subscription(
+    posts: DataFrame, subscriptions: DataFrame, ranking: Ranking
+) -> DataFrame:
     """One board for each subscription, over the posts that match it."""
     counts = SubscriptionIndex(subscriptions).count_items(posts, ranking)
     return ranking.leaders(counts, per=["subscription_id"])

@@ -46,11 +46,9 @@ def rank_moves(posts: DataFrame) -> DataFrame:
         F.col("hashtag").alias("rival"),
         F.col("hashtag_count").alias("rival_count"),
     )
-    board = materialize(
-        top_k_per_group(daily, ["post_day"], "hashtag", "hashtag_count").join(
-            day_before.toDF("post_day", "hashtag", "previous_count"), ["post_day", "hashtag"], "left"
-        )
-    )
+    leaders = top_k_per_group(daily, ["post_day"], "hashtag", "hashtag_count")
+    previous_counts = day_before.toDF("post_day", "hashtag", "previous_count")
+    board = materialize(leaders.join(previous_counts, ["post_day", "hashtag"], "left"))
     returning = board.dropna().select("post_day", "hashtag", "previous_count")
     ahead = (F.col("rival_count") > F.col("previous_count")) | (
         (F.col("rival_count") == F.col("previous_count")) & (F.col("rival") < F.col("hashtag"))

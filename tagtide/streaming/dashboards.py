@@ -18,7 +18,8 @@ REFUSED = (
 
 def _latest(rows: DataFrame, change: Column) -> DataFrame:
     latest = rows.groupBy("board_id").agg(F.max(change).alias("change"))
-    return latest.select("board_id", *served_lists(F.col("change")), "change.set_by", "change.set_at")
+    lists = served_lists(F.col("change"))
+    return latest.select("board_id", *lists, "change.set_by", "change.set_at")
 
 
 def start_dashboard_state(requests: DataFrame, options: JobOptions) -> Job:

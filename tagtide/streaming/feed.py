@@ -91,7 +91,8 @@ def start_line_relay(
 
 def unscored(posts: DataFrame) -> DataFrame:
     """The scorer of jobs that need no sentiment: it leaves both scores null."""
-    return posts.withColumns(dict.fromkeys(("polarity", "subjectivity"), F.lit(None).cast("double")))
+    no_score = F.lit(None).cast("double")
+    return posts.withColumns({"polarity": no_score, "subjectivity": no_score})
 
 
 def audit_sink(

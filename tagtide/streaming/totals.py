@@ -70,7 +70,8 @@ def _count_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         runs = pa.table(batch).group_by(["key", "value"], use_threads=False)
         runs = runs.aggregate([([], "count_all"), ("us", "min"), ("us", "max")])
         runs = runs.select(["key", "value", "count_all", "us_min", "us_max"])
-        yield from runs.rename_columns(["key", "value", "times", "first_us", "last_us"]).to_batches()
+        runs = runs.rename_columns(["key", "value", "times", "first_us", "last_us"])
+        yield from runs.to_batches()
 
 
 def fold_by_key(values: DataFrame, initial: DataFrame, update: UpdateRule) -> DataFrame:

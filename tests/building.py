@@ -32,7 +32,8 @@ def frame(spark: SparkSession, name: str, rows: Sequence[dict]) -> DataFrame:
 def posts_of(spark: SparkSession, texts: Sequence[str | None], **common) -> DataFrame:
     """English posts with ids from 0."""
     defaults = {"ts": START, "received_at": START, "lang": "en", **common}
-    return frame(spark, "posts", [{"id": n, "text": text, **defaults} for n, text in enumerate(texts)])
+    posts = [{"id": n, "text": text, **defaults} for n, text in enumerate(texts)]
+    return frame(spark, "posts", posts)
 
 
 def messages_of(spark: SparkSession, lines: Sequence[str]) -> DataFrame:

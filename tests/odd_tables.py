@@ -94,9 +94,7 @@ def _feed_line(rng: random.Random) -> str:
         "quoted_status": {"id": 1, "text": "#quoted", "lang": "en"},
         "text": _text(rng),
         "user": rng.choice([{"id": 7, "lang": "es"}, "unknown", {"id": "7"}]),
-        "coordinates": rng.choice(
-            [*[{"coordinates": [lon, lat]}] * 6, {"coordinates": ["-74", 40]}, {"coordinates": [-74, 40]}]
-        ),
+        "coordinates": {"coordinates": rng.choice([*[[lon, lat]] * 6, ["-74", 40], [-74, 40]])},
         "lang": rng.choice([*["en"] * 6, "es", None, 0]),
     }
     line = json.dumps(post, ensure_ascii=rng.random() < 0.5)
@@ -123,7 +121,8 @@ def _feed_messages(rng: random.Random, posts: list[dict]) -> list[dict]:
         messages.append((msg_id, connection, clocks[connection] + _jitter(rng), _feed_line(rng)))
     messages.append((1000, 4, at(hours=1), ""))
     # Two edits that arrive at the very instant of an archived delivery.
-    tied = max((post for post in posts if post["id"] < _FIRST_ID + 600), key=lambda p: p["received_at"])
+    untouched = (post for post in posts if post["id"] < _FIRST_ID + 600)
+    tied = max(untouched, key=lambda post: post["received_at"])
     for msg_id in (1002, 1001):
         edit = json.dumps({"id": tied["id"], "text": f"#edit{msg_id}"})
         messages.append((msg_id, 5, tied["received_at"], edit))
@@ -136,7 +135,8 @@ def _relay_lines(rng: random.Random) -> list[dict]:
             "line_id": line_id,
             "port": rng.choice([9009, 9009, 9008, 9008, 9008, 9007]),
             "received_at": _jitter(rng)
-            + at(minutes=rng.choice([0, 10, 20, 40, 50, 200, 210]), seconds=rng.choice([0, 0, 0, 2, 3])),
+            + at(minutes=rng.choice([0, 10, 20, 40, 50, 200, 210]))
+            + timedelta(seconds=rng.choice([0, 0, 0, 2, 3])),
             "line": _text(rng).replace("\r", "\n").split("\n")[0],
         }
         for line_id in rng.sample(range(5000), 900)
@@ -146,8 +146,8 @@ def _relay_lines(rng: random.Random) -> list[dict]:
 def _dashboard_requests(rng: random.Random) -> list[dict]:
     labels = [*['["#a","#b"]', '["\\u00e9"]', " [ ] "] * 5, None, '["#a"', '["#a",null]', "[1]"]
     labels += ['["#a"]["#b"]', '"#a"', "['#a']", "", "null", '[["#a"]]']
-    counts = [*["[3,2]", "[9223372036854775807]", "[-1]", "[]"] * 4, None, '["3"]', "[1.0]", "[null]"]
-    counts += ["[9223372036854775808]", "[1e2]", "[3] x", "{}", "[true]"]
+    counts = [*["[3,2]", "[9223372036854775807]", "[-1]", "[]"] * 4, None, '["3"]', "[1.0]"]
+    counts += ["[null]", "[9223372036854775808]", "[1e2]", "[3] x", "{}", "[true]"]
     routes = [*["/updateData", "/refreshData"] * 4, "/", "/updatedata"]
     return [
         {

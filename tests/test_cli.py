@@ -29,7 +29,8 @@ def test_a_feed_board_with_its_own_subscription(run, tmp_path):
         '{"lang":"en","text":"lluvia fuerte #english"}\n'
     )
     subscription = ["--languages", "es", "--box", -4, 40, -3, 41, "--track", "fuerte lluvia"]
-    read = run("feed-board", "trending", "--input", feed, "--format", "text", *subscription, streaming=True)
+    source = ["--input", feed, "--format", "text"]
+    read = run("feed-board", "trending", *source, *subscription, streaming=True)
     assert rows(read("board").drop("version")) == [("#dentro", 1), ("#tiempo", 1)]
 
 

@@ -72,7 +72,8 @@ def test_damaged_lines_get_the_status_that_a_strict_parser_gives(spark):
 
 def test_fields_of_another_kind_are_null(spark):
     lines = [
-        '{"id":9223372036854775807,"ts":"2024-03-04T01:00:00.123Z","lang":"en","text":"\\ud83d\\ude00",'
+        '{"id":9223372036854775807,"ts":"2024-03-04T01:00:00.123Z","lang":"en",'
+        '"text":"\\ud83d\\ude00",'
         '"user":{"id":1,"id":2},"coordinates":{"coordinates":[-74,4.07e1]}}',
         '{"id":"1","ts":1709510400,"lang":5,"text":"b","user":{"id":2.0},'
         '"coordinates":{"coordinates":["-74",95.5]}}',

@@ -34,7 +34,8 @@ def _weights(texts):
 def _assert_page_rank(result, texts):
     tags, weights = _weights(texts)
     count = len(tags)
-    exact = np.linalg.solve(np.eye(count) - 0.85 * weights / weights.sum(0), np.full(count, 0.15 / count))
+    equations = np.eye(count) - 0.85 * weights / weights.sum(0)
+    exact = np.linalg.solve(equations, np.full(count, 0.15 / count))
     found_tags, strengths, scores = map(list, zip(*rows(result)))
     assert (found_tags, strengths) == (tags, list(weights.sum(0)))
     assert scores == pytest.approx(exact, rel=0.01)
@@ -76,16 +77,18 @@ def test_centrality_where_plain_iteration_oscillates(spark):
 
 def test_negativity_solves_its_equations(spark, odd_dir):
     posts = read_rows(odd_dir, "posts")
-    ratings = {label["post_id"]: label["rating"] for label in read_rows(odd_dir, "sentiment_labels")}
+    ratings = {row["post_id"]: row["rating"] for row in read_rows(odd_dir, "sentiment_labels")}
+    rated = [post for post in posts if post["id"] in ratings]
     tags, weights = _weights([post["text"] for post in posts])
     votes = [
-        [ratings[post["id"]] == -1 for post in posts if post["id"] in ratings and tag in _tags(post["text"])]
+        [ratings[post["id"]] == -1 for post in rated if tag in _tags(post["text"])]
         for tag in tags
     ]
     is_seed = np.array([len(each) >= 3 for each in votes])
     base = [np.mean(each) if seed else 0.075 for each, seed in zip(votes, is_seed)]
     spread = 0.85 * weights / weights.sum(1, keepdims=True) * ~is_seed[:, None]
-    found_tags, seeds, values = map(list, zip(*rows(tag_graph.hashtag_negativity_spread(spark, odd_dir))))
+    result = tag_graph.hashtag_negativity_spread(spark, odd_dir)
+    found_tags, seeds, values = map(list, zip(*rows(result)))
     assert is_seed.any() and not is_seed.all()
     assert (found_tags, seeds) == (tags, list(is_seed))
     assert values == pytest.approx(np.linalg.solve(np.eye(len(tags)) - spread, base), rel=0.01)
@@ -103,7 +106,8 @@ def test_cliques_stay_apart_although_a_hub_touches_them_all(spark):
 
 def test_communities_in_the_sample_archive_are_dense(spark, medium_dir):
     tags, weights = _weights([post["text"] for post in read_rows(medium_dir, "posts")])
-    found_tags, names, sizes, _ = map(list, zip(*rows(tag_graph.hashtag_communities(spark, medium_dir))))
+    result = tag_graph.hashtag_communities(spark, medium_dir)
+    found_tags, names, sizes, _ = map(list, zip(*rows(result)))
     assert found_tags == tags and sizes == [names.count(name) for name in names]
     together = np.equal.outer(names, names)
     expected = np.outer(weights.sum(0), weights.sum(0)) / weights.sum()

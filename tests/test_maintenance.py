@@ -34,7 +34,8 @@ def test_each_load_counts_once_in_any_order(spark, tmp_path):
 
 def test_a_load_touches_only_its_days_and_only_once(spark, tmp_path):
     def files():
-        return {path.relative_to(tmp_path): path.stat().st_mtime for path in tmp_path.rglob("*.parquet")}
+        stored = tmp_path.rglob("*.parquet")
+        return {path.relative_to(tmp_path): path.stat().st_mtime for path in stored}
 
     table = DailyHashtags(spark, str(tmp_path))
     sunday_too = posts_of(spark, ["#a"]).union(posts_of(spark, ["#a"], ts=at(hours=-1)))
@@ -51,7 +52,7 @@ def test_a_load_touches_only_its_days_and_only_once(spark, tmp_path):
 
 def test_an_archive_remembers_deletes_and_ignores_a_repeated_feed(spark, tmp_path):
     # A made-up feed with a cut line.
-    first = ['{"delete":{"status":{"id":7}}}', '{"id":0,"text":"edited"}', '{"text":"no id"}', '{"cut']
+    first = ['{"delete":{"status":{"id":7}}}', '{"id":0,"text":"edited"}', '{"text":"x"}', '{"cut']
     archive = Archive(spark, str(tmp_path))
     archive.merge(messages_of(spark, first), posts_of(spark, ["original", "untouched"]))
     archive.merge(messages_of(spark, first))

@@ -58,7 +58,7 @@ def test_the_classifier_beats_the_commonest_rating(trained, medium_dir):
     english = [key for key, post in _first_deliveries(medium_dir).items() if _is_english(post)]
     assert [row[0] for row in rated] == sorted(english)
     assert all(predicted in (-1, 0, 1) and 0 <= chance <= 1 for *_, predicted, chance in rated)
-    held_out = [(rating, predicted) for _, rating, is_held_out, predicted, _ in rated if is_held_out]
+    held_out = [(rating, predicted) for _, rating, held, predicted, _ in rated if held]
     accuracy = np.mean([rating == predicted for rating, predicted in held_out])
     commonest = max(Counter(rating for rating, _ in held_out).values()) / len(held_out)
     assert accuracy >= commonest + 0.1
@@ -71,14 +71,17 @@ def test_held_out_ratings_are_never_trained_on(spark, odd_dir):
     posts, labels = (read_table(spark, odd_dir, name) for name in ("posts", "sentiment_labels"))
     usable = {key for key, label in _labels(odd_dir).items() if not label["held_out"]}
     english = {key for key, post in _first_deliveries(odd_dir).items() if _is_english(post)}
-    assert [key for (key,) in rows(training_posts(posts, labels).select("id"))] == sorted(usable & english)
+    trained_on = rows(training_posts(posts, labels).select("id"))
+    assert [key for (key,) in trained_on] == sorted(usable & english)
 
 
-def test_a_saved_model_scores_the_stream_and_cannot_be_swapped(spark, trained, odd_dir, options, tmp_path):
+def test_a_saved_model_scores_the_stream_and_cannot_be_swapped(
+    spark, trained, odd_dir, options, tmp_path
+):
     posts = stream_table(spark, odd_dir, "posts")
     job = start_learned_negative_board(posts, options, str(trained[0] / "model"))
     verdicts = rows(job.result())
-    tagged = [post for post in read_rows(odd_dir, "posts") if _is_english(post) and "#" in post["text"]]
+    tagged = [p for p in read_rows(odd_dir, "posts") if _is_english(p) and "#" in p["text"]]
     assert [row[:3] for row in verdicts] == sorted(
         (post["id"], post["received_at"], _tags(post["text"])) for post in tagged
     )
@@ -105,7 +108,8 @@ def test_stream_verdicts_agree_with_held_out_ratings(spark, medium_dir):
 
 
 def test_learned_polarities_have_the_lexicons_signs(spark, medium_dir, tmp_path):
-    inputs = [read_table(spark, medium_dir, name) for name in ("posts", "sentiment_labels", "lexicon")]
+    names = ("posts", "sentiment_labels", "lexicon")
+    inputs = [read_table(spark, medium_dir, name) for name in names]
     learned = rows(extend_lexicon(*inputs, str(tmp_path)))
     labels = _labels(medium_dir)
     counts = Counter(
@@ -163,7 +167,9 @@ def test_forecasts_beat_zero_and_yesterday(spark, medium_dir):
 def test_a_forecast_cannot_see_its_own_hour_or_later(spark):
     def predictions(from_hour_50):
         series = [
-            (tag, hour, hour % 7 if hour < 50 else from_hour_50) for tag in "ab" for hour in range(60)
+            (tag, hour, hour % 7 if hour < 50 else from_hour_50)
+            for tag in "ab"
+            for hour in range(60)
         ]
         predicted = forecast_hourly(spark.createDataFrame(series, ["hashtag", "hour", "actual"]))
         return rows(predicted.where("hour <= 50").drop("actual"))
@@ -207,11 +213,13 @@ def test_planted_themes_are_found(spark, odd_dir):
         {"train", "delay", "ticket", "platform", "seat", "rail"},
         {"phone", "battery", "screen", "charger", "signal", "case"},
     ]
+    groups = [(themes[0], "bad", 150), (themes[1], "awful", 48), (themes[1], "good", 30)]
     texts = [
         f"the {mood} {' '.join(rng.sample(sorted(theme), 4))} @someone https://link.example/x"
-        for theme, mood, count in [(themes[0], "bad", 150), (themes[1], "awful", 50), (themes[1], "good", 30)]
+        for theme, mood, count in groups
         for _ in range(count)
     ]
-    topics = negative_topics(posts_of(spark, texts), read_lexicon(spark, odd_dir), 2, top_words=6)
+    posts = posts_of(spark, [*texts, "bad", "so awful", None])
+    topics = negative_topics(posts, read_lexicon(spark, odd_dir), topics=2, top_words=6)
     found = {count: (set(words), share) for _, words, count, share, _ in rows(topics)}
-    assert found == {150: (themes[0], 0.75), 50: (themes[1], 0.25)}
+    assert found == {150: (themes[0], 0.75), 48: (themes[1], 0.24), 2: (set(), 0.01)}

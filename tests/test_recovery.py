@@ -22,7 +22,16 @@ from tagtide.plans import (
 from tagtide.plans.inputs import read_lexicon
 from tagtide.sources.feeds import HASHTAG_PORT, REPEATS_PORT
 from tagtide.sources.tables import read_table
-from tagtide.streaming import boards, dashboards, deletions, feed, repeats, sentiment, totals, windows
+from tagtide.streaming import (
+    boards,
+    dashboards,
+    deletions,
+    feed,
+    repeats,
+    sentiment,
+    totals,
+    windows,
+)
 from tagtide.streaming.runner import Job
 from tests.building import Landing, read_rows
 from tests.comparing import assert_matches_sql

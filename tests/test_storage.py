@@ -34,7 +34,8 @@ def test_a_repeated_batch_is_appended_once(spark, tmp_path):
 def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
     table = SnapshotTable(spark, tmp_path, "n BIGINT")
     table.replace(_numbers(spark, 1), notes={"kept": True})
-    failing = spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("stop")))
+    fails_last = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("stop"))
+    failing = spark.range(8).select(fails_last)
     with pytest.raises(Exception, match="stop"):
         table.replace(failing.toDF("n"))
     stored, notes = table.read_with_notes()

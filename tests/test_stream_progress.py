@@ -33,7 +33,12 @@ def test_windows_close_by_arrival_time_and_late_posts_are_set_aside(spark, tmp_p
     def land(*timed):
         landing.add(
             [
-                {"id": came, "ts": ts and at(minutes=ts), "received_at": at(minutes=came), "text": "#a"}
+                {
+                    "id": came,
+                    "ts": ts and at(minutes=ts),
+                    "received_at": at(minutes=came),
+                    "text": "#a",
+                }
                 for ts, came in timed
             ]
         )

@@ -65,7 +65,8 @@ def test_points_meet_exactly_the_boxes_that_hold_them(spark):
     points.append((float("nan"), 0.0))
 
     areas = frame(spark, "areas", [{"area_id": n, **box._asdict()} for n, box in enumerate(boxes)])
-    posts = frame(spark, "posts", [{"id": n, "lon": x, "lat": y} for n, (x, y) in enumerate(points)])
+    placed = [{"id": n, "lon": lon, "lat": lat} for n, (lon, lat) in enumerate(points)]
+    posts = frame(spark, "posts", placed)
     assert rows(AreaIndex(areas).locate(posts).select("area_id", "id")) == [
         (area, post)
         for area, box in enumerate(boxes)

@@ -54,7 +54,8 @@ def test_core_text(spark):
 @settings(max_examples=8, deadline=None, database=None)
 @given(awkward_texts)
 def test_cutting_agrees_with_plain_string_methods(spark, texts):
-    cut = posts_of(spark, texts).select(text.tokens("text"), text.hashtags("text"), text.lines("text"))
+    ways = (text.tokens, text.hashtags, text.lines)
+    cut = posts_of(spark, texts).select(*(way("text") for way in ways))
     for original, (tokens, tags, lines) in zip(texts, cut.collect()):
         assert tokens == original.split(" ")
         assert tags == [piece for piece in re.split("[ \r\n]", original) if "#" in piece]
@@ -87,7 +88,8 @@ def _reader_hashtags(texts):
 @settings(max_examples=5, deadline=None, database=None)
 @given(awkward_texts)
 def test_reader_hashtags_agree_with_a_character_scan(spark, texts):
-    texts = [*texts, "C# # #1 #a#b a##b 𠀀#no ﹟small #ΟΔΟΣ #É #E\N{COMBINING ACUTE ACCENT} (#a),#b", None]
+    known = "C# # #1 #a#b a##b 𠀀#no ﹟small #ΟΔΟΣ #É #E\N{COMBINING ACUTE ACCENT} (#a),#b"
+    texts = [*texts, known, None]
     assert rows(reader_hashtags(posts_of(spark, texts))) == _reader_hashtags(texts)
 
 
