@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,8 @@ from tagtide.plans.inputs import read_lexicon
 from tagtide.plans.totals import sql_over_counts
 from tagtide.session import build_session
 from tagtide.sinks.publishers import Publisher, console_sink, http_sink
-from tagtide.sources import feeds, schemas
-from tagtide.sources.tables import read_table, stream_files
+from tagtide.sources import feeds
+from tagtide.sources.tables import read_table
 from tagtide.streaming import (
     boards,
     dashboards,
@@ -37,26 +38,34 @@ from tagtide.streaming.runner import Job, JobOptions
 
 _RANKINGS = {"hashtags": HASHTAGS, "repeats": REPEATED_LINES}
 
-# For the command "stream": each job's start function, the table it reads, and the further inputs
-# that it takes from the command line.
+
+class _StreamJob(NamedTuple):
+    """A job of the command "stream": the table it reads and the further inputs it needs."""
+
+    start: Callable[..., Job]
+    table: str
+    needs: tuple[str, ...] = ()
+    in_order: bool = False
+
+
 _STREAM_JOBS = {
-    "running-counts": (totals.start_running_counts, "posts", ()),
-    "hashtag-fold": (totals.start_hashtag_fold, "relay_lines", ("saved_totals",)),
-    "totals-after-deletes": (deletions.start_totals_after_deletes, "feed_messages", ()),
-    "subscription-boards": (boards.start_subscription_boards, "posts", ("subscriptions",)),
-    "hourly-boards": (boards.start_hourly_boards, "posts", ()),
-    "sliding-counts": (windows.start_sliding_counts, "posts", ()),
-    "on-time-counts": (windows.start_on_time_counts, "posts", ()),
-    "episodes": (windows.start_episodes, "posts", ()),
-    "fading-scores": (windows.start_fading_scores, "posts", ()),
-    "first-deliveries": (repeats.start_first_deliveries, "posts", ()),
-    "repeat-alerts": (repeats.start_repeat_alerts, "relay_lines", ()),
-    "expiring-counts": (repeats.start_expiring_counts, "relay_lines", ()),
-    "leading-hashtags": (heavy_hitters.start_leading_hashtags, "posts", ()),
-    "leading-lines": (heavy_hitters.start_leading_lines, "posts", ()),
-    "area-sentiment": (sentiment.start_area_sentiment, "posts", ("areas", "scorer")),
-    "learned-negative-board": (sentiment.start_learned_negative_board, "posts", ("model_path",)),
-    "dashboard-state": (dashboards.start_dashboard_state, "dashboard_requests", ()),
+    "running-counts": _StreamJob(totals.start_running_counts, "posts"),
+    "hashtag-fold": _StreamJob(totals.start_hashtag_fold, "relay_lines", ("saved_totals",)),
+    "totals-after-deletes": _StreamJob(deletions.start_totals_after_deletes, "feed_messages"),
+    "subscribed-boards": _StreamJob(boards.start_subscription_boards, "posts", ("subscriptions",)),
+    "hourly-boards": _StreamJob(boards.start_hourly_boards, "posts"),
+    "sliding-counts": _StreamJob(windows.start_sliding_counts, "posts"),
+    "on-time-counts": _StreamJob(windows.start_on_time_counts, "posts", in_order=True),
+    "episodes": _StreamJob(windows.start_episodes, "posts"),
+    "fading-scores": _StreamJob(windows.start_fading_scores, "posts"),
+    "first-deliveries": _StreamJob(repeats.start_first_deliveries, "posts", in_order=True),
+    "repeat-alerts": _StreamJob(repeats.start_repeat_alerts, "relay_lines", in_order=True),
+    "expiring-counts": _StreamJob(repeats.start_expiring_counts, "relay_lines", in_order=True),
+    "leading-hashtags": _StreamJob(heavy_hitters.start_leading_hashtags, "posts"),
+    "leading-lines": _StreamJob(heavy_hitters.start_leading_lines, "posts"),
+    "area-sentiment": _StreamJob(sentiment.start_area_sentiment, "posts", ("areas", "scorer")),
+    "learned-board": _StreamJob(sentiment.start_learned_negative_board, "posts", ("model_path",)),
+    "dashboard-state": _StreamJob(dashboards.start_dashboard_state, "dashboard_requests"),
 }
 
 
@@ -85,17 +94,15 @@ def _publishers(args: Namespace) -> list[Publisher]:
     return [console_sink, *(http_sink(url, args.timeout) for url in args.dashboard)]
 
 
-def _stream(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
-    if table == "feed_messages":
-        return feeds.read_messages(spark, args.input, file_format=args.format)
-    if table != "relay_lines":
-        return stream_files(spark, args.input, schemas.TABLES[table], args.format)
-    lines = feeds.read_lines(spark, args.input, file_format=args.format)
-    return lines if args.port is None else feeds.on_port(lines, args.port)
+def _stream(spark: SparkSession, args: Namespace, table: str, in_order: bool = False) -> DataFrame:
+    rows = feeds.read_landed(
+        spark, args.input, table, file_format=args.format, split_backlog=not in_order
+    )
+    return feeds.on_port(rows, args.port) if table == "relay_lines" and args.port else rows
 
 
 def _posts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.POSTS).parquet(path, recursiveFileLookup=True)
+    return feeds.read_landed(spark, path, "posts", streaming=False)
 
 
 def _feed_board(spark: SparkSession, args: Namespace) -> Job:
@@ -155,9 +162,9 @@ def _stream_job(spark: SparkSession, args: Namespace) -> Job:
         tables = _required(args, "tables")
         return read_lexicon(spark, tables) if name == "scorer" else read_table(spark, tables, name)
 
-    start, table, needs = _STREAM_JOBS[args.job]
-    further = {name: further_input(name) for name in needs}
-    return start(_stream(spark, args, table), _options(args), **further)
+    job = _STREAM_JOBS[args.job]
+    further = {name: further_input(name) for name in job.needs}
+    return job.start(_stream(spark, args, job.table, job.in_order), _options(args), **further)
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:

@@ -47,12 +47,20 @@ def _first_centres(points: DataFrame, k: int, cell: float, seed: int) -> list[_C
     """k-means on a fine grid over the points, so that its many passes read a bounded table."""
     if cell == 0 or k == 1:
         return [_Centre(*points.agg(*(F.zeroifnull(F.min(axis)) for axis in _AXES)).first())]
-    cells = points.groupBy(*(F.floor(F.col(axis) / cell) for axis in _AXES)).agg(
-        array_to_vector(F.array(*map(_weighted_mean, _AXES))).alias("features"),
-        F.sum("count").alias("weight"),
+    cells = materialize(
+        points.groupBy(*(F.floor(F.col(axis) / cell).alias(f"{axis}_cell") for axis in _AXES)).agg(
+            array_to_vector(F.array(*map(_weighted_mean, _AXES))).alias("features"),
+            F.sum("count").alias("count"),
+        )
+    )
+    # Spark picks its starting centres without regard to weights, so a heavy cell is divided into
+    # several lighter rows. That multiplies the rows by five at most.
+    parts = F.ceil(4 * F.col("count") / cells.agg(F.avg("count")).first()[0])
+    rows = cells.select(
+        F.explode(F.array_repeat("features", parts.cast("int"))).alias("features"),
+        (F.col("count") / parts).alias("weight"),
     )
-    k_means = KMeans(k=k, seed=seed, weightCol="weight", tol=cell / 4, maxIter=200)
-    model = k_means.fit(materialize(cells.select("features", "weight")))
+    model = KMeans(k=k, seed=seed, weightCol="weight", tol=cell / 4, maxIter=200).fit(rows)
     return [_Centre(*map(float, centre)) for centre in model.clusterCenters()]
 
 

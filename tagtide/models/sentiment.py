@@ -126,15 +126,16 @@ def learn_polarities(rated: DataFrame, min_posts: int = 5, shrinkage: float = 2.
     """
     examples = materialize(_with_terms(rated).select("terms", "rating"))
     excess = F.col("rating") - F.lit(examples.agg(F.avg("rating")).first()[0])
-    plain_words = F.transform("terms", lambda term: F.ltrim(term, F.lit(_NEGATED_MARK)))
-    weight = F.when(F.array_contains("terms", F.col("word")), 1.0).otherwise(_NEGATED_WEIGHT)
+    plain = F.filter("terms", lambda term: ~term.startswith(_NEGATED_MARK))
+    # A word that a post uses both ways counts once, as plain.
+    doubles = F.transform(plain, lambda word: F.concat(F.lit(_NEGATED_MARK), word))
+    weight = F.when(F.col("term").startswith(_NEGATED_MARK), _NEGATED_WEIGHT).otherwise(1.0)
     slope = F.sum(weight * excess) / (F.sum(weight * weight) + shrinkage)
     return (
-        examples.withColumn("words", F.array_distinct(plain_words))
-        .withColumn("word", F.explode_outer("words"))
-        .groupBy("word")
+        examples.withColumn("term", F.explode(F.array_except("terms", doubles)))
+        .groupBy(F.replace("term", F.lit(_NEGATED_MARK)).alias("word"))
         .agg(
-            F.count("word").alias("post_count"),
+            F.count("*").alias("post_count"),
             F.least(F.greatest(slope, F.lit(-1.0)), F.lit(1.0)).alias("learned_polarity"),
         )
         .where(F.col("post_count") >= min_posts)

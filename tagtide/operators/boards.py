@@ -70,7 +70,7 @@ class Board:
 
 STANDARD_BOARDS = {
     "trending": Board(HASHTAGS, PRESETS["wide_box"]),
-    "negative": Board(HASHTAGS, PRESETS["north_america_tags"], negative_only=True),
+    "negative": Board(HASHTAGS, PRESETS["english"], negative_only=True),
     "repeated": Board(REPEATED_LINES, PRESETS["north_america"]),
     "language": Board(HASHTAGS, PRESETS["english"]),
 }

@@ -44,7 +44,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         F.when(json.is_string("message", "$.text"), OK)
         .when(json.has_field("message", "$.text"), BAD_TEXT)
         .when(F.col("message").isNotNull(), NO_TEXT)
-        .when(F.ltrim("raw_line", F.lit(_JSON_SPACE)) == "", BLANK)
+        .when(F.btrim("raw_line", F.lit(_JSON_SPACE)) == "", BLANK)
         .otherwise(MALFORMED)
     )
     notice = F.coalesce(*(F.when(json.has_field("message", f"$.{key}"), key) for key in NOTICES))
@@ -60,7 +60,7 @@ def is_post() -> Column:
 
 def is_object() -> Column:
     """Whether a decoded line is exactly one JSON object."""
-    return F.col("message").isNotNull() & F.ltrim("raw_line", F.lit(_JSON_SPACE)).startswith("{")
+    return F.col("message").isNotNull() & F.btrim("raw_line", F.lit(_JSON_SPACE)).startswith("{")
 
 
 def deleted_id() -> Column:

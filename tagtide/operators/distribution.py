@@ -9,6 +9,11 @@ BROADCAST_LIMIT_SETTING = "spark.tagtide.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 16 << 20
 
 
+def shuffle_width(df: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_everywhere(df: DataFrame) -> bool:
     """Measure ``df`` and tell whether it is small enough to copy to every executor."""
     limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
@@ -71,8 +76,7 @@ def join_group_summary(
     ``keep`` are returned. Rows are salted by ``spread_by``, and a summary is sent back only to
     the salts that its group occupies, so hot groups are split while small ones are not copied.
     """
-    salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(df))))
     partial = salted.groupBy(key, "_salt").agg(
         *(aggregate(value).alias(name) for name, (aggregate, value) in summary.items())
     )

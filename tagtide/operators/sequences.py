@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import micros_between, slot
+from tagtide.operators.distribution import shuffle_width
 from tagtide.storage.workspace import materialize
 
 _AGGREGATES = {
@@ -26,7 +27,8 @@ def with_even_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
     Unlike slices of time, these also split a burst. Their bounds come from a sample, so the
     result is stored to keep them the same for every reader.
     """
-    return materialize(df.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    runs = df.repartitionByRange(shuffle_width(df), *order)
+    return materialize(runs.withColumn("slice", F.spark_partition_id()))
 
 
 def with_running(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagtide.sources import schemas
 from tagtide.sources.tables import stream_files
@@ -12,49 +13,48 @@ REPEATS_PORT = 9008
 
 FILE_FORMATS = ("parquet", "json", "text")
 
-_LANDED_AT = "_metadata.file_modification_time"
+_LINE_COLUMNS = {"feed_messages": "raw_line", "relay_lines": "line"}
 
 
-def _read(
-    spark: SparkSession, path: str, schema: str, file_format: str, streaming: bool
+def read_landed(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    streaming: bool = True,
+    file_format: str = "parquet",
+    split_backlog: bool = True,
 ) -> DataFrame:
-    if file_format not in FILE_FORMATS:
-        raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
+    """Landed files with the rows of one of ``schemas.TABLES``.
+
+    Parquet and JSON files hold the table's columns. The two tables of lines can also land as bare
+    text: such lines have no ids, and count as received when their file was written.
+    """
+    is_bare = file_format == "text"
+    if file_format not in FILE_FORMATS or (is_bare and table not in _LINE_COLUMNS):
+        raise ValueError(f"{table} cannot be read from {file_format} files")
+    schema = f"{_LINE_COLUMNS[table]} STRING" if is_bare else schemas.TABLES[table]
     if streaming:
-        return stream_files(spark, path, schema, file_format)
-    return spark.read.load(path, file_format, schema, recursiveFileLookup=True)
+        rows = stream_files(spark, path, schema, file_format, split_backlog)
+    else:
+        rows = spark.read.load(path, file_format, schema, recursiveFileLookup=True)
+    if not is_bare:
+        return rows
+    landed = rows.withColumn("received_at", F.col("_metadata.file_modification_time"))
+    return landed.to(StructType.fromDDL(schemas.TABLES[table]))
 
 
 def read_messages(
     spark: SparkSession, path: str, streaming: bool = True, file_format: str = "parquet"
 ) -> DataFrame:
-    """Landed feed lines as ``(msg_id, connection_id, received_at, raw_line)``.
-
-    Parquet and JSON files hold those four columns. Text files hold the bare lines: they have no
-    ids, and count as received when their file was written.
-    """
-    if file_format != "text":
-        return _read(spark, path, schemas.FEED_MESSAGES, file_format, streaming)
-    return _read(spark, path, "raw_line STRING", file_format, streaming).select(
-        F.lit(None).cast("bigint").alias("msg_id"),
-        F.lit(None).cast("bigint").alias("connection_id"),
-        F.col(_LANDED_AT).alias("received_at"),
-        "raw_line",
-    )
+    """Landed feed lines as ``(msg_id, connection_id, received_at, raw_line)``."""
+    return read_landed(spark, path, "feed_messages", streaming, file_format)
 
 
 def read_lines(
     spark: SparkSession, path: str, streaming: bool = True, file_format: str = "parquet"
 ) -> DataFrame:
-    """Landed relay lines as ``(line_id, port, received_at, line)``; see ``read_messages``."""
-    if file_format != "text":
-        return _read(spark, path, schemas.RELAY_LINES, file_format, streaming)
-    return _read(spark, path, "line STRING", file_format, streaming).select(
-        F.lit(None).cast("bigint").alias("line_id"),
-        F.lit(None).cast("int").alias("port"),
-        F.col(_LANDED_AT).alias("received_at"),
-        "line",
-    )
+    """Landed relay lines as ``(line_id, port, received_at, line)``."""
+    return read_landed(spark, path, "relay_lines", streaming, file_format)
 
 
 def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

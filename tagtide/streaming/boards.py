@@ -1,8 +1,7 @@
 """Live leaderboards over all-time totals.
 
 Totals live in Spark's state store and only those that changed leave it. Each batch's board is
-made from the previous board and those changes, so a batch costs the same after a year as on the
-first day.
+made from the previous board and those changes, so no batch reads all totals.
 """
 
 import uuid

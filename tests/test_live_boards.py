@@ -8,7 +8,7 @@ from dataclasses import replace
 import pytest
 
 from tagtide.operators.boards import HASHTAGS, STANDARD_BOARDS
-from tagtide.operators.counting import count_by
+from tagtide.operators.counting import count_by, query_counts
 from tagtide.operators.filters import PRESETS
 from tagtide.operators.payloads import chart_payload
 from tagtide.plans.inputs import read_lexicon
@@ -152,6 +152,17 @@ def test_a_logged_handler_error_loses_no_counts(spark, relay, options, caplog):
     assert "display is down" in caplog.text
 
 
+def test_a_callers_sql_can_follow_the_running_totals(spark, relay, options):
+    results = []
+    for line in ["#a #a #b", "#b #c"]:
+        relay.add([{"line": line}])
+        totals = {"hashtags": count_by(HASHTAGS.in_lines(relay.stream()), "hashtag")}
+        twice = query_counts(totals, "SELECT hashtag FROM hashtags WHERE hashtag_count = 2")
+        job = Job(spark, "sql", options)
+        job.run_batches("count", twice, lambda df, _: results.append(rows(df)), "complete")
+    assert results == [[("#a",)], [("#a",), ("#b",)]]
+
+
 def test_the_counting_job_can_stream_what_the_relay_writes(spark, feed, options, tmp_path):
     relayed = start_line_relay(feed.stream(), options, PRESETS["wide"])
     lines = read_lines(spark, relayed.path_of("lines"))

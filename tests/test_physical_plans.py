@@ -3,13 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagtide.operators.decoding import classify_messages, select_posts
+from tagtide.operators.distribution import join_splitting_hot_keys
 from tagtide.operators.filters import PRESETS, filter_subscription
 from tagtide.operators.routing import SubscriptionIndex
 from tagtide.operators.sentiment import filter_negative
+from tagtide.operators.sequences import with_even_slices
 from tagtide.plans import boards, dashboards, feed, sentiment, steps, subscriptions, trends
 from tagtide.plans.inputs import read_lexicon
+from tagtide.session import default_settings
 from tagtide.sources.tables import read_table
 from tests.comparing import physical_plan
 
@@ -41,6 +45,30 @@ def test_groups_are_cut_to_their_leaders_before_the_shuffle(spark, odd_dir):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
+def _one_hot_key(spark):
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+    return spark.range(100_000, numPartitions=8).select("id", key.alias("key"))
+
+
+def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark):
+    rows = _one_hot_key(spark)
+    small_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with default_settings(spark, small_cluster):
+        joined = join_splitting_hot_keys(rows, rows.groupBy("key").count(), "key")
+        assert len(joined.collect()) == 100_000
+    assert "skew=true" in physical_plan(joined)
+
+
+def test_even_slices_divide_a_hot_key(spark):
+    sizes = with_even_slices(_one_hot_key(spark), ["key", "id"]).groupBy("key", "slice").count()
+    assert sizes.agg(F.max("count")).first()[0] < 25_000
+
+
 @pytest.mark.parametrize(
     "query",
     [
