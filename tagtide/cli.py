@@ -76,7 +76,7 @@ def _required(args: Namespace, name: str) -> str:
 
 
 def _options(args: Namespace) -> JobOptions:
-    return JobOptions(args.output, _required(args, "checkpoint"), args.interval, args.drain)
+    return JobOptions(args.output, _required(args, "checkpoint"), args.interval, args.mode)
 
 
 def _subscription(args: Namespace, default: Subscription) -> Subscription:
@@ -229,7 +229,12 @@ def _shared_arguments() -> dict[str, ArgumentParser]:
     add = groups["pacing"].add_argument
     add("--checkpoint", help="folder from which the job resumes")
     add("--interval", default=JobOptions.interval, help="time between batches (%(default)s)")
-    add("--drain", action="store_true", help="stop once the input that is there is worked off")
+    add(
+        "--mode",
+        choices=("live", "drain", "inspect"),
+        default=JobOptions.mode,
+        help="run until stopped, work off what has landed, or only print the stored result",
+    )
     add("--port", type=int, help="the relay channel of the lines")
     add = groups["subscription"].add_argument
     add("--preset", choices=PRESETS, help="subscription to start from instead of the job's own")
@@ -285,5 +290,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     job = args.run(build_session(), args)
-    if job is not None:
-        job.wait()
+    if job is None:
+        return
+    if args.mode == "inspect":
+        job.result().show(truncate=False)
+    job.wait()

@@ -116,9 +116,7 @@ class DailyHashtags:
         rows = counts.drop("load_day").hint("rebalance", "post_day")
         staged = self._folder.stage(rows, partition_by=["post_day"])
         for day in _partitions(Folder(self._spark, self._folder.path_of(staged)), "post_day"):
-            target = f"{day}/load_day={load_day}"
-            if not self._folder.exists(target):
-                self._folder.rename(f"{staged}/{day}", target)
+            self._folder.promote(f"{staged}/{day}", f"{day}/load_day={load_day}")
         self._folder.discard(staged)
 
     def read(self) -> DataFrame:

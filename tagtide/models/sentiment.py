@@ -53,9 +53,14 @@ class SentimentModel:
         self._fitted = fitted
 
     @classmethod
-    def train(cls, rated: DataFrame, shrinkage: float = 2.0, max_terms: int = 1 << 18) -> Self:
-        """Learn from ``text`` and ``rating``. ``shrinkage`` is the L2 penalty on the total loss,
-        so it matters less the more posts there are."""
+    def train(
+        cls, rated: DataFrame, shrinkage: float = 2.0, max_terms: int = 1 << 18, passes: int = 25
+    ) -> Self:
+        """Learn from ``text`` and ``rating``.
+
+        ``shrinkage`` is the L2 penalty on the total loss, so it matters less the more posts there
+        are. The model knows the ``max_terms`` commonest terms.
+        """
         # One example of each rating with a term that no text has keeps all three ratings
         # possible, however few or one-sided the posts are.
         prior = rated.sparkSession.range(len(RATINGS), numPartitions=1).select(
@@ -70,7 +75,7 @@ class SentimentModel:
             family="multinomial",
             regParam=shrinkage / examples.count(),
             standardization=False,
-            tol=1e-5,
+            maxIter=passes,
         )
         return cls(Pipeline(stages=[vectorizer, regression]).fit(examples))
 

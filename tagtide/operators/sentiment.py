@@ -64,6 +64,7 @@ class Lexicon:
             .unionByName(negating, True)
             .dropna(subset=["word"])
         )
+        # One short read tells whether the lexicon is small, and fetches it if so.
         head = roles.coalesce(1).take(inline_limit + 1)
         if len(head) <= inline_limit:
             self._with_entries = _inline_lookup(head)

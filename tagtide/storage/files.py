@@ -22,6 +22,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def is_on_local_disk(self) -> bool:
+        """Whether the folder is reached through this machine's own file system."""
+        return self._fs.getUri().getScheme() == "file"
+
     def exists(self, name: str) -> bool:
         """Whether the entry exists."""
         return self._fs.exists(self._at(name))
@@ -91,11 +95,13 @@ class PieceFolder(Folder):
         staged = self.stage(df)
         for file_name, text in (files or {}).items():
             self.write_text(f"{staged}/{file_name}", text)
-        if self.exists(name):
-            self.discard(staged)
-        else:
+        self.promote(staged, name)
+        self.discard(staged)
+
+    def promote(self, staged: str, name: str) -> None:
+        """Make a staged piece, or a partition of one, the piece ``name`` unless that exists."""
+        if not self.exists(name):
             self.rename(staged, name)
-            self._own.remove(staged)
             self._own.add(name)
 
     def discard(self, name: str) -> None:

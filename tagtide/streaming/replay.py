@@ -32,7 +32,7 @@ class _Tape:
         """Make a period's rows appear, all at once. An idle period lands as an empty batch."""
         staged = f"{self._staged}/period={period}"
         if self.landing.folder.exists(staged):
-            self.landing.folder.rename(staged, self.landing.piece(period))
+            self.landing.folder.promote(staged, self.landing.piece(period))
         else:
             self.landing.append(self.landing.read_pieces([]), period)
 
@@ -51,7 +51,7 @@ def replay(
     """
     spark = table.sparkSession
     tape = _Tape(table, batch_rows or spark.sparkContext.defaultParallelism * _BATCH_ROWS_PER_CORE)
-    options = replace(JobOptions.one_off(spark), interval="0 seconds", drain=False)
+    options = replace(JobOptions.one_off(spark), interval="0 seconds", mode="live")
     half = len(tape.periods) // 2
     for run in [tape.periods[:half], tape.periods[half:]] if restart_halfway else [tape.periods]:
         job = start(tape.landing.stream(split_backlog=False), options)
@@ -61,4 +61,5 @@ def replay(
                 job.catch_up()
         finally:
             job.stop()
+    tape.landing.discard(tape.periods)
     return job

@@ -28,6 +28,13 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a local disk, Spark's default way of writing checkpoints forks a process for every rename.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 _PAIRING_FILE = "_job"
 
 
@@ -35,20 +42,21 @@ _PAIRING_FILE = "_job"
 class JobOptions:
     """Where a job keeps its tables and its checkpoint, and how it is paced.
 
-    A job runs a batch every ``interval`` until it is stopped. With ``drain`` it works off the
-    input that is there, and has finished by the time its start function returns.
+    * ``live``: the job runs a batch every ``interval`` until it is stopped.
+    * ``drain``: it works off the input that is there before its start function returns.
+    * ``inspect``: nothing runs; ``Job.result`` reads what another process has stored.
     """
 
     output: str
     checkpoint: str
     interval: str = "2 seconds"
-    drain: bool = False
+    mode: Literal["live", "drain", "inspect"] = "live"
 
     @classmethod
     def one_off(cls, spark: SparkSession) -> Self:
         """Options for a single draining run in fresh folders of the shared workspace."""
         folder = work_folder(spark, "job")
-        return cls(f"{folder}/output", f"{folder}/checkpoint", drain=True)
+        return cls(f"{folder}/output", f"{folder}/checkpoint", mode="drain")
 
 
 class Job:
@@ -61,7 +69,7 @@ class Job:
         self.queries: list[StreamingQuery] = []
         self._checkpoint = Folder(spark, f"{options.checkpoint}/{name}")
         self._read_result: Callable[[], DataFrame] | None = None
-        self._identity = self._pair_folders()
+        self._identity = name if options.mode == "inspect" else self._pair_folders()
 
     def _pair_folders(self) -> str:
         """Tie the checkpoint to the output, and refuse any other pairing later.
@@ -101,28 +109,32 @@ class Job:
         A handler's error stops the query, and a restart retries that batch. With
         ``on_error="log"`` the batch is given up instead, which only suits disposable output.
         """
+        if self.options.mode == "inspect":
+            return
+        drain = self.options.mode == "drain"
+        pace = {"availableNow": True} if drain else {"processingTime": self.options.interval}
         writer = (
             stream.writeStream.queryName(f"{self._identity}_{step}")
             .outputMode(output_mode)
+            .trigger(**pace)
             .option("checkpointLocation", self._checkpoint.path_of(step))
             .foreachBatch(_logging_errors(handler) if on_error == "log" else handler)
         )
-        if self.options.drain:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=self.options.interval)
         with default_settings(self.spark, self._stream_defaults()):
             query = writer.start()
         self.queries.append(query)
-        if self.options.drain:
+        if drain:
             query.awaitTermination()
 
     def _stream_defaults(self) -> dict[str, str]:
-        if not is_local(self.spark):
-            return _STATE_DEFAULTS
-        # State partitions are never coalesced, and Spark's 200 are far too many for one machine.
-        cores = self.spark.sparkContext.defaultParallelism
-        return {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(cores)}
+        defaults = dict(_STATE_DEFAULTS)
+        if is_local(self.spark):
+            # State partitions are never coalesced, and Spark's 200 are too many for one machine.
+            cores = self.spark.sparkContext.defaultParallelism
+            defaults["spark.sql.shuffle.partitions"] = str(cores)
+            if self._checkpoint.is_on_local_disk():
+                defaults.update(_LOCAL_DISK_DEFAULTS)
+        return defaults
 
     def read_state(self, step: str) -> DataFrame | None:
         """A step's state as ``key`` and ``value`` structs; None before its first batch."""
@@ -147,7 +159,7 @@ class Job:
     def wait(self) -> None:
         """Block until any query ends, stop the others, and raise its error if it failed."""
         try:
-            while not any(query.awaitTermination(1) for query in self.queries):
+            while self.queries and not any(query.awaitTermination(1) for query in self.queries):
                 pass
         finally:
             self.stop()

@@ -51,4 +51,4 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def options(tmp_path) -> JobOptions:
-    return JobOptions(str(tmp_path / "output"), str(tmp_path / "checkpoint"), drain=True)
+    return JobOptions(str(tmp_path / "output"), str(tmp_path / "checkpoint"), mode="drain")

@@ -12,8 +12,8 @@ def run(spark, monkeypatch, tmp_path):
     """Run a command line, and give a reader for the tables that it wrote."""
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
-    def run_command(*arguments, streaming=False):
-        pacing = ["--checkpoint", tmp_path / "checkpoint", "--drain"] if streaming else []
+    def run_command(*arguments, streaming=False, mode="drain"):
+        pacing = ["--checkpoint", tmp_path / "checkpoint", "--mode", mode] if streaming else []
         cli.main([str(each) for each in [*arguments, "--output", tmp_path / "output", *pacing]])
         return lambda table="": spark.read.parquet(str(tmp_path / "output" / table))
 
@@ -41,6 +41,18 @@ def test_a_line_board_from_plain_text(run, tmp_path):
     assert rows(read("board").drop("version")) == [("thrice", 3)]
 
 
+def test_inspecting_a_job_prints_its_result_and_runs_nothing(run, tmp_path, capsys):
+    posts = tmp_path / "posts"
+    posts.mkdir()
+    command = ["stream", "running-counts", "--input", posts, "--format", "json"]
+    (posts / "1.json").write_text('{"text": "#counted"}')
+    run(*command, streaming=True)
+    (posts / "2.json").write_text('{"text": "#waiting"}')
+    run(*command, streaming=True, mode="inspect")
+    printed = capsys.readouterr().out
+    assert "#counted" in printed and "#waiting" not in printed
+
+
 @pytest.mark.parametrize(
     ("command", "table", "streaming", "written"),
     [

@@ -81,7 +81,7 @@ def test_a_running_job_follows_the_feed(feed, options):
             assert time.monotonic() < deadline and all(query.isActive for query in job.queries)
             time.sleep(0.1)
 
-    live = replace(options, drain=False)
+    live = replace(options, mode="live")
     publishers = [http_sink("nowhere", sender=sender)]
     job = start_feed_board(feed.stream(), live, STANDARD_BOARDS["language"], publishers=publishers)
     try:
