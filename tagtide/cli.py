@@ -1,10 +1,12 @@
 """Trend analytics for streams and archives of short posts: one command per job."""
 
 import logging
+import signal
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
+from threading import Event
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
@@ -294,4 +296,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if args.mode == "inspect":
         job.result().show(truncate=False)
-    job.wait()
+    elif args.mode == "live":
+        interruption = Event()
+        for request in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(request, lambda *_: interruption.set())
+        job.wait(interruption)

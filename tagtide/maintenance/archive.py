@@ -41,20 +41,26 @@ class Archive:
             *_POST_COLUMNS, F.lit("feed").alias("origin"), "msg_id"
         )
         tombstones = lines.select(F.col("deleted_id").alias("id"), F.lit(_DELETED).alias("origin"))
-        versions = self._posts.read().unionByName(posted)
-        versions = versions.unionByName(tombstones.dropna(), allowMissingColumns=True)
+        incoming = posted.unionByName(tombstones.dropna(), allowMissingColumns=True)
         if archived is not None:
             older = archived.select(*_POST_COLUMNS, F.lit("archive").alias("origin"))
-            versions = versions.unionByName(older, allowMissingColumns=True)
+            incoming = incoming.unionByName(older, allowMissingColumns=True)
+
+        # Only the stored posts that the batch names are ranked again; the others are passed on.
+        stored, named = self._posts.read(), incoming.select("id").distinct()
+        winners = self._winners(stored.join(named, "id", "left_semi").unionByName(incoming))
+        self._set_aside.append(lines.dropna(subset=["reason"]), len(self._set_aside.numbers()))
+        self._posts.replace(stored.join(named, "id", "left_anti").unionByName(winners))
+
+    @staticmethod
+    def _winners(versions: DataFrame) -> DataFrame:
         precedence = [
             (F.col("origin") == _DELETED).desc(),
             F.desc("received_at"),
             (F.col("origin") == "feed").desc(),
             F.desc("msg_id"),
         ]
-        attempt = len(self._set_aside.numbers())
-        self._set_aside.append(lines.dropna(subset=["reason"]), attempt)
-        self._posts.replace(first_per_group(versions, ["id"], precedence, 1))
+        return first_per_group(versions, ["id"], precedence, 1).drop("place")
 
     @staticmethod
     def _decode(messages: DataFrame) -> DataFrame:

@@ -56,10 +56,8 @@ def _first_centres(points: DataFrame, k: int, cell: float, seed: int) -> list[_C
     # Spark picks its starting centres without regard to weights, so a heavy cell is divided into
     # several lighter rows. That multiplies the rows by five at most.
     parts = F.ceil(4 * F.col("count") / cells.agg(F.avg("count")).first()[0])
-    rows = cells.select(
-        F.explode(F.array_repeat("features", parts.cast("int"))).alias("features"),
-        (F.col("count") / parts).alias("weight"),
-    )
+    weight = (F.col("count") / parts).alias("weight")
+    rows = cells.select("features", weight, F.explode(F.sequence(F.lit(1), parts)))
     model = KMeans(k=k, seed=seed, weightCol="weight", tol=cell / 4, maxIter=200).fit(rows)
     return [_Centre(*map(float, centre)) for centre in model.clusterCenters()]
 

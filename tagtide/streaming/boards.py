@@ -87,7 +87,8 @@ def start_feed_board(
     """
     if board.negative_only and scorer is None:
         raise ValueError("a board of negative posts needs a scorer")
-    job = Job(messages.sparkSession, "feed_board", options)
+    kind = f"negative_{board.ranking.key}" if board.negative_only else board.ranking.key
+    job = Job(messages.sparkSession, f"{kind}_feed_board", options)
     texts = audit_sink(job, messages, board.subscription, scorer or unscored).stream()
     if board.negative_only:
         texts = filter_negative(texts)
@@ -96,6 +97,7 @@ def start_feed_board(
 
 
 def _keep_boards(job: Job, totals: DataFrame, ranking: Ranking, per: str) -> Job:
+    """Keep the few rows of every group's board in one table, which each batch replaces."""
     schema = ranking.leaders(totals, [per]).schema
     boards = SnapshotTable(job.spark, job.path_of("boards"), schema)
 

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Event
 from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -156,13 +157,18 @@ class Job:
         for query in self.queries:
             query.processAllAvailable()
 
-    def wait(self) -> None:
-        """Block until any query ends, stop the others, and raise its error if it failed."""
-        try:
-            while self.queries and not any(query.awaitTermination(1) for query in self.queries):
-                pass
-        finally:
-            self.stop()
+    def wait(self, interruption: Event | None = None) -> None:
+        """Block until a query ends or ``interruption`` is set, then stop the whole job.
+
+        Raises the error of a query that failed.
+        """
+        interruption = interruption or Event()
+        while self.queries and all(query.isActive for query in self.queries):
+            if interruption.wait(timeout=0.5):
+                break
+        self.stop()
+        for query in self.queries:
+            query.awaitTermination()
 
     def stop(self) -> None:
         """Stop all queries. Starting the job again with the same options resumes it."""

@@ -6,6 +6,7 @@ from contextlib import nullcontext
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tagtide.operators.boards import HASHTAGS, STANDARD_BOARDS
 from tagtide.operators.counting import count_by, query_counts
@@ -92,6 +93,17 @@ def test_a_running_job_follows_the_feed(feed, options):
         job.stop()
 
 
+def test_a_failed_step_stops_the_whole_job(feed, options):
+    def broken(board, batch_time):
+        raise OSError("disk is full")
+
+    live = replace(options, mode="live")
+    job = start_feed_board(feed.stream(), live, STANDARD_BOARDS["language"], publishers=[broken])
+    with pytest.raises(StreamingQueryException, match="disk is full"):
+        job.wait()
+    assert not any(query.isActive for query in job.queries)
+
+
 def test_boards_batch_by_batch_through_restarts_and_an_outage(relay, options, caplog):
     sender = RecordingSender()
 
