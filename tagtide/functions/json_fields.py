@@ -1,13 +1,17 @@
-"""Typed access to a JSON value held as a VARIANT.
+"""Strictly typed access to JSON: fields of a VARIANT, and flat lists in text.
 
 Spark's own casts are lenient and would read ``5`` as ``"5"``. These accessors return null for a
 field that is missing or of another JSON kind.
 """
 
+from typing import Literal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UTC_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z\z"
+_SPACE = r"[ \t\r\n]*+"
+_JSON_ITEMS = {"STRING": r'"(?:[^"\\]++|\\.)*+"', "BIGINT": r"-?\d++"}
 
 
 def _field(document: Column | str, path: str) -> Column:
@@ -52,13 +56,8 @@ def instant_at(document: Column | str, path: str) -> Column:
     return F.regexp_extract(text, _UTC_INSTANT, 0).try_cast("timestamp")
 
 
-def list_of(document: Column, item_type: str) -> Column:
-    """The document as an array if it is a JSON array with only ``item_type`` items, or none.
-
-    ``item_type`` is ``"STRING"`` or ``"BIGINT"``.
-    """
-    items = document.try_cast(f"array<{item_type}>")
-    uniform = F.schema_of_variant(document).isin(f"ARRAY<{item_type}>", "ARRAY<VOID>")
-    # JSON nulls leave no trace in the inferred item type, so they are looked for separately.
-    nulls = F.array_intersect(items, F.array(F.lit(None).cast(item_type)))
-    return F.when(uniform & (F.size(nulls) == 0), items)
+def list_of(text: Column, item_type: Literal["STRING", "BIGINT"]) -> Column:
+    """The text decoded, if it is exactly one JSON array whose items are all of ``item_type``."""
+    item = _JSON_ITEMS[item_type] + _SPACE
+    whole_array = rf"\A{_SPACE}\[{_SPACE}(?:{item}(?:,{_SPACE}{item})*+)?\]{_SPACE}\z"
+    return F.when(text.rlike(whole_array), F.from_json(text, f"ARRAY<{item_type}>"))

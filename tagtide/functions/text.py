@@ -52,21 +52,21 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
-def _letter_and_digit_runs(text: Column | str) -> Column:
+def letter_and_digit_runs(text: Column | str) -> Column:
+    """The text's distinct runs of letters and digits, in any script, lower-cased."""
     runs = F.array_join(F.regexp_extract_all(text, F.lit(_SEARCH_TOKEN), 0), " ")
     return F.array_except(tokens(F.lower(runs)), F.array(F.lit("")))
 
 
 def search_tokens(text: Column | str) -> Column:
-    """What a text offers to track terms: its distinct lower-cased runs of letters and digits,
-    and '#' if it holds one."""
+    """What a text offers to track terms: its runs, and '#' if it holds one."""
     marker = F.when(has_hash(text), F.array(F.lit(HASH))).otherwise(F.array())
-    return F.concat(_letter_and_digit_runs(text), marker)
+    return F.concat(letter_and_digit_runs(text), marker)
 
 
 def term_tokens(term: Column) -> Column:
     """What a track term asks for. Only the bare '#' asks for the '#' itself."""
-    return F.when(term == HASH, F.array(F.lit(HASH))).otherwise(_letter_and_digit_runs(term))
+    return F.when(term == HASH, F.array(F.lit(HASH))).otherwise(letter_and_digit_runs(term))
 
 
 def has_all_tokens(offered: Column, wanted: Column) -> Column:

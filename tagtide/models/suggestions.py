@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import utc_date
-from tagtide.functions.text import has_hash, hashtags, on_one_line, search_tokens, tokens
+from tagtide.functions.text import has_hash, hashtags, letter_and_digit_runs, on_one_line, tokens
 from tagtide.operators.counting import first_per_group, sum_by, top_k
 from tagtide.operators.deliveries import earliest_deliveries
 from tagtide.operators.distribution import join_splitting_hot_keys
@@ -13,7 +13,7 @@ from tagtide.storage.workspace import materialize
 
 def _untagged_words(text: str) -> Column:
     untagged = F.filter(tokens(on_one_line(text)), lambda token: ~has_hash(token))
-    return search_tokens(F.array_join(untagged, " "))
+    return letter_and_digit_runs(F.array_join(untagged, " "))
 
 
 class TagSuggester:

@@ -67,13 +67,13 @@ def join_group_summary(
     key: str,
     spread_by: list[str],
     summary: dict[str, tuple[Callable[[Column], Column], Column]],
-    keep: Column | None = None,
+    only_if: Column,
 ) -> DataFrame:
     """Add aggregates over each ``key`` group to the group's rows, without gathering the group.
 
     ``summary`` maps new column names to ``(aggregate, value)``; the aggregate is one that can be
-    applied to its own results, such as ``F.sum`` or ``F.min``. Only groups whose summary meets
-    ``keep`` are returned. Rows are salted by ``spread_by``, and a summary is sent back only to
+    applied to its own results, such as ``F.sum`` or ``F.min``. The new columns stay null unless
+    they meet ``only_if``. Rows are salted by ``spread_by``, and a summary is sent back only to
     the salts that its group occupies, so hot groups are split while small ones are not copied.
     """
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(df))))
@@ -84,6 +84,5 @@ def join_group_summary(
         F.collect_list("_salt").alias("_salt"),
         *(aggregate(F.col(name)).alias(name) for name, (aggregate, _) in summary.items()),
     )
-    if keep is not None:
-        whole = whole.where(keep)
-    return salted.join(whole.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
+    sent_back = whole.where(only_if).withColumn("_salt", F.explode("_salt"))
+    return salted.join(sent_back, [key, "_salt"], "left").drop("_salt")

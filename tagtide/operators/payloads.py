@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.json_fields import list_of
-from tagtide.operators.decoding import with_json
 from tagtide.operators.distribution import with_computed
 
 # A dashboard's routes, and the HTTP statuses with which it answers an update.
@@ -39,11 +38,9 @@ def check_updates(requests: DataFrame) -> DataFrame:
     The lists are null unless the update is accepted; for other routes all three are null.
     """
     is_update = F.col("route") == UPDATE_ROUTE
-    parsed = with_json(requests, "_labels", F.when(is_update, F.col("form_label")))
-    parsed = with_json(parsed, "_counts", F.when(is_update, F.col("form_data")))
-    parsed = with_computed(parsed, "labels", list_of(F.col("_labels"), "STRING"))
-    parsed = with_computed(parsed, "counts", list_of(F.col("_counts"), "BIGINT"))
-    readable = F.col("labels").isNotNull() & F.col("counts").isNotNull()
+    parsed = with_computed(requests, "labels", list_of(F.col("form_label"), "STRING"))
+    parsed = with_computed(parsed, "counts", list_of(F.col("form_data"), "BIGINT"))
+    readable = is_update & F.col("labels").isNotNull() & F.col("counts").isNotNull()
     status = (
         F.when(F.col("form_label").isNull() | F.col("form_data").isNull(), FIELD_MISSING)
         .when(readable, ACCEPTED)

@@ -42,16 +42,28 @@ def _admits_language() -> Column:
     return _is_unset("languages") | F.array_contains("languages", F.col("lang"))
 
 
-def _with_offered_tokens(posts: DataFrame) -> DataFrame:
-    return posts.withColumn("_offered", F.coalesce(search_tokens("text"), F.array()))
+def _probes(posts: DataFrame, *other_keys: Column) -> DataFrame:
+    """One row per post and ``_key``: each of its ``_offered`` tokens, and the other keys."""
+    offered = posts.withColumn("_offered", F.coalesce(search_tokens("text"), F.array()))
+    # For a plain explode, Spark would add a filter that cuts every text into tokens once more.
+    return offered.withColumn("_key", F.explode_outer(F.concat("_offered", F.array(*other_keys))))
 
 
 def _is_offered(wanted: Column) -> Column:
     return has_all_tokens(F.col("_offered"), wanted)
 
 
+def _term_index() -> Column:
+    return F.col("_term_no") - 1
+
+
+def _term_matches() -> Column:
+    return _is_offered(F.get("_wanted", _term_index()))
+
+
 def _distinct_terms() -> Column:
-    return F.array_distinct(F.array_compact(F.coalesce("track", F.array())))
+    # Sorting brings '#', which matches most often, ahead of the words.
+    return F.sort_array(F.array_distinct(F.array_compact(F.coalesce("track", F.array()))))
 
 
 def tracked_terms(subscriptions: DataFrame) -> DataFrame:
@@ -64,8 +76,7 @@ def match_terms(posts: DataFrame, terms: DataFrame) -> DataFrame:
     wanted = terms.withColumn("_wanted", term_tokens(F.col("term")))
     index = broadcast_if_small(wanted.withColumn("_key", _anchor(F.col("_wanted"))))
     return (
-        _with_offered_tokens(posts)
-        .withColumn("_key", F.explode("_offered"))
+        _probes(posts)
         .join(index, "_key")
         .where(F.size(F.array_except("_wanted", "_offered")) == 0)
         .select(*terms.columns, *posts.columns)
@@ -102,11 +113,10 @@ class SubscriptionIndex:
         )
         return by_term.union(by_cell).union(by_language).toDF("subscription_id", "_term_no", "_key")
 
-    def _hits(self, posts: DataFrame, keys: Column) -> DataFrame:
+    def _hits(self, posts: DataFrame, *other_keys: Column) -> DataFrame:
         """Posts with the rule of each index entry they hit, if it admits their language."""
         return (
-            _with_offered_tokens(posts)
-            .withColumn("_key", F.explode(keys))
+            _probes(posts, *other_keys)
             .join(self._keys, "_key")
             .join(self._rules, "subscription_id")
             .where(_admits_language())
@@ -119,14 +129,15 @@ class SubscriptionIndex:
         term is kept, or the cell or language hit if no term matches, so no shuffle is needed to
         remove doubles.
         """
-        other_keys = [*map(_cell_key, point_cells()), _language_key(F.col("lang"))]
-        keys = F.concat("_offered", F.array(*other_keys, F.lit(_ANY_LANGUAGE)))
+        keys = [*map(_cell_key, point_cells()), _language_key(F.col("lang")), F.lit(_ANY_LANGUAGE)]
         by_track = F.col("_term_no") > 0
         by_box = F.coalesce(in_box(F.col("box")), F.lit(False))
+        earlier_terms = F.when(by_track, F.slice("_wanted", 1, _term_index()))
+        outranked = F.exists(earlier_terms.otherwise(F.col("_wanted")), _is_offered)
         return (
-            self._hits(posts, keys)
-            .where(by_track | by_box | F.col("_language_only"))
-            .where(F.array_position(F.transform("_wanted", _is_offered), True) == F.col("_term_no"))
+            self._hits(posts, *keys)
+            .where(F.when(by_track, _term_matches()).otherwise(by_box | F.col("_language_only")))
+            .where(~outranked)
             .withColumns({"by_track": by_track, "by_box": by_box})
             .select("subscription_id", *posts.columns, "by_track", "by_box")
         )
@@ -140,13 +151,12 @@ class SubscriptionIndex:
     def term_matches(self, posts: DataFrame) -> DataFrame:
         """One row per post and tracked ``term`` that matches it, within the subscription's
         languages. ``is_sole`` says that no other term of that subscription matches."""
-        position = F.col("_term_no") - 1
         return (
-            self._hits(posts, F.col("_offered"))
-            .where(_is_offered(F.get("_wanted", position)))
+            self._hits(posts)
+            .where(_term_matches())
             .select(
                 "subscription_id",
-                F.get("_terms", position).alias("term"),
+                F.get("_terms", _term_index()).alias("term"),
                 (F.size(F.filter("_wanted", _is_offered)) == 1).alias("is_sole"),
             )
         )

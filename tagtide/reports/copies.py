@@ -44,7 +44,7 @@ def reposts(posts: DataFrame) -> DataFrame:
     kept = materialize(
         earliest_deliveries(reduced).where(F.col("ts").isNotNull() & (F.col("core_text") != ""))
     )
-    openings = (
+    openings = materialize(
         first_per_group(kept, ["core_text"], ["ts", "id"], 3)
         .groupBy("core_text")
         .agg(
@@ -54,13 +54,15 @@ def reposts(posts: DataFrame) -> DataFrame:
         )
         .dropna(subset=["third_ts"])
     )
-    totals = kept.groupBy(fingerprint("core_text").alias("core_key")).agg(
+    # Distinct values are counted only for the shared texts, each named by its first post.
+    shared = kept.join(openings.select("core_text", "first_id"), "core_text")
+    totals = shared.groupBy("first_id").agg(
         F.count("*").alias("post_count"),
         F.count_distinct("wording").alias("wording_count"),
         F.count_distinct("user_id").alias("author_count"),
         F.max("ts").alias("last_ts"),
     )
-    return openings.join(totals, fingerprint("core_text") == F.col("core_key")).select(
+    return openings.join(totals, "first_id").select(
         "core_text",
         "post_count",
         "wording_count",
@@ -126,25 +128,23 @@ def copying_accounts(posts: DataFrame, more_than: int = REPEAT_THRESHOLD) -> Dat
     """
     text_key = fingerprint(F.nullif("text", F.lit(""))).alias("text_key")
     kept = earliest_deliveries(posts.select("id", "received_at", "user_id", text_key)).dropna()
-    uses = kept.groupBy("text_key", "user_id").agg(
-        F.count("*").alias("posts"), F.min(F.struct("received_at", "id", "user_id")).alias("first")
-    )
-    uses = join_group_summary(
-        uses,
+    arrival = F.struct("received_at", "id", "user_id")
+    marked = join_group_summary(
+        kept,
         "text_key",
-        spread_by=["user_id"],
-        summary={"text_posts": (F.sum, F.col("posts")), "original": (F.min, F.col("first"))},
+        spread_by=["id"],
+        summary={"text_posts": (F.sum, F.lit(1)), "original": (F.min, arrival)},
+        only_if=F.col("text_posts") > more_than,
     )
-    repeated = F.col("text_posts") > more_than
-    own = F.col("original.user_id") == F.col("user_id")
-    copies = F.col("own_copies") + F.col("foreign_copies")
+    is_copy = F.col("original.id") != F.col("id")
+    is_own = F.col("original.user_id") == F.col("user_id")
     return (
-        uses.groupBy("user_id")
+        marked.groupBy("user_id")
         .agg(
-            F.sum("posts").alias("post_count"),
-            F.sum(F.when(repeated & own, F.col("posts") - 1).otherwise(0)).alias("own_copies"),
-            F.sum(F.when(repeated & ~own, F.col("posts")).otherwise(0)).alias("foreign_copies"),
+            F.count("*").alias("post_count"),
+            F.count_if(is_copy & is_own).alias("own_copies"),
+            F.count_if(is_copy & ~is_own).alias("foreign_copies"),
+            (F.count_if(is_copy) / F.count("*")).alias("copy_share"),
         )
-        .where(copies > 0)
-        .withColumn("copy_share", copies / F.col("post_count"))
+        .where(F.col("copy_share") > 0)
     )

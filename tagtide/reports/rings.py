@@ -107,13 +107,14 @@ def _plotted_links(visits: DataFrame, within: int) -> DataFrame:
 def _links_in_cells(points: DataFrame) -> DataFrame:
     """All accounts in one grid cell are linked, so tying each to the smallest is enough."""
     cell = F.array("a.text_id", "a.slot", "b.text_id", "b.slot").alias("cell")
-    return join_group_summary(
+    members = join_group_summary(
         points.select(cell, "user_id"),
         "cell",
         spread_by=["user_id"],
         summary={"smallest": (F.min, F.col("user_id")), "largest": (F.max, F.col("user_id"))},
-        keep=F.col("smallest") < F.col("largest"),
-    ).select("user_id", "smallest")
+        only_if=F.col("smallest") < F.col("largest"),
+    )
+    return members.select("user_id", "smallest").dropna()
 
 
 def _links_across_borders(points: DataFrame, within: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """The web of hashtags that are used together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import HASH, fingerprint, has_hash, hashtags
@@ -18,9 +18,8 @@ _TOLERANCE = 0.005
 _FEW_TAGS = 16
 
 
-def _with_tag_set(posts: DataFrame) -> DataFrame:
-    tags = F.sort_array(F.array_distinct(hashtags("text")))
-    return posts.where(has_hash("text")).withColumn("tags", tags)
+def _tag_set() -> Column:
+    return F.sort_array(F.array_distinct(hashtags("text")))
 
 
 class TagGraph:
@@ -30,7 +29,8 @@ class TagGraph:
     """
 
     def __init__(self, posts: DataFrame, min_rows: int = 3):
-        sets = materialize(_with_tag_set(posts).groupBy("tags").agg(F.count("*").alias("rows")))
+        tagged = posts.where(has_hash("text"))
+        sets = materialize(tagged.groupBy(_tag_set().alias("tags")).agg(F.count("*").alias("rows")))
         holders = sets.select(F.explode("tags").alias("node"), "rows")
         self._tagged_rows = sets.agg(F.sum("rows"))
         self._tag_rows = materialize(sum_by(holders, ["node"]).where(F.col("rows") >= min_rows))
@@ -116,8 +116,8 @@ class TagGraph:
         Every other tag leans from neutral toward the mean of its neighbours.
         """
         seeds = (
-            _with_tag_set(rated_deliveries(posts, labels))
-            .select(F.explode("tags").alias("node"), "rating")
+            rated_deliveries(posts.where(has_hash("text")), labels)
+            .select(F.explode(_tag_set()).alias("node"), "rating")
             .groupBy("node")
             .agg(F.count("*").alias("rated"), F.count_if(F.col("rating") == -1).alias("negative"))
             .where(F.col("rated") >= min_rated)

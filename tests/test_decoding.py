@@ -1,8 +1,12 @@
-"""Decoding feed lines. The broken lines here are made up for the tests."""
+"""Decoding feed lines and dashboard updates. The broken lines here are made up for the tests."""
 
 import json
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
+from tagtide.functions.json_fields import list_of
 from tagtide.operators.decoding import classify_messages, select_posts
 from tests.building import at, messages_of
 from tests.comparing import rows
@@ -30,6 +34,18 @@ def _plain_status(line):
     return "no_text", next((key for key in ("delete", "limit", "warning") if key in value), None)
 
 
+def _damaged(intact):
+    rng, lines = random.Random(1), []
+    for _ in range(5000):
+        line = rng.choice(intact)
+        for _ in range(rng.randint(1, 2)):
+            position = rng.randint(0, len(line))
+            inserted = rng.choice(["", *'{}[],:"\\ 0e-x\n'])
+            line = line[:position] + inserted + line[position + rng.choice([0, 1, 99]) :]
+        lines.append(line)
+    return lines
+
+
 def test_statuses(spark):
     expected = {
         '{"text":""}': ("ok", None),
@@ -53,23 +69,32 @@ def test_statuses(spark):
 
 
 def test_damaged_lines_get_the_status_that_a_strict_parser_gives(spark):
-    rng = random.Random(1)
     intact = [
         '{"id":10,"text":"a \\"b\\" \\u00e9","user":{"id":-2},"at":[1.5e3,true,null]}',
         '{"delete":{"status":{"id":1}},"warning":0}',
         '[1,"two"]',
     ]
-    lines = []
-    for _ in range(5000):
-        line = rng.choice(intact)
-        for _ in range(rng.randint(1, 2)):
-            position = rng.randint(0, len(line))
-            inserted = rng.choice(["", *'{}[],:"\\ 0e-x\n'])
-            line = line[:position] + inserted + line[position + rng.choice([0, 1, 99]) :]
-        lines.append(line)
+    lines = _damaged(intact)
     assert _statuses(spark, lines) == [_plain_status(line) for line in lines]
 
 
+@pytest.mark.parametrize(("item_type", "kind"), [("STRING", str), ("BIGINT", int)])
+def test_damaged_lists_are_read_as_a_strict_parser_reads_them(spark, item_type, kind):
+    def plain_list(text):
+        try:
+            items = json.loads(text)
+        except ValueError:
+            return None
+        if type(items) is not list or any(type(item) is not kind for item in items):
+            return None
+        return items if kind is str or all(-(2**63) <= item < 2**63 for item in items) else None
+
+    intact = ['["#a", "b\\"\\u00e9",""]', "[3,-9223372036854775808, 0]", " [ ] ", "[null]"]
+    texts = [*_damaged(intact), json.dumps([kind(n) for n in range(100_000)])]
+    decoded = messages_of(spark, texts).select("msg_id", list_of(F.col("raw_line"), item_type))
+    assert [items for _, items in rows(decoded)] == [plain_list(text) for text in texts]
+
+
 def test_fields_of_another_kind_are_null(spark):
     lines = [
         '{"id":9223372036854775807,"ts":"2024-03-04T01:00:00.123Z","lang":"en",'
