@@ -5,8 +5,6 @@ move nodes to better communities, shrink each community to a node, and repeat. H
 move at once, as a join and two aggregations.
 """
 
-from itertools import cycle, islice
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from tagtide.storage.workspace import Steps, materialize
 
 
 def find_communities(
-    edges: DataFrame, resolution: float = 1.0, sweeps: int = 3, min_gain: float = 0.005
+    edges: DataFrame, resolution: float = 1.0, sweeps: int = 3, min_gain: float = 0.01
 ) -> DataFrame:
     """``(node, community)`` for ``(src, dst, weight)`` edges in both directions.
 
@@ -56,8 +54,11 @@ def _shrink(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _move_nodes(edges: DataFrame, penalty: float, sweeps: int) -> DataFrame:
-    """Start each node alone, and move it ``sweeps`` times to the adjacent community that gains
-    most. A sweep moves only toward greater or only toward lesser names, so no two nodes swap."""
+    """Start each node alone, and move it ``sweeps`` times to the community that gains most.
+
+    A sweep moves only up or only down a scrambled order of the communities, so that two nodes
+    never swap places and a chain of nodes does not merely shift by one.
+    """
     nodes = materialize(strengths(edges).toDF("src", "strength"))
     # An edge of weight 0 to itself makes staying at home one of every node's options.
     staying = nodes.select("src", F.col("src").alias("dst"), F.lit(0).alias("weight"), "strength")
@@ -67,10 +68,12 @@ def _move_nodes(edges: DataFrame, penalty: float, sweeps: int) -> DataFrame:
     gain = F.sum("weight") - penalty * F.col("strength") * others
     best = F.max(F.struct("gain", "is_home", "community")).community
     home = F.max(F.when(F.col("is_home"), F.col("community")))
+    is_upward = F.xxhash64(best) > F.xxhash64(home)
 
     labels = nodes.withColumn("community", F.col("src"))
     steps = Steps(edges.sparkSession)
-    for direction in islice(cycle([F.least, F.greatest]), sweeps):
+    for sweep in range(sweeps):
+        moves = is_upward if sweep % 2 else ~is_upward
         volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
         neighbours = join_splitting_hot_keys(labels, volumes, "community").select(
             F.col("src").alias("dst"), "community", "volume"
@@ -80,6 +83,6 @@ def _move_nodes(edges: DataFrame, penalty: float, sweeps: int) -> DataFrame:
             .groupBy("src", "strength", "community", "volume")
             .agg(gain.alias("gain"), is_home.alias("is_home"))
             .groupBy("src", "strength")
-            .agg(direction(best, home).alias("community"))
+            .agg(F.when(moves, best).otherwise(home).alias("community"))
         )
     return labels.select(F.col("src").alias("node"), "community")

@@ -105,8 +105,7 @@ def smooth_over_neighbours(
     its base, which may be 0. Returns ``(node, value)``.
 
     Each step carries momentum (second-order Richardson iteration), which saves about two thirds
-    of the steps. The loop stops when every equation holds to within ``tolerance * base``; that
-    guarantees that every value is within ``tolerance`` of its solution, relatively.
+    of the steps. Every returned value is within ``tolerance`` of its solution, relatively.
     """
     # Each node also gets an edge to itself that carries its own data through the aggregation,
     # so a step reads the state once and several steps chain into one plan.
@@ -120,16 +119,29 @@ def smooth_over_neighbours(
     next_state = [
         (own_previous + momentum * (target - own_previous)).alias("value"),
         own_value.alias("previous"),
-        (F.abs(target - own_value) > tolerance * F.max("base")).alias("previous_is_off"),
+        F.abs(target - own_value).alias("previous_error"),
+        F.max("base").alias("own_base"),
     ]
 
-    state = nodes.select("node", "base", "base").toDF("src", "value", "previous")
+    guess = F.col("base") / F.when(F.col("is_fixed"), 1).otherwise(1 - damping)
+    state = nodes.select("node", guess, guess).toDF("src", "value", "previous")
     steps = Steps(edges.sparkSession)
     for _ in range(_MAX_SAVES):
         for _ in range(_STEPS_PER_SAVE):
             sent = join_splitting_hot_keys(terms, state, "src")
             state = sent.groupBy(F.col("dst").alias("src")).agg(*next_state)
         state = steps.save(state)
-        if state.where("previous_is_off").isEmpty():
+        if _has_settled(state, damping, tolerance):
             return state.select("src", "previous").toDF("node", "value")
     raise RuntimeError(f"values did not settle to within {tolerance} at damping {damping}")
+
+
+def _has_settled(state: DataFrame, damping: float, tolerance: float) -> bool:
+    """Whether the ``previous`` values are provably within ``tolerance`` of the solution.
+
+    The equations are linear. Errors of ``e * base`` in all of them move each value by at most
+    ``e`` times itself, and errors of ``e * (1 - damping) * c`` move it by at most ``e * c``.
+    """
+    least = F.greatest(state.agg(F.min("previous")).scalar(), F.lit(0.0))
+    allowed = tolerance / 2 * (F.col("own_base") + (1 - damping) * least)
+    return state.where(F.col("previous_error") > allowed).isEmpty()

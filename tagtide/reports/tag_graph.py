@@ -14,7 +14,7 @@ from tagtide.storage.workspace import materialize
 DAMPING = 0.85
 NEUTRAL_NEGATIVITY = 0.5
 
-_TOLERANCE = 0.005
+_TOLERANCE = 0.009
 _FEW_TAGS = 16
 
 

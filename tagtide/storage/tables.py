@@ -66,11 +66,14 @@ class AppendTable(_NumberedTable):
         """Add the rows of a batch, unless that batch is already there."""
         self.folder.publish(df.select(*self.schema.names), self.piece(batch_id))
 
-    def read(self) -> DataFrame:
-        """All rows."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the batches below ``before``."""
         self.folder.create()
-        reader = self.spark.read.schema(self.schema)
-        return reader.parquet(self.folder.path, recursiveFileLookup=True)
+        numbered = StructType([*self.schema]).add(self._label, "long")
+        rows = self.spark.read.schema(numbered).parquet(self.folder.path)
+        if before is not None:
+            rows = rows.where(F.col(self._label) < before)
+        return rows.drop(self._label)
 
     def stream(self, split_backlog: bool = True) -> DataFrame:
         """All rows, present and future, as a stream."""

@@ -79,7 +79,7 @@ def start_totals_after_deletes(messages: DataFrame, options: JobOptions) -> Job:
     """
     job = Job(messages.sparkSession, "totals_after_deletes", options)
     events = AppendTable(job.spark, job.path_of("events"), _EVENTS)
-    booked = AppendTable(job.spark, job.path_of("booked"), f"{_EVENTS}, batch_id BIGINT")
+    booked = AppendTable(job.spark, job.path_of("booked"), _EVENTS)
     totals = MergeTable(job.spark, job.path_of("totals"), TOTALS, _net_totals)
 
     def booked_before(changes: DataFrame, batch_id: int) -> DataFrame:
@@ -89,14 +89,13 @@ def start_totals_after_deletes(messages: DataFrame, options: JobOptions) -> Job:
         # Past versions are read only in the rare batch that brings an earlier copy of a post.
         if displaced.isEmpty():
             return same_version
-        past = booked.read().where(F.col("batch_id") < batch_id).join(displaced, "id")
+        past = booked.read(before=batch_id).join(displaced, "id")
         past = past.groupBy("id", "was_deleted").agg(F.min("version").alias("version"))
         return same_version.unionByName(past.drop("id"))
 
     def book(history: DataFrame, batch_id: int) -> None:
         with reused(_changes(history)) as changes:
-            stamp = F.lit(batch_id).cast("bigint")
-            booked.append(changes.where("is_new").withColumn("batch_id", stamp), batch_id)
+            booked.append(changes.where("is_new"), batch_id)
             old = _entries(booked_before(changes, batch_id), F.col("was_deleted"), -1)
             new = _entries(changes, F.col("is_deleted"), 1)
             totals.upsert(_net_totals(new.union(old)), batch_id)

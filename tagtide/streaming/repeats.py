@@ -98,10 +98,11 @@ def start_expiring_counts(
         closed.append(filter_repeated(expired), batch_id)
 
     def all_runs() -> DataFrame:
-        emitted = closed.read().withColumn("expired", F.lit(True))
-        state = job.read_state("count")
-        if state is None:
+        done = job.batches_done("count")
+        emitted = closed.read(before=done).withColumn("expired", F.lit(True))
+        if not done:
             return emitted
+        state = job.read_state("count", done)
         held = state.select("key.tweet", "value.count", "value.min", "value.max")
         held = held.toDF(*closed.schema.names)
         age = micros_between("last_seen", held.agg(F.max("last_seen")).scalar())

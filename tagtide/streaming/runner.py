@@ -137,11 +137,15 @@ class Job:
                 defaults.update(_LOCAL_DISK_DEFAULTS)
         return defaults
 
-    def read_state(self, step: str) -> DataFrame | None:
-        """A step's state as ``key`` and ``value`` structs; None before its first batch."""
-        if not Folder(self.spark, self._checkpoint.path_of(f"{step}/commits")).names():
-            return None
-        return self.spark.read.load(self._checkpoint.path_of(step), format="statestore")
+    def batches_done(self, step: str) -> int:
+        """The number of batches that a step has committed."""
+        commits = Folder(self.spark, self._checkpoint.path_of(f"{step}/commits")).names()
+        return max((int(name) + 1 for name in commits if name.isdigit()), default=0)
+
+    def read_state(self, step: str, batches_done: int) -> DataFrame:
+        """A step's state after so many batches, at least one, as ``key`` and ``value`` structs."""
+        checkpoint = self._checkpoint.path_of(step)
+        return self.spark.read.load(checkpoint, format="statestore", batchId=batches_done - 1)
 
     def returning(self, read_result: Callable[[], DataFrame]) -> Self:
         """Name the function that reads the job's main table."""

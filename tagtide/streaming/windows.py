@@ -77,10 +77,12 @@ def start_on_time_counts(
     job.run_batches("count", counts, closed.append, output_mode="append")
 
     def all_windows() -> DataFrame:
-        state = job.read_state("count")
-        if state is None:
-            return closed.read()
-        return closed.read().union(state.select("key.window.start", "key.hashtag", "value.count"))
+        done = job.batches_done("count")
+        emitted = closed.read(before=done)
+        if not done:
+            return emitted
+        state = job.read_state("count", done)
+        return emitted.union(state.select("key.window.start", "key.hashtag", "value.count"))
 
     return job.returning(all_windows)
 

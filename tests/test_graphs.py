@@ -104,6 +104,13 @@ def test_cliques_stay_apart_although_a_hub_touches_them_all(spark):
     assert all(len(names) == 1 for names in found) and len(set.union(*found)) == 4
 
 
+def test_a_chain_is_cut_into_stretches(spark):
+    links = [(a, b, 1) for a, b in pairwise(range(100))]
+    edges = both_directions(spark.createDataFrame(links, ["src", "dst", "weight"]))
+    community = dict(rows(find_communities(edges)))
+    assert 5 <= sum(community[a] != community[b] for a, b, _ in links) <= 25
+
+
 def test_communities_in_the_sample_archive_are_dense(spark, medium_dir):
     tags, weights = _weights([post["text"] for post in read_rows(medium_dir, "posts")])
     result = tag_graph.hashtag_communities(spark, medium_dir)

@@ -27,7 +27,7 @@ def test_a_repeated_batch_is_appended_once(spark, tmp_path):
     assert rows(table.read()) == []
     for batch_id, value in [(0, 1), (1, 2), (1, 3)]:
         table.append(_numbers(spark, value), batch_id)
-    assert rows(table.read()) == [(1,), (2,)]
+    assert (rows(table.read()), rows(table.read(before=1))) == ([(1,), (2,)], [(1,)])
     assert not list((tmp_path / "t" / "_staging").iterdir())
 
 

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from tagtide.functions.clock import MINUTE
 from tagtide.streaming.dashboards import start_dashboard_state
 from tagtide.streaming.deletions import start_totals_after_deletes
 from tagtide.streaming.repeats import start_expiring_counts, start_repeat_alerts
@@ -62,7 +63,15 @@ def test_quiet_lines_leave_the_state(spark, relay, options):
     job = start_expiring_counts(relay.stream(), options)
     runs = spark.read.parquet(job.path_of("runs")).drop("batch")
     assert rows(runs) == [("old", 3, at(), at(minutes=10))]
-    assert rows(job.read_state("count").select("key.tweet")) == [("new",)]
+    state = job.read_state("count", job.batches_done("count"))
+    assert rows(state.select("key.tweet")) == [("new",)]
+
+
+def test_a_line_within_the_allowed_disorder_still_joins_its_run(relay, options):
+    for lines in (_lines((0, "a"), (0, "a"), (12, "b")), _lines((9, "a"))):
+        relay.add(lines)
+        job = start_expiring_counts(relay.stream(), options, disorder=3 * MINUTE)
+    assert rows(job.result()) == [("a", 3, at(), at(minutes=9), False)]
 
 
 def test_an_alert_is_raised_in_the_batch_that_causes_it(relay, options):
