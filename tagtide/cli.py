@@ -78,7 +78,8 @@ def _required(args: Namespace, name: str) -> str:
 
 
 def _options(args: Namespace) -> JobOptions:
-    return JobOptions(args.output, _required(args, "checkpoint"), args.interval, args.mode)
+    checkpoint = _required(args, "checkpoint")
+    return JobOptions(args.output, checkpoint, args.interval, args.mode, args.compact_every)
 
 
 def _subscription(args: Namespace, default: Subscription) -> Subscription:
@@ -237,6 +238,12 @@ def _shared_arguments() -> dict[str, ArgumentParser]:
         default=JobOptions.mode,
         help="run until stopped, work off what has landed, or only print the stored result",
     )
+    add(
+        "--compact-every",
+        type=int,
+        default=JobOptions.compact_every,
+        help="batches between rewrites of a keyed table (%(default)s)",
+    )
     add("--port", type=int, help="the relay channel of the lines")
     add = groups["subscription"].add_argument
     add("--preset", choices=PRESETS, help="subscription to start from instead of the job's own")

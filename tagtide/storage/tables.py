@@ -131,7 +131,7 @@ class MergeTable:
         path: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
-        compact_every: int = 100,
+        compact_every: int,
     ):
         self._changes = AppendTable(spark, f"{path}/changes", schema)
         self._compacted = SnapshotTable(spark, f"{path}/compacted", self._changes.schema, keep=2)

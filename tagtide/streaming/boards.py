@@ -17,7 +17,6 @@ from tagtide.operators.routing import SubscriptionIndex
 from tagtide.operators.sentiment import Scorer, filter_negative
 from tagtide.sinks.latest import LatestBoard
 from tagtide.sinks.publishers import Publisher, console_sink
-from tagtide.storage.tables import AppendTable, SnapshotTable
 from tagtide.streaming.feed import audit_sink, unscored
 from tagtide.streaming.runner import Job, JobOptions
 
@@ -65,7 +64,7 @@ def start_socket_board(
     They survive a restart; only lines that were in flight are lost.
     """
     job = Job(lines.sparkSession, f"{ranking.key}_socket_board", options)
-    landed = AppendTable(job.spark, job.path_of("lines"), lines.schema)
+    landed = job.append_table("lines", lines.schema)
     first = max(landed.numbers(), default=-1) + 1
     connection = f"connection_{uuid.uuid4().hex}"
     job.run_batches(connection, lines, lambda batch, n: landed.append(batch, first + n))
@@ -99,7 +98,7 @@ def start_feed_board(
 def _keep_boards(job: Job, totals: DataFrame, ranking: Ranking, per: str) -> Job:
     """Keep the few rows of every group's board in one table, which each batch replaces."""
     schema = ranking.leaders(totals, [per]).schema
-    boards = SnapshotTable(job.spark, job.path_of("boards"), schema)
+    boards = job.snapshot_table("boards", schema)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         boards.replace(ranking.advance(boards.read(before=batch_id), changed, [per]), batch_id)

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.payloads import ACCEPTED, board_change, check_updates, served_lists
-from tagtide.storage.tables import AppendTable, MergeTable
 from tagtide.streaming.runner import Job, JobOptions, reused
 
 BOARDS = (
@@ -29,10 +28,8 @@ def start_dashboard_state(requests: DataFrame, options: JobOptions) -> Job:
     """
     job = Job(requests.sparkSession, "dashboard_state", options)
     stored_change = F.struct("set_at", "set_by", "s_label", "s_data")
-    boards = MergeTable(
-        job.spark, job.path_of("boards"), BOARDS, lambda rows: _latest(rows, stored_change)
-    )
-    refused = AppendTable(job.spark, job.path_of("refused"), REFUSED)
+    boards = job.merge_table("boards", BOARDS, lambda rows: _latest(rows, stored_change))
+    refused = job.append_table("refused", REFUSED)
 
     def handle(checked: DataFrame, batch_id: int) -> None:
         with reused(checked):

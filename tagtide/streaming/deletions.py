@@ -7,7 +7,6 @@ from tagtide.functions.text import hashtags
 from tagtide.operators.counting import sum_by
 from tagtide.operators.decoding import decode_messages, deleted_id, with_post_fields
 from tagtide.operators.distribution import spread
-from tagtide.storage.tables import AppendTable, MergeTable
 from tagtide.streaming.runner import Job, JobOptions, reused
 
 # Versions of one post compare by arrival, so the least is the one that counts.
@@ -78,9 +77,9 @@ def start_totals_after_deletes(messages: DataFrame, options: JobOptions) -> Job:
     that a batch changes, its old entries are taken back and its new ones booked.
     """
     job = Job(messages.sparkSession, "totals_after_deletes", options)
-    events = AppendTable(job.spark, job.path_of("events"), _EVENTS)
-    booked = AppendTable(job.spark, job.path_of("booked"), _EVENTS)
-    totals = MergeTable(job.spark, job.path_of("totals"), TOTALS, _net_totals)
+    events = job.append_table("events", _EVENTS)
+    booked = job.append_table("booked", _EVENTS)
+    totals = job.merge_table("totals", TOTALS, _net_totals)
 
     def booked_before(changes: DataFrame, batch_id: int) -> DataFrame:
         counted = changes.where("was_counted")

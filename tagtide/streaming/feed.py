@@ -62,7 +62,7 @@ def _sort_lines(
 def start_ingest(messages: DataFrame, options: JobOptions) -> Job:
     """Land a stream of feed lines as a typed ``posts`` table."""
     job = Job(messages.sparkSession, "ingest", options)
-    posts = AppendTable(job.spark, job.path_of("posts"), INGESTED_POSTS)
+    posts = job.append_table("posts", INGESTED_POSTS)
     handler = _sort_lines(job.path_of("rejects"), posts, lambda rows: rows, _ALL_FIELDS)
     job.run_batches("decode", messages, handler)
     return job.returning(posts.read)
@@ -80,7 +80,7 @@ def start_line_relay(
 ) -> Job:
     """Pass the subscribed posts on as a ``lines`` table that the counting jobs can stream."""
     job = Job(messages.sparkSession, "line_relay", options)
-    lines = AppendTable(job.spark, job.path_of("lines"), RELAYED_LINES)
+    lines = job.append_table("lines", RELAYED_LINES)
 
     def to_lines(posts: DataFrame) -> DataFrame:
         return split_lines(filter_subscription(posts, subscription)).withColumn("port", F.lit(port))
@@ -99,7 +99,7 @@ def audit_sink(
     job: Job, messages: DataFrame, subscription: Subscription, scorer: Scorer = unscored
 ) -> AppendTable:
     """Start the step that appends every subscribed text, with its scores, to ``audit``."""
-    audit = AppendTable(job.spark, job.path_of("audit"), AUDIT)
+    audit = job.append_table("audit", AUDIT)
 
     def accept(posts: DataFrame) -> DataFrame:
         return scorer(filter_subscription(posts, subscription))

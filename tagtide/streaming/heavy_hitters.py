@@ -11,7 +11,7 @@ from tagtide.streaming.runner import Job, JobOptions
 
 
 def _keep_summary(job: Job, posts: DataFrame, ranking: Ranking, capacity: int) -> SnapshotTable:
-    summary = SnapshotTable(job.spark, job.path_of("summary"), FREQUENT_ITEMS)
+    summary = job.snapshot_table("summary", FREQUENT_ITEMS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = count_by(ranking.in_posts(batch), ranking.key)

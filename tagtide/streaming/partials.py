@@ -21,6 +21,6 @@ def keep_merged(
     ``reduce`` reads.
     """
     schema = reduce(empty_table(job.spark, stream.schema)).schema
-    table = MergeTable(job.spark, job.path_of(name), schema, merge)
+    table = job.merge_table(name, schema, merge)
     job.run_batches(name, stream, lambda batch, batch_id: table.upsert(reduce(batch), batch_id))
     return table

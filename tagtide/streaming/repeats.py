@@ -17,7 +17,6 @@ from tagtide.operators.counting import (
     first_per_group,
     relayed_texts,
 )
-from tagtide.storage.tables import AppendTable
 from tagtide.streaming.runner import Job, JobOptions, reused
 
 ALERTS = "tweet STRING, first_seen TIMESTAMP, line_id BIGINT, alerted_at TIMESTAMP"
@@ -27,7 +26,7 @@ RUNS = "tweet STRING, tweet_count BIGINT, first_seen TIMESTAMP, last_seen TIMEST
 def start_first_deliveries(posts: DataFrame, options: JobOptions) -> Job:
     """Append each post to ``posts`` once, as it was first delivered. Only ids are kept as state."""
     job = Job(posts.sparkSession, "first_deliveries", options)
-    table = AppendTable(job.spark, job.path_of("posts"), posts.schema)
+    table = job.append_table("posts", posts.schema)
     new_ids = posts.select("id").dropDuplicates().withColumn("is_new", F.lit(True))
 
     def handle(rows: DataFrame, batch_id: int) -> None:
@@ -46,7 +45,7 @@ def start_repeat_alerts(
 ) -> Job:
     """Append one row to ``alerts`` at the occurrence that takes a line past ``more_than``."""
     job = Job(lines.sparkSession, "repeat_alerts", options)
-    alerts = AppendTable(job.spark, job.path_of("alerts"), ALERTS)
+    alerts = job.append_table("alerts", ALERTS)
     texts = relayed_texts(lines).select("tweet", "line_id", "received_at")
     totals = texts.groupBy("tweet").agg(
         F.count("*").alias("total"), F.min("received_at").alias("first_seen")
@@ -80,7 +79,7 @@ def start_expiring_counts(
     A line may land up to ``disorder`` microseconds of ``received_at`` behind an earlier batch.
     """
     job = Job(lines.sparkSession, "expiring_counts", options)
-    closed = AppendTable(job.spark, job.path_of("runs"), RUNS)
+    closed = job.append_table("runs", RUNS)
     # One more millisecond keeps a run open for a line that comes exactly at its end.
     # Empty lines are dropped only on output, so that they move the clock too.
     runs = (

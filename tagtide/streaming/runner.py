@@ -10,9 +10,11 @@ from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tagtide.session import default_settings, is_local
 from tagtide.storage.files import Folder
+from tagtide.storage.tables import AppendTable, MergeTable, SnapshotTable
 from tagtide.storage.workspace import work_folder
 
 _log = logging.getLogger(__name__)
@@ -46,12 +48,16 @@ class JobOptions:
     * ``live``: the job runs a batch every ``interval`` until it is stopped.
     * ``drain``: it works off the input that is there before its start function returns.
     * ``inspect``: nothing runs; ``Job.result`` reads what another process has stored.
+
+    Keyed tables are rewritten every ``compact_every`` batches. Raise that for a large table; the
+    price is that readers merge more pieces.
     """
 
     output: str
     checkpoint: str
     interval: str = "2 seconds"
     mode: Literal["live", "drain", "inspect"] = "live"
+    compact_every: int = 100
 
     @classmethod
     def one_off(cls, spark: SparkSession) -> Self:
@@ -97,6 +103,20 @@ class Job:
         """Where one of the job's tables lies."""
         return f"{self.options.output}/{table}"
 
+    def append_table(self, name: str, schema: StructType | str) -> AppendTable:
+        """One of the job's tables, to which each batch adds rows."""
+        return AppendTable(self.spark, self.path_of(name), schema)
+
+    def snapshot_table(self, name: str, schema: StructType | str) -> SnapshotTable:
+        """One of the job's tables, which each batch replaces."""
+        return SnapshotTable(self.spark, self.path_of(name), schema)
+
+    def merge_table(
+        self, name: str, schema: StructType | str, merge: Callable[[DataFrame], DataFrame]
+    ) -> MergeTable:
+        """One of the job's tables, into which each batch upserts rows."""
+        return MergeTable(self.spark, self.path_of(name), schema, merge, self.options.compact_every)
+
     def run_batches(
         self,
         step: str,

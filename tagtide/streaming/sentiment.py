@@ -16,7 +16,6 @@ from tagtide.operators.sentiment import Scorer
 from tagtide.operators.spatial import AreaIndex
 from tagtide.sinks.publishers import Publisher, console_sink
 from tagtide.storage.files import Folder
-from tagtide.storage.tables import AppendTable
 from tagtide.streaming.boards import keep_board
 from tagtide.streaming.partials import keep_merged
 from tagtide.streaming.runner import Job, JobOptions
@@ -78,7 +77,7 @@ def start_learned_negative_board(
     job = Job(posts.sparkSession, "learned_negative_board", options)
     model = SentimentModel.load(model_path)
     _insist_on_one_model(job, model)
-    verdicts = AppendTable(job.spark, job.path_of("verdicts"), VERDICTS)
+    verdicts = job.append_table("verdicts", VERDICTS)
 
     def rate(batch: DataFrame, batch_id: int) -> None:
         rated = model.predict(spread(batch)).withColumns(

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tagtide.operators.counting import count_hashtags, line_hashtags
-from tagtide.storage.tables import MergeTable
 from tagtide.streaming.runner import Job, JobOptions
 
 _RUNS = "key STRING, value BIGINT, times BIGINT, first_us BIGINT, last_us BIGINT"
@@ -25,7 +24,7 @@ def start_running_counts(posts: DataFrame, options: JobOptions) -> Job:
     def highest(rows: DataFrame) -> DataFrame:
         return rows.groupBy("hashtag").agg(F.max("hashtag_count").alias("hashtag_count"))
 
-    totals = MergeTable(job.spark, job.path_of("totals"), counts.schema, highest)
+    totals = job.merge_table("totals", counts.schema, highest)
     job.run_batches("count", counts, totals.upsert)
     return job.returning(totals.read)
 
@@ -131,6 +130,6 @@ def start_hashtag_fold(
         state = F.max_by(F.struct(*rows.columns), "batch_id").alias("state")
         return rows.groupBy("hashtag").agg(state).select("state.*")
 
-    states = MergeTable(job.spark, job.path_of("states"), stamped(changed, 0).schema, newest)
+    states = job.merge_table("states", stamped(changed, 0).schema, newest)
     job.run_batches("fold", changed, lambda rows, n: states.upsert(stamped(rows, n), n))
     return job.returning(lambda: states.read().drop("batch_id"))

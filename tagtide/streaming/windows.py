@@ -11,7 +11,6 @@ from tagtide.functions.clock import DAY, HOUR, MINUTE, micros_between, slot_star
 from tagtide.functions.text import hashtags
 from tagtide.operators.counting import count_by, count_hashtags, post_hashtags, sum_by
 from tagtide.operators.sequences import activity_spans, merge_spans
-from tagtide.storage.tables import AppendTable
 from tagtide.streaming.partials import keep_merged
 from tagtide.streaming.runner import Job, JobOptions
 
@@ -61,7 +60,7 @@ def start_on_time_counts(
     late = micros_between(slot_start("ts", length), "received_at") >= length + grace
     reason = F.when(F.col("ts").isNull(), "no_ts").when(late, "late")
     uncounted = posts.withColumn("reason", reason).dropna(subset=["reason"])
-    set_aside = AppendTable(job.spark, job.path_of("set_aside"), uncounted.schema)
+    set_aside = job.append_table("set_aside", uncounted.schema)
     job.run_batches("set_aside", uncounted, set_aside.append)
 
     # A post dated in the future must not close windows early. Spark follows the slower of two
@@ -73,7 +72,7 @@ def start_on_time_counts(
     counts = count_by(paced, "hashtag", per=[F.window("ts", f"{length} microseconds")]).select(
         F.col("window.start").alias("window_start"), "hashtag", "hashtag_count"
     )
-    closed = AppendTable(job.spark, job.path_of("windows"), counts.schema)
+    closed = job.append_table("windows", counts.schema)
     job.run_batches("count", counts, closed.append, output_mode="append")
 
     def all_windows() -> DataFrame:

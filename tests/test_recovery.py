@@ -2,6 +2,7 @@
 input in any order."""
 
 import random
+from dataclasses import replace
 from functools import partial
 from operator import itemgetter
 
@@ -39,8 +40,8 @@ from tests.comparing import assert_matches_sql
 
 @pytest.fixture
 def check(spark, odd_dir, options, tmp_path, monkeypatch):
-    """Feed a job a table in three parts. It crashes in the second, after writing its output but
-    before the checkpoint records that."""
+    """Feed a job a table in three parts. It crashes in the second, after writing and compacting
+    its output but before the checkpoint records that."""
     run_batches, crashed = Job.run_batches, set()
 
     def crash_once(job, step, stream, handler, **modes):
@@ -56,7 +57,7 @@ def check(spark, odd_dir, options, tmp_path, monkeypatch):
 
     def catch_up(start, landing):
         try:
-            return start(landing.stream(), options)
+            return start(landing.stream(), replace(options, compact_every=2))
         except StreamingQueryException as error:
             assert "planned crash" in str(error)
             return catch_up(start, landing)
