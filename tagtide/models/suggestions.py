@@ -12,8 +12,13 @@ from tagtide.storage.workspace import materialize
 
 
 def _untagged_words(text: str) -> Column:
+    """The words outside the text's tags, and one more that stands for all of them together.
+
+    That one lets the model recognize a copied text even if each of its words is common.
+    """
     untagged = F.filter(tokens(on_one_line(text)), lambda token: ~has_hash(token))
-    return letter_and_digit_runs(F.array_join(untagged, " "))
+    wording = F.array_join(untagged, " ")
+    return F.array_append(letter_and_digit_runs(wording), F.concat(F.lit("="), F.xxhash64(wording)))
 
 
 class TagSuggester:
@@ -25,27 +30,32 @@ class TagSuggester:
     """
 
     def __init__(self, posts: DataFrame, shrinkage: float = 10.0, min_evidence: float = 0.02):
+        # Each doubling of a text's copies counts as one more post, so that a single viral text
+        # does not push its tags on all others.
+        weight = 1 + F.log2(F.count("*"))
+        texts = posts.where(has_hash("text")).groupBy("text").agg(weight.alias("posts"))
         examples = materialize(
-            posts.where(has_hash("text")).select(
+            texts.select(
                 _untagged_words("text").alias("words"),
                 F.array_distinct(hashtags("text")).alias("tags"),
+                "posts",
             )
         )
         by_tag = examples.withColumn("hashtag", F.explode("tags"))
-        share = F.count("*") / max(examples.count(), 1)
+        share = F.sum("posts") / (examples.agg(F.sum("posts")).first()[0] or 1)
         self._shares = materialize(by_tag.groupBy("hashtag").agg(share.alias("share")))
-        word_posts = examples.select(F.explode("words").alias("word")).groupBy("word").count()
+        word_posts = sum_by(examples.select(F.explode("words").alias("word"), "posts"), ["word"])
         together = (
             by_tag.withColumn("word", F.explode("words"))
             .groupBy("word", "hashtag")
-            .agg(F.count("*").alias("together"))
+            .agg(F.sum("posts").alias("together"))
             .where(F.col("together") > 1)
         )
-        excess = F.col("together") - F.col("count") * F.col("share")
+        excess = F.col("together") - F.col("posts") * F.col("share")
         self._evidence = materialize(
             join_splitting_hot_keys(together, word_posts, "word")
             .join(self._shares, "hashtag")
-            .withColumn("evidence", excess / (F.col("count") + shrinkage))
+            .withColumn("evidence", excess / (F.col("posts") + shrinkage))
             .where(F.col("evidence") >= min_evidence)
             .select("word", "hashtag", "share", "evidence")
         )

@@ -146,6 +146,13 @@ def test_suggestions_follow_the_words_and_ignore_the_posts_own_tags(spark):
     assert [tag for *_, tag in rows(suggested)] == ["#sport", "#news", *["#news", "#sport"] * 2]
 
 
+def test_a_viral_text_keeps_its_tag_without_pushing_it_on_others(spark):
+    others = [f"the goal {n} #sport" for n in range(40)] + [f"a vote {n} #news" for n in range(30)]
+    suggester = TagSuggester(posts_of(spark, ["a goal #viral"] * 2000 + others))
+    suggested = suggester.suggest(posts_of(spark, ["a goal", "what goal", "vote"]), k=1)
+    assert [tag for *_, tag in rows(suggested)] == ["#viral", "#sport", "#news"]
+
+
 def test_forecasts_beat_zero_and_yesterday(spark, medium_dir):
     dated = [post for post in read_rows(medium_dir, "posts") if post["ts"]]
     uses = [(tag, post["ts"]) for post in dated for tag in _tags(post["text"])]
