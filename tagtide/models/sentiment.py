@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import words
-from tagtide.operators.deliveries import earliest_deliveries, rated_deliveries
+from tagtide.operators.deliveries import rated_posts
 from tagtide.operators.distribution import with_computed
 from tagtide.operators.filters import english_texts
 from tagtide.operators.sentiment import NEGATORS
@@ -24,14 +24,12 @@ _NEGATED_WEIGHT = -0.5
 
 def with_ratings(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """Each English post once, with its ``rating`` and ``held_out`` flag; null if it is unrated."""
-    english = english_texts(earliest_deliveries(posts)).select("id", "text")
-    return english.join(labels.withColumnRenamed("post_id", "id"), "id", "left")
+    return english_texts(rated_posts(posts, labels, "left"))
 
 
 def training_posts(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """The rated English posts that are not held out, each once."""
-    rated = rated_deliveries(posts, labels.where(~F.col("held_out")))
-    return english_texts(earliest_deliveries(rated))
+    return english_texts(rated_posts(posts, labels.where(~F.col("held_out"))))
 
 
 def _with_terms(df: DataFrame) -> DataFrame:

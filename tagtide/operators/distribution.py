@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.tagtide.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 16 << 20
+_MAX_PARTS_PER_SPLIT = 8
 
 
 def shuffle_width(df: DataFrame) -> int:
@@ -30,14 +31,15 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Give a scan that has too few splits one partition per core, ahead of costly row work.
+    """Divide a scan that has too few splits to keep the cores busy, ahead of costly row work.
 
     A large input has splits enough and is left alone, so this never shuffles much. A stream has
     no splits to count, and is judged by the table it is ``sized_like``.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     splits = (df if sized_like is None else sized_like).rdd.getNumPartitions()
-    return df if splits * 2 > cores else df.repartition(cores)
+    parts = min(cores, splits * _MAX_PARTS_PER_SPLIT)
+    return df.repartition(parts) if 0 < 2 * splits <= cores else df
 
 
 def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:

@@ -77,14 +77,15 @@ def reposts(posts: DataFrame) -> DataFrame:
 def shared_texts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The texts that more than one account posted, as ``(text_id, text)``, and their postings, as
     ``(text_id, user_id, ts)``. Most texts are unique, so this leaves little to analyse."""
-    postings = posts.dropna(subset=["ts", "user_id"]).where(F.col("text") != "")
+    postings = posts.select("text", "user_id", "ts").dropna().where(F.col("text") != "")
     texts = materialize(
         postings.groupBy("text")
         .agg((F.min("user_id") != F.max("user_id")).alias("is_shared"))
         .where("is_shared")
         .select(F.monotonically_increasing_id().alias("text_id"), "text")
     )
-    return texts, postings.join(texts, "text").select("text_id", "user_id", "ts")
+    # Repeated rows are dropped before the join, and Spark splits what remains of a hot text.
+    return texts, postings.distinct().join(texts, "text").select("text_id", "user_id", "ts")
 
 
 def crowded_texts(posts: DataFrame, within: int = 10 * MINUTE, min_authors: int = 3) -> DataFrame:

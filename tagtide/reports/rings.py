@@ -76,6 +76,7 @@ def _with_method(visits: DataFrame) -> DataFrame:
 
 
 def _searched_links(visits: DataFrame, within: int) -> DataFrame:
+    """Every link that has a searching account at one end."""
     own = visits.where("searches").withColumn(
         "slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
     )
@@ -94,12 +95,15 @@ def _searched_links(visits: DataFrame, within: int) -> DataFrame:
 
 
 def _plotted_links(visits: DataFrame, within: int) -> DataFrame:
+    """Enough links among the plotted accounts to connect all that are linked."""
     visit = F.struct("text_id", "slot", "first", "last")
     plotted = visits.where(~F.col("searches"))
+    # Visits are paired with texts first, so an account's many visits of one text never meet.
     points = (
         plotted.select("user_id", visit.alias("a"))
-        .join(plotted.select("user_id", visit.alias("b")), "user_id")
-        .where(F.col("a.text_id") < F.col("b.text_id"))
+        .join(plotted.select("user_id", "text_id").distinct(), "user_id")
+        .where(F.col("a.text_id") < F.col("text_id"))
+        .join(plotted.select("user_id", "text_id", visit.alias("b")), ["user_id", "text_id"])
     )
     return _links_in_cells(points).union(_links_across_borders(points, within))
 

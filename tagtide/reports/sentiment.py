@@ -7,7 +7,7 @@ from tagtide.functions.clock import utc_date
 from tagtide.functions.text import has_hash, hashtags
 from tagtide.operators.boards import HASHTAGS
 from tagtide.operators.counting import count_by, first_per_group
-from tagtide.operators.deliveries import earliest_deliveries, rated_deliveries
+from tagtide.operators.deliveries import rated_posts
 from tagtide.operators.filters import english_texts
 from tagtide.operators.routing import match_terms, tracked_terms
 from tagtide.operators.sentiment import SCORE_UNITS, Lexicon, Scorer, polarity
@@ -70,7 +70,7 @@ def most_negative_words(posts: DataFrame, lexicon: Lexicon, words_per_tag: int =
 def agreement_with_ratings(posts: DataFrame, labels: DataFrame, scorer: Scorer) -> DataFrame:
     """The confusion matrix of human ratings against the sign of the scorer's polarity."""
     cells = (
-        scorer(english_texts(earliest_deliveries(rated_deliveries(posts, labels))))
+        scorer(english_texts(rated_posts(posts, labels)))
         .groupBy("rating", F.signum("polarity").cast("int").alias("predicted"))
         .agg(F.count("*").alias("post_count"))
     )

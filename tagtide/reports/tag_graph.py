@@ -7,7 +7,6 @@ from tagtide.functions.text import HASH, fingerprint, has_hash, hashtags
 from tagtide.operators import graph
 from tagtide.operators.communities import find_communities
 from tagtide.operators.counting import count_by, sum_by
-from tagtide.operators.deliveries import rated_deliveries
 from tagtide.operators.routing import tracked_terms
 from tagtide.storage.workspace import materialize
 
@@ -115,11 +114,14 @@ class TagGraph:
         A tag in ``min_rated`` rated posts is a seed and gets their share of negative ratings.
         Every other tag leans from neutral toward the mean of its neighbours.
         """
+        # Deliveries of one post are counted up before the join, however many there are.
+        held = posts.where(has_hash("text")).groupBy("id", _tag_set().alias("tags")).count()
+        negative = F.when(F.col("rating") == -1, F.col("count")).otherwise(0)
         seeds = (
-            rated_deliveries(posts.where(has_hash("text")), labels)
-            .select(F.explode(_tag_set()).alias("node"), "rating")
+            held.join(labels, F.col("id") == F.col("post_id"))
+            .withColumn("node", F.explode_outer("tags"))
             .groupBy("node")
-            .agg(F.count("*").alias("rated"), F.count_if(F.col("rating") == -1).alias("negative"))
+            .agg(F.sum("count").alias("rated"), F.sum(negative).alias("negative"))
             .where(F.col("rated") >= min_rated)
         )
         share = F.col("negative") / F.col("rated")

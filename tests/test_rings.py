@@ -42,3 +42,14 @@ def test_a_crowd_on_two_viral_texts_needs_no_pairs(spark):
     )
     found = rings.account_rings(posts).groupBy("ring_id", "ring_size").count()
     assert rows(found) == [(0, accounts, accounts)]
+
+
+def test_accounts_that_post_one_text_every_minute_for_weeks(spark, monkeypatch):
+    monkeypatch.setattr(rings, "_ROWS_PER_POINT", 0)
+    minute = F.floor(F.col("id") / 2)
+    posts = spark.range(100_000).select(
+        (F.col("id") % 2).alias("user_id"),
+        F.when(minute == 0, "once").otherwise("always").alias("text"),
+        F.timestamp_add("MINUTE", minute, F.lit(START)).alias("ts"),
+    )
+    assert rows(rings.account_rings(posts)) == [(0, 0, 2), (1, 0, 2)]
