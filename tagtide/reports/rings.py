@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import MINUTE, floor_div, slot
-from tagtide.operators.distribution import join_group_summary
+from tagtide.operators.distribution import join_group_summary, spread
 from tagtide.operators.graph import connected_components
 from tagtide.operators.sequences import with_running
 from tagtide.reports.copies import shared_texts
@@ -77,7 +77,7 @@ def _with_method(visits: DataFrame) -> DataFrame:
 
 def _searched_links(visits: DataFrame, within: int) -> DataFrame:
     """Every link that has a searching account at one end."""
-    own = visits.where("searches").withColumn(
+    own = spread(visits.where("searches")).withColumn(
         "slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
     )
     # Of two searchers, only the smaller needs to find the other.

@@ -7,6 +7,7 @@ from tagtide.functions.text import HASH, fingerprint, has_hash, hashtags
 from tagtide.operators import graph
 from tagtide.operators.communities import find_communities
 from tagtide.operators.counting import count_by, sum_by
+from tagtide.operators.distribution import shuffle_width
 from tagtide.operators.routing import tracked_terms
 from tagtide.storage.workspace import materialize
 
@@ -39,7 +40,8 @@ class TagGraph:
     def _count_pairs(self, sets: DataFrame) -> DataFrame:
         """Pairs come only from within one post, and once for all posts with the same tags.
 
-        A post stuffed with tags first loses those too rare to be in any link.
+        A post stuffed with tags first loses those too rare to be in any link. Such posts are
+        small but costly, so they are dealt out over all partitions whatever their size.
         """
         stuffed = F.size("tags") > _FEW_TAGS
         set_key = fingerprint(F.array_join("tags", " ")).alias("set_key")
@@ -48,6 +50,7 @@ class TagGraph:
             .select(set_key, "rows", "tags")
             .withColumn("node", F.explode("tags"))
             .join(self._tag_rows, "node", "left_semi")
+            .repartition(shuffle_width(sets), "set_key")
             .groupBy("set_key", "rows")
             .agg(F.sort_array(F.collect_list("node")).alias("tags"))
         )
