@@ -26,7 +26,17 @@ def both_directions(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, component, size)`` for each linked node; a component is named by its least node.
+    """``(node, component, size)`` for each linked node; a component is named by its least node."""
+    followers = least_reachable(links)
+    sizes = followers.groupBy("component").agg((F.count("*") + 1).alias("size"))
+    members = join_splitting_hot_keys(followers, sizes, "component")
+    return members.select("node", "component", "size").union(
+        sizes.select("component", "component", "size")
+    )
+
+
+def least_reachable(links: DataFrame) -> DataFrame:
+    """``(node, component)``: the least node that each node reaches, unless that is itself.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014). The number of links never grows, and a long chain needs a
@@ -39,9 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     while not _is_star_forest(stars):
         stars = steps.save(_small_star(_large_star(stars)))
-    sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("size"))
-    members = join_splitting_hot_keys(stars, sizes, "low").select("high", "low", "size")
-    return members.union(sizes.select("low", "low", "size")).toDF("node", "component", "size")
+    return stars.toDF("node", "component")
 
 
 def _least_neighbours(stars: DataFrame) -> DataFrame:

@@ -76,6 +76,12 @@ class PieceFolder(Folder):
         super().__init__(spark, path)
         self._own: set[str] = set()
 
+    def fresh_name(self, prefix: str) -> str:
+        """A name that nothing has used. Whatever is written under it counts as this object's."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._own.add(name)
+        return name
+
     def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         """Write a new piece in place, for use where nobody else is reading."""
         df.write.partitionBy(*partition_by).parquet(self.path_of(name))
@@ -83,7 +89,7 @@ class PieceFolder(Folder):
 
     def stage(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` under a fresh name that Spark's readers skip, and return that name."""
-        name = f"_staging/{uuid.uuid4().hex}"
+        name = self.fresh_name("_staging/")
         self.write(df, name, partition_by)
         return name
 

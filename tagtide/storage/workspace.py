@@ -5,13 +5,18 @@ computation to start over.
 """
 
 import tempfile
-import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.session import is_local
 from tagtide.storage.files import PieceFolder
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -26,8 +31,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the shared folder. It lasts as long as the enclosing ``scratch_scope``."""
+    shared = PieceFolder(spark, shared_folder(spark))
+    name = shared.fresh_name(f"{purpose}-")
+    if scope := _open_scope.get():
+        scope.callback(shared.discard, name)
+    return shared.path_of(name)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the block, the scratch tables that were made inside it.
+
+    DataFrames are lazy, so use or write those that were built in the block before it ends.
+    """
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
+def stored_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make ``build`` store the table it returns and remove the scratch tables behind it."""
+
+    @wraps(build)
+    def build_and_store(*args, **kwargs) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(materialize, build(*args, **kwargs))
+
+    return build_and_store
 
 
 class Steps:
