@@ -3,8 +3,8 @@
 It follows Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005),
 in the logistic form of its successors:
 
-1. Five predictors look up how often each bit was 0 and 1 in a hashed context: the last one, two
-   and four bytes, the word so far, and that together with the word before it. Spark sums these
+1. Four predictors look up how often each bit was 0 and 1 in a hashed context: the last two bytes,
+   the last four, the word so far, and that together with the word before it. Spark sums these
    counts over the whole training corpus.
 2. A mixer adds the predictors' log odds with one of eight weight sets, gated by the bit's place
    in its byte.
@@ -29,17 +29,19 @@ from pyspark.sql import functions as F
 from tagtide.llm.corpus import utf8_bytes
 from tagtide.llm.hashing import BASE, SECOND_BASE
 
-# The predictors' first weights: last byte, last two, last four, word so far, word pair.
-_FIRST_WEIGHTS = np.array([0.0, 0.1, 0.3, 0.45, 0.15], np.float32)
-_WEIGHT_RATE, _GAIN_RATE = 0.004, 0.001
+# The predictors' first weights: last two bytes, last four, word so far, word pair.
+_FIRST_WEIGHTS = np.array([0.15, 0.3, 0.4, 0.15], np.float32)
+_WEIGHT_RATE, _GAIN_RATE = 0.007, 0.001
 _CONFIDENCE_LEVELS = 8
 _PSEUDO_COUNT = 0.4
 # Log odds are stored as signed bytes, in steps of one twelfth.
 _ODDS_SCALE = 12
 
+_BITS_BEFORE_WORD = np.array([64, 56, 48, 40, 32, 24, 16, 8, 0], np.uint64)
+
 _STEP = 64
 _SEGMENT_BYTES = 8 << 10
-_BLOCK_BYTES = 1 << 19
+_BLOCK_BYTES = 1 << 18
 
 # A slot has a cell for each value of a half byte. A context owns one slot for the first half of
 # the next byte and, after it, sixteen for the second half.
@@ -49,7 +51,7 @@ _SHARD_CELLS = 1 << 16
 _SLOT_BITS = range(12, 25)
 _TASKS_PER_PARTIAL_SUM = 512
 # A task hands in its 32-bit counts before they can overflow.
-_BLOCKS_PER_HAND_IN = 512
+_BLOCKS_PER_HAND_IN = 1024
 
 
 class MixingModel:
@@ -125,34 +127,38 @@ class _Block:
         self.is_text = np.arange(_STEP) < filled[:, None]
 
     def _contexts(self, codes: np.ndarray) -> Iterator[np.ndarray]:
-        """For each predictor, the context of every byte."""
+        """For each predictor, the context of every byte as 32 bits."""
         last_eight = np.ndarray(len(codes), "<u8", self._data, strides=(1,)).copy()
-        for order in (1, 2, 4):
-            yield last_eight >> np.uint64(64 - 8 * order)
+        last_four = (last_eight >> np.uint64(32)).astype(np.uint32)
+        yield last_four >> 16
+        yield last_four
         starts_word = np.roll(codes == ord(" "), 1)
         starts_word[(self.first_rows - 1) * _STEP] = True
         starts = np.flatnonzero(starts_word)
-        lengths = np.diff(starts, append=len(codes))
+        word_of = starts_word.cumsum() - 1
         # A word so far is known by its length and its last eight bytes.
-        so_far = np.arange(len(codes)) - np.repeat(starts, lengths)
-        word = last_eight >> np.maximum(64 - 8 * so_far, 0).view(np.uint64)
-        word += so_far.view(np.uint64) * np.uint64(SECOND_BASE)
+        so_far = np.arange(len(codes)) - starts.take(word_of)
+        last_eight >>= _BITS_BEFORE_WORD.take(so_far, mode="clip")
+        last_eight *= np.uint64(BASE)
+        word = (last_eight >> np.uint64(32)).astype(np.uint32) + so_far.astype(np.uint32)
         yield word
-        yield word + np.repeat(word[starts - 1] * np.uint64(BASE), lengths)
+        yield word + (word[starts - 1] * np.uint32(SECOND_BASE % 2**32)).take(word_of)
 
     def cells(self, n_cells: int) -> Iterator[np.ndarray]:
-        """For each predictor and half byte, the table cell that every byte falls into."""
+        """For each predictor and half byte, the table cell that every byte falls into.
+
+        A context's slots end where its hash points. Negative cells wrap around the table.
+        """
         codes = np.frombuffer(self._data, np.uint8, offset=8)
-        halves = ((codes >> 4).astype(np.int64), codes.astype(np.int64) + _CELLS)
-        n_slots = n_cells // _CELLS
-        for predictor, context in enumerate(self._contexts(codes)):
-            slots = context + np.uint64(predictor + 1)
-            slots *= np.uint64(pow(BASE, predictor + 1, 1 << 64))
-            slots >>= np.uint64(65 - n_slots.bit_length())
-            firsts = np.minimum(slots.view(np.int64), n_slots - _SLOTS_PER_CONTEXT)
-            firsts *= _CELLS
+        own_cells = np.int32(_SLOTS_PER_CONTEXT * _CELLS)
+        halves = ((codes >> 4) - own_cells, codes - own_cells + _CELLS)
+        for number, context in enumerate(self._contexts(codes), 1):
+            slots = context + number
+            slots *= pow(BASE, number, 2**32)
+            slots >>= 33 - (n_cells // _CELLS).bit_length()
+            slots *= _CELLS
             for half in halves:
-                yield firsts + half
+                yield slots.view(np.int32) + half
 
 
 def _blocks(texts: Iterable[pa.Scalar]) -> Iterator[_Block]:
@@ -246,9 +252,10 @@ def _mix(block: _Block, log_odds: np.ndarray) -> np.ndarray:
         levels = np.minimum(np.abs(mixed), _CONFIDENCE_LEVELS - 1).astype(np.intp)
         levels += first_gains[:active]
         odds_against = np.exp(-np.clip(mixed * gains.take(levels), -16, 16))
-        losses = np.log1p(odds_against).sum(axis=(1, 2))
+        one_in = 1 + odds_against
+        losses = np.log(one_in).sum(axis=(1, 2))
         nats[:active] += (losses * block.is_text[rows]).sum(axis=1)
-        errors = odds_against / (1 + odds_against)
+        errors = odds_against / one_in
         weights[:active] += _WEIGHT_RATE / _ODDS_SCALE**2 * (errors @ inputs.swapaxes(2, 3))
         np.add.at(gains, levels.ravel(), (_GAIN_RATE * errors * mixed).ravel())
     return nats / math.log(2)
