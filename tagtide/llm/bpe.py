@@ -10,8 +10,9 @@ linear in the text.
 import base64
 import os
 from array import array
+from collections import defaultdict
 from collections.abc import Mapping
-from functools import lru_cache
+from functools import cached_property
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -32,8 +33,8 @@ DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 _MAX_VOCABULARY_BYTES = 32 << 20
 _BLOCK_BYTES = 1 << 20
-_REMEMBERED_PAIRS = 1 << 18
-_REMEMBERED_PIECES = 1 << 18
+_REMEMBERED_PAIRS = 1 << 20
+_REMEMBERED_PIECES = 1 << 19
 _LONGEST_REMEMBERED_PIECE = 64
 
 
@@ -93,11 +94,13 @@ class PieceEncoder(dict):
         self._automaton = ahocorasick.Automaton()
         self._next_shorter = {}
         for token in self._ranks:
-            self._automaton.add_word(token, token)
             prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
             self._next_shorter[token] = next(filter(self._ranks.__contains__, prefixes), None)
+            if len(token) > 1:
+                self._automaton.add_word(token, (len(token) - 1, token))
         self._automaton.make_automaton()
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._compatible: defaultdict[str, dict[str, bool]] = defaultdict(dict)
+        self._pairs_held = 0
 
     def __missing__(self, piece: str) -> bytes:
         spelled = piece.encode().decode("latin-1")
@@ -105,7 +108,9 @@ class PieceEncoder(dict):
         ids = array("i", map(self._ranks.__getitem__, tokens)).tobytes()
         if len(piece) <= _LONGEST_REMEMBERED_PIECE:
             if len(self) >= _REMEMBERED_PIECES:
-                self.clear()
+                # Common pieces turn up early, so the half that came last is the one to forget.
+                for _ in range(_REMEMBERED_PIECES // 2):
+                    self.popitem()
             self[piece] = ids
         return ids
 
@@ -115,20 +120,29 @@ class PieceEncoder(dict):
         Only one compatible sequence leads to any position. So a token that failed there once
         would fail again, and ``untried`` need never be reset.
         """
-        untried: list[str | None] = [None] * len(spelled)
-        for last, token in self._automaton.iter(spelled):
-            untried[last + 1 - len(token)] = token
-        path, position = [""], 0
-        while position < len(spelled):
+        untried: list[str | None] = list(spelled)
+        for last, (reach, token) in self._automaton.iter(spelled) if self._automaton else ():
+            untried[last - reach] = token
+        next_shorter, compatible = self._next_shorter, self._compatible
+        path, left, position, end = [], "", 0, len(spelled)
+        while position < end:
             token = untried[position]
             if token is None:
                 position -= len(path.pop())
+                left = path[-1] if path else ""
                 continue
-            untried[position] = self._next_shorter[token]
-            if self._compatible(path[-1], token):
+            untried[position] = next_shorter[token]
+            fits = compatible[left].get(token)
+            if fits or (fits is None and self._remember_pair(left, token)):
                 path.append(token)
-                position += len(token)
-        return path[1:]
+                left, position = token, position + len(token)
+        return path
+
+    def _remember_pair(self, left: str, right: str) -> bool:
+        self._pairs_held = (self._pairs_held + 1) % _REMEMBERED_PAIRS
+        if not self._pairs_held:
+            self._compatible.clear()
+        return self._compatible[left].setdefault(right, self._stay_apart(left, right))
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the bytes of two tokens gives them back. ``left`` may be empty."""
@@ -146,13 +160,18 @@ class _Codec:
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
         self._pattern = regex.compile(pattern)
-        self._pieces = PieceEncoder(ranks)
+        self._ranks = ranks
         self._ids = pa.array(ranks.values(), pa.int32())
         self._tokens = pa.array(ranks.keys(), pa.binary())
 
+    @cached_property
+    def _pieces(self) -> PieceEncoder:
+        return PieceEncoder(self._ranks)
+
     def encode(self, texts: pa.Array) -> pa.Array:
         ids_of, split = self._pieces.__getitem__, self._pattern.findall
-        packed = [b"".join(map(ids_of, split(text))) for text in texts.to_pylist()]
+        pieces = (split(text, concurrent=False) for text in texts.to_pylist())
+        packed = [b"".join(map(ids_of, of_text)) for of_text in pieces]
         offsets = list(accumulate((len(ids) // 4 for ids in packed), initial=0))
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
