@@ -29,7 +29,7 @@ from tagtide.llm.joins import join_few
 from tagtide.operators.distribution import shuffle_width
 from tagtide.storage.workspace import materialize
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 
 _INTERVAL = pa.struct([("start", pa.int64()), ("end", pa.int64())])
@@ -53,18 +53,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     repeats = materialize(_repeated_windows(rows.where(F.col("doc_id").isNotNull()), window))
 
     @F.arrow_udf(from_arrow_type(_CUT))
-    def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         rolling = RollingHash()
-        pairs = zip(texts, repeated)
-        return pa.array((_cut(t.as_py(), r.values, window, rolling) for t, r in pairs), _CUT)
+        for texts, repeated in batches:
+            for part in slices_of_size(texts, _BLOCK_BYTES):
+                pairs = zip(texts[part], repeated[part])
+                yield pa.array([_cut(t.as_py(), r.values, window, rolling) for t, r in pairs], _CUT)
 
     marked = join_few(rows, repeats, "doc_id", "left")
     n_removed = F.aggregate(
         "cut.removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
     )
-    return marked.select("doc_id", cut("text", "hashes").alias("cut")).select(
+    return marked.withColumn("cut", cut("text", "hashes")).select(
         "doc_id",
-        F.col("cut.text").cast("string").alias("text"),
+        F.coalesce("cut.text", "text").cast("string").alias("text"),
         "cut.n_words",
         n_removed.alias("n_removed"),
         "cut.removed",
@@ -126,10 +128,13 @@ def _least_per_hash(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _cut(text: bytes, repeated: pa.Array | None, window: int, rolling: RollingHash) -> tuple:
-    """Take the ``repeated`` windows out of a text, each word with the white space after it."""
+    """Take the ``repeated`` windows out of a text, each word with the white space after it.
+
+    A text that loses nothing is not sent back.
+    """
     words = text.split()
     if repeated is None or len(words) < window:
-        return text, len(words), []
+        return None, len(words), []
     is_repeated = np.isin(rolling.windows(hash_words(words), window), repeated.to_numpy())
     is_covered = np.convolve(is_repeated, np.ones(window)) > 0
     edges = np.flatnonzero(np.diff(is_covered, prepend=False, append=False))
