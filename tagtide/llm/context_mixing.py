@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.llm.batches import once_per_worker
 from tagtide.llm.corpus import utf8_bytes
 from tagtide.llm.hashing import BASE, SECOND_BASE
 
@@ -57,8 +58,8 @@ _BLOCKS_PER_HAND_IN = 1024
 class MixingModel:
     """The predictors' log odds. Make one with ``train_mixing_model``."""
 
-    def __init__(self, spark: SparkSession, log_odds: np.ndarray):
-        self._log_odds = spark.sparkContext.broadcast(log_odds)
+    def __init__(self, spark: SparkSession, shards: dict[int, bytes], n_cells: int):
+        self._log_odds = once_per_worker(spark, shards, partial(_unpacked_table, n_cells=n_cells))
 
     def score(self, text: Column | str) -> Column:
         """``struct(n_bytes, bits, bits_per_byte, log10_probability)`` of a whole text.
@@ -73,7 +74,7 @@ class MixingModel:
             n_bytes, bits = np.zeros(len(texts), np.int64), np.zeros(len(texts))
             for block in _blocks(texts):
                 np.add.at(n_bytes, block.owners, block.lengths)
-                np.add.at(bits, block.owners, _mix(block, log_odds.value))
+                np.add.at(bits, block.owners, _mix(block, log_odds()))
             return pa.StructArray.from_arrays(
                 [n_bytes, bits, bits / n_bytes, -bits * math.log10(2)],
                 ["n_bytes", "bits", "bits_per_byte", "log10_probability"],
@@ -85,8 +86,8 @@ class MixingModel:
 def train_mixing_model(docs: DataFrame, slot_bits: int = 20) -> MixingModel:
     """Count every bit of every row's ``text`` in its contexts; a repeated row counts again.
 
-    Contexts are hashed into ``2 ** slot_bits`` slots of 64 bytes, which is the size that gets
-    broadcast whatever the corpus. With no rows to learn from, every byte costs eight bits.
+    Contexts are hashed into ``2 ** slot_bits`` slots of 64 bytes, which bounds what is broadcast,
+    compressed, whatever the corpus. With no rows to learn from, every byte costs eight bits.
     """
     if slot_bits not in _SLOT_BITS:
         raise ValueError(f"slot_bits must be from {_SLOT_BITS[0]} to {_SLOT_BITS[-1]}")
@@ -101,10 +102,7 @@ def train_mixing_model(docs: DataFrame, slot_bits: int = 20) -> MixingModel:
         .groupBy("shard")
         .applyInArrow(_shard_log_odds, "shard int, log_odds binary")
     )
-    log_odds = np.zeros((n_cells // _SHARD_CELLS, _SHARD_CELLS), np.uint32)
-    for shard, packed in shards.collect():
-        log_odds[shard] = np.frombuffer(packed, np.uint32)
-    return MixingModel(docs.sparkSession, log_odds.ravel())
+    return MixingModel(docs.sparkSession, dict(shards.collect()), n_cells)
 
 
 class _Block:
@@ -226,7 +224,16 @@ def _shard_log_odds(
         sides = np.log(counts.reshape(-1, 2, cells_below).sum(axis=2) + _PSEUDO_COUNT)
         steps = np.clip(np.rint((sides - sides[:, ::-1]) * _ODDS_SCALE), -127, 127)
         log_odds[:, bit] = np.repeat(steps.ravel(), cells_below)
-    yield pa.record_batch([pa.repeat(key[0], 1), [log_odds.tobytes()]], ["shard", "log_odds"])
+    compressed = pa.compress(log_odds.tobytes(), "zstd", asbytes=True)
+    yield pa.record_batch([pa.repeat(key[0], 1), [compressed]], ["shard", "log_odds"])
+
+
+def _unpacked_table(shards: dict[int, bytes], n_cells: int) -> np.ndarray:
+    """Every cell's four log odds as one integer. A shard without counts has even odds."""
+    table = np.zeros((n_cells // _SHARD_CELLS, _SHARD_CELLS), np.uint32)
+    for shard, compressed in shards.items():
+        table[shard] = np.frombuffer(pa.decompress(compressed, 4 * _SHARD_CELLS, "zstd"), np.uint32)
+    return table.ravel()
 
 
 def _mix(block: _Block, log_odds: np.ndarray) -> np.ndarray:

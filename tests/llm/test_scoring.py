@@ -42,7 +42,7 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(model, texts):
     lead = b" " * context_mixing._STEP + texts[175].encode()[:300]
     segments = [(256, lead), *((byte, lead + bytes([byte])) for byte in range(256))]
     block = context_mixing._Block(segments)
-    bits = dict(zip(block.owners, context_mixing._mix(block, model._log_odds.value)))
+    bits = dict(zip(block.owners, context_mixing._mix(block, model._log_odds())))
     assert sum(2 ** (bits[256] - bits[byte]) for byte in range(256)) == pytest.approx(1, abs=1e-4)
 
 
