@@ -1,6 +1,7 @@
 """Trend analytics for streams and archives of short posts: one command per job."""
 
 import logging
+import pkgutil
 import signal
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -11,20 +12,24 @@ from typing import NamedTuple
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtide.maintenance.archive import Archive
 from tagtide.maintenance.boards import rebuild_boards
 from tagtide.maintenance.learning import extend_lexicon, train_and_rate
 from tagtide.maintenance.loads import DailyHashtags, HashtagTotals, split_loads
-from tagtide.operators.boards import HASHTAGS, REPEATED_LINES, STANDARD_BOARDS
+from tagtide.operators.boards import HASHTAGS, REPEATED_LINES, STANDARD_BOARDS, Ranking
 from tagtide.operators.filters import PRESETS, Box, Subscription
+from tagtide.operators.sentiment import Scorer, function_scorer
 from tagtide.plans.catalog import all_queries
 from tagtide.plans.inputs import read_lexicon
 from tagtide.plans.totals import sql_over_counts
 from tagtide.session import build_session
+from tagtide.sinks.latest import LatestBoard
 from tagtide.sinks.publishers import Publisher, console_sink, http_sink
-from tagtide.sources import feeds
+from tagtide.sources import feeds, sockets
 from tagtide.sources.tables import read_table
+from tagtide.storage.workspace import scratch_scope
 from tagtide.streaming import (
     boards,
     dashboards,
@@ -93,15 +98,29 @@ def _subscription(args: Namespace, default: Subscription) -> Subscription:
     return replace(base, **{name: value for name, value in given.items() if value})
 
 
+def _ranking(args: Namespace, default: Ranking) -> Ranking:
+    given = {"size": args.size, "more_than": args.more_than}
+    return replace(default, **{name: value for name, value in given.items() if value is not None})
+
+
+def _scorer(spark: SparkSession, args: Namespace) -> Scorer:
+    if args.scorer:
+        return function_scorer(pkgutil.resolve_name(args.scorer))
+    return read_lexicon(spark, _required(args, "tables"))
+
+
 def _publishers(args: Namespace) -> list[Publisher]:
     return [console_sink, *(http_sink(url, args.timeout) for url in args.dashboard)]
 
 
 def _stream(spark: SparkSession, args: Namespace, table: str, in_order: bool = False) -> DataFrame:
-    rows = feeds.read_landed(
-        spark, args.input, table, file_format=args.format, split_backlog=not in_order
-    )
-    return feeds.on_port(rows, args.port) if table == "relay_lines" and args.port else rows
+    split = args.files_in_order or not in_order
+    rows = feeds.read_landed(spark, args.input, table, file_format=args.format, split_backlog=split)
+    if table != "relay_lines" or args.port is None:
+        return rows
+    # Bare lines name no channel, so they all belong to the given one.
+    is_bare = args.format == "text"
+    return rows.withColumn("port", F.lit(args.port)) if is_bare else feeds.on_port(rows, args.port)
 
 
 def _posts(spark: SparkSession, path: str) -> DataFrame:
@@ -111,23 +130,35 @@ def _posts(spark: SparkSession, path: str) -> DataFrame:
 def _feed_board(spark: SparkSession, args: Namespace) -> Job:
     """keep a live board from the raw feed"""
     board = STANDARD_BOARDS[args.board]
+    ranking, subscription = _ranking(args, board.ranking), _subscription(args, board.subscription)
     return boards.start_feed_board(
         _stream(spark, args, "feed_messages"),
         _options(args),
-        replace(board, subscription=_subscription(args, board.subscription)),
-        read_lexicon(spark, _required(args, "tables")) if board.negative_only else None,
+        replace(board, ranking=ranking, subscription=subscription),
+        _scorer(spark, args) if board.negative_only else None,
         _publishers(args),
     )
 
 
 def _line_board(spark: SparkSession, args: Namespace) -> Job:
     """keep a live board from relayed lines, landed as files or read from tcp://HOST:PORT"""
-    settings = (_options(args), _RANKINGS[args.board], _publishers(args))
     source = urlsplit(args.input)
     if source.scheme == "tcp":
-        lines = feeds.read_socket_lines(spark, source.hostname, source.port)
-        return boards.start_socket_board(lines, *settings)
-    return boards.start_line_board(_stream(spark, args, "relay_lines"), *settings)
+        lines = sockets.read_socket_lines(spark, source.hostname, source.port)
+    else:
+        lines = _stream(spark, args, "relay_lines")
+    ranking = _ranking(args, _RANKINGS[args.board])
+    if args.sql:
+        return boards.start_live_sql(lines, _options(args), args.sql, ranking, _publishers(args))
+    return boards.start_line_board(lines, _options(args), ranking, _publishers(args))
+
+
+def _chart(spark: SparkSession, args: Namespace) -> None:
+    """print a board job's chart as the JSON that a dashboard polls"""
+    latest = LatestBoard(spark, f"{args.output}/board", _RANKINGS[args.board])
+    if args.clear:
+        latest.clear()
+    print(latest.chart().select(F.to_json(F.struct("*"))).first()[0])
 
 
 def _relay(spark: SparkSession, args: Namespace) -> Job:
@@ -143,7 +174,7 @@ def _negative_audit(spark: SparkSession, args: Namespace) -> Job:
         _stream(spark, args, "feed_messages"),
         _options(args),
         _subscription(args, PRESETS["north_america_tags"]),
-        read_lexicon(spark, _required(args, "tables")),
+        _scorer(spark, args),
     )
 
 
@@ -162,8 +193,9 @@ def _stream_job(spark: SparkSession, args: Namespace) -> Job:
     def further_input(name: str) -> object:
         if name == "model_path":
             return _required(args, "model")
-        tables = _required(args, "tables")
-        return read_lexicon(spark, tables) if name == "scorer" else read_table(spark, tables, name)
+        if name == "scorer":
+            return _scorer(spark, args)
+        return read_table(spark, _required(args, "tables"), name)
 
     job = _STREAM_JOBS[args.job]
     further = {name: further_input(name) for name in job.needs}
@@ -172,8 +204,7 @@ def _stream_job(spark: SparkSession, args: Namespace) -> Job:
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """rebuild the four standard boards from an archive of posts"""
-    lexicon = read_lexicon(spark, _required(args, "tables"))
-    rebuild_boards(_posts(spark, args.input), args.output, lexicon)
+    rebuild_boards(_posts(spark, args.input), args.output, _scorer(spark, args))
 
 
 def _merge_feed(spark: SparkSession, args: Namespace) -> None:
@@ -219,10 +250,8 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def _shared_arguments() -> dict[str, ArgumentParser]:
-    groups = {
-        name: ArgumentParser(add_help=False)
-        for name in ("paths", "landing", "pacing", "subscription", "publishing", "result")
-    }
+    names = ("paths", "landing", "pacing", "subscription", "scoring", "publishing", "result")
+    groups = {name: ArgumentParser(add_help=False) for name in names}
     add = groups["paths"].add_argument
     add("--input", required=True, help="folder to read")
     add("--output", required=True, help="folder for the job's tables")
@@ -242,7 +271,12 @@ def _shared_arguments() -> dict[str, ArgumentParser]:
         "--compact-every",
         type=int,
         default=JobOptions.compact_every,
-        help="batches between rewrites of a keyed table (%(default)s)",
+        help="batches between merges of a keyed table's changes (%(default)s)",
+    )
+    add(
+        "--files-in-order",
+        action="store_true",
+        help="file times follow arrival order, so a job that needs that order may split a backlog",
     )
     add("--port", type=int, help="the relay channel of the lines")
     add = groups["subscription"].add_argument
@@ -251,7 +285,11 @@ def _shared_arguments() -> dict[str, ArgumentParser]:
     add("--box", nargs=4, type=float, metavar=tuple(map(str.upper, Box._fields)))
     add("--track", nargs="+", metavar="TERM")
     add("--match", choices=("any", "all"), help="whether a term or the box is enough")
+    add = groups["scoring"].add_argument
+    add("--scorer", metavar="MODULE:FUNCTION", help="rate texts with this instead of the lexicon")
     add = groups["publishing"].add_argument
+    add("--size", type=int, help="rows on the board (10)")
+    add("--more-than", type=int, help="count that a row must exceed (2 for repeated lines, else 0)")
     add("--dashboard", action="append", default=[], metavar="URL", help="where to POST each board")
     add("--timeout", type=float, default=1.0, help="seconds to wait for a dashboard")
     add = groups["result"].add_argument
@@ -274,16 +312,22 @@ def build_parser() -> ArgumentParser:
         return added
 
     streaming = ("paths", "landing", "pacing")
-    feed_board = command("feed-board", _feed_board, *streaming, "subscription", "publishing")
+    from_feed = (*streaming, "subscription")
+    feed_board = command("feed-board", _feed_board, *from_feed, "scoring", "publishing")
     feed_board.add_argument("board", choices=STANDARD_BOARDS)
     line_board = command("line-board", _line_board, *streaming, "publishing")
     line_board.add_argument("board", choices=_RANKINGS)
-    command("relay", _relay, *streaming, "subscription")
-    command("negative-audit", _negative_audit, *streaming, "subscription")
+    line_board.add_argument("--sql", help="show this query of hashtags or tweet instead of a board")
+    chart = command("chart", _chart)
+    chart.add_argument("board", choices=_RANKINGS)
+    chart.add_argument("--output", required=True, help="the folder of the board job's tables")
+    chart.add_argument("--clear", action="store_true", help="empty it until the next batch")
+    command("relay", _relay, *from_feed)
+    command("negative-audit", _negative_audit, *from_feed, "scoring")
     ingest = command("ingest", _ingest, *streaming)
     ingest.add_argument("--load", type=int, help="read the input as one batch with this number")
-    command("stream", _stream_job, *streaming).add_argument("job", choices=_STREAM_JOBS)
-    command("rebuild", _rebuild, "paths")
+    command("stream", _stream_job, *streaming, "scoring").add_argument("job", choices=_STREAM_JOBS)
+    command("rebuild", _rebuild, "paths", "scoring")
     merge_feed = command("merge-feed", _merge_feed, "paths", "landing")
     merge_feed.add_argument("--older", help="a table of posts to take over as well")
     command("load", _load, "paths").add_argument("table", choices=("totals", "daily"))
@@ -293,6 +337,7 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+@scratch_scope()
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A streaming job runs until it is interrupted, fails or has drained."""
     args = build_parser().parse_args(arguments)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tagtide.operators.counting import first_per_group
 from tagtide.operators.decoding import classify_messages, deleted_id, is_post, with_post_fields
 from tagtide.sources import schemas
-from tagtide.storage.tables import AppendTable, SnapshotTable
-from tagtide.storage.workspace import materialize
+from tagtide.storage.ranges import RangeTable
+from tagtide.storage.tables import AppendTable
+from tagtide.storage.workspace import materialize, scratch_scope
 
 _POST_COLUMNS = ("id", "ts", "lang", "lon", "lat", "text", "user_id", "received_at")
 _DELETED = "deleted"
@@ -16,20 +17,21 @@ _DELETED = "deleted"
 class Archive:
     """The latest version of every post that has not been deleted.
 
-    A merge writes a new version of the table, so one that stops halfway leaves the previous one
-    readable. Deleted ids stay behind as tombstones, which keep out a post that arrives later
-    than its own delete notice.
+    A merge rewrites only the ranges of ids that the feed names, each of about ``rows_per_range``
+    posts, and one that stops halfway leaves the previous archive readable. Deleted ids stay behind
+    as tombstones, which keep out a post that arrives later than its own delete notice.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, rows_per_range: int = 20_000_000):
         schema = f"{schemas.POSTS}, origin STRING, msg_id BIGINT"
-        self._posts = SnapshotTable(spark, f"{path}/posts", schema, keep=2)
+        self._posts = RangeTable(spark, f"{path}/posts", schema, rows_per_range)
         self._set_aside = AppendTable(
             spark,
             f"{path}/set_aside",
             "msg_id BIGINT, received_at TIMESTAMP, raw_line STRING, reason STRING",
         )
 
+    @scratch_scope()
     def merge(self, messages: DataFrame, archived: DataFrame | None = None) -> None:
         """Merge in a batch of feed lines and, optionally, the rows of an older archive.
 
@@ -45,12 +47,8 @@ class Archive:
         if archived is not None:
             older = archived.select(*_POST_COLUMNS, F.lit("archive").alias("origin"))
             incoming = incoming.unionByName(older, allowMissingColumns=True)
-
-        # Only the stored posts that the batch names are ranked again; the others are passed on.
-        stored, named = self._posts.read(), incoming.select("id").distinct()
-        winners = self._winners(stored.join(named, "id", "left_semi").unionByName(incoming))
         self._set_aside.append(lines.dropna(subset=["reason"]), len(self._set_aside.numbers()))
-        self._posts.replace(stored.join(named, "id", "left_anti").unionByName(winners))
+        self._posts.update(incoming, self._winners)
 
     @staticmethod
     def _winners(versions: DataFrame) -> DataFrame:

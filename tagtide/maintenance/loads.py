@@ -1,4 +1,8 @@
-"""Hashtag count tables that grow by daily loads. A load is one UTC date of ``received_at``."""
+"""Hashtag count tables that grow by daily loads. A load is one UTC date of ``received_at``.
+
+A day may be loaded before it is over. Loading it again adds what has come since, and nothing if
+it is unchanged. A load that has lost anything is refused, since its input must be incomplete.
+"""
 
 from collections.abc import Iterator
 from datetime import date
@@ -10,7 +14,7 @@ from tagtide.functions.clock import utc_date
 from tagtide.operators.counting import count_hashtags, post_hashtags, sum_by
 from tagtide.operators.filters import language_or_undetermined
 from tagtide.storage.files import Folder, PieceFolder
-from tagtide.storage.tables import SnapshotTable
+from tagtide.storage.tables import SnapshotTable, read_folders
 from tagtide.storage.workspace import work_folder
 
 
@@ -18,8 +22,14 @@ def _load_day() -> Column:
     return utc_date("received_at").alias("load_day")
 
 
-def _partitions(folder: Folder, column: str) -> list[str]:
-    return sorted(name for name in folder.names() if name.startswith(f"{column}="))
+def _growth(load_day: date, counts: DataFrame, before: DataFrame, keys: list[str]) -> DataFrame:
+    """What a load has gained over its counts from ``before``. Raises if it has lost any."""
+    amounts = [name for name in counts.columns if name not in keys]
+    taken_back = before.select(*keys, *((-F.col(name)).alias(name) for name in amounts))
+    net = sum_by(counts.unionByName(taken_back), keys).where(F.col("hashtag_count") != 0)
+    if not net.where(F.col("hashtag_count") < 0).isEmpty():
+        raise ValueError(f"the load of {load_day} lacks posts that were loaded for it before")
+    return net
 
 
 def split_loads(counts: DataFrame) -> Iterator[tuple[date, DataFrame]]:
@@ -29,8 +39,8 @@ def split_loads(counts: DataFrame) -> Iterator[tuple[date, DataFrame]]:
     scratch.write(counts.hint("rebalance", "load_day"), "counts", partition_by=["load_day"])
     loads = Folder(spark, scratch.path_of("counts"))
     reader = spark.read.schema(counts.drop("load_day").schema)
-    for name in _partitions(loads, "load_day"):
-        yield date.fromisoformat(name.partition("=")[2]), reader.parquet(loads.path_of(name))
+    for day in loads.values_of("load_day"):
+        yield date.fromisoformat(day), reader.parquet(loads.path_of(f"load_day={day}"))
 
 
 class HashtagTotals:
@@ -57,15 +67,21 @@ class HashtagTotals:
     def applied_loads(self) -> list[date]:
         """The loads that the totals include."""
         _, notes = self._table.read_with_notes()
-        return [date.fromisoformat(day) for day in notes.get("loads", [])]
+        return sorted(map(date.fromisoformat, notes.get("loads", {})))
 
     def apply(self, load_day: date, counts: DataFrame) -> None:
-        """Add one load's counts, unless that load has been applied."""
+        """Add those of a load's counts that the totals do not include yet."""
         totals, notes = self._table.read_with_notes()
-        applied = notes.get("loads", [])
-        if load_day.isoformat() in applied:
-            return
-        added = counts.select("hashtag", "hashtag_count", F.lit(load_day).alias("last_load"))
+        applied, folder = notes.get("loads", {}), self._table.folder
+        new = counts = counts.select("hashtag", "hashtag_count")
+        if earlier := applied.get(load_day.isoformat()):
+            before = read_folders(counts.sparkSession, counts.schema, [folder.path_of(earlier)])
+            new = _growth(load_day, counts, before, ["hashtag"])
+            if new.isEmpty():
+                return
+        record = folder.fresh_name(f"_loads/{load_day}-")
+        folder.write(counts, record)
+        added = new.withColumn("last_load", F.lit(load_day))
         merged = (
             totals.union(added)
             .groupBy("hashtag")
@@ -73,7 +89,9 @@ class HashtagTotals:
                 F.sum("hashtag_count").alias("hashtag_count"), F.max("last_load").alias("last_load")
             )
         )
-        self._table.replace(merged, notes={"loads": sorted([*applied, load_day.isoformat()])})
+        self._table.replace(merged, notes={"loads": applied | {load_day.isoformat(): record}})
+        if earlier:
+            folder.discard(earlier)
 
     def read(self) -> DataFrame:
         """``(hashtag, hashtag_count, last_load)`` as stored now."""
@@ -83,14 +101,14 @@ class HashtagTotals:
 class DailyHashtags:
     """Hashtag counts per day of posting and language, partitioned by ``post_day``.
 
-    A load adds a folder ``post_day=<day>/load_day=<load>`` to each day it has posts for and
-    rewrites nothing, so late posts correct an earlier day at the cost of the correction alone.
+    A load adds a folder ``post_day=<day>/load_day=<load>/part=<n>`` to each day it has new posts
+    for and rewrites nothing, so late posts correct a day at the cost of the correction alone.
     """
 
     _KEYS = ("post_day", "lang", "hashtag")
     _SCHEMA = (
         "lang STRING, hashtag STRING, hashtag_count BIGINT, late_count BIGINT, "
-        "post_day DATE, load_day DATE"
+        "post_day DATE, load_day DATE, part INT"
     )
 
     def __init__(self, spark: SparkSession, path: str):
@@ -112,15 +130,19 @@ class DailyHashtags:
         )
 
     def apply(self, load_day: date, counts: DataFrame) -> None:
-        """Add one load's counts to the days that do not have them yet."""
-        rows = counts.drop("load_day").hint("rebalance", "post_day")
-        staged = self._folder.stage(rows, partition_by=["post_day"])
-        for day in _partitions(Folder(self._spark, self._folder.path_of(staged)), "post_day"):
-            self._folder.promote(f"{staged}/{day}", f"{day}/load_day={load_day}")
+        """Add those of a load's counts that the table does not hold yet."""
+        new = counts.drop("load_day")
+        if earlier := self._folder.matching(f"post_day=*/load_day={load_day}/part=*"):
+            reader = self._spark.read.schema(self._SCHEMA).option("basePath", self._folder.path)
+            new = _growth(load_day, new, reader.parquet(*earlier), list(self._KEYS))
+        staged = self._folder.stage(new.hint("rebalance", "post_day"), partition_by=["post_day"])
+        for day in Folder(self._spark, self._folder.path_of(staged)).values_of("post_day"):
+            piece = f"post_day={day}/load_day={load_day}/part={len(earlier)}"
+            self._folder.promote(f"{staged}/post_day={day}", piece)
         self._folder.discard(staged)
 
     def read(self) -> DataFrame:
         """One row per day, language and hashtag. A filter on ``post_day`` prunes partitions."""
         self._folder.create()
         stored = self._spark.read.schema(self._SCHEMA).parquet(self._folder.path)
-        return sum_by(stored.drop("load_day"), self._KEYS)
+        return sum_by(stored.drop("load_day", "part"), self._KEYS)

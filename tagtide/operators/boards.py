@@ -16,10 +16,12 @@ class Ranking:
     """A top ``size`` of the items counted more than ``more_than`` times.
 
     ``items`` lists the items of a text. ``in_posts`` and ``in_lines`` give one row per occurrence
-    in posts and in relayed lines, with the item in the column ``key``.
+    in posts and in relayed lines, with the item in the column ``key``. Users' SQL finds the
+    totals under the name ``table``.
     """
 
     key: str
+    table: str
     items: Callable[[Column | str], Column]
     in_posts: Callable[[DataFrame], DataFrame]
     in_lines: Callable[[DataFrame], DataFrame]
@@ -49,13 +51,24 @@ class Ranking:
         if not per:
             # Two boards of ``size`` rows each are not worth a shuffle.
             rivals = rivals.coalesce(1)
+        return self.best_of(rivals, per)
+
+    def best_of(self, rivals: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+        """The board of totals that were taken at different times, each item at its highest."""
         latest = rivals.groupBy(*per, self.key).agg(F.max(self.count).alias(self.count))
         return self.leaders(latest, per)
 
 
-HASHTAGS = Ranking("hashtag", text.hashtags, counting.post_hashtags, counting.line_hashtags)
+HASHTAGS = Ranking(
+    "hashtag", "hashtags", text.hashtags, counting.post_hashtags, counting.line_hashtags
+)
 REPEATED_LINES = Ranking(
-    "tweet", text.lines, counting.post_lines, counting.relayed_texts, counting.REPEAT_THRESHOLD
+    "tweet",
+    "tweet",
+    text.lines,
+    counting.post_lines,
+    counting.relayed_texts,
+    more_than=counting.REPEAT_THRESHOLD,
 )
 
 

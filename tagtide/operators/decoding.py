@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions import json_fields as json
 from tagtide.operators.distribution import with_computed
+from tagtide.session import REPEATED_JSON_KEYS
 
 OK = "ok"
 BLANK = "blank"
@@ -25,7 +26,8 @@ def with_json(df: DataFrame, name: str, text: Column) -> DataFrame:
     whatever follows the first value, so the text is parsed as ``[<text>,<its hash>]``: it was a
     single value only if the hash comes out second.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if df.sparkSession.conf.get(REPEATED_JSON_KEYS) != "true":
+        raise ValueError(f"decoding needs {REPEATED_JSON_KEYS}=true, which build_session sets")
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal

@@ -18,9 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.text import fingerprint, words
-from tagtide.operators.distribution import with_computed
-from tagtide.storage.workspace import materialize
+from tagtide.functions.text import words
+from tagtide.operators.distribution import BROADCAST_LIMIT_SETTING, fits_everywhere, with_computed
 
 # A scorer adds ``polarity`` and ``subjectivity`` to rows that have a ``text``.
 Scorer = Callable[[DataFrame], DataFrame]
@@ -43,16 +42,12 @@ def _hundredths(name: str) -> Column:
 class Lexicon:
     """Sentiment words and intensifiers, prepared once for scoring any number of batches.
 
-    Up to ``inline_limit`` words travel inside the query plan, and scoring is a projection with
-    no shuffle that also works on a stream. A larger lexicon is joined instead, in batches only.
+    The whole lexicon travels inside the query plan, so scoring is a projection with no shuffle, on
+    a table or a stream. It is measured first, and refused if it exceeds the broadcast limit.
     """
 
     def __init__(
-        self,
-        polarities: DataFrame,
-        intensifiers: DataFrame,
-        negators: Sequence[str] = NEGATORS,
-        inline_limit: int = 50_000,
+        self, polarities: DataFrame, intensifiers: DataFrame, negators: Sequence[str] = NEGATORS
     ):
         negating = polarities.sparkSession.range(1, numPartitions=1).select(
             F.explode(F.lit(list(negators)).cast("array<string>")).alias("word"),
@@ -63,18 +58,17 @@ class Lexicon:
             .unionByName(intensifiers.select("word", _hundredths("factor")), True)
             .unionByName(negating, True)
             .dropna(subset=["word"])
+            .coalesce(1)
         )
-        # One short read tells whether the lexicon is small, and fetches it if so.
-        head = roles.coalesce(1).take(inline_limit + 1)
-        if len(head) <= inline_limit:
-            self._with_entries = _inline_lookup(head)
-        else:
-            self._with_entries = _joined_lookup(roles)
+        if not fits_everywhere(roles):
+            raise ValueError(f"the lexicon is larger than {BROADCAST_LIMIT_SETTING} allows")
+        self._entry_of = _lookup(roles.collect())
 
     def with_word_scores(self, df: DataFrame) -> DataFrame:
         """Add ``word_scores``: a ``(word, score, subjectivity)`` for every occurrence of a lexicon
         word in ``text``. ``score`` is in ``SCORE_UNITS`` and ``subjectivity`` in hundredths."""
-        entries = self._with_entries(df.withColumn("_words", words("text")))
+        split = df.withColumn("_words", words("text"))
+        entries = split.withColumn("_entries", F.transform("_words", self._entry_of))
         scores = F.array_compact(F.transform("_entries", _word_score))
         return with_computed(entries, "word_scores", scores).select(*df.columns, "word_scores")
 
@@ -86,7 +80,7 @@ class Lexicon:
         ).drop("word_scores")
 
 
-def _inline_lookup(roles: list) -> Callable[[DataFrame], DataFrame]:
+def _lookup(roles: list) -> Callable[[Column], Column]:
     # Spark searches a map literal key by key, so the words are dealt into many tiny maps.
     maps = [{} for _ in range(len(roles) // 2 + 1)]
     for role in roles:
@@ -97,27 +91,7 @@ def _inline_lookup(roles: list) -> Callable[[DataFrame], DataFrame]:
     def entry_of(word: Column) -> Column:
         return F.get(table, (F.crc32(word.cast("binary")) % len(maps)).cast("int"))[word]
 
-    return lambda df: df.withColumn("_entries", F.transform("_words", entry_of))
-
-
-def _joined_lookup(roles: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    # Both lookup sides are stored tables, which lets Spark split the joins of hot words and texts.
-    entry = F.struct(*(F.max(name).alias(name) for name in _ENTRY_FIELDS))
-    table = materialize(roles.groupBy("word").agg(entry.alias("entry")))
-
-    def with_entries(df: DataFrame) -> DataFrame:
-        keyed = df.withColumn("_text_key", fingerprint("text"))
-        in_order = F.sort_array(F.collect_list(F.struct("position", "entry")))
-        entries = (
-            keyed.select("_text_key", F.posexplode_outer("_words").alias("position", "word"))
-            .distinct()
-            .join(table, "word", "left")
-            .groupBy("_text_key")
-            .agg(in_order.entry.alias("_entries"))
-        )
-        return keyed.join(materialize(entries), "_text_key", "left")
-
-    return with_entries
+    return entry_of
 
 
 def _word_score(entry: Column, position: Column) -> Column:

@@ -6,18 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.maintenance.boards import rebuild_boards
 from tagtide.operators.boards import HASHTAGS, REPEATED_LINES, STANDARD_BOARDS, Ranking
-from tagtide.plans.inputs import read_lexicon, read_spread
+from tagtide.plans.inputs import read_feed, read_lexicon, read_spread
 from tagtide.reports import hashtags, history
 from tagtide.sinks.publishers import Publisher, RecordingSender, console_sink, http_sink
-from tagtide.sources.feeds import HASHTAG_PORT, REPEATS_PORT, on_port, read_messages
-from tagtide.sources.tables import read_table, stream_table, table_path
+from tagtide.sources.feeds import HASHTAG_PORT, REPEATS_PORT, on_port
+from tagtide.sources.tables import read_table, stream_table
 from tagtide.storage.workspace import work_folder
-from tagtide.streaming.boards import (
-    start_feed_board,
-    start_hourly_boards,
-    start_line_board,
-    start_socket_board,
-)
+from tagtide.streaming.boards import start_feed_board, start_hourly_boards, start_line_board
 from tagtide.streaming.replay import replay
 from tagtide.streaming.runner import Job, JobOptions
 
@@ -30,7 +25,7 @@ def _dry_run(sender: RecordingSender) -> list[Publisher]:
 def _feed_board(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     board = STANDARD_BOARDS[name]
     return start_feed_board(
-        read_messages(spark, table_path(data_dir, "feed_messages")),
+        read_feed(spark, data_dir, streaming=True),
         JobOptions.one_off(spark),
         board,
         scorer=read_lexicon(spark, data_dir) if board.negative_only else None,
@@ -82,7 +77,7 @@ def socket_hashtag_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     recorded = on_port(stream_table(spark, data_dir, "relay_lines"), HASHTAG_PORT)
     publishers = _dry_run(RecordingSender())
-    return start_socket_board(recorded, JobOptions.one_off(spark), HASHTAGS, publishers).result()
+    return start_line_board(recorded, JobOptions.one_off(spark), HASHTAGS, publishers).result()
 
 
 def publish_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtide.maintenance.archive import Archive
 from tagtide.operators import decoding
 from tagtide.operators.filters import PRESETS
-from tagtide.plans.inputs import read_lexicon, read_spread
+from tagtide.plans.inputs import read_feed, read_lexicon
 from tagtide.reports import feed_health
-from tagtide.sources.tables import read_table, stream_table
+from tagtide.sources.tables import read_table
 from tagtide.storage.workspace import work_folder
 from tagtide.streaming.feed import start_ingest, start_line_relay, start_negative_audit
 from tagtide.streaming.repeats import start_first_deliveries
@@ -17,19 +17,19 @@ from tagtide.streaming.runner import JobOptions
 
 def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed line's status and, for a service notice, its kind."""
-    classified = decoding.classify_messages(read_spread(spark, data_dir, "feed_messages"))
+    classified = decoding.classify_messages(read_feed(spark, data_dir))
     return classified.select("msg_id", "status", "notice")
 
 
 def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed landed as a typed posts table."""
-    messages = stream_table(spark, data_dir, "feed_messages")
+    messages = read_feed(spark, data_dir, streaming=True)
     return start_ingest(messages, JobOptions.one_off(spark)).result()
 
 
 def relay_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain lines that the wide subscription passes on to the counting jobs."""
-    messages = stream_table(spark, data_dir, "feed_messages")
+    messages = read_feed(spark, data_dir, streaming=True)
     job = start_line_relay(messages, JobOptions.one_off(spark), PRESETS["wide"])
     return job.result().select("msg_id", "line_no", "line")
 
@@ -37,18 +37,18 @@ def relay_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def negative_post_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of negative English posts that are tagged or from North America."""
     job = start_negative_audit(
-        stream_table(spark, data_dir, "feed_messages"),
+        read_feed(spark, data_dir, streaming=True),
         JobOptions.one_off(spark),
         PRESETS["north_america_tags"],
         read_lexicon(spark, data_dir),
     )
-    return job.result().drop("received_at")
+    return job.result().drop("received_at", "scorer_error")
 
 
 def merge_feed_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after the feed's new posts, edits and delete notices are applied."""
     archive = Archive(spark, work_folder(spark, "archive"))
-    messages = read_spread(spark, data_dir, "feed_messages")
+    messages = read_feed(spark, data_dir)
     archive.merge(messages, archived=read_table(spark, data_dir, "posts"))
     return archive.read()
 
@@ -60,12 +60,12 @@ def first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feed connection delivered, garbled and withheld."""
-    return feed_health.connection_summary(read_spread(spark, data_dir, "feed_messages"))
+    return feed_health.connection_summary(read_feed(spark, data_dir))
 
 
 def feed_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silences of over 90 seconds in each connection, and whether a warning came first."""
-    return feed_health.stalls(read_table(spark, data_dir, "feed_messages"))
+    return feed_health.stalls(read_feed(spark, data_dir))
 
 
 def delivery_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

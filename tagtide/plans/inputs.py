@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.operators.distribution import spread
 from tagtide.operators.sentiment import Lexicon
-from tagtide.sources.tables import read_table, stream_table
+from tagtide.session import REPEATED_JSON_KEYS
+from tagtide.sources.feeds import read_messages
+from tagtide.sources.tables import read_table, stream_table, table_path
 
 
 def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
@@ -13,6 +15,13 @@ def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     return Lexicon(polarities, read_table(spark, data_dir, "intensifiers"))
 
 
+def read_feed(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+    """The ``feed_messages`` table or stream. Any session is first set up for decoding it."""
+    spark.conf.set(REPEATED_JSON_KEYS, "true")
+    messages = read_messages(spark, table_path(data_dir, "feed_messages"), streaming)
+    return messages if streaming else spread(messages)
+
+
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table on all cores, for queries whose work per row is costly."""
     return spread(read_table(spark, data_dir, name))

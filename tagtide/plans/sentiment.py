@@ -70,7 +70,7 @@ def watch_term_negativity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def words_behind_negative_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_word_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five words that pull each hashtag of the negative board down most."""
     posts = read_spread(spark, data_dir, "posts")
     return sentiment.most_negative_words(posts, read_lexicon(spark, data_dir))

@@ -39,7 +39,7 @@ WATCH_TERM_NEGATIVITY = f"""
     JOIN (SELECT DISTINCT unnest(track) AS term FROM subscriptions) ON {TERM_MATCHES}
     GROUP BY term, post_day"""
 
-WORDS_BEHIND_NEGATIVE_BOARD = f"""
+NEGATIVE_WORD_DRIVERS = f"""
     WITH negative AS (SELECT text, {TAGS} AS tags FROM {_ENGLISH} WHERE polarity < 0),
     leaders AS ({board("(SELECT unnest(tags) AS hashtag FROM negative)", "hashtag")})
     SELECT hashtag,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.operators import counting, decoding, filters, payloads, sentiment
 from tagtide.operators.boards import HASHTAGS
-from tagtide.plans.inputs import read_lexicon, read_spread
+from tagtide.plans.inputs import read_feed, read_lexicon, read_spread
 from tagtide.sinks.latest import LatestBoard
 from tagtide.sources.feeds import HASHTAG_PORT, on_port, read_lines
 from tagtide.sources.tables import read_table, table_path
@@ -18,7 +18,7 @@ _DELIVERY = ("id", "received_at")
 
 def select_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts of the raw feed, decoded as a batch."""
-    messages = read_spread(spark, data_dir, "feed_messages")
+    messages = read_feed(spark, data_dir)
     return decoding.select_posts(decoding.classify_messages(messages))
 
 
@@ -90,7 +90,7 @@ def chart_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.chart_payload(top_k(spark, data_dir))
 
 
-def latest_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two lists that a dashboard polls from the stored board of the relay's hashtag job."""
     lines = on_port(read_lines(spark, table_path(data_dir, "relay_lines")), HASHTAG_PORT)
     job = start_line_board(lines, JobOptions.one_off(spark), HASHTAGS, publishers=())

@@ -56,5 +56,5 @@ TOP_K = board(POST_TAGS, "hashtag")
 
 CHART_PAYLOAD = payload(TOP_K)
 
-LATEST_CHART = f"""
+SNAPSHOT_SINK = f"""
     SELECT labels AS "sLabel", counts AS "sData" FROM {chart(board(RELAY_TAGS, "hashtag"))}"""

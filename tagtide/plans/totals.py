@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.maintenance.loads import DailyHashtags, HashtagTotals, split_loads
 from tagtide.operators.counting import query_counts
+from tagtide.plans.inputs import read_feed
 from tagtide.reports import history
 from tagtide.sources.feeds import HASHTAG_PORT, on_port
 from tagtide.sources.tables import read_table, stream_table
@@ -38,7 +39,7 @@ def fold_hashtag_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtags_after_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's hashtag totals with each post counted once and deleted posts taken back."""
-    messages = stream_table(spark, data_dir, "feed_messages")
+    messages = read_feed(spark, data_dir, streaming=True)
     return start_totals_after_deletes(messages, JobOptions.one_off(spark)).result()
 
 

@@ -5,7 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Decoding the feed needs this setting: of repeated JSON keys the last one counts.
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 _SESSION_SETTINGS = {
+    REPEATED_JSON_KEYS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -18,13 +18,13 @@ Publisher = Callable[[DataFrame, datetime], None]
 # A sender delivers form fields to an address within a timeout in seconds, or raises.
 Sender = Callable[[str, Mapping[str, str], float], None]
 
-_PRINTED_ROWS = 1000
+_ALL_ROWS = 2**31 - 1
 
 
 def console_sink(board: DataFrame, batch_time: datetime) -> None:
-    """Print the board under its batch time."""
+    """Print the whole board under its batch time."""
     print(f"Board at {batch_time:%Y-%m-%d %H:%M:%S %Z}")
-    board.show(_PRINTED_ROWS, truncate=False)
+    board.show(_ALL_ROWS, truncate=False)
 
 
 def post_form(url: str, fields: Mapping[str, str], timeout: float) -> None:

@@ -1,5 +1,9 @@
 """The two live inputs: the raw feed of JSON lines, and the relay's plain text lines."""
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +18,7 @@ REPEATS_PORT = 9008
 FILE_FORMATS = ("parquet", "json", "text")
 
 _LINE_COLUMNS = {"feed_messages": "raw_line", "relay_lines": "line"}
+_ID_COLUMNS = {"feed_messages": "msg_id", "relay_lines": "line_id"}
 
 
 def read_landed(
@@ -27,7 +32,8 @@ def read_landed(
     """Landed files with the rows of one of ``schemas.TABLES``.
 
     Parquet and JSON files hold the table's columns. The two tables of lines can also land as bare
-    text: such lines have no ids, and count as received when their file was written.
+    text. Such lines count as received when their file was written, and get an id from their file
+    and their place in it.
     """
     is_bare = file_format == "text"
     if file_format not in FILE_FORMATS or (is_bare and table not in _LINE_COLUMNS):
@@ -40,7 +46,27 @@ def read_landed(
     if not is_bare:
         return rows
     landed = rows.withColumn("received_at", F.col("_metadata.file_modification_time"))
-    return landed.to(StructType.fromDDL(schemas.TABLES[table]))
+    named = _with_line_ids(landed).withColumnRenamed("id", _ID_COLUMNS[table])
+    return named.to(StructType.fromDDL(schemas.TABLES[table]))
+
+
+def _with_line_ids(lines: DataFrame) -> DataFrame:
+    """Add an ``id`` that rises through each text file and is the same when a batch is replayed.
+
+    It is a hash of the file's path, plus the offset of the line's split, plus the line's number
+    within that split. A split has no more lines than bytes, so splits cannot overlap.
+    """
+
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = Counter()
+        for batch in batches:
+            splits = batch["id"]
+            yield batch.assign(id=splits + splits.map(seen) + batch.groupby("id").cumcount())
+            seen.update(splits.value_counts().to_dict())
+
+    file_start = F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2)
+    by_split = lines.withColumn("id", file_start + F.col("_metadata.file_block_start"))
+    return by_split.mapInPandas(number, by_split.schema)
 
 
 def read_messages(
@@ -57,21 +83,6 @@ def read_lines(
     return read_landed(spark, path, "relay_lines", streaming, file_format)
 
 
-def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Relay lines read live from a TCP endpoint, as a client.
-
-    A socket cannot be read twice, so lines in flight are lost when the job stops. Land the
-    lines as files wherever the counts must be exact.
-    """
-    socket = spark.readStream.load(format="socket", host=host, port=port, includeTimestamp=True)
-    return socket.select(
-        F.lit(None).cast("bigint").alias("line_id"),
-        F.lit(port).alias("port"),
-        F.col("timestamp").alias("received_at"),
-        F.col("value").alias("line"),
-    )
-
-
 def on_port(lines: DataFrame, port: int) -> DataFrame:
     """The relay lines of one channel."""
     return lines.where(F.col("port") == port)

@@ -6,6 +6,13 @@ from pyspark.sql.types import StructType
 from tagtide.sources import schemas
 
 _BATCH_BYTES_PER_CORE = 256 << 20
+# By default Spark skips a file that is dated over a week before the newest one it has seen.
+_ANY_FILE_AGE = "100000d"
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The most input that one micro-batch should take on this cluster."""
+    return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
 
 
 def stream_files(
@@ -15,15 +22,14 @@ def stream_files(
     file_format: str = "parquet",
     split_backlog: bool = True,
 ) -> DataFrame:
-    """Stream the files that land at or anywhere below ``path``.
+    """Stream the files that land at or anywhere below ``path``, however old they are.
 
     A backlog is worked off in batches sized to the cluster. Jobs that depend on arrival order
     pass ``split_backlog=False``, because files that landed together are in no particular order.
     """
-    reader = spark.readStream.format(file_format).schema(schema)
+    reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", _ANY_FILE_AGE)
     if split_backlog:
-        batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     return reader.option("recursiveFileLookup", True).load(path)
 
 

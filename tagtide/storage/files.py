@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +37,20 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._at(""))]
 
+    def values_of(self, column: str) -> list[str]:
+        """The values in the names of the entries called ``<column>=<value>``, sorted as text."""
+        parts = (name.partition("=") for name in self.names())
+        return sorted(value for name, sign, value in parts if (name, sign) == (column, "="))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The full paths of the entries, at any depth, that a glob pattern names."""
+        entries = self._fs.globStatus(self._at(pattern)) or []
+        return [entry.getPath().toString() for entry in entries]
+
+    def size_of(self, name: str) -> int:
+        """The bytes in an entry and below it."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._fs.mkdirs(self._at(""))
@@ -69,23 +84,21 @@ class Folder:
 class PieceFolder(Folder):
     """A folder of Parquet pieces. A published piece appears whole or not at all.
 
-    It remembers the pieces it wrote, and those are the only ones it will ever remove.
+    The pieces that this process wrote are remembered, and those are the only ones ever removed.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._own: set[str] = set()
+    _written: ClassVar[set[str]] = set()
 
     def fresh_name(self, prefix: str) -> str:
-        """A name that nothing has used. Whatever is written under it counts as this object's."""
+        """A name that nothing has used. Whatever is written under it counts as this process's."""
         name = f"{prefix}{uuid.uuid4().hex}"
-        self._own.add(name)
+        self._written.add(self.path_of(name))
         return name
 
     def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         """Write a new piece in place, for use where nobody else is reading."""
         df.write.partitionBy(*partition_by).parquet(self.path_of(name))
-        self._own.add(name)
+        self._written.add(self.path_of(name))
 
     def stage(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` under a fresh name that Spark's readers skip, and return that name."""
@@ -108,10 +121,10 @@ class PieceFolder(Folder):
         """Make a staged piece, or a partition of one, the piece ``name`` unless that exists."""
         if not self.exists(name):
             self.rename(staged, name)
-            self._own.add(name)
+            self._written.add(self.path_of(name))
 
     def discard(self, name: str) -> None:
-        """Remove a piece if this object wrote it."""
-        if name in self._own:
+        """Remove a piece if this process wrote it."""
+        if self.path_of(name) in self._written:
             self._fs.delete(self._at(name), True)
-            self._own.remove(name)
+            self._written.remove(self.path_of(name))

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagtide.sources.tables import stream_files
-from tagtide.storage.files import PieceFolder
+from tagtide.sources.tables import batch_bytes, stream_files
+from tagtide.storage.files import Folder, PieceFolder
 
 _NOTES_FILE = "_notes.json"
+_RUNS_FILE = "_runs.json"
+_BATCHES_PER_PERIOD = 1000
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -24,15 +26,20 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def read_folders(spark: SparkSession, schema: StructType, paths: Iterable[str]) -> DataFrame:
+    """The rows of any number of Parquet folders."""
+    paths = list(paths)
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+
+
 class _NumberedTable:
     """Pieces named ``<label>=<number>`` that share one schema."""
 
-    _label: str
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, label: str):
         self.spark = spark
         self.folder = PieceFolder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._label = label
 
     def piece(self, number: int) -> str:
         """The name of a piece within the table's folder."""
@@ -40,43 +47,51 @@ class _NumberedTable:
 
     def numbers(self) -> list[int]:
         """The numbers of the stored pieces, ascending."""
-        prefix = f"{self._label}="
-        names = (name for name in self.folder.names() if name.startswith(prefix))
-        return sorted(int(name.removeprefix(prefix)) for name in names)
+        return sorted(map(int, self.folder.values_of(self._label)))
+
+    def write(self, df: DataFrame, number: int, files: dict[str, str] | None = None) -> None:
+        """Store a piece and any small text ``files`` with it, unless that number is there."""
+        self.folder.publish(df.select(*self.schema.names), self.piece(number), files)
 
     def read_pieces(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of the given pieces."""
-        paths = [self.folder.path_of(self.piece(number)) for number in numbers]
-        if not paths:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        paths = (self.folder.path_of(self.piece(number)) for number in numbers)
+        return read_folders(self.spark, self.schema, paths)
 
     def discard(self, numbers: Iterable[int]) -> None:
-        """Remove those of the given pieces that this object wrote."""
+        """Remove those of the given pieces that this process wrote."""
         for number in numbers:
             self.folder.discard(self.piece(number))
 
 
 class AppendTable(_NumberedTable):
-    """A table that grows by one piece per batch."""
+    """A table that grows by one piece per batch, in a folder ``period`` for every thousand."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        super().__init__(spark, path, schema, "batch")
+
+    def piece(self, number: int) -> str:
+        return f"period={number // _BATCHES_PER_PERIOD}/{super().piece(number)}"
 
-    _label = "batch"
+    def numbers(self) -> list[int]:
+        periods = (Folder(self.spark, path) for path in self.folder.matching("period=*"))
+        return sorted(int(number) for period in periods for number in period.values_of("batch"))
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch, unless that batch is already there."""
-        self.folder.publish(df.select(*self.schema.names), self.piece(batch_id))
+        self.write(df, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches below ``before``."""
         self.folder.create()
-        numbered = StructType([*self.schema]).add(self._label, "long")
+        numbered = StructType([*self.schema]).add("period", "long").add("batch", "long")
         rows = self.spark.read.schema(numbered).parquet(self.folder.path)
         if before is not None:
-            rows = rows.where(F.col(self._label) < before)
-        return rows.drop(self._label)
+            rows = rows.where(F.col("batch") < before)
+        return rows.drop("period", "batch")
 
     def stream(self, split_backlog: bool = True) -> DataFrame:
-        """All rows, present and future, as a stream."""
+        """All rows, present and future, as a stream. Every trigger lists all pieces."""
         self.folder.create()
         return stream_files(self.spark, self.folder.path, self.schema, split_backlog=split_backlog)
 
@@ -84,10 +99,8 @@ class AppendTable(_NumberedTable):
 class SnapshotTable(_NumberedTable):
     """A table that is replaced as a whole. The last ``keep`` versions stay for slow readers."""
 
-    _label = "version"
-
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keep: int = 10):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, "version")
         self._keep = keep
 
     def version(self, before: int | None = None) -> int | None:
@@ -99,8 +112,7 @@ class SnapshotTable(_NumberedTable):
         stored = self.numbers()
         if version is None:
             version = max(stored, default=-1) + 1
-        files = {_NOTES_FILE: json.dumps(notes)} if notes else None
-        self.folder.publish(df.select(*self.schema.names), self.piece(version), files)
+        self.write(df, version, {_NOTES_FILE: json.dumps(notes)} if notes else None)
         self.discard(sorted({*stored, version})[: -self._keep])
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -121,8 +133,9 @@ class MergeTable:
     """A keyed table that takes upserts at the cost of the batch, not of the table.
 
     Each batch's rows are appended, and ``merge`` combines rows with the same key on reading.
-    ``merge`` must be associative and keep the schema. Every ``compact_every`` batches the merged
-    rows are stored, so a reader never combines more pieces than that.
+    ``merge`` must be associative and keep the schema. Every ``compact_every`` batches the new rows
+    are merged into a run. An older run is rewritten with them only once they have reached half
+    its size, and never beyond the size of one batch of input, so history keeps its files.
     """
 
     def __init__(
@@ -133,30 +146,47 @@ class MergeTable:
         merge: Callable[[DataFrame], DataFrame],
         compact_every: int,
     ):
-        self._changes = AppendTable(spark, f"{path}/changes", schema)
-        self._compacted = SnapshotTable(spark, f"{path}/compacted", self._changes.schema, keep=2)
+        self._changes = _NumberedTable(spark, f"{path}/changes", schema, "batch")
+        self._runs = _NumberedTable(spark, f"{path}/runs", self._changes.schema, "through")
         self._merge = merge
         self._compact_every = compact_every
 
     def upsert(self, df: DataFrame, batch_id: int) -> None:
         """Merge in a batch's rows, which must already be merged among themselves."""
-        self._changes.append(df, batch_id)
-        if (batch_id + 1) % self._compact_every == 0:
-            self._compacted.replace(self.read(), batch_id)
-            # Readers may still be using the previous version and the changes that follow it.
-            unused_end = batch_id + 1 - self._compact_every
-            self._changes.discard(range(unused_end - self._compact_every, unused_end))
+        self._changes.write(df, batch_id)
+        if (batch_id + 1) % self._compact_every == 0 and batch_id not in self._runs.numbers():
+            self._compact(batch_id)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        version = self._compacted.version()
-        base = [] if version is None else [version]
-        pending = [n for n in self._changes.numbers() if version is None or n > version]
-        rows = self._compacted.read_pieces(base).unionByName(self._changes.read_pieces(pending))
-        if len(base) + len(pending) <= 1:
-            return rows
-        return self._merge(rows).select(*rows.columns)
+        return self._merged(*self._current())
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that a recent batch brought."""
         return self._changes.read_pieces([batch_id])
+
+    def _current(self) -> tuple[list[int], list[int]]:
+        """The runs that the newest one lists as still in use, and the batches after them."""
+        newest = max(self._runs.numbers(), default=-1)
+        runs = self._runs.folder.read_text(f"{self._runs.piece(newest)}/{_RUNS_FILE}")
+        return json.loads(runs or "[]"), [n for n in self._changes.numbers() if n > newest]
+
+    def _merged(self, runs: list[int], batches: list[int]) -> DataFrame:
+        rows = self._runs.read_pieces(runs).unionByName(self._changes.read_pieces(batches))
+        return self._merge(rows).select(*rows.columns) if len(runs) + len(batches) > 1 else rows
+
+    def _compact(self, batch_id: int) -> None:
+        runs, batches = self._current()
+        # What the last compaction replaced has stayed until now, for readers that were under way.
+        self._runs.discard({*self._runs.numbers()} - {*runs})
+        self._changes.discard({*self._changes.numbers()} - {*batches})
+        size = sum(self._changes.folder.size_of(self._changes.piece(n)) for n in batches)
+        rewritten = []
+        while runs:
+            older = self._runs.folder.size_of(self._runs.piece(runs[-1]))
+            if older > 2 * size or older + size > batch_bytes(self._runs.spark):
+                break
+            size += older
+            rewritten.append(runs.pop())
+        in_use = {_RUNS_FILE: json.dumps([*runs, batch_id])}
+        self._runs.write(self._merged(rewritten, batches), batch_id, in_use)

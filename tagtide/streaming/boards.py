@@ -4,21 +4,22 @@ Totals live in Spark's state store and only those that changed leave it. Each ba
 made from the previous board and those changes, so no batch reads all totals.
 """
 
-import uuid
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
 from tagtide.functions.clock import HOUR, slot_start
 from tagtide.operators.boards import HASHTAGS, Board, Ranking
-from tagtide.operators.counting import count_by, count_hashtags
+from tagtide.operators.counting import count_by, count_hashtags, query_counts
+from tagtide.operators.decoding import classify_messages, select_posts
+from tagtide.operators.filters import filter_subscription
 from tagtide.operators.routing import SubscriptionIndex
 from tagtide.operators.sentiment import Scorer, filter_negative
 from tagtide.sinks.latest import LatestBoard
 from tagtide.sinks.publishers import Publisher, console_sink
+from tagtide.storage.tables import empty_table
 from tagtide.streaming.feed import audit_sink, unscored
-from tagtide.streaming.runner import Job, JobOptions
+from tagtide.streaming.runner import Job, JobOptions, reused
 
 
 def keep_board(
@@ -28,7 +29,7 @@ def keep_board(
     latest = LatestBoard(job.spark, job.path_of("board"), ranking)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        batch_time = datetime.now(UTC)
+        batch_time = job.batch_time("count", batch_id)
         # The board's few rows are fetched once, so that no consumer runs the batch again.
         rows = ranking.advance(latest.read(before=batch_id), changed).toArrow()
         board = job.spark.createDataFrame(rows).coalesce(1)
@@ -46,30 +47,38 @@ def start_line_board(
     ranking: Ranking = HASHTAGS,
     publishers: Sequence[Publisher] = (console_sink,),
 ) -> Job:
-    """Keep a board from relayed lines that land as files."""
+    """Keep a board from relayed lines, which land as files or come from a socket."""
     job = Job(lines.sparkSession, f"{ranking.key}_board", options)
     return job.returning(keep_board(job, ranking.in_lines(lines), ranking, publishers).read)
 
 
-def start_socket_board(
+def start_live_sql(
     lines: DataFrame,
     options: JobOptions,
+    sql: str,
     ranking: Ranking = HASHTAGS,
     publishers: Sequence[Publisher] = (console_sink,),
 ) -> Job:
-    """Keep a board from a source that cannot be read twice, such as ``read_socket_lines``.
+    """Keep the table ``answer``: a caller's SQL over the running totals of relayed lines.
 
-    Spark cannot resume such a source from a checkpoint. Every connection therefore gets a query
-    of its own that only appends to the table ``lines``, and the totals are kept from that table.
-    They survive a restart; only lines that were in flight are lost.
+    The SQL finds the totals under the name ``ranking.table``. As it may ask anything, every batch
+    reads all totals, which a board does not. Publishers get the whole answer.
     """
-    job = Job(lines.sparkSession, f"{ranking.key}_socket_board", options)
-    landed = job.append_table("lines", lines.schema)
-    first = max(landed.numbers(), default=-1) + 1
-    connection = f"connection_{uuid.uuid4().hex}"
-    job.run_batches(connection, lines, lambda batch, n: landed.append(batch, first + n))
-    latest = keep_board(job, ranking.in_lines(landed.stream()), ranking, publishers)
-    return job.returning(latest.read)
+    job = Job(lines.sparkSession, f"{ranking.key}_sql", options)
+    totals = count_by(ranking.in_lines(lines), ranking.key)
+    no_totals = empty_table(job.spark, totals.schema)
+    answer = job.snapshot_table("answer", query_counts({ranking.table: no_totals}, sql).schema)
+
+    def handle(current: DataFrame, batch_id: int) -> None:
+        with reused(current):
+            # All totals are computed first, so that state advances even if the SQL has a LIMIT.
+            current.count()
+            answer.replace(query_counts({ranking.table: current}, sql), batch_id)
+        for publish in publishers:
+            publish(answer.read(), job.batch_time("count", batch_id))
+
+    job.run_batches("count", totals, handle, output_mode="complete")
+    return job.returning(answer.read)
 
 
 def start_feed_board(
@@ -81,47 +90,53 @@ def start_feed_board(
 ) -> Job:
     """Keep a board from the raw feed, along with the ``rejects`` and ``audit`` tables.
 
-    One query decodes, filters and scores each line once and appends to the audit table; a second
-    one counts what the audit table receives. The board thus always agrees with the audit trail.
+    Two queries follow the feed side by side: one writes the two tables and the other counts. So
+    the board never waits for those tables or reads them, however large they grow.
     """
     if board.negative_only and scorer is None:
         raise ValueError("a board of negative posts needs a scorer")
     kind = f"negative_{board.ranking.key}" if board.negative_only else board.ranking.key
     job = Job(messages.sparkSession, f"{kind}_feed_board", options)
-    texts = audit_sink(job, messages, board.subscription, scorer or unscored).stream()
+    posts = filter_subscription(select_posts(classify_messages(messages)), board.subscription)
     if board.negative_only:
-        texts = filter_negative(texts)
-    latest = keep_board(job, board.ranking.in_posts(texts), board.ranking, publishers)
+        posts = filter_negative(scorer(posts))
+    with job.side_by_side():
+        latest = keep_board(job, board.ranking.in_posts(posts), board.ranking, publishers)
+        audit_sink(job, messages, board.subscription, scorer or unscored)
     return job.returning(latest.read)
 
 
-def _keep_boards(job: Job, totals: DataFrame, ranking: Ranking, per: str) -> Job:
-    """Keep the few rows of every group's board in one table, which each batch replaces."""
-    schema = ranking.leaders(totals, [per]).schema
-    boards = job.snapshot_table("boards", schema)
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        boards.replace(ranking.advance(boards.read(before=batch_id), changed, [per]), batch_id)
-
-    job.run_batches("count", totals, handle)
-    return job.returning(boards.read)
-
-
 def start_subscription_boards(
     posts: DataFrame, options: JobOptions, subscriptions: DataFrame, ranking: Ranking = HASHTAGS
 ) -> Job:
     """Keep a table ``boards`` with one board for each stored subscription."""
     totals = SubscriptionIndex(subscriptions).count_items(posts, ranking)
     job = Job(posts.sparkSession, "subscription_boards", options)
-    return _keep_boards(job, totals, ranking, "subscription_id")
+    per = ["subscription_id"]
+    boards = job.snapshot_table("boards", ranking.leaders(totals, per).schema)
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        boards.replace(ranking.advance(boards.read(before=batch_id), changed, per), batch_id)
+
+    job.run_batches("count", totals, handle)
+    return job.returning(boards.read)
 
 
 def start_hourly_boards(posts: DataFrame, options: JobOptions) -> Job:
     """Keep a table ``boards`` with the hashtag board of each UTC hour of posting time.
 
-    There is no watermark: a post corrects its hour however late it comes.
+    There is no watermark: a post corrects its hour however late it comes. A batch writes only the
+    challengers of the hours that it touches.
     """
     hour = slot_start("ts", HOUR).alias("hour_start")
     totals = count_hashtags(posts.dropna(subset=["ts"]), per=[hour])
     job = Job(posts.sparkSession, "hourly_boards", options)
-    return _keep_boards(job, totals, HASHTAGS, "hour_start")
+    per = ["hour_start"]
+    schema = HASHTAGS.leaders(totals, per).schema
+    boards = job.merge_table("boards", schema, lambda rivals: HASHTAGS.best_of(rivals, per))
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        boards.upsert(HASHTAGS.leaders(changed, per), batch_id)
+
+    job.run_batches("count", totals, handle)
+    return job.returning(boards.read)

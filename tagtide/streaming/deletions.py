@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tagtide.functions.text import hashtags
 from tagtide.operators.counting import sum_by
 from tagtide.operators.decoding import decode_messages, deleted_id, with_post_fields
-from tagtide.operators.distribution import spread
 from tagtide.streaming.runner import Job, JobOptions, reused
 
 # Versions of one post compare by arrival, so the least is the one that counts.
@@ -77,7 +76,6 @@ def start_totals_after_deletes(messages: DataFrame, options: JobOptions) -> Job:
     that a batch changes, its old entries are taken back and its new ones booked.
     """
     job = Job(messages.sparkSession, "totals_after_deletes", options)
-    events = job.append_table("events", _EVENTS)
     booked = job.append_table("booked", _EVENTS)
     totals = job.merge_table("totals", TOTALS, _net_totals)
 
@@ -99,6 +97,5 @@ def start_totals_after_deletes(messages: DataFrame, options: JobOptions) -> Job:
             new = _entries(changes, F.col("is_deleted"), 1)
             totals.upsert(_net_totals(new.union(old)), batch_id)
 
-    job.run_batches("decode", messages, lambda lines, n: events.append(_events(spread(lines)), n))
-    job.run_batches("book", _with_history(events.stream()), book)
+    job.run_batches("book", _with_history(_events(messages)), book)
     return job.returning(totals.read)

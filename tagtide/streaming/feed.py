@@ -6,14 +6,14 @@ reason, so each line ends up accounted for and none stops the job.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.counting import split_lines
 from tagtide.operators.decoding import classify_messages, is_post, with_post_fields
 from tagtide.operators.distribution import spread
 from tagtide.operators.filters import Subscription, filter_subscription
-from tagtide.operators.sentiment import Scorer, filter_negative
+from tagtide.operators.sentiment import Scorer
 from tagtide.sources.feeds import HASHTAG_PORT
 from tagtide.storage.tables import AppendTable
 from tagtide.streaming.runner import BatchHandler, Job, JobOptions, reused
@@ -26,7 +26,10 @@ INGESTED_POSTS = (
     "msg_id BIGINT, received_at TIMESTAMP, id BIGINT, ts TIMESTAMP, lang STRING, "
     "lon DOUBLE, lat DOUBLE, text STRING, user_id BIGINT"
 )
-AUDIT = "msg_id BIGINT, received_at TIMESTAMP, text STRING, polarity DOUBLE, subjectivity DOUBLE"
+AUDIT = (
+    "msg_id BIGINT, received_at TIMESTAMP, text STRING, polarity DOUBLE, subjectivity DOUBLE, "
+    "scorer_error STRING"
+)
 RELAYED_LINES = "msg_id BIGINT, line_no INT, port INT, received_at TIMESTAMP, line STRING"
 
 _SUBSCRIPTION_FIELDS = ("lang", "lon", "lat", "text")
@@ -96,13 +99,18 @@ def unscored(posts: DataFrame) -> DataFrame:
 
 
 def audit_sink(
-    job: Job, messages: DataFrame, subscription: Subscription, scorer: Scorer = unscored
+    job: Job,
+    messages: DataFrame,
+    subscription: Subscription,
+    scorer: Scorer = unscored,
+    only_if: Column | None = None,
 ) -> AppendTable:
     """Start the step that appends every subscribed text, with its scores, to ``audit``."""
     audit = job.append_table("audit", AUDIT)
 
     def accept(posts: DataFrame) -> DataFrame:
-        return scorer(filter_subscription(posts, subscription))
+        scored = scorer(filter_subscription(posts, subscription)).to(audit.schema)
+        return scored if only_if is None else scored.where(only_if)
 
     job.run_batches("decode", messages, _sort_lines(job.path_of("rejects"), audit, accept))
     return audit
@@ -111,7 +119,10 @@ def audit_sink(
 def start_negative_audit(
     messages: DataFrame, options: JobOptions, subscription: Subscription, scorer: Scorer
 ) -> Job:
-    """Keep an ``audit`` table of the subscribed posts that are negative, with their scores."""
+    """Keep an ``audit`` table of the subscribed posts that are negative, with their scores.
+
+    A post on which a caller's scorer fails is recorded too, with its ``scorer_error``.
+    """
     job = Job(messages.sparkSession, "negative_audit", options)
-    audit = audit_sink(job, messages, subscription, lambda posts: filter_negative(scorer(posts)))
-    return job.returning(audit.read)
+    noteworthy = (F.col("polarity") < 0) | F.col("scorer_error").isNotNull()
+    return job.returning(audit_sink(job, messages, subscription, scorer, noteworthy).read)

@@ -59,6 +59,8 @@ def replay(
             for period in run:
                 tape.land(period)
                 job.catch_up()
+                # A restart may look at the last batch once more, but at none before it.
+                tape.landing.discard([period - 1])
         finally:
             job.stop()
     tape.landing.discard(tape.periods)

@@ -1,10 +1,13 @@
 """Starting, pacing, checkpointing and stopping a streaming job."""
 
+import json
 import logging
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from threading import Event
 from typing import Literal, Self
 
@@ -15,7 +18,7 @@ from pyspark.sql.types import StructType
 from tagtide.session import default_settings, is_local
 from tagtide.storage.files import Folder
 from tagtide.storage.tables import AppendTable, MergeTable, SnapshotTable
-from tagtide.storage.workspace import work_folder
+from tagtide.storage.workspace import scratch_scope, work_folder
 
 _log = logging.getLogger(__name__)
 
@@ -39,6 +42,7 @@ _LOCAL_DISK_DEFAULTS = {
     ),
 }
 _PAIRING_FILE = "_job"
+_POLL_SECONDS = 0.02
 
 
 @dataclass(frozen=True)
@@ -49,8 +53,8 @@ class JobOptions:
     * ``drain``: it works off the input that is there before its start function returns.
     * ``inspect``: nothing runs; ``Job.result`` reads what another process has stored.
 
-    Keyed tables are rewritten every ``compact_every`` batches. Raise that for a large table; the
-    price is that readers merge more pieces.
+    Keyed tables merge their recent changes every ``compact_every`` batches. A higher value makes
+    that rarer; the price is that readers merge more pieces.
     """
 
     output: str
@@ -75,6 +79,8 @@ class Job:
         self.options = options
         self.queries: list[StreamingQuery] = []
         self._checkpoint = Folder(spark, f"{options.checkpoint}/{name}")
+        self._stopped: set[str] = set()
+        self._side_by_side = False
         self._read_result: Callable[[], DataFrame] | None = None
         self._identity = name if options.mode == "inspect" else self._pair_folders()
 
@@ -134,19 +140,50 @@ class Job:
             return
         drain = self.options.mode == "drain"
         pace = {"availableNow": True} if drain else {"processingTime": self.options.interval}
+        name = f"{self._identity}_{step}"
+        handler = _logging_errors(handler) if on_error == "log" else handler
         writer = (
-            stream.writeStream.queryName(f"{self._identity}_{step}")
+            stream.writeStream.queryName(name)
             .outputMode(output_mode)
             .trigger(**pace)
             .option("checkpointLocation", self._checkpoint.path_of(step))
-            .foreachBatch(_logging_errors(handler) if on_error == "log" else handler)
+            .foreachBatch(self._guarded(name, handler))
         )
         with default_settings(self.spark, self._stream_defaults()):
             query = writer.start()
         self.queries.append(query)
-        if drain:
+        if drain and not self._side_by_side:
             query.awaitTermination()
 
+    @contextmanager
+    def side_by_side(self) -> Iterator[None]:
+        """Let the queries that start in the block drain together, not one after the other."""
+        self._side_by_side = True
+        try:
+            yield
+            if self.options.mode == "drain":
+                for query in self.queries:
+                    query.awaitTermination()
+        except BaseException:
+            self.stop()
+            raise
+        finally:
+            self._side_by_side = False
+
+    def _guarded(self, name: str, handler: BatchHandler) -> BatchHandler:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            try:
+                with scratch_scope():
+                    handler(batch, batch_id)
+            except Exception:
+                if name not in self._stopped:
+                    raise
+                # Spark matches the error of an interrupted handler with a recursive pattern,
+                # which a long trace would overflow.
+                raise InterruptedError("stopped; a restart runs this batch again") from None
+
+        return handle
+
     def _stream_defaults(self) -> dict[str, str]:
         defaults = dict(_STATE_DEFAULTS)
         if is_local(self.spark):
@@ -162,6 +199,11 @@ class Job:
         commits = Folder(self.spark, self._checkpoint.path_of(f"{step}/commits")).names()
         return max((int(name) + 1 for name in commits if name.isdigit()), default=0)
 
+    def batch_time(self, step: str, batch_id: int) -> datetime:
+        """When a running batch was first planned. A replayed batch keeps its time."""
+        header = self._checkpoint.read_text(f"{step}/offsets/{batch_id}").splitlines()[1]
+        return datetime.fromtimestamp(json.loads(header)["batchTimestampMs"] / 1000, UTC)
+
     def read_state(self, step: str, batches_done: int) -> DataFrame:
         """A step's state after so many batches, at least one, as ``key`` and ``value`` structs."""
         checkpoint = self._checkpoint.path_of(step)
@@ -192,14 +234,37 @@ class Job:
                 break
         self.stop()
         for query in self.queries:
-            query.awaitTermination()
+            if query.name not in self._stopped:
+                query.awaitTermination()
+
+    def stop(self, patience: float = 60.0) -> None:
+        """Stop all queries, giving their running batches ``patience`` seconds to finish.
 
-    def stop(self) -> None:
-        """Stop all queries. Starting the job again with the same options resumes it."""
+        Starting the job again with the same options resumes it.
+        """
+        deadline = time.monotonic() + patience
         for query in self.queries:
+            _let_batch_finish(query, deadline)
+            if query.isActive:
+                self._stopped.add(query.name)
             query.stop()
 
 
+def _let_batch_finish(query: StreamingQuery, deadline: float) -> None:
+    finished = _last_batch(query)
+    while query.isActive and _last_batch(query) == finished and time.monotonic() < deadline:
+        status = query.status
+        if not (status["isTriggerActive"] and status["isDataAvailable"]):
+            return
+        time.sleep(_POLL_SECONDS)
+
+
+def _last_batch(query: StreamingQuery) -> str | None:
+    """The time of the query's last finished batch."""
+    progress = query.lastProgress
+    return progress and progress.timestamp
+
+
 def _logging_errors(handler: BatchHandler) -> BatchHandler:
     def guarded(batch: DataFrame, batch_id: int) -> None:
         with reused(batch):

@@ -79,14 +79,14 @@ def start_learned_negative_board(
     _insist_on_one_model(job, model)
     verdicts = job.append_table("verdicts", VERDICTS)
 
-    def rate(batch: DataFrame, batch_id: int) -> None:
-        rated = model.predict(spread(batch)).withColumns(
+    def rate(rows: DataFrame) -> DataFrame:
+        return model.predict(rows).withColumns(
             {"hashtags": hashtags("text"), "is_negative": F.col("predicted") < 0}
         )
-        verdicts.append(rated, batch_id)
 
-    tagged = english_texts(posts).where(has_hash("text"))
-    job.run_batches("rate", tagged.select("id", "received_at", "text"), rate)
-    negative = verdicts.stream().where("is_negative")
-    keep_board(job, negative.select(F.explode("hashtags").alias("hashtag")), HASHTAGS, publishers)
+    tagged = english_texts(posts).where(has_hash("text")).select("id", "received_at", "text")
+    negative_tags = rate(tagged).where("is_negative").select(F.explode("hashtags").alias("hashtag"))
+    with job.side_by_side():
+        job.run_batches("rate", tagged, lambda batch, n: verdicts.append(rate(spread(batch)), n))
+        keep_board(job, negative_tags, HASHTAGS, publishers)
     return job.returning(verdicts.read)

@@ -14,6 +14,8 @@ from tagtide.streaming.runner import Job, JobOptions
 
 _RUNS = "key STRING, value BIGINT, times BIGINT, first_us BIGINT, last_us BIGINT"
 _STATE = "state BIGINT, first_us BIGINT, last_us BIGINT"
+_FOLDED = pd.Index(["key", "state", "first_us", "last_us"])
+_NEVER = 2**63 - 1
 
 
 def start_running_counts(posts: DataFrame, options: JobOptions) -> Job:
@@ -76,26 +78,30 @@ def _count_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def fold_by_key(values: DataFrame, initial: DataFrame, update: UpdateRule) -> DataFrame:
     """Fold a stream of ``(key, value, received_at)`` into one integer ``state`` per key.
 
-    A key starts from its ``state`` in the table ``initial``, or from 0. Each batch emits only
-    the keys it changed, as ``(key, state, first_seen, last_seen)``.
+    A key starts from 0, or from its ``state`` in ``initial``, a stream that delivers all its rows
+    in the first batch. Each batch emits only the keys that got values, as
+    ``(key, state, first_seen, last_seen)``.
     """
 
     def fold(key: tuple, parts: Iterator[pd.DataFrame], kept: GroupState) -> Iterator[pd.DataFrame]:
-        runs = [run for part in parts for run in part.to_numpy().tolist()]
-        _, new_values, times, firsts, lasts, starts = map(list, zip(*runs))
-        prior, first, last = kept.getOption or (starts[0], firsts[0], lasts[0])
-        state = update(NewValues(new_values, times), prior)
-        folded = (state, min(first, *firsts), max(last, *lasts))
-        kept.update(folded)
-        yield pd.DataFrame([(*key, *folded)], columns=["key", "state", "first_us", "last_us"])
+        rows = [row[1:] for part in parts for row in part.to_numpy().tolist()]
+        start = sum(value for value, times, *_ in rows if not times)
+        state, first, last = kept.getOption or (start, _NEVER, -_NEVER)
+        if runs := [row for row in rows if row[1]]:
+            new_values, times, firsts, lasts = map(list, zip(*runs))
+            state = update(NewValues(new_values, times), state)
+            first, last = min(first, *firsts), max(last, *lasts)
+            yield pd.DataFrame([(*key, state, first, last)], columns=_FOLDED)
+        kept.update((state, first, last))
 
     arrivals = values.select(
         "key", F.col("value").cast("bigint"), F.unix_micros("received_at").alias("us")
     )
-    runs = arrivals.mapInArrow(_count_repeats, _RUNS)
+    # A starting state travels as a value that came zero times.
+    seeds = initial.select("key", F.zeroifnull("state"), F.lit(0), F.lit(0), F.lit(0))
     return (
-        runs.join(initial, "key", "left")
-        .select(*runs.columns, F.zeroifnull("state").alias("start"))
+        arrivals.mapInArrow(_count_repeats, _RUNS)
+        .union(seeds)
         .groupBy("key")
         .applyInPandasWithState(
             fold, f"key STRING, {_STATE}", _STATE, "update", GroupStateTimeout.NoTimeout
@@ -113,13 +119,18 @@ def start_hashtag_fold(
     lines: DataFrame, options: JobOptions, saved_totals: DataFrame, update: UpdateRule = add_up
 ) -> Job:
     """Keep the table ``states``: each hashtag's occurrences, as values of 1, folded by ``update``
-    into the total that an earlier run saved."""
+    into the total that an earlier run saved.
+
+    ``saved_totals`` is read once, at the job's first start, and is part of the state from then on.
+    """
     job = Job(lines.sparkSession, "hashtag_fold", options)
     values = line_hashtags(lines).select(
         F.col("hashtag").alias("key"), F.lit(1).alias("value"), "received_at"
     )
-    initial = saved_totals.select("hashtag", "hashtag_count").toDF("key", "state")
-    changed = fold_by_key(values, initial, update).toDF(
+    seeds = job.append_table("seeds", "key STRING, state BIGINT")
+    if options.mode != "inspect" and not seeds.numbers():
+        seeds.append(saved_totals.select("hashtag", "hashtag_count").toDF("key", "state"), 0)
+    changed = fold_by_key(values, seeds.stream(split_backlog=False), update).toDF(
         "hashtag", "hashtag_count", "first_seen", "last_seen"
     )
 

@@ -1,9 +1,14 @@
 """Commands run their jobs from folders to folders."""
 
+import socket
+import time
+
 import pytest
 
 from tagtide import cli
+from tagtide.sources import sockets
 from tagtide.sources.tables import table_path
+from tagtide.streaming.runner import Job
 from tests.comparing import rows
 
 
@@ -37,10 +42,87 @@ def test_a_feed_board_with_its_own_subscription(run, tmp_path):
 def test_a_line_board_from_plain_text(run, tmp_path):
     lines = tmp_path / "lines.txt"
     lines.write_text("thrice\n\ntwice\n" * 2 + "thrice\n\n")
-    read = run("line-board", "repeats", "--input", lines, "--format", "text", streaming=True)
+    source = ["--input", lines, "--format", "text", "--port", 9008]
+    read = run("line-board", "repeats", *source, streaming=True)
     assert rows(read("board").drop("version")) == [("thrice", 3)]
 
 
+def test_a_board_of_another_size_and_its_chart(run, tmp_path, capsys):
+    lines = tmp_path / "lines.txt"
+    lines.write_text("".join(f"{n:04}\n" for n in range(1200)) * 2)
+    board = ["--input", lines, "--format", "text", "--size", 1100, "--more-than", 1]
+    run("line-board", "repeats", *board, streaming=True)
+    printed = capsys.readouterr().out
+    assert "|1099 " in printed and "|1100 " not in printed
+    run("chart", "repeats")
+    assert capsys.readouterr().out.startswith('{"sLabel":["0000","0001",')
+    run("chart", "repeats", "--clear")
+    run("chart", "repeats")
+    assert capsys.readouterr().out == '{"sLabel":[],"sData":[]}\n' * 2
+
+
+def test_a_callers_sql_follows_the_running_totals(run, tmp_path):
+    lines = tmp_path / "lines"
+    lines.mkdir()
+    sql = ["--format", "text", "--sql", "SELECT hashtag FROM hashtags WHERE hashtag_count = 2"]
+    for number, line in enumerate(["#a #a #b", "#b #c"]):
+        (lines / str(number)).write_text(line)
+        read = run("line-board", "hashtags", "--input", lines, *sql, streaming=True)
+    assert rows(read("answer").select("version", "hashtag")) == [(0, "#a"), (1, "#a"), (1, "#b")]
+
+
+def test_a_callers_scorer_in_the_live_negative_job(run, tmp_path):
+    feed = tmp_path / "feed.jsonl"
+    feed.write_text('{"lang":"en","text":"😡 #jam"}\n{"lang":"en","text":"🎉 #party"}')
+    source = ["--input", feed, "--format", "text"]
+    scorer = ["--scorer", "tagtide.plans.sentiment:emoji_polarity"]
+    read = run("feed-board", "negative", *source, *scorer, streaming=True)
+    assert rows(read("board").drop("version")) == [("#jam", 1)]
+
+
+def test_the_audit_names_the_posts_that_a_scorer_fails_on(run, tmp_path):
+    feed = tmp_path / "feed.jsonl"
+    feed.write_text("\n".join(f'{{"lang":"en","text":"{text}"}}' for text in ("-1", "1", "word")))
+    source = ["--input", feed, "--format", "text", "--preset", "english"]
+    read = run("negative-audit", *source, "--scorer", "builtins:float", streaming=True)
+    audited = read("audit").select("text", "polarity", "scorer_error")
+    assert rows(audited) == [("-1", -1.0, None), ("word", None, "ValueError")]
+
+
+def test_a_socket_board_reconnects_and_keeps_its_totals_over_a_restart(run, monkeypatch):
+    class Scripted(sockets.SocketLines):
+        """Stands in for an endpoint that hangs up, is away, and is back. It opens no port."""
+
+        attempts = 0
+
+        def connect(self):
+            self.attempts += 1
+            sent = {1: "#a #é\r\n#a".encode(), 3: b"#a\n"}.get(self.attempts)
+            if sent is None:
+                raise ConnectionRefusedError
+            ours, theirs = socket.socketpair()
+            with theirs:
+                theirs.sendall(sent)
+            return ours
+
+    def wait(job, interruption):
+        deadline = time.monotonic() + 120
+        try:
+            while rows(job.result()) != expected:
+                assert time.monotonic() < deadline and job.queries[0].exception() is None
+                time.sleep(0.2)
+        finally:
+            job.stop()
+
+    monkeypatch.setattr(sockets, "SocketLines", Scripted)
+    monkeypatch.setattr(Job, "wait", wait)
+    monkeypatch.setattr(cli.signal, "signal", lambda *_: None)
+    source = ["--input", "tcp://relay.example:9009", "--interval", "200 milliseconds"]
+    for runs in (1, 2):
+        expected = [("#a", 3 * runs), ("#é", runs)]
+        run("line-board", "hashtags", *source, streaming=True, mode="live")
+
+
 def test_inspecting_a_job_prints_its_result_and_runs_nothing(run, tmp_path, capsys):
     posts = tmp_path / "posts"
     posts.mkdir()
@@ -62,7 +144,7 @@ def test_inspecting_a_job_prints_its_result_and_runs_nothing(run, tmp_path, caps
         (["stream", "area-sentiment"], "posts", True, "area_days/changes"),
         (["stream", "repeat-alerts", "--port", 9008], "relay_lines", True, "alerts"),
         (["rebuild"], "posts", False, ""),
-        (["merge-feed"], "feed_messages", False, "posts"),
+        (["merge-feed"], "feed_messages", False, "posts/rows/from-*"),
         (["load", "daily"], "posts", False, ""),
         (["train", "words"], "posts", False, ""),
     ],

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.json_fields import list_of
 from tagtide.operators.decoding import classify_messages, select_posts
+from tagtide.plans import feed
+from tagtide.session import REPEATED_JSON_KEYS
 from tests.building import at, messages_of
 from tests.comparing import rows
 
@@ -68,6 +70,14 @@ def test_statuses(spark):
     assert _statuses(spark, list(expected)) == list(expected.values())
 
 
+def test_decoding_leaves_a_foreign_session_alone_but_a_query_sets_it_up(spark, odd_dir):
+    foreign = spark.newSession()
+    foreign.conf.set(REPEATED_JSON_KEYS, "false")
+    with pytest.raises(ValueError, match=REPEATED_JSON_KEYS):
+        classify_messages(messages_of(foreign, []))
+    assert not feed.classify_messages(foreign, odd_dir).isEmpty()
+
+
 def test_damaged_lines_get_the_status_that_a_strict_parser_gives(spark):
     intact = [
         '{"id":10,"text":"a \\"b\\" \\u00e9","user":{"id":-2},"at":[1.5e3,true,null]}',

@@ -1,23 +1,27 @@
 """The whole board jobs: their side tables, publishing, pacing and restarts."""
 
+import os
 import time
 import urllib.parse
 from contextlib import nullcontext
 from dataclasses import replace
+from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tagtide.operators.boards import HASHTAGS, STANDARD_BOARDS
-from tagtide.operators.counting import count_by, query_counts
+from tagtide.operators.counting import count_by
 from tagtide.operators.filters import PRESETS
 from tagtide.operators.payloads import chart_payload
 from tagtide.plans.inputs import read_lexicon
+from tagtide.session import default_settings
 from tagtide.sinks.latest import LatestBoard
 from tagtide.sinks.publishers import RecordingSender, console_sink, http_sink, post_form
-from tagtide.sources.feeds import read_lines, read_messages, read_socket_lines
-from tagtide.streaming.boards import start_feed_board, start_line_board, start_socket_board
-from tagtide.streaming.feed import ingest_batch, start_line_relay
+from tagtide.sources.feeds import read_lines, read_messages
+from tagtide.streaming.boards import start_feed_board, start_line_board
+from tagtide.streaming.feed import ingest_batch, start_ingest, start_line_relay
 from tagtide.streaming.runner import Job
 from tests.building import Landing, message_rows
 from tests.comparing import rows
@@ -164,15 +168,59 @@ def test_a_logged_handler_error_loses_no_counts(spark, relay, options, caplog):
     assert "display is down" in caplog.text
 
 
-def test_a_callers_sql_can_follow_the_running_totals(spark, relay, options):
-    results = []
-    for line in ["#a #a #b", "#b #c"]:
-        relay.add([{"line": line}])
-        totals = {"hashtags": count_by(HASHTAGS.in_lines(relay.stream()), "hashtag")}
-        twice = query_counts(totals, "SELECT hashtag FROM hashtags WHERE hashtag_count = 2")
-        job = Job(spark, "sql", options)
-        job.run_batches("count", twice, lambda df, _: results.append(rows(df)), "complete")
-    assert results == [[("#a",)], [("#a",), ("#b",)]]
+def test_a_file_that_is_dated_a_month_back_is_counted(relay, options):
+    for _ in range(2):
+        relay.add([{"line": "#a"}])
+        start_line_board(relay.stream(), options)
+    relay.add([{"line": "#old"}])
+    a_month_ago = time.time() - 30 * 86400
+    os.utime(relay.folder / "2.parquet", (a_month_ago, a_month_ago))
+    assert rows(start_line_board(relay.stream(), options).result()) == [("#a", 2), ("#old", 1)]
+
+
+def test_a_feed_board_never_looks_at_its_earlier_batches(feed, options):
+    job = start_feed_board(feed.stream(), options, STANDARD_BOARDS["language"])
+    # These stand in for a long history. They are unreadable on purpose.
+    for number in range(1000, 3000):
+        piece = Path(job.path_of(f"audit/period={number // 1000}/batch={number}"))
+        piece.mkdir(parents=True)
+        (piece / "part-0.parquet").write_text("not Parquet")
+    feed.add(message_rows(FEED, first_id=20))
+    job = start_feed_board(feed.stream(), options, STANDARD_BOARDS["language"])
+    assert dict(rows(job.result()))["#data"] == 6
+    sources = [source.description for query in job.queries for source in query.lastProgress.sources]
+    assert len(sources) == 2 and all(str(feed.folder) in source for source in sources)
+
+
+def test_a_replayed_batch_keeps_its_time(relay, options):
+    times = []
+
+    def fail_once(board, batch_time):
+        times.append(batch_time)
+        assert len(times) > 1, "planned crash"
+
+    relay.add([{"line": "#a"}])
+    with pytest.raises(StreamingQueryException, match="planned crash"):
+        start_line_board(relay.stream(), options, publishers=[fail_once])
+    start_line_board(relay.stream(), options, publishers=[fail_once])
+    assert times == [times[0]] * 2
+
+
+@pytest.mark.parametrize(("patience", "batches_done"), [(60, 1), (0, 0)])
+def test_stopping_a_busy_job_is_no_error(spark, relay, options, patience, batches_done):
+    busy = Event()
+
+    def slowly(batch, batch_id):
+        busy.set()
+        batch.selectExpr("java_method('java.lang.Thread', 'sleep', 1500L)").collect()
+
+    relay.add([{"line": "#a"}])
+    job = Job(spark, "slow", replace(options, mode="live"))
+    job.run_batches("work", relay.stream(), slowly)
+    assert busy.wait(60)
+    job.stop(patience)
+    job.wait()
+    assert job.batches_done("work") == batches_done
 
 
 def test_the_counting_job_can_stream_what_the_relay_writes(spark, feed, options, tmp_path):
@@ -191,20 +239,22 @@ def test_bare_json_lines_can_be_ingested_as_a_repeatable_batch(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "output" / "rejects")).count() == 4
 
 
-def test_socket_lines_look_like_landed_lines(spark, relay):
-    # The stream is only described, never started, so nothing connects.
-    lines = read_socket_lines(spark, "localhost", 9009)
-    assert lines.dtypes == relay.stream().dtypes
-    assert count_by(HASHTAGS.in_lines(lines), "hashtag").isStreaming
-
-
-def test_the_socket_job_keeps_its_totals_from_one_connection_to_the_next(spark, options, tmp_path):
-    # A fresh folder stands in for each connection: its batches also start from 0.
-    for number, line in enumerate(["#a #b", "#a"]):
-        connection = Landing(spark, tmp_path / str(number), "relay_lines")
-        connection.add([{"line": line}])
-        job = start_socket_board(connection.stream(), options)
-    assert rows(job.result()) == [("#a", 2), ("#b", 1)]
+def test_bare_lines_get_rising_ids_that_a_second_reading_repeats(spark, tmp_path, options):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in "ab":
+        (landing / name).write_text("".join(f'{{"id":{n},"text":"{name}"}}\n' for n in range(300)))
+    in_small_pieces = {
+        "spark.sql.files.maxPartitionBytes": "3000",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    }
+    with default_settings(spark, in_small_pieces):
+        streamed = start_ingest(read_messages(spark, str(landing), True, "text"), options).result()
+        messages = read_messages(spark, str(landing), False, "text")
+        loaded = ingest_batch(messages, str(tmp_path / "loaded"))
+    assert rows(streamed) == rows(loaded)
+    ids = [msg_id for *_, msg_id in rows(streamed.select("text", "id", "msg_id"))]
+    assert len(set(ids)) == 600 and ids == sorted(ids[:300]) + sorted(ids[300:])
 
 
 def test_payloads_escape_only_what_json_must(spark):

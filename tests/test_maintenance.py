@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tagtide.maintenance.boards import rebuild_boards
 from tagtide.maintenance.loads import DailyHashtags, HashtagTotals
 from tagtide.plans.inputs import read_lexicon
 from tagtide.sources.tables import read_table
-from tests.building import at, messages_of, posts_of
+from tests.building import at, frame, message_rows, messages_of, posts_of
 from tests.comparing import rows
 
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
@@ -50,6 +51,39 @@ def test_a_load_touches_only_its_days_and_only_once(spark, tmp_path):
     assert rows(table.read().where(F.col("post_day") == MONDAY)) == [(MONDAY, "en", "#a", 2, 1)]
 
 
+@pytest.mark.parametrize("kind", [HashtagTotals, DailyHashtags])
+def test_a_grown_day_is_completed_and_a_shrunk_one_refused(spark, tmp_path, kind):
+    def load(*texts):
+        table = kind(spark, str(tmp_path))
+        table.apply(MONDAY, table.count(posts_of(spark, texts)))
+        return rows(table.read().select("hashtag", "hashtag_count"))
+
+    assert load("#a") == [("#a", 1)]
+    assert load("#a", "#a #b", "#a") == load("#a", "#a #b", "#a") == [("#a", 3), ("#b", 1)]
+    with pytest.raises(ValueError, match="lacks posts"):
+        load("#a #a #a #a #a")
+
+
+def test_a_merge_rewrites_only_the_id_ranges_that_it_names(spark, tmp_path):
+    def merge(post_id, text, archived=None):
+        archive = Archive(spark, str(tmp_path), rows_per_range=40)
+        lines = message_rows([json.dumps({"id": post_id, "text": text})], next(arrivals))
+        archive.merge(frame(spark, "feed_messages", lines), archived)
+        return archive.read()
+
+    arrivals = count(1)
+    first = set(merge(-3, "new", posts_of(spark, ["old"] * 100)).inputFiles())
+    for text in ("edited", "edited again"):
+        stored = merge(50, text)
+    assert len(first) >= 4 and len(first - set(stored.inputFiles())) == 1
+    assert rows(stored.select("id", "text")) == [
+        (-3, "new"),
+        *((n, "edited again" if n == 50 else "old") for n in range(100)),
+    ]
+    assert len(list(tmp_path.glob("posts/ranges/version=*"))) == 2
+    assert len(list(tmp_path.glob("posts/rows/from-*"))) == len(first) + 1
+
+
 def test_an_archive_remembers_deletes_and_ignores_a_repeated_feed(spark, tmp_path):
     # A made-up feed with a cut line.
     first = ['{"delete":{"status":{"id":7}}}', '{"id":0,"text":"edited"}', '{"text":"x"}', '{"cut']

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tagtide.operators.boards import REPEATED_LINES, STANDARD_BOARDS
+from tagtide.operators.filters import PRESETS
 from tagtide.plans import (
     boards_sql,
     copies_sql,
@@ -28,6 +29,7 @@ from tagtide.streaming import (
     dashboards,
     deletions,
     feed,
+    heavy_hitters,
     repeats,
     sentiment,
     totals,
@@ -62,7 +64,7 @@ def check(spark, odd_dir, options, tmp_path, monkeypatch):
             assert "planned crash" in str(error)
             return catch_up(start, landing)
 
-    def check_job(start, table, sql, order=None, port=None):
+    def check_job(start, table, sql, order=None, port=None, without=()):
         rows = [row for row in read_rows(odd_dir, table) if row.get("port") == port]
         random.Random(3).shuffle(rows)
         if order:
@@ -73,7 +75,7 @@ def check(spark, odd_dir, options, tmp_path, monkeypatch):
             landing.add(batch[::-1])
             job = catch_up(start, landing)
         assert crashed
-        assert_matches_sql(job.result(), odd_dir, sql)
+        assert_matches_sql(job.result().drop(*without), odd_dir, sql)
 
     return check_job
 
@@ -82,6 +84,26 @@ def test_ingest(check):
     check(feed.start_ingest, "feed_messages", feed_sql.INGEST_FEED)
 
 
+def test_line_relay(check):
+    start = partial(feed.start_line_relay, subscription=PRESETS["wide"])
+    check(start, "feed_messages", feed_sql.RELAY_FEED_LINES, without=["port", "received_at"])
+
+
+def test_negative_audit(check, spark, odd_dir):
+    subscription, scorer = PRESETS["north_america_tags"], read_lexicon(spark, odd_dir)
+    start = partial(feed.start_negative_audit, subscription=subscription, scorer=scorer)
+    further_columns = ["received_at", "scorer_error"]
+    check(start, "feed_messages", feed_sql.NEGATIVE_POST_AUDIT, without=further_columns)
+
+
+def test_leading_hashtags_with_room_for_exact_counts(check):
+    exact = f"""
+        SELECT hashtag, hashtag_count AS estimate, sum(hashtag_count) OVER ()::BIGINT AS total_count
+        FROM ({totals_sql.RUNNING_HASHTAG_COUNTS}) QUALIFY 1000 * estimate >= total_count
+    """
+    check(heavy_hitters.start_leading_hashtags, "posts", exact)
+
+
 def test_feed_board(check):
     start = partial(boards.start_feed_board, board=STANDARD_BOARDS["language"])
     check(start, "feed_messages", boards_sql.LANGUAGE_HASHTAGS)

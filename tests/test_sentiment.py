@@ -2,10 +2,12 @@
 
 import pytest
 
+from tagtide.operators.distribution import BROADCAST_LIMIT_SETTING
 from tagtide.operators.sentiment import Lexicon, filter_negative, function_scorer
 from tagtide.plans.sentiment import emoji_polarity, plugin_scorer_sentiment
-from tagtide.sources.tables import read_table
-from tests.building import frame, posts_of, read_rows
+from tagtide.session import default_settings
+from tagtide.streaming.runner import Job
+from tests.building import Landing, frame, posts_of, read_rows
 from tests.comparing import rows
 from tests.odd_tables import INTENSIFIERS, LEXICON
 
@@ -31,20 +33,32 @@ _SCORES = {
 }
 
 
-def _lexicon(spark, **options):
-    polarities = frame(spark, "lexicon", LEXICON)
-    return Lexicon(polarities, frame(spark, "intensifiers", INTENSIFIERS), **options)
+def _lexicon(spark, further_words=0):
+    further = [{**LEXICON[0], "word": f"unused{n}"} for n in range(further_words)]
+    polarities = frame(spark, "lexicon", further + LEXICON)
+    return Lexicon(polarities, frame(spark, "intensifiers", INTENSIFIERS))
 
 
-@pytest.mark.parametrize("inline_limit", [1000, 1], ids=["inline", "joined"])
-def test_scores(spark, inline_limit):
-    scored = _lexicon(spark, inline_limit=inline_limit)(posts_of(spark, list(_SCORES)))
-    assert {row.text: (row.polarity, row.subjectivity) for row in scored.collect()} == _SCORES
+def _by_text(scored):
+    return {row.text: (row.polarity, row.subjectivity) for row in scored.collect()}
 
 
-def test_a_joined_lexicon_keeps_repeated_rows(spark, odd_dir):
-    posts = read_table(spark, odd_dir, "posts")
-    assert rows(_lexicon(spark, inline_limit=1)(posts)) == rows(_lexicon(spark)(posts))
+def test_scores(spark):
+    assert _by_text(_lexicon(spark)(posts_of(spark, list(_SCORES)))) == _SCORES
+
+
+def test_a_large_lexicon_scores_a_stream_as_it_does_a_table(spark, tmp_path, options):
+    lexicon, landing, streamed = _lexicon(spark, 60_000), Landing(spark, tmp_path, "posts"), {}
+    landing.add([{"text": text} for text in _SCORES])
+    job = Job(spark, "scores", options)
+    job.run_batches("score", lexicon(landing.stream()), lambda df, _: streamed.update(_by_text(df)))
+    assert streamed == _by_text(lexicon(posts_of(spark, list(_SCORES)))) == _SCORES
+
+
+def test_a_lexicon_beyond_the_broadcast_limit_is_refused(spark):
+    with default_settings(spark, {BROADCAST_LIMIT_SETTING: "100"}):
+        with pytest.raises(ValueError, match=BROADCAST_LIMIT_SETTING):
+            _lexicon(spark)
 
 
 def test_a_long_text_is_read_to_its_end(spark):

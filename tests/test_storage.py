@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.counting import sum_by
 from tagtide.storage.tables import AppendTable, MergeTable, SnapshotTable
-from tagtide.storage.workspace import shared_folder
+from tagtide.storage.workspace import materialize, scratch_scope, shared_folder, stored_result
 from tests.comparing import rows
 
 
@@ -42,10 +42,10 @@ def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
     assert (rows(stored), notes) == ([(1,)], {"kept": True})
 
 
-def test_only_versions_written_by_the_same_object_are_pruned(spark, tmp_path):
-    SnapshotTable(spark, tmp_path, "n BIGINT").replace(_numbers(spark, 0))
-    table = SnapshotTable(spark, tmp_path, "n BIGINT", keep=2)
+def test_only_versions_that_this_process_stored_are_pruned(spark, tmp_path):
+    _numbers(spark, 0).write.parquet(str(tmp_path / "version=0"))
     for value in (1, 2, 3):
+        table = SnapshotTable(spark, tmp_path, "n BIGINT", keep=2)
         table.replace(_numbers(spark, value))
     assert _pieces(tmp_path) == ["version=0", "version=2", "version=3"]
     assert (rows(table.read()), rows(table.read(before=3))) == ([(3,)], [(2,)])
@@ -59,6 +59,32 @@ def test_compaction_and_replays_leave_merged_rows_unchanged(spark, tmp_path):
     assert _pieces(tmp_path / "changes") == ["batch=2", "batch=3", "batch=4"]
 
 
+def test_compacting_small_changes_leaves_a_large_history_alone(spark, tmp_path):
+    table = MergeTable(spark, tmp_path, "n BIGINT", lambda df: df.distinct(), compact_every=1)
+    table.upsert(spark.range(50_000, numPartitions=1).toDF("n"), 0)
+    history = set((tmp_path / "runs").rglob("*.parquet"))
+    for batch_id in (1, 2, 3):
+        table.upsert(_numbers(spark, 7, -batch_id), batch_id)
+    assert history and history <= set((tmp_path / "runs").rglob("*.parquet"))
+    assert _pieces(tmp_path / "runs") == ["through=0", "through=2", "through=3"]
+    assert table.read().count() == 50_003
+
+
+def test_scratch_tables_go_with_their_scope(spark):
+    def stored():
+        return set(Path(shared_folder(spark).removeprefix("file:")).iterdir())
+
+    @stored_result
+    def doubled():
+        return materialize(_numbers(spark, 1)).select((2 * F.col("n")).alias("n"))
+
+    before = stored()
+    with scratch_scope():
+        assert rows(doubled()) == [(2,)]
+        assert len(stored() - before) == 1
+    assert stored() == before
+
+
 def _cluster_session(folder):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={"spark.checkpoint.dir": folder}, sparkContext=context)

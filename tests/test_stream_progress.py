@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagtide.functions.clock import MINUTE
 from tagtide.streaming.dashboards import start_dashboard_state
@@ -46,7 +47,7 @@ def test_windows_close_by_arrival_time_and_late_posts_are_set_aside(spark, tmp_p
         return start_on_time_counts(landing.stream(), options)
 
     def stored(table):
-        return spark.read.parquet(f"{options.output}/{table}").drop("batch")
+        return spark.read.parquet(f"{options.output}/{table}").drop("period", "batch")
 
     land((1, 2), (600, 3), (None, 4))
     assert rows(stored("windows")) == []
@@ -61,7 +62,7 @@ def test_quiet_lines_leave_the_state(spark, relay, options):
     start_expiring_counts(relay.stream(), options)
     relay.add(_lines((10, "old"), (21, "new")))
     job = start_expiring_counts(relay.stream(), options)
-    runs = spark.read.parquet(job.path_of("runs")).drop("batch")
+    runs = spark.read.parquet(job.path_of("runs")).drop("period", "batch")
     assert rows(runs) == [("old", 3, at(), at(minutes=10))]
     state = job.read_state("count", job.batches_done("count"))
     assert rows(state.select("key.tweet")) == [("new",)]
@@ -84,17 +85,23 @@ def test_an_alert_is_raised_in_the_batch_that_causes_it(relay, options):
 
 
 def test_a_fold_applies_the_callers_rule_and_emits_only_changed_keys(spark, relay, options):
-    saved = frame(spark, "saved_totals", [{"hashtag": "#a", "hashtag_count": 100}])
+    totals = [{"hashtag": tag, "hashtag_count": 100} for tag in ("#a", "#later", "#never")]
+    saved = frame(spark, "saved_totals", totals)
 
     def halve_then_add(new_values, prior):
         return prior // 2 + sum(new_values)
 
-    for minute, line in enumerate(["#a #a #b", "#a"]):
+    for minute, line in enumerate(["#a #a #b", "#a #later"]):
         relay.add(_lines((minute, line)))
         job = start_hashtag_fold(relay.stream(), options, saved, halve_then_add)
-    assert rows(job.result()) == [("#a", 27, at(), at(minutes=1)), ("#b", 1, at(), at())]
-    emitted = spark.read.parquet(job.path_of("states/changes"))
-    assert rows(emitted.select("batch", "hashtag")) == [(0, "#a"), (0, "#b"), (1, "#a")]
+        saved = saved.withColumn("hashtag_count", F.raise_error("read again").cast("bigint"))
+    assert rows(job.result()) == [
+        ("#a", 27, at(), at(minutes=1)),
+        ("#b", 1, at(), at()),
+        ("#later", 51, at(minutes=1), at(minutes=1)),
+    ]
+    emitted = spark.read.parquet(job.path_of("states/changes")).select("batch", "hashtag")
+    assert rows(emitted) == [(0, "#a"), (0, "#b"), (1, "#a"), (1, "#later")]
 
 
 def test_new_values_behave_like_the_list_they_stand_for():
