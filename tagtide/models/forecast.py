@@ -22,10 +22,11 @@ def _recent(value: str, in_order: Window) -> Column:
 
 
 def forecast_hourly(series: DataFrame) -> DataFrame:
-    """Add ``predicted`` to gapless ``(hashtag, hour, actual)`` rows, from earlier hours only.
+    """Add ``predicted`` to ``(hashtag, hour, actual)`` rows, from earlier hours only.
 
-    A tag's usual count is its mean so far times the daily rhythm, which is pooled over all tags.
-    That is scaled by how far the last few hours ran above or below their usual counts.
+    Every tag needs a row for each observed hour. A tag's usual count is its mean so far times the
+    daily rhythm, which is pooled over all tags. That is scaled by how far the last few hours ran
+    above or below their usual counts.
     """
     before = (Window.unboundedPreceding, -1)
     in_order = Window.partitionBy("hashtag").orderBy("hour")
@@ -43,27 +44,29 @@ def forecast_hourly(series: DataFrame) -> DataFrame:
     )
 
 
-def backtest_last_day(posts: DataFrame, tags: int = 100, history_days: int = 28) -> DataFrame:
+def backtest_last_day(posts: DataFrame, tags: int = 100) -> DataFrame:
     """Forecast each hour of the last UTC day for the ``tags`` leaders before it, beside what
-    happened. The model looks back ``history_days``."""
+    happened.
+
+    All history counts. An earlier hour in which no tag at all was used is taken for an outage and
+    not for a count of 0, so a stray old time adds one hour and not the years since.
+    """
     dated = posts.dropna(subset=["ts"])
-    first_hour, last_day = dated.agg(
-        F.zeroifnull(slot(F.min("ts"), HOUR)), F.zeroifnull(slot(F.max("ts"), DAY))
-    ).first()
-    test_start = last_day * _HOURS_PER_DAY
-    history_start = max(min(first_hour, test_start), test_start - history_days * _HOURS_PER_DAY)
-    hours = F.sequence(F.lit(history_start).cast("bigint"), F.lit(test_start + _HOURS_PER_DAY - 1))
+    test_start = dated.agg(F.zeroifnull(slot(F.max("ts"), DAY))).first()[0] * _HOURS_PER_DAY
+    test_hours = posts.sparkSession.range(test_start, test_start + _HOURS_PER_DAY, numPartitions=1)
 
     hourly = materialize(count_hashtags(dated, per=[slot("ts", HOUR).alias("hour")]))
     earlier = sum_by(hourly.where(F.col("hour") < test_start).drop("hour"), ["hashtag"])
-    leaders = top_k(earlier, "hashtag", "hashtag_count", tags).select("hashtag")
-    zeros = leaders.select(F.explode(hours).alias("hour"), "hashtag", F.lit(0).alias("actual"))
-    counted = hourly.join(F.broadcast(leaders), "hashtag", "left_semi")
+    leaders = [row.hashtag for row in top_k(earlier, "hashtag", "hashtag_count", tags).collect()]
+    each_leader = F.explode(F.lit(leaders).cast("array<string>")).alias("hashtag")
+    observed = hourly.select("hour").union(test_hours).distinct()
+    zeros = observed.select("hour", each_leader, F.lit(0).alias("actual"))
+    counted = hourly.where(F.col("hashtag").isin(leaders))
     series = sum_by(
         zeros.unionByName(counted.withColumnRenamed("hashtag_count", "actual")), ["hashtag", "hour"]
     )
     return (
-        forecast_hourly(series.where(F.col("hour") >= history_start))
+        forecast_hourly(series)
         .where(F.col("hour") >= test_start)
         .withColumn("hour_start", F.timestamp_micros(F.col("hour") * HOUR))
         .select("hashtag", "hour_start", "actual", "predicted")

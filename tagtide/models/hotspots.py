@@ -1,19 +1,23 @@
 """Where posts concentrate: k-means over their places, with a bounding box for each centre."""
 
+import logging
 import math
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.models.centres import search_centres
 from tagtide.operators.filters import Box, filter_bbox
 from tagtide.storage.workspace import Steps, materialize
 
+_log = logging.getLogger(__name__)
+
 _GLOBE = Box(-180.0, -90.0, 180.0, 90.0)
 _AXES = ("lon", "lat")
-_CELLS_PER_AXIS = 1024
+_CELLS_PER_DEVIATION = 32
+_STEPS_PER_EXTENT = 1024
 _MAX_PASSES = 500
 
 
@@ -43,37 +47,42 @@ def _nearest(centres: list[_Centre]) -> Column:
     return F.array_min(F.array(*(option(*numbered) for numbered in enumerate(sorted(centres), 1))))
 
 
-def _first_centres(points: DataFrame, k: int, cell: float, seed: int) -> list[_Centre]:
-    """k-means on a fine grid over the points, so that its many passes read a bounded table."""
-    if cell == 0 or k == 1:
-        return [_Centre(*points.agg(*(F.zeroifnull(F.min(axis)) for axis in _AXES)).first())]
-    cells = materialize(
-        points.groupBy(*(F.floor(F.col(axis) / cell).alias(f"{axis}_cell") for axis in _AXES)).agg(
-            array_to_vector(F.array(*map(_weighted_mean, _AXES))).alias("features"),
-            F.sum("count").alias("count"),
-        )
-    )
-    # Spark picks its starting centres without regard to weights, so a heavy cell is divided into
-    # several lighter rows. That multiplies the rows by five at most.
-    parts = F.ceil(4 * F.col("count") / cells.agg(F.avg("count")).first()[0])
-    weight = (F.col("count") / parts).alias("weight")
-    rows = cells.select("features", weight, F.explode(F.sequence(F.lit(1), parts)))
-    model = KMeans(k=k, seed=seed, weightCol="weight", tol=cell / 4, maxIter=200).fit(rows)
-    return [_Centre(*map(float, centre)) for centre in model.clusterCenters()]
-
+def _first_centres(
+    points: DataFrame, k: int, goal: float, seed: int
+) -> tuple[list[_Centre], float]:
+    """Centres for a histogram of the points, and the points' squared distance from their mean.
 
-def find_hotspots(posts: DataFrame, k: int = 20, seed: int = 1) -> DataFrame:
+    Cells widen away from the mean, so there are under a million even for a trillion points, and a
+    stray point does not coarsen the rest. The search's many passes read only that histogram.
+    """
+    total, *mean = points.agg(F.sum("count"), *map(_weighted_mean, _AXES)).first()
+    offsets = [F.col(axis) - F.lit(middle) for axis, middle in zip(_AXES, mean)]
+    scatter = points.agg(F.sum(sum(o * o for o in offsets) * F.col("count"))).first()[0]
+    if not scatter:
+        return [_Centre(*(middle or 0.0 for middle in mean))], 0.0
+    deviation = math.sqrt(scatter / total)
+    cell = F.array(*(F.floor(F.asinh(o / deviation) * _CELLS_PER_DEVIATION) for o in offsets))
+    summary = points.groupBy(cell).agg(F.sum("count"), *map(_weighted_mean, _AXES))
+    cells = np.array([row[1:] for row in sorted(summary.collect())])
+    weights, places = cells[:, 0], cells[:, 1:]
+    within_cells = scatter - weights @ ((places - mean) ** 2).sum(axis=1)
+    centres = search_centres(places, weights, k, goal * scatter - within_cells, seed)
+    return [_Centre(*centre) for centre in centres.tolist()], scatter
+
+
+def find_hotspots(posts: DataFrame, k: int = 20, goal: float = 0.03, seed: int = 1) -> DataFrame:
     """``k`` hotspots, or one per distinct place if there are fewer, numbered from west to east.
 
-    The first centres are refined on all places until each lies within one grid cell, at most
-    0.36 degrees, of the mean of its posts. A centre that is missing or has no posts moves to the
-    farthest place.
+    The search goes on until the posts' squared distance from their centres is at most ``goal``
+    times that from their overall mean, or no longer improves, which is logged. The centres are
+    refined on all places until each lies within 0.36 degrees of the mean of its posts. A centre
+    that is missing or has no posts moves to the farthest place.
     """
     points = materialize(filter_bbox(posts, _GLOBE).groupBy(*_AXES).count())
     extent = F.zeroifnull(F.greatest(*(F.max(axis) - F.min(axis) for axis in _AXES)))
-    places, tolerance = points.agg(F.count("*"), extent / _CELLS_PER_AXIS).first()
-    wanted = min(k, places)
-    centres, steps = _first_centres(points, k, tolerance, seed), Steps(posts.sparkSession)
+    places, tolerance = points.agg(F.count("*"), extent / _STEPS_PER_EXTENT).first()
+    wanted, cost, steps = min(k, places), math.inf, Steps(posts.sparkSession)
+    centres, scatter = _first_centres(points, k, goal, seed)
     for _ in range(_MAX_PASSES):
         assigned = points.select("*", F.inline(F.array(_nearest(centres))))
         hotspots = steps.save(
@@ -84,12 +93,17 @@ def find_hotspots(posts: DataFrame, k: int = 20, seed: int = 1) -> DataFrame:
                 F.max("lon").alias("east"),
                 F.max("lat").alias("north"),
                 F.struct(*map(_weighted_mean, _AXES)).alias("mean"),
+                F.sum(F.col("distance") * F.col("count")).alias("cost"),
             )
         )
         found = hotspots.take(k)
         shifts = (math.dist(spot.mean, (spot.centre_lon, spot.centre_lat)) for spot in found)
-        if len(found) == wanted and all(shift <= tolerance for shift in shifts):
-            return hotspots.drop("mean")
+        previous, cost = cost, sum(spot.cost for spot in found)
+        has_settled = len(found) == wanted and all(shift <= tolerance for shift in shifts)
+        if has_settled and (cost <= goal * scatter or cost >= 0.9999 * previous):
+            if cost > goal * scatter:
+                _log.warning("no %d centres were found that leave only %g of the spread", k, goal)
+            return hotspots.drop("mean", "cost")
         farthest = assigned.orderBy(F.desc("distance"), "lon", "lat").take(wanted - len(found))
         centres = [_Centre(*spot.mean) for spot in found]
         centres += [_Centre(point.lon, point.lat) for point in farthest]

@@ -4,12 +4,12 @@ from typing import Self
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import words
+from tagtide.models.features import hashed_term_stages
 from tagtide.operators.deliveries import rated_posts
 from tagtide.operators.distribution import with_computed
 from tagtide.operators.filters import english_texts
@@ -20,6 +20,7 @@ RATINGS = (-1, 0, 1)
 
 _NEGATED_MARK = "!"
 _NEGATED_WEIGHT = -0.5
+_MAX_PASSES = 1000
 
 
 def with_ratings(posts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -52,12 +53,13 @@ class SentimentModel:
 
     @classmethod
     def train(
-        cls, rated: DataFrame, shrinkage: float = 2.0, max_terms: int = 1 << 18, passes: int = 25
+        cls, rated: DataFrame, shrinkage: float = 2.0, slots: int = 1 << 18, tolerance: float = 1e-3
     ) -> Self:
         """Learn from ``text`` and ``rating``.
 
         ``shrinkage`` is the L2 penalty on the total loss, so it matters less the more posts there
-        are. The model knows the ``max_terms`` commonest terms.
+        are. Every term counts, hashed into one of ``slots`` weights. Training goes on until the
+        loss has settled to within ``tolerance``.
         """
         # One example of each rating with a term that no text has keeps all three ratings
         # possible, however few or one-sided the posts are.
@@ -66,16 +68,17 @@ class SentimentModel:
         )
         observed = _with_terms(rated.where(F.col("rating").isin(*RATINGS)))
         examples = materialize(prior.union(observed.select("terms", F.col("rating") - RATINGS[0])))
-        vectorizer = CountVectorizer(
-            inputCol="terms", outputCol="features", minDF=2, vocabSize=max_terms
-        )
         regression = LogisticRegression(
             family="multinomial",
             regParam=shrinkage / examples.count(),
             standardization=False,
-            maxIter=passes,
+            tol=tolerance,
+            maxIter=_MAX_PASSES,
         )
-        return cls(Pipeline(stages=[vectorizer, regression]).fit(examples))
+        fitted = Pipeline(stages=[*hashed_term_stages("terms", slots), regression]).fit(examples)
+        if fitted.stages[-1].summary.totalIterations >= _MAX_PASSES:
+            raise RuntimeError(f"the model did not settle to within {tolerance}")
+        return cls(fitted)
 
     @property
     def identity(self) -> str:

@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.clock import utc_date
 from tagtide.functions.text import has_hash, hashtags, letter_and_digit_runs, on_one_line, tokens
-from tagtide.operators.counting import first_per_group, sum_by, top_k
+from tagtide.operators.counting import first_per_group, sum_by
 from tagtide.operators.deliveries import earliest_deliveries
 from tagtide.operators.distribution import join_splitting_hot_keys
 from tagtide.storage.workspace import materialize
 
+# The word that every post has. Its evidence for a tag is the tag's overall share.
+_EVERY_POST = "*"
+_ROUNDING = 1e-9
+
 
 def _untagged_words(text: str) -> Column:
     """The words outside the text's tags, and one more that stands for all of them together.
@@ -24,12 +28,12 @@ def _untagged_words(text: str) -> Column:
 class TagSuggester:
     """A tag's chance is its overall share of posts plus the evidence of the text's words.
 
-    A word's evidence for a tag is how much likelier the tag is with the word than in general,
-    pulled toward 0 as if by ``shrinkage`` posts without it. Evidence that rests on a single post
-    or is below ``min_evidence`` is noise, and is not part of the model.
+    A word's evidence for a tag is how much likelier the tag is with the word than in general. It
+    is pulled toward 0 as if by ``shrinkage`` posts without the tag, and counts half when it rests
+    on ``doubt`` posts. All evidence in favour of a tag is part of the model, however slight.
     """
 
-    def __init__(self, posts: DataFrame, shrinkage: float = 10.0, min_evidence: float = 0.02):
+    def __init__(self, posts: DataFrame, shrinkage: float = 10.0, doubt: float = 1.0):
         # Each doubling of a text's copies counts as one more post, so that a single viral text
         # does not push its tags on all others.
         weight = 1 + F.log2(F.count("*"))
@@ -43,41 +47,67 @@ class TagSuggester:
         )
         by_tag = examples.withColumn("hashtag", F.explode("tags"))
         share = F.sum("posts") / (examples.agg(F.sum("posts")).first()[0] or 1)
-        self._shares = materialize(by_tag.groupBy("hashtag").agg(share.alias("share")))
+        shares = materialize(by_tag.groupBy("hashtag").agg(share.alias("share")))
         word_posts = sum_by(examples.select(F.explode("words").alias("word"), "posts"), ["word"])
         together = (
             by_tag.withColumn("word", F.explode("words"))
             .groupBy("word", "hashtag")
             .agg(F.sum("posts").alias("together"))
-            .where(F.col("together") > 1)
         )
         excess = F.col("together") - F.col("posts") * F.col("share")
-        self._evidence = materialize(
-            join_splitting_hot_keys(together, word_posts, "word")
-            .join(self._shares, "hashtag")
-            .withColumn("evidence", excess / (F.col("posts") + shrinkage))
-            .where(F.col("evidence") >= min_evidence)
-            .select("word", "hashtag", "share", "evidence")
+        trust = F.col("together") / (F.col("together") + doubt)
+        with_posts = join_splitting_hot_keys(together, word_posts, "word")
+        by_word = join_splitting_hot_keys(with_posts, shares, "hashtag").select(
+            "word", "hashtag", (trust * excess / (F.col("posts") + shrinkage)).alias("evidence")
         )
+        by_default = shares.select(F.lit(_EVERY_POST), "hashtag", "share")
+        self.evidence = materialize(by_word.where(F.col("evidence") > 0).union(by_default))
 
     def suggest(self, posts: DataFrame, k: int = 3) -> DataFrame:
         """``(id, place, hashtag)``: the ``k`` likeliest tags for each post, whose own tags are
-        ignored. A tag without evidence can only win on its share, so only the ``k`` commonest
-        need to be tried for every post."""
-        commonest = top_k(self._shares, "hashtag", "share", k).agg(F.collect_list(F.struct("*")))
-        defaults = posts.select("id", commonest.scalar().alias("commonest")).select(
-            "id", F.inline("commonest"), F.lit(0.0).alias("evidence")
-        )
-        evidence = posts.withColumn("word", F.explode(_untagged_words("text"))).join(
-            self._evidence, "word"
-        )
-        candidates = sum_by(
-            defaults.union(evidence.select(*defaults.columns)), ["id", "hashtag", "share"]
-        )
-        chance = F.col("share") + F.col("evidence")
-        best = first_per_group(candidates, ["id"], [chance.desc(), "hashtag"], k)
+        ignored.
+
+        A common word has slight evidence for nearly every tag, so not all of it can be added up
+        for every post. The three phases of Cao and Wang, "Efficient Top-K Query Calculation in
+        Distributed Networks" (2004), skip only the tags that cannot be among the best.
+        """
+        words = F.array_append(_untagged_words("text"), _EVERY_POST)
+        asked = posts.select("id", words.alias("words"))
+        rivals = self._possible_winners(asked.join(self._bars(asked, k), "id"))
+        uses = rivals.select("id", "hashtag", F.explode("words").alias("word"))
+        best = _best_tags(uses.join(self.evidence, ["word", "hashtag"]), k)
         return best.select("id", "place", "hashtag")
 
+    def _bars(self, asked: DataFrame, k: int) -> DataFrame:
+        """For each post a ``bar`` that ``k`` tags reach, from each word's best tags alone."""
+        leading = first_per_group(self.evidence, ["word"], [F.desc("evidence"), "hashtag"], k)
+        uses = asked.select("id", F.explode("words").alias("word"))
+        best = _best_tags(join_splitting_hot_keys(uses, leading, "word"), k)
+        return best.groupBy("id").agg((F.min("chance") * (1 - _ROUNDING)).alias("bar"))
+
+    def _possible_winners(self, asked: DataFrame) -> DataFrame:
+        """``(id, words, hashtag)`` for the tags that may reach their post's ``bar``.
+
+        Such a tag gets at least an even part of the bar from one word. Evidence is filed by its
+        order of magnitude, so that the join fetches only what is that strong.
+        """
+        lowest = F.floor(F.log2(F.col("bar") / F.size("words")))
+        uses = asked.select("*", lowest.alias("lowest"), F.explode("words").alias("word"))
+        probes = uses.withColumn("magnitude", F.explode(F.sequence("lowest", F.lit(0))))
+        filed = self.evidence.withColumn("magnitude", F.floor(F.log2("evidence")))
+        unseen = (F.size("words") - F.count("*")) * F.pow(2, "lowest")
+        return (
+            probes.join(filed, ["word", "magnitude"])
+            .groupBy("id", "words", "bar", "lowest", "hashtag")
+            .agg((F.sum("evidence") + unseen).alias("at_most"))
+            .where(F.col("at_most") >= F.col("bar"))
+        )
+
+
+def _best_tags(evidence: DataFrame, k: int) -> DataFrame:
+    chances = evidence.groupBy("id", "hashtag").agg(F.sum("evidence").alias("chance"))
+    return first_per_group(chances, ["id"], [F.desc("chance"), "hashtag"], k)
+
 
 def suggest_for_last_day(posts: DataFrame, k: int = 3) -> DataFrame:
     """Learn from the posts received before the last UTC date; suggest for those of that date."""

@@ -38,6 +38,11 @@ def medium_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     """Small tables full of nulls, ties, repeats and values that sit exactly on a threshold."""

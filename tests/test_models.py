@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.maintenance.learning import extend_lexicon, train_and_rate
-from tagtide.models.forecast import forecast_hourly
+from tagtide.models.forecast import backtest_last_day, forecast_hourly
 from tagtide.models.hotspots import find_hotspots
 from tagtide.models.sentiment import SentimentModel, training_posts
 from tagtide.models.suggestions import TagSuggester
@@ -21,7 +21,7 @@ from tagtide.plans import learning
 from tagtide.plans.inputs import read_lexicon
 from tagtide.sources.tables import read_table, stream_table
 from tagtide.streaming.sentiment import start_learned_negative_board
-from tests.building import frame, posts_of, read_rows
+from tests.building import at, frame, posts_of, read_rows
 from tests.comparing import rows
 
 
@@ -67,6 +67,13 @@ def test_the_classifier_beats_the_commonest_rating(trained, medium_dir):
     )
 
 
+def test_a_rerun_with_other_held_out_ratings_agrees(spark, trained, medium_dir, tmp_path):
+    posts, labels = (read_table(spark, medium_dir, name) for name in ("posts", "sentiment_labels"))
+    other = labels.withColumn("rating", F.when(F.col("held_out"), 0).otherwise(F.col("rating")))
+    again = train_and_rate(posts.repartition(3), other, str(tmp_path))
+    assert rows(again.select("id", "predicted")) == [(row[0], row[3]) for row in trained[1]]
+
+
 def test_held_out_ratings_are_never_trained_on(spark, odd_dir):
     posts, labels = (read_table(spark, odd_dir, name) for name in ("posts", "sentiment_labels"))
     usable = {key for key, label in _labels(odd_dir).items() if not label["held_out"]}
@@ -126,18 +133,38 @@ def test_learned_polarities_have_the_lexicons_signs(spark, medium_dir, tmp_path)
     assert new_words == [(word,) for word, _, known, _ in learned if known is None]
 
 
-def test_suggestions_beat_the_commonest_tags(spark, medium_dir):
-    posts = [post for post in _first_deliveries(medium_dir).values() if post["text"] is not None]
-    last_day = max(post["received_at"] for post in read_rows(medium_dir, "posts")).date()
+@pytest.mark.parametrize(("tables", "margin"), [("medium_dir", 0), ("large_dir", 0.03)])
+def test_suggestions_beat_the_commonest_tags(spark, request, tables, margin):
+    folder = request.getfixturevalue(tables)
+    posts = [post for post in _first_deliveries(folder).values() if post["text"] is not None]
+    last_day = max(post["received_at"] for post in read_rows(folder, "posts")).date()
     tested = {p["id"]: set(_tags(p["text"])) for p in posts if p["received_at"].date() == last_day}
     known = Counter(tag for p in posts if p["id"] not in tested for tag in set(_tags(p["text"])))
     suggested = {key: set() for key in tested}
-    for key, _, tag in rows(learning.suggest_hashtags(spark, medium_dir)):
+    for key, _, tag in rows(learning.suggest_hashtags(spark, folder)):
         suggested[key].add(tag)
     assert all(len(tags) == 3 and tags <= known.keys() for tags in suggested.values())
     commonest = set(_leaders(known, 3))
     hits = sum(bool(tags & suggested[key]) for key, tags in tested.items())
-    assert hits > sum(bool(tags & commonest) for tags in tested.values())
+    common_hits = sum(bool(tags & commonest) for tags in tested.values())
+    assert hits - common_hits > margin * sum(map(bool, tested.values()))
+
+
+def test_suggestions_are_the_best_by_all_evidence(spark):
+    rng = random.Random(3)
+
+    def some(prefix, count):
+        return {f"{prefix}{int(rng.paretovariate(0.5)) % 60}" for _ in range(count)}
+
+    texts = [" ".join(sorted(some("w", 6) | some("#t", 2) | {f"u{n}"})) for n in range(800)]
+    suggester, asked = TagSuggester(posts_of(spark, texts)), [some("w", 9) for _ in range(100)]
+    chances = [Counter() for _ in asked]
+    for word, tag, evidence in suggester.evidence.collect():
+        for words, chance in zip(asked, chances):
+            chance[tag] += evidence * (word in words or word == "*")
+    found = rows(suggester.suggest(posts_of(spark, [" ".join(words) for words in asked]), k=8))
+    best = [value for chance in chances for _, value in chance.most_common(8)]
+    assert [chances[key][tag] for key, _, tag in found] == pytest.approx(best)
 
 
 def test_suggestions_follow_the_words_and_ignore_the_posts_own_tags(spark):
@@ -184,6 +211,12 @@ def test_a_forecast_cannot_see_its_own_hour_or_later(spark):
     assert predictions(0) == predictions(1000)
 
 
+def test_a_post_from_decades_ago_counts_as_one_hour_of_history(spark):
+    posts = frame(spark, "posts", [{"ts": at(days=-19_000), "text": "#a " * 50}, {"ts": at()}])
+    forecasts = rows(backtest_last_day(posts))
+    assert len(forecasts) == 24 and forecasts[0][3] >= 50
+
+
 def _assert_hotspots(hotspots, places):
     points = np.array([p for p in places if None not in p and abs(p[0]) <= 180 and abs(p[1]) <= 90])
     centres = [spot[1:3] for spot in hotspots]
@@ -201,6 +234,16 @@ def test_hotspots_of_the_sample_archive(spark, medium_dir):
     _assert_hotspots(rows(learning.geo_hotspots(spark, medium_dir)), places)
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_twenty_towns_on_a_grid_each_get_a_centre(spark, seed):
+    rng = np.random.default_rng(seed)
+    towns = [(30 * east - 60, 30 * north - 45) for east in range(5) for north in range(4)]
+    sizes = rng.integers(20, 900, len(towns)) if seed % 2 == 0 else 300
+    places = rng.normal(np.repeat(towns, sizes, axis=0), 5.5).tolist()
+    posts = frame(spark, "posts", [{"lon": lon, "lat": lat} for lon, lat in places])
+    _assert_hotspots(rows(find_hotspots(posts)), places)
+
+
 @pytest.mark.parametrize(
     "places",
     [
