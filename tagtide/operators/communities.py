@@ -5,84 +5,88 @@ move nodes to better communities, shrink each community to a node, and repeat. H
 move at once, as a join and two aggregations.
 """
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tagtide.operators.counting import sum_by
-from tagtide.operators.distribution import join_splitting_hot_keys
+from tagtide.operators.distribution import hot_keys, join_group_summary, join_salted
 from tagtide.operators.graph import strengths
 from tagtide.storage.workspace import Steps, materialize
 
+# Gains in modularity below this are rounding error.
+_ROUNDING = 1e-12
+
 
-def find_communities(
-    edges: DataFrame, resolution: float = 1.0, sweeps: int = 3, min_gain: float = 0.01
-) -> DataFrame:
+def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     """``(node, community)`` for ``(src, dst, weight)`` edges in both directions.
 
-    A higher ``resolution`` gives smaller communities. The graph is shrunk after every ``sweeps``
-    moves, until that raises modularity by less than ``min_gain``.
+    A higher ``resolution`` gives smaller communities. Nodes move, and the graph is shrunk, for as
+    long as that raises modularity. Joins on hubs and on giant communities are salted.
     """
     spark = edges.sparkSession
     membership = edges.select("src", "src").toDF("node", "community").distinct()
     total = edges.agg(F.sum("weight")).first()[0]
-    if total is None:
-        return membership
     graphs, memberships = Steps(spark), Steps(spark)
-    quality = _modularity(edges, total, resolution)
-    while True:
-        labels = _move_nodes(edges, resolution / total, sweeps)
-        edges = graphs.save(_shrink(edges, labels))
-        gain = _modularity(edges, total, resolution) - quality
-        if gain > 0:
-            merged = membership.join(labels.toDF("community", "merged"), "community")
-            membership = memberships.save(merged.select("node", F.col("merged").alias("community")))
-        if gain < min_gain:
-            return membership
-        quality += gain
-
+    while total:
+        hubs = hot_keys(edges, "src")
+        labels = _move_nodes(edges, hubs, resolution, total)
+        if labels is None:
+            break
+        edges = graphs.save(_shrink(edges, labels, hubs))
+        giants = hot_keys(membership, "community")
+        merged = join_salted(membership, labels.toDF("community", "merged"), "community", giants)
+        membership = memberships.save(merged.select("node", F.col("merged").alias("community")))
+    return membership
 
-def _modularity(edges: DataFrame, total: int, resolution: float) -> float:
-    """The modularity of the partition in which each node is a community of its own."""
-    inside = F.zeroifnull(F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight"))))
-    share = inside / total - resolution * (F.sum("weight") / total) ** 2
-    return edges.groupBy("src").agg(share.alias("share")).agg(F.sum("share")).first()[0]
 
-
-def _shrink(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    relabelled = edges.join(labels.toDF("src", "from"), "src").join(labels.toDF("dst", "to"), "dst")
+def _shrink(edges: DataFrame, labels: DataFrame, hubs: list) -> DataFrame:
+    relabelled = join_salted(edges, labels.toDF("src", "from"), "src", hubs)
+    relabelled = join_salted(relabelled, labels.toDF("dst", "to"), "dst", hubs)
     return sum_by(relabelled.select("from", "to", "weight").toDF(*edges.columns), ["src", "dst"])
 
 
-def _move_nodes(edges: DataFrame, penalty: float, sweeps: int) -> DataFrame:
-    """Start each node alone, and move it ``sweeps`` times to the community that gains most.
+def _move_nodes(edges: DataFrame, hubs: list, resolution: float, total: int) -> DataFrame | None:
+    """The best ``(node, community)`` that moves find; None if no node is better off than alone.
 
     A sweep moves only up or only down a scrambled order of the communities, so that two nodes
-    never swap places and a chain of nodes does not merely shift by one.
+    never swap places and a chain of nodes does not merely shift by one. Sweeps end when neither
+    direction raises modularity.
     """
     nodes = materialize(strengths(edges).toDF("src", "strength"))
     # An edge of weight 0 to itself makes staying at home one of every node's options.
     staying = nodes.select("src", F.col("src").alias("dst"), F.lit(0).alias("weight"), "strength")
-    ties = materialize(staying.union(edges.where(F.col("src") != F.col("dst")).join(nodes, "src")))
+    leaving = join_salted(edges.where(F.col("src") != F.col("dst")), nodes, "src", hubs)
+    ties = materialize(staying.unionByName(leaving))
     is_home = F.bool_or(F.col("src") == F.col("dst"))
     others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)
-    gain = F.sum("weight") - penalty * F.col("strength") * others
+    gain = (F.sum("weight") - resolution / total * F.col("strength") * others) / total
     best = F.max(F.struct("gain", "is_home", "community")).community
-    home = F.max(F.when(F.col("is_home"), F.col("community")))
-    is_upward = F.xxhash64(best) > F.xxhash64(home)
+    home = F.max(F.when(F.col("is_home"), F.struct("community", "gain")))
+    is_upward = F.xxhash64(best) > F.xxhash64(home.community)
+    volume = {"volume": (F.sum, F.col("strength"))}
 
-    labels = nodes.withColumn("community", F.col("src"))
-    steps = Steps(edges.sparkSession)
-    for sweep in range(sweeps):
+    labels, steps = nodes.withColumn("community", F.col("src")), Steps(edges.sparkSession, keep=4)
+    record, record_sweep, record_labels = 0.0, 0, None
+    for sweep in count():
         moves = is_upward if sweep % 2 else ~is_upward
-        volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
-        neighbours = join_splitting_hot_keys(labels, volumes, "community").select(
-            F.col("src").alias("dst"), "community", "volume"
-        )
-        labels = steps.save(
-            ties.join(neighbours, "dst")
+        sized = join_group_summary(labels, "community", ["src"], volume, only_if=F.lit(True))
+        neighbours = sized.select(F.col("src").alias("dst"), "community", "volume")
+        moved = (
+            join_salted(ties, neighbours, "dst", hubs)
             .groupBy("src", "strength", "community", "volume")
             .agg(gain.alias("gain"), is_home.alias("is_home"))
             .groupBy("src", "strength")
-            .agg(F.when(moves, best).otherwise(home).alias("community"))
+            .agg(F.when(moves, best).otherwise(home.community).alias("next"), home.alias("home"))
         )
-    return labels.select(F.col("src").alias("node"), "community")
+        # What all nodes gain at home adds up to the modularity that ``labels`` has won so far.
+        before = Observation()
+        moved = moved.observe(before, F.sum("home.gain").alias("won"))
+        moved = steps.save(moved.select("src", "strength", F.col("next").alias("community")))
+        if before.get["won"] > record + _ROUNDING:
+            record, record_sweep = before.get["won"], sweep
+            record_labels = labels.select(F.col("src").alias("node"), "community")
+        elif sweep >= record_sweep + 2:
+            return record_labels
+        labels = moved

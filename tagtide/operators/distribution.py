@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_SETTING = "spark.tagtide.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 16 << 20
 _MAX_PARTS_PER_SPLIT = 8
+_MAX_LOOKUP_COPIES = 128
 
 
 def shuffle_width(df: DataFrame) -> int:
@@ -30,6 +31,24 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_everywhere(df) else df.hint("merge")
 
 
+def lookup_join(lookup: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins tables or streams to ``lookup``, even if all their rows share a key.
+
+    A ``lookup`` that is measured to be small is broadcast. A larger one is copied once per salt,
+    and each input partition picks a salt; adaptive execution cannot split a key in a stream.
+    """
+    if fits_everywhere(lookup):
+        return lambda df: df.join(F.broadcast(lookup), key)
+    salts = min(shuffle_width(lookup), _MAX_LOOKUP_COPIES)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+
+    def join(df: DataFrame) -> DataFrame:
+        salted = df.withColumn("_salt", F.spark_partition_id() % salts)
+        return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+
+    return join
+
+
 def spread(df: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Divide a scan that has too few splits to keep the cores busy, ahead of costly row work.
 
@@ -64,6 +83,23 @@ def join_splitting_hot_keys(
     return left.join(right, ["_hash", key], how).drop("_hash")
 
 
+def hot_keys(df: DataFrame, key: str) -> list:
+    """The keys with more rows than a shuffle partition's share; so fewer than partitions."""
+    counts = df.groupBy(key).count()
+    is_hot = F.col("count") * shuffle_width(df) > counts.agg(F.sum("count")).scalar()
+    return [value for value, _ in counts.where(is_hot).collect()]
+
+
+def join_salted(df: DataFrame, lookup: DataFrame, key: str, hot: list) -> DataFrame:
+    """An equi-join that deals the rows of the ``hot`` keys of ``df`` over all partitions."""
+    if not hot:
+        return df.join(lookup, key)
+    salts = F.when(F.col(key).isin(hot), shuffle_width(df)).otherwise(1)
+    salted = df.withColumn("_salt", F.pmod(F.hash(*df.columns), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def join_group_summary(
     df: DataFrame,
     key: str,

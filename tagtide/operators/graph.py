@@ -10,12 +10,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.distribution import join_splitting_hot_keys
+from tagtide.operators.distribution import hot_keys, join_salted, join_splitting_hot_keys
 from tagtide.storage.tables import AppendTable
 from tagtide.storage.workspace import Steps, materialize, work_folder
 
 _STEPS_PER_SAVE = 6
 _MAX_SAVES = 200
+_MOST_HOPS_PER_SAVE = 12
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -80,23 +81,30 @@ def _is_star_forest(stars: DataFrame) -> bool:
 def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """``(node, hops, seed)`` for each node that the ``node`` rows in ``seeds`` can reach.
 
-    A breadth-first search from all seeds at once. Of equally near seeds the least is named.
+    A breadth-first search from all seeds at once. Of equally near seeds the least is named. Several
+    hops are taken in one plan, more as the search goes on, and share one shuffle of the edges.
     """
     start = seeds.select("node", F.lit(0).alias("hops"), F.col("node").alias("seed")).distinct()
-    levels = AppendTable(edges.sparkSession, work_folder(edges.sparkSession, "hops"), start.schema)
-    levels.append(start, 0)
-    for hops in count(1):
-        frontier = levels.read_pieces([hops - 1])
-        if frontier.isEmpty():
-            return levels.read()
-        # In an undirected graph, a level's neighbours lie at most one level back.
-        recent = levels.read_pieces(range(max(0, hops - 2), hops))
-        reached = (
-            edges.join(frontier.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.lit(hops).alias("hops"), F.min("seed").alias("seed"))
-        )
-        levels.append(reached.join(recent, "node", "left_anti"), hops)
+    found = AppendTable(edges.sparkSession, work_folder(edges.sparkSession, "hops"), start.schema)
+    found.append(start, 0)
+    # A step of length 0 from each node to itself carries what is known through the aggregation.
+    staying = edges.select("src", F.col("src").alias("dst"), F.lit(0).alias("length")).distinct()
+    steps = materialize(staying.union(edges.select("src", "dst", F.lit(1))))
+    hubs, depth = hot_keys(steps, "src"), 0
+    nearest = F.min(F.struct((F.col("hops") + F.col("length")).alias("hops"), "seed"))
+    for save in count(1):
+        # A level's neighbours lie at most one level back, so that level bars the way back.
+        known = found.read_pieces([save - 1]).where(F.col("hops") >= depth - 1)
+        if known.where(F.col("hops") == depth).isEmpty():
+            return found.read()
+        stride = min(4 * save, _MOST_HOPS_PER_SAVE)
+        for _ in range(stride):
+            sent = join_salted(steps, known.withColumnRenamed("node", "src"), "src", hubs)
+            onward = sent.where((F.col("hops") >= depth) | (F.col("length") == 0))
+            arrived = onward.groupBy(F.col("dst").alias("node")).agg(nearest.alias("nearest"))
+            known = arrived.select("node", "nearest.*")
+        found.append(known.where(F.col("hops") > depth), save)
+        depth += stride
 
 
 def strengths(edges: DataFrame) -> DataFrame:

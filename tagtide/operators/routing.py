@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.text import has_all_tokens, search_tokens, term_tokens
 from tagtide.operators.boards import Ranking
 from tagtide.operators.counting import count_by
-from tagtide.operators.distribution import broadcast_if_small, with_computed
+from tagtide.operators.distribution import lookup_join, with_computed
 from tagtide.operators.filters import in_box
 from tagtide.operators.spatial import point_cells, with_box_cells
 
@@ -74,10 +74,9 @@ def tracked_terms(subscriptions: DataFrame) -> DataFrame:
 def match_terms(posts: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per post and row of ``terms`` whose ``term`` matches the post's text."""
     wanted = terms.withColumn("_wanted", term_tokens(F.col("term")))
-    index = broadcast_if_small(wanted.withColumn("_key", _anchor(F.col("_wanted"))))
+    with_terms = lookup_join(wanted.withColumn("_key", _anchor(F.col("_wanted"))), "_key")
     return (
-        _probes(posts)
-        .join(index, "_key")
+        with_terms(_probes(posts))
         .where(F.size(F.array_except("_wanted", "_offered")) == 0)
         .select(*terms.columns, *posts.columns)
     )
@@ -93,8 +92,8 @@ class SubscriptionIndex:
                 "_language_only": F.col("box").isNull() & _is_unset("track"),
             }
         )
-        self._keys = broadcast_if_small(self._index_keys(rules))
-        self._rules = broadcast_if_small(rules.drop("track"))
+        self._with_entries = lookup_join(self._index_keys(rules), "_key")
+        self._with_rules = lookup_join(rules.drop("track"), "subscription_id")
 
     @staticmethod
     def _index_keys(rules: DataFrame) -> DataFrame:
@@ -115,12 +114,8 @@ class SubscriptionIndex:
 
     def _hits(self, posts: DataFrame, *other_keys: Column) -> DataFrame:
         """Posts with the rule of each index entry they hit, if it admits their language."""
-        return (
-            _probes(posts, *other_keys)
-            .join(self._keys, "_key")
-            .join(self._rules, "subscription_id")
-            .where(_admits_language())
-        )
+        hits = self._with_entries(_probes(posts, *other_keys))
+        return self._with_rules(hits).where(_admits_language())
 
     def route(self, posts: DataFrame) -> DataFrame:
         """One row per post and subscription it matches, with ``by_track`` and ``by_box``.

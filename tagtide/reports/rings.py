@@ -9,8 +9,11 @@ two exact ways is cheaper for it:
   point in the plane of those texts' posting times. Linked accounts are close in such a plane,
   and a grid connects close points with a number of links that is linear in the points.
 
-Searching finds every link of a searcher, and the grid connects all linked plotted accounts. Not
-every link is listed, but the rings are exactly those of the full list.
+Both ways are costly for a farm, in which many accounts post many texts together. Such accounts
+are first joined into *groups* by a few of their points, and then only look beyond their group.
+
+Searching finds every link of a searcher to another group, and the grid connects all linked plotted
+accounts. Not every link is listed, but the rings are exactly those of the full list.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.clock import MINUTE, floor_div, slot
 from tagtide.operators.distribution import join_group_summary, spread
-from tagtide.operators.graph import connected_components
+from tagtide.operators.graph import connected_components, least_reachable
 from tagtide.operators.sequences import with_running
 from tagtide.reports.copies import shared_texts
 from tagtide.storage.workspace import materialize
@@ -27,65 +30,116 @@ from tagtide.storage.workspace import materialize
 _STEPS = ((1, 0), (0, 1), (1, 1), (1, -1))
 _ROWS_PER_POINT = 2 * len(_STEPS)
 _SLICES_PER_CELL = 64
+# An account is grouped first if the cheaper way would make more rows than this per visit.
+_COSTLY = 64
+_GROUPING_POINTS = 8
 
 
 def account_rings(posts: DataFrame, within: int = MINUTE) -> DataFrame:
     """``(user_id, ring_id, ring_size)`` for each linked account; see the module's description."""
-    visits = _with_method(_visits(posts, within))
+    visits = _with_company(_visits(posts, within).withColumn("group", F.col("user_id")), F.lit(1))
+    accounts = _accounts(visits)
+    groups = _first_groups(visits, accounts.where("is_costly"))
+    if groups is not None:
+        visits = _beyond_groups(visits, groups)
+        accounts = _accounts(visits)
+    visits = materialize(visits.join(accounts, "user_id").drop("nearby", "is_costly"))
     links = _searched_links(visits, within).union(_plotted_links(visits, within))
-    return connected_components(links).toDF("user_id", "ring_id", "ring_size")
+    rings = connected_components(links if groups is None else links.union(groups))
+    return rings.toDF("user_id", "ring_id", "ring_size")
 
 
 def _visits(posts: DataFrame, within: int) -> DataFrame:
-    """An account's first and last post of a text in each time slot, with the visits ``nearby``.
+    """An account's first and last post of a text in each time slot.
 
     Visits in one slot always coincide, those in adjacent slots may, and others never do.
     """
     _, postings = shared_texts(posts)
     at = F.unix_micros("ts")
-    visits = materialize(
+    return materialize(
         postings.groupBy("text_id", slot("ts", within).alias("slot"), "user_id").agg(
             F.min(at).alias("first"), F.max(at).alias("last")
         )
     )
-    adjacent = Window.partitionBy("text_id").orderBy("slot").rangeBetween(-1, 1)
-    company = materialize(
-        visits.groupBy("text_id", "slot")
-        .count()
-        .select("text_id", "slot", (F.sum("count").over(adjacent) - 1).alias("nearby"))
-        .where(F.col("nearby") > 0)
-    )
-    return visits.join(company, ["text_id", "slot"])
 
 
-def _with_method(visits: DataFrame) -> DataFrame:
-    """The visits of accounts with two or more texts, and whether the account ``searches``."""
+def _around(visits: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """The number of visits with the same ``keys`` in and next to each slot."""
+    adjacent = Window.partitionBy(*keys).orderBy("slot").rangeBetween(-1, 1)
+    counts = visits.groupBy(*keys, "slot").count()
+    return counts.select(*keys, "slot", F.sum("count").over(adjacent).alias(name))
+
+
+def _with_company(visits: DataFrame, familiar: Column) -> DataFrame:
+    """The visits that have others ``nearby``, not counting so many ``familiar`` ones."""
+    company = materialize(_around(visits, ["text_id"], "nearby").where(F.col("nearby") > 1))
+    joined = visits.join(company, ["text_id", "slot"])
+    return joined.withColumn("nearby", F.col("nearby") - familiar).where(F.col("nearby") > 0)
+
+
+def _accounts(visits: DataFrame) -> DataFrame:
+    """``(user_id, searches, is_costly)`` for the accounts with two or more texts."""
     per_text = visits.groupBy("user_id", "text_id").agg(
         F.count("*").cast("double").alias("visits"), F.sum("nearby").alias("nearby")
     )
-    points = (F.sum("visits") ** 2 - F.sum(F.col("visits") ** 2)) / 2
-    accounts = materialize(
+    searching = F.sum("nearby")
+    plotting = (F.sum("visits") ** 2 - F.sum(F.col("visits") ** 2)) / 2 * _ROWS_PER_POINT
+    return materialize(
         per_text.groupBy("user_id")
         .agg(
             F.count("*").alias("texts"),
-            (F.sum("nearby") <= points * _ROWS_PER_POINT).alias("searches"),
+            (searching <= plotting).alias("searches"),
+            (F.least(searching, plotting) > F.sum("visits") * _COSTLY).alias("is_costly"),
         )
         .where(F.col("texts") >= 2)
+        .drop("texts")
     )
-    return materialize(visits.join(accounts, "user_id").drop("nearby", "texts"))
+
+
+def _first_groups(visits: DataFrame, accounts: DataFrame) -> DataFrame | None:
+    """``(user_id, group)`` links among the accounts, from a few points each; None without accounts.
+
+    A point is made of the first and the last visit among a fixed part of all texts, so accounts
+    that post much the same are likely to pick the same points.
+    """
+    if accounts.isEmpty():
+        return None
+    visit = F.struct("text_id", "slot")
+    points = (
+        visits.join(accounts, "user_id", "left_semi")
+        .groupBy("user_id", F.pmod(F.hash("text_id"), F.lit(_GROUPING_POINTS)))
+        .agg(F.min(visit).alias("a"), F.max(visit).alias("b"))
+        .where(F.col("a.text_id") != F.col("b.text_id"))
+    )
+    return least_reachable(_links_in_cells(points)).toDF("user_id", "group")
+
+
+def _beyond_groups(visits: DataFrame, groups: DataFrame) -> DataFrame:
+    """The visits with their ``group``, and only those of other groups counted as ``nearby``."""
+    grouped = visits.drop("group", "nearby").join(groups, "user_id", "left")
+    grouped = materialize(grouped.withColumn("group", F.coalesce("group", "user_id")))
+    own = _around(grouped, ["text_id", "group"], "own")
+    counted = grouped.join(own, ["text_id", "group", "slot"])
+    return _with_company(counted, F.col("own")).drop("own")
 
 
 def _searched_links(visits: DataFrame, within: int) -> DataFrame:
-    """Every link that has a searching account at one end."""
-    own = spread(visits.where("searches")).withColumn(
+    """Every link between two groups that has a searching account at one end."""
+    around = spread(visits.where("searches")).withColumn(
         "slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
     )
+    # A visit is paired with the other groups first, so it never meets the members of its own.
+    own = (
+        around.withColumnRenamed("group", "home")
+        .join(visits.select("text_id", "slot", "group").distinct(), ["text_id", "slot"])
+        .where(F.col("group") != F.col("home"))
+    )
     # Of two searchers, only the smaller needs to find the other.
     wanted = ~F.col("other.searches") | (F.col("own.user_id") < F.col("other.user_id"))
     close = F.greatest("own.first", "other.first") - F.least("own.last", "other.last") <= within
     return (
         own.alias("own")
-        .join(visits.alias("other"), ["text_id", "slot"])
+        .join(visits.alias("other"), ["text_id", "slot", "group"])
         .where(wanted & close)
         .groupBy(F.col("own.user_id").alias("src"), F.col("other.user_id").alias("dst"))
         .agg((F.min("text_id") != F.max("text_id")).alias("is_linked"))

@@ -7,7 +7,7 @@ from tagtide.functions.text import HASH, fingerprint, has_hash, hashtags
 from tagtide.operators import graph
 from tagtide.operators.communities import find_communities
 from tagtide.operators.counting import count_by, sum_by
-from tagtide.operators.distribution import shuffle_width
+from tagtide.operators.distribution import hot_keys, join_salted, shuffle_width
 from tagtide.operators.routing import tracked_terms
 from tagtide.storage.workspace import materialize
 
@@ -154,7 +154,7 @@ class TagGraph:
             )
         )
         return (
-            members.join(topics, "community")
+            join_salted(members, topics, "community", hot_keys(members, "community"))
             .select("node", "community_tag", "community_size", "rows")
             .withColumnsRenamed({"node": "hashtag", "rows": "row_count"})
         )

@@ -12,6 +12,7 @@ from tagtide.operators.communities import find_communities
 from tagtide.operators.graph import both_directions, connected_components, nearest_seeds
 from tagtide.plans import tag_graph
 from tagtide.reports.tag_graph import TagGraph
+from tagtide.storage.tables import AppendTable
 from tests.building import posts_of, read_rows
 from tests.comparing import rows
 
@@ -63,6 +64,14 @@ def test_the_least_of_equally_near_seeds_is_named(spark):
     ]
 
 
+def test_a_long_chain_is_searched_with_few_writes(spark, monkeypatch):
+    writes, append = [], AppendTable.append
+    monkeypatch.setattr(AppendTable, "append", lambda *given: writes.append(append(*given)))
+    links = spark.createDataFrame(list(pairwise(range(51))), ["src", "dst"])
+    found = nearest_seeds(both_directions(links), spark.range(1).toDF("node"))
+    assert rows(found) == [(node, node, 0) for node in range(51)] and len(writes) <= 7
+
+
 def test_centrality_in_the_sample_archive(spark, medium_dir):
     texts = [post["text"] for post in read_rows(medium_dir, "posts")]
     _assert_page_rank(tag_graph.hashtag_centrality(spark, medium_dir), texts)

@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.operators.decoding import classify_messages, select_posts
-from tagtide.operators.distribution import join_splitting_hot_keys
+from tagtide.operators.distribution import (
+    BROADCAST_LIMIT_SETTING,
+    hot_keys,
+    join_salted,
+    join_splitting_hot_keys,
+    lookup_join,
+)
 from tagtide.operators.filters import PRESETS, filter_subscription
 from tagtide.operators.routing import SubscriptionIndex
 from tagtide.operators.sentiment import filter_negative
@@ -64,6 +70,21 @@ def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark):
     assert "skew=true" in physical_plan(joined)
 
 
+def test_salted_joins_divide_a_hot_key_that_spark_would_leave_whole(spark):
+    rows, lookup = _one_hot_key(spark), spark.range(100_000).toDF("key")
+    as_in_a_stream = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        BROADCAST_LIMIT_SETTING: "0",
+    }
+    with default_settings(spark, as_in_a_stream):
+        assert hot_keys(rows, "key") == [0]
+        for joined in (join_salted(rows, lookup, "key", [0]), lookup_join(lookup, "key")(rows)):
+            tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+            sizes = [size for _, size in tasks.collect()]
+            assert sum(sizes) == 100_000 and max(sizes) < 35_000
+
+
 def test_even_slices_divide_a_hot_key(spark):
     sizes = with_even_slices(_one_hot_key(spark), ["key", "id"]).groupBy("key", "slice").count()
     assert sizes.agg(F.max("count")).first()[0] < 25_000

@@ -26,8 +26,14 @@ def _sparse_coincidences(rng: random.Random) -> list[dict]:
     ]
 
 
-@pytest.mark.parametrize("point_cost", [0, 2, 10**9], ids=["plotted", "mixed", "searched"])
-def test_rings_do_not_depend_on_the_method(spark, tmp_path, monkeypatch, point_cost):
+@pytest.mark.parametrize(
+    ("point_cost", "costly"),
+    [(0, 64), (2, 64), (10**9, 64), (2, 0)],
+    ids=["plotted", "mixed", "searched", "grouped first"],
+)
+def test_rings_do_not_depend_on_the_method(spark, tmp_path, monkeypatch, point_cost, costly):
+    monkeypatch.setattr(rings, "_COSTLY", costly)
+    monkeypatch.setattr(rings, "_GROUPING_POINTS", 1)
     monkeypatch.setattr(rings, "_ROWS_PER_POINT", point_cost)
     folder = write_tables(tmp_path, {"posts": _sparse_coincidences(random.Random(6))})
     assert_matches_sql(rings.account_rings(read_table(spark, folder, "posts")), folder, COPY_RINGS)
@@ -44,6 +50,20 @@ def test_a_crowd_on_two_viral_texts_needs_no_pairs(spark):
     assert rows(found) == [(0, accounts, accounts)]
 
 
+def test_a_farm_of_a_thousand_accounts_on_a_thousand_texts(spark):
+    text = F.floor(F.col("id") / 1000)
+    second = 3600 * text + F.pmod(F.xxhash64("id"), F.lit(90))
+    farm = spark.range(1_000_000).select(
+        (F.col("id") % 1000).alias("user_id"),
+        text.cast("string").alias("text"),
+        F.timestamp_add("SECOND", second, F.lit(START)).alias("ts"),
+    )
+    passers_by = [(2000, "1", at(hours=1)), (2000, "2", at(hours=2)), (2001, "1", at(hours=1))]
+    posts = farm.union(spark.createDataFrame(passers_by))
+    found = rings.account_rings(posts).groupBy("ring_id", "ring_size").agg(F.max("user_id"))
+    assert rows(found) == [(0, 1001, 2000)]
+
+
 def test_accounts_that_post_one_text_every_minute_for_weeks(spark, monkeypatch):
     monkeypatch.setattr(rings, "_ROWS_PER_POINT", 0)
     minute = F.floor(F.col("id") / 2)
