@@ -37,7 +37,6 @@ def test_on_sample_tables(spark, medium_dir, query, sql):
     assert_matches_sql(query(spark, medium_dir), medium_dir, sql)
 
 
-@pytest.mark.thorough
 @pytest.mark.parametrize(("name", "query"), all_queries().items(), ids=list(all_queries()))
 def test_on_empty_tables(spark, empty_dir, name, query):
     result = query(spark, empty_dir)
