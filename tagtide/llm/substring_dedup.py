@@ -32,6 +32,7 @@ from tagtide.storage.workspace import materialize
 _BLOCK_BYTES = 2 << 20
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 
+_PACKED = "bucket int, hashes array<long>, doc_ids array<long>"
 _INTERVAL = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _CUT = pa.struct([("text", pa.binary()), ("n_words", pa.int64()), ("removed", pa.list_(_INTERVAL))])
 
@@ -77,12 +78,26 @@ def _repeated_windows(rows: DataFrame, window: int) -> DataFrame:
     """``(doc_id, hashes)``: the windows of each document that an earlier one has too."""
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(2 * shuffle_width(rows), text_bytes // _TEXT_BYTES_PER_BUCKET)
-    bucketed = rows.mapInArrow(
-        partial(_bucket_windows, window=window, buckets=buckets),
-        "bucket long, hashes array<long>, doc_ids array<long>",
+
+    def later_uses(bucket: pa.Table) -> pa.Table:
+        hashes, doc_ids = _unpacked(bucket)
+        if bucket["bucket"][0].as_py() >= 0:
+            is_later = doc_ids > _least_per_hash(hashes, doc_ids)
+            hashes, doc_ids = hashes[is_later], doc_ids[is_later]
+        return pa.table(_packed(_document_bucket(doc_ids, buckets), hashes, doc_ids))
+
+    def by_document(bucket: pa.Table) -> pa.Table:
+        hashes, doc_ids = _unpacked(bucket)
+        return pa.table(lists_by_key(doc_ids, hashes), ["doc_id", "hashes"])
+
+    return (
+        rows.mapInArrow(partial(_bucket_windows, window=window, buckets=buckets), _PACKED)
+        .repartitionById(shuffle_width(rows), "bucket")
+        .groupBy("bucket")
+        .applyInArrow(later_uses, _PACKED)
+        .groupBy("bucket")
+        .applyInArrow(by_document, "doc_id long, hashes array<long>")
     )
-    later = bucketed.groupBy("bucket").applyInArrow(_later_uses, "doc_id long, hashes array<long>")
-    return later.groupBy("doc_id").agg(F.flatten(F.collect_set("hashes")).alias("hashes"))
 
 
 def _bucket_windows(
@@ -90,7 +105,7 @@ def _bucket_windows(
 ) -> Iterator[pa.RecordBatch]:
     """Send each block's earliest use of a window to the window's bucket.
 
-    Later uses in the block are known repeats. They go to negative buckets, spread by document.
+    Later uses in the block are known repeats, and go straight to their document's bucket.
     """
     first, second = RollingHash(), RollingHash(SECOND_BASE)
     for batch in batches:
@@ -104,19 +119,23 @@ def _bucket_windows(
             places = np.arange(len(hashes))
             earliest = _least_per_hash(hashes, places)
             is_later = doc_ids > doc_ids[earliest]
-            bucket = np.where(is_later, -1 - doc_ids % buckets, routes % buckets)
+            bucket = np.where(is_later, _document_bucket(doc_ids, buckets), routes % buckets)
             sent = is_later | (places == earliest)
-            columns = lists_by_key(bucket[sent], hashes[sent], doc_ids[sent])
-            yield pa.record_batch(columns, ["bucket", "hashes", "doc_ids"])
+            yield _packed(bucket[sent], hashes[sent], doc_ids[sent])
+
+
+def _document_bucket(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket in which a document's repeats gather. Those are numbered below 0."""
+    return -1 - pd.util.hash_array(doc_ids).view(np.int64) % buckets
+
+
+def _packed(buckets: np.ndarray, hashes: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
+    columns = lists_by_key(buckets.astype(np.int32), hashes, doc_ids)
+    return pa.record_batch(columns, ["bucket", "hashes", "doc_ids"])
 
 
-def _later_uses(bucket: pa.Table) -> pa.Table:
-    """The uses of a bucket's windows outside their earliest document, listed by document."""
-    hashes, doc_ids = (pc.list_flatten(bucket[name]).to_numpy() for name in ("hashes", "doc_ids"))
-    if bucket["bucket"][0].as_py() >= 0:
-        is_later = doc_ids > _least_per_hash(hashes, doc_ids)
-        hashes, doc_ids = hashes[is_later], doc_ids[is_later]
-    return pa.table(lists_by_key(doc_ids, hashes), ["doc_id", "hashes"])
+def _unpacked(bucket: pa.Table) -> list[np.ndarray]:
+    return [pc.list_flatten(bucket[name]).to_numpy() for name in ("hashes", "doc_ids")]
 
 
 def _least_per_hash(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
