@@ -42,8 +42,7 @@ def remaining_links(members: DataFrame, texts: DataFrame, similarity: Similarity
     if not seats.where(F.col("size") > CROWD).isEmpty():
         seats = _open_seats(_without_hopeless(seats, texts, similarity))
     nodes = members.join(seats.select("node"), "node", "semi")
-    blocks_needed = _parts(F.sum("n_shingles"), SHINGLES_PER_BLOCK)
-    homes = nodes.groupBy("home").agg(blocks_needed.alias("parts"))
+    homes = nodes.groupBy("home").agg(_blocks_needed().alias("parts"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts"))
     hosts = materialize(
         join_splitting_hot_keys(nodes, homes, "home").select(
@@ -58,6 +57,12 @@ def _parts(size: Column, per_part: int) -> Column:
     return F.ceil(size / per_part).cast("int")
 
 
+def _blocks_needed() -> Column:
+    """Into how many blocks a group of nodes must go to bound both their shingles and number."""
+    by_shingles = _parts(F.sum("n_shingles"), SHINGLES_PER_BLOCK)
+    return F.greatest(by_shingles, _parts(F.count("*"), NODES_PER_TILE))
+
+
 def _open_seats(seats: DataFrame) -> DataFrame:
     """The seats in open buckets, each with figures on its bucket.
 
@@ -167,8 +172,7 @@ def _links_in_blocks(
 ) -> DataFrame:
     parts = materialize(
         visits.groupBy("block").agg(
-            _parts(F.sum("n_shingles"), SHINGLES_PER_BLOCK).alias("guest_parts"),
-            F.lit(1).alias("host_parts"),
+            _blocks_needed().alias("guest_parts"), F.lit(1).alias("host_parts")
         )
     )
     guests = visits.select("node", "block").join(parts, "block").join(hosts.drop("block"), "node")
