@@ -70,7 +70,8 @@ REPEATED_PASSAGES = f"""
         FROM windows),
     covered AS (
         SELECT row_id, place, word,
-               bool_or(is_repeat) OVER (PARTITION BY row_id ORDER BY place ROWS 12 PRECEDING) AS goes
+               bool_or(is_repeat) OVER (PARTITION BY row_id ORDER BY place ROWS 12 PRECEDING)
+                   AS goes
         FROM marked)
     SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
            sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), ''))

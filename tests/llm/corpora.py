@@ -81,7 +81,7 @@ ODD_DOCUMENTS = [
     (8, "x" * 100_000, "en"),
     (9, LONG_TEXT, "en"),
 ]
-ODD_ITEMS = [(1, LEAK), (1, LEAK), (None, numbered("nameless", 9)), (2, None), (3, ""), (4, "12345")]
+ODD_ITEMS = [*[(1, LEAK)] * 2, (None, numbered("nameless", 9)), (2, None), (3, ""), (4, "12345")]
 ODD_MESSAGES = [
     (1, 0, "user", "Where is it?"),
     (1, 0, "user", "Where is it?"),

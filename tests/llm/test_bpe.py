@@ -18,7 +18,9 @@ from tests.comparing import rows
 
 def _encoders(ranks):
     pieces = PieceEncoder(ranks)
-    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
     def encode(text):
         return list(array("i", b"".join(pieces[p] for p in regex.findall(SPLIT_PATTERN, text))))

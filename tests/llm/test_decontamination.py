@@ -42,7 +42,12 @@ def test_long_items_need_only_short_signatures(spark):
 
 def test_no_step_runs_python_and_no_items_drop_nothing(spark, monkeypatch):
     plans, save = [], Steps.save
-    monkeypatch.setattr(Steps, "save", lambda to, df: plans.append(physical_plan(df)) or save(to, df))
+
+    def record_plan(steps, df):
+        plans.append(physical_plan(df))
+        return save(steps, df)
+
+    monkeypatch.setattr(Steps, "save", record_plan)
     docs = docs_of(spark, ["some words", None])
     kept = drop_contaminated(docs, frame(spark, "benchmark", []))
     assert rows(kept) == rows(docs)

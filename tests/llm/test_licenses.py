@@ -69,7 +69,7 @@ def test_diagonals_merge_up_to_the_allowed_drift_without_a_broadcast(spark):
     texts = [f"x {numbered('t', 25)} {'gap ' * gap} {numbered('t', 25, 25)}" for gap in (8, 9)]
     with default_settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
         found = sorted(scan_licenses(docs_of(spark, texts), templates.coalesce(1)).collect())
-    assert [list(map(tuple, row.matches)) for row in found] == [[(1, 59, "own", "own", 50 / 58)], []]
+    assert [row.matches for row in found] == [[(1, 59, "own", "own", 50 / 58)], []]
 
 
 def test_alignment_equals_the_textbook_table():

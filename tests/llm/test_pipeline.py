@@ -23,7 +23,8 @@ def test_each_stage_drops_its_own_odd_rows_and_keeps_all_columns(spark, odd_corp
         [None, -5, 4, 6, 8, 9, last],
         [-5, 4, 6, 8, last],
     ]
-    assert corpus_pipeline.encode_tokens(spark, given, odd_corpus).where("n_tokens = 0").count() == 2
+    encoded = corpus_pipeline.encode_tokens(spark, given, odd_corpus)
+    assert rows(encoded.where("n_tokens = 0")) == [(1, [], 0), (2, [], 0)]
 
 
 def test_the_tokens_spell_distinct_documents(spark, small_dir):

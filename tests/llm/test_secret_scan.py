@@ -41,7 +41,8 @@ def _cheapest_by_trying_all(value):
             (end, sum(map(guess_cost.character_cost, value[start:end])))
             for end in range(start + 1, len(value) + 1)
         ]
-        return min((cost + guess_cost.SEGMENT_COST + from_(end) for end, cost in options), default=0)
+        totals = (cost + guess_cost.SEGMENT_COST + from_(end) for end, cost in options)
+        return min(totals, default=0)
 
     return from_(0)
 
@@ -83,7 +84,8 @@ def test_only_values_that_are_hard_to_guess_are_passwords(spark):
 
 
 def _spans_by_form(text):
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assignment = rf"""({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
         ("assign", re.compile(assignment, re.ASCII | re.IGNORECASE), 2, 8),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 16),
@@ -103,7 +105,8 @@ def test_secrets_by_form_in_jumbled_texts(spark, tmp_path):
     parts = ["Token", "toKen", "API_KEY", "passwd", "=", ": ", '"', " ", "\n", "İ😀", "AKIA"]
     parts += ["0123456789abcdef", "ABCDEF", "1234"]
     texts = ["".join(rng.choices(parts, k=60)) for _ in range(200)]
-    found = rows(queries.document_secrets(spark, write_corpus(tmp_path, documents=enumerate(texts))))
+    folder = write_corpus(tmp_path, documents=enumerate(texts))
+    found = rows(queries.document_secrets(spark, folder))
     assert len(found) == len(texts)
     for text, (_, *counts, digest, spans, _) in zip(texts, found):
         expected = ",".join(_spans_by_form(text))
