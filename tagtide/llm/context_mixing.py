@@ -4,8 +4,8 @@ It follows Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compr
 in the logistic form of its successors:
 
 1. Four predictors look up how often each bit was 0 and 1 in a hashed context: the last two bytes,
-   the last four, the word so far, and that together with the word before it. Spark sums these
-   counts over the whole training corpus.
+   the last four, the word so far, and a word's start together with the word before it. Spark sums
+   these counts over the whole training corpus.
 2. A mixer adds the predictors' log odds with one of eight weight sets, gated by the bit's place
    in its byte.
 3. An adaptive map refines the mixed odds by how far such confidence has lately been borne out.
@@ -38,6 +38,7 @@ _PSEUDO_COUNT = 0.4
 # Log odds are stored as signed bytes, in steps of one twelfth.
 _ODDS_SCALE = 12
 
+_WORD_START = 2
 _BITS_BEFORE_WORD = np.array([64, 56, 48, 40, 32, 24, 16, 8, 0], np.uint64)
 
 _STEP = 64
@@ -140,23 +141,24 @@ class _Block:
         last_eight *= np.uint64(BASE)
         word = (last_eight >> np.uint64(32)).astype(np.uint32) + so_far.astype(np.uint32)
         yield word
-        yield word + (word[starts - 1] * np.uint32(SECOND_BASE % 2**32)).take(word_of)
+        # The word before tells most about how a word starts. Further on, three bytes tell more.
+        pair = word + (word[starts - 1] * np.uint32(SECOND_BASE % 2**32)).take(word_of)
+        is_start = so_far < _WORD_START
+        yield pair * is_start + (last_four >> 8) * ~is_start
 
     def cells(self, n_cells: int) -> Iterator[np.ndarray]:
-        """For each predictor and half byte, the table cell that every byte falls into.
-
-        A context's slots end where its hash points. Negative cells wrap around the table.
-        """
+        """For each predictor and half byte, the table cell that every byte falls into."""
         codes = np.frombuffer(self._data, np.uint8, offset=8)
-        own_cells = np.int32(_SLOTS_PER_CONTEXT * _CELLS)
-        halves = ((codes >> 4) - own_cells, codes - own_cells + _CELLS)
+        halves = (codes >> np.uint32(4), codes + np.uint32(_CELLS))
+        n_slots = n_cells // _CELLS
         for number, context in enumerate(self._contexts(codes), 1):
             slots = context + number
             slots *= pow(BASE, number, 2**32)
-            slots >>= 33 - (n_cells // _CELLS).bit_length()
-            slots *= _CELLS
+            slots >>= 33 - n_slots.bit_length()
+            firsts = np.minimum(slots, n_slots - _SLOTS_PER_CONTEXT, out=slots)
+            firsts *= _CELLS
             for half in halves:
-                yield slots.view(np.int32) + half
+                yield firsts + half
 
 
 def _blocks(texts: Iterable[pa.Scalar]) -> Iterator[_Block]:
@@ -244,7 +246,9 @@ def _mix(block: _Block, log_odds: np.ndarray) -> np.ndarray:
     n_segments, n_predictors = len(block.owners), len(_FIRST_WEIGHTS)
     predicted = np.empty((len(block.is_text), 2, n_predictors, _STEP), np.uint32)
     for number, cells in enumerate(block.cells(len(log_odds))):
-        predicted[:, number % 2, number // 2] = log_odds.take(cells).reshape(-1, _STEP)
+        # Arrow gathers from a large table twice as fast as NumPy does.
+        gathered = pa.array(log_odds).take(cells).to_numpy()
+        predicted[:, number % 2, number // 2] = gathered.reshape(-1, _STEP)
     by_bit = predicted.view(np.int8).reshape(*predicted.shape, 4).transpose(0, 1, 4, 2, 3)
 
     weights = np.tile(_FIRST_WEIGHTS / _ODDS_SCALE, (n_segments, 8, 1, 1))
@@ -258,7 +262,8 @@ def _mix(block: _Block, log_odds: np.ndarray) -> np.ndarray:
         mixed = weights[:active] @ inputs
         levels = np.minimum(np.abs(mixed), _CONFIDENCE_LEVELS - 1).astype(np.intp)
         levels += first_gains[:active]
-        odds_against = np.exp(-np.clip(mixed * gains.take(levels), -16, 16))
+        refined = mixed * gains.take(levels, mode="wrap")
+        odds_against = np.exp(-refined.clip(-16, 16, out=refined), out=refined)
         one_in = 1 + odds_against
         losses = np.log(one_in).sum(axis=(1, 2))
         nats[:active] += (losses * block.is_text[rows]).sum(axis=1)

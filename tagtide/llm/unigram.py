@@ -6,26 +6,22 @@ looked up in place; all others are joined. So no frequent word is ever a shuffle
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator
-from itertools import compress
-from operator import not_
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
+from tagtide.llm.batches import slices_of_size
 from tagtide.llm.corpus import utf8_bytes
 from tagtide.storage.workspace import materialize
 
-# No word is empty, so this cannot be mistaken for one.
-_END = b""
-_WORDS_HELD_PER_TASK = 1 << 19
+# Words are lower-cased, so a capital cannot be mistaken for one.
+_END = "E"
+_BLOCK_BYTES = 16 << 20
 _LONGEST_BROADCAST_WORD = 64
-_LOOKED_UP = pa.struct(
-    [("n_tokens", pa.int64()), ("log_counts", pa.float64()), ("rest", pa.list_(pa.binary()))]
-)
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
@@ -36,7 +32,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
 
 def score_tokens(
-    docs: DataFrame, vocabulary: DataFrame, broadcast_words: int = 1 << 18
+    docs: DataFrame, vocabulary: DataFrame, broadcast_words: int = 1 << 19
 ) -> DataFrame:
     """Every row without its ``text``, plus ``n_tokens, n_known, train_tokens, base_score``.
 
@@ -44,17 +40,18 @@ def score_tokens(
     has the token c times among N tokens of V kinds. Columns with those four names are replaced.
     A null text is empty. ``broadcast_words`` changes the plan but not the result.
     """
-    total, kinds = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    logged = vocabulary.withColumn("log_count", F.log10(F.col("count") + 1))
-    short = logged.where(F.length("token") <= _LONGEST_BROADCAST_WORD)
-    # At most ``broadcast_words`` words can each have more than that share of all tokens.
-    common = short.where(F.col("count") * F.lit(float(broadcast_words)) > total).toArrow()
-    log_counts = dict(zip(common["token"].to_pylist(), common["log_count"].to_pylist()))
-    shared = docs.sparkSession.sparkContext.broadcast(log_counts)
-
-    @F.arrow_udf(from_arrow_type(_LOOKED_UP))
+    # N tokens have fewer than sqrt(2N) different counts.
+    kinds_by_count = sorted(vocabulary.groupBy("count").count().collect(), reverse=True)
+    total, kinds, least_common = 0, 0, math.inf
+    for count, tied in kinds_by_count:
+        total, kinds = total + count * tied, kinds + tied
+        least_common = count if kinds <= broadcast_words else least_common
+    is_common = (F.col("count") >= least_common) & (F.length("token") <= _LONGEST_BROADCAST_WORD)
+    common = docs.sparkSession.sparkContext.broadcast(vocabulary.where(is_common).toArrow())
+
+    @F.arrow_udf("n_tokens long, log_counts double, rest array<binary>")
     def look_up_common(texts: pa.Array) -> pa.Array:
-        return pa.array((_look_up(text.as_py(), shared.value) for text in texts), _LOOKED_UP)
+        return pa.concat_arrays([_look_up(*block, common.value) for block in _token_blocks(texts)])
 
     looked_up = materialize(
         docs.select(
@@ -82,28 +79,26 @@ def score_tokens(
     return looked_up.join(rare, "row_id", "left").select(scored.alias("row")).select("row.*")
 
 
-def _tokens(text: bytes) -> list[bytes]:
-    return [*text.lower().split(), _END]
+def _token_blocks(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The tokens of one block of texts after another, and the offsets between the texts."""
+    for part in slices_of_size(texts, _BLOCK_BYTES):
+        block = pc.ascii_lower(texts[part].cast(pa.string(), safe=False))
+        block = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(block, _END, " "))
+        block = pc.ascii_split_whitespace(block)
+        yield block.values.cast(pa.binary()), block.offsets.to_numpy().astype(np.int64)
 
 
 def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[bytes] = Counter()
-
-    def emptied() -> pa.RecordBatch:
-        columns = [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())]
-        counts.clear()
-        return pa.record_batch(columns, ["token", "count"])
-
     for batch in batches:
-        for text in batch["text"]:
-            counts.update(_tokens(text.as_py()))
-            if len(counts) >= _WORDS_HELD_PER_TASK:
-                yield emptied()
-    yield emptied()
-
-
-def _look_up(text: bytes, log_counts: dict[bytes, float]) -> tuple[int, float, list[bytes]]:
-    """The number of tokens, the summed log counts of the common ones, and all the others."""
-    tokens = _tokens(text)
-    found = list(map(log_counts.get, tokens))
-    return len(tokens), sum(filter(None, found)), list(compress(tokens, map(not_, found)))
+        for tokens, _ in _token_blocks(batch["text"]):
+            yield pa.record_batch(tokens.value_counts().flatten(), ["token", "count"])
+
+
+def _look_up(tokens: pa.Array, offsets: np.ndarray, common: pa.Table) -> pa.Array:
+    """Per text: its number of tokens, the summed log counts of the common ones, and the others."""
+    places = pc.index_in(tokens, common["token"])
+    log_counts = pc.log10(pc.add(common["count"], 1)).take(places).fill_null(0).to_numpy()
+    others = np.flatnonzero(places.is_null())
+    rest = pa.ListArray.from_arrays(others.searchsorted(offsets), tokens.take(others))
+    columns = [np.diff(offsets), np.add.reduceat(log_counts, offsets[:-1]), rest]
+    return pa.StructArray.from_arrays(columns, ["n_tokens", "log_counts", "rest"])

@@ -46,10 +46,13 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(model, texts):
     assert sum(2 ** (bits[256] - bits[byte]) for byte in range(256)) == pytest.approx(1, abs=1e-4)
 
 
-def test_the_mixer_learns_to_distrust_its_predictors_on_foreign_text(spark, model):
+def test_the_mixer_learns_to_distrust_its_predictors_on_foreign_text(spark, model, monkeypatch):
     foreign = "".join(random.Random(2).choices("etaoinsh ", k=8000))
     start, whole = _bits_per_byte(spark, model, [foreign[:200], foreign])
-    assert whole < 0.8 * start
+    monkeypatch.setattr(context_mixing, "_WEIGHT_RATE", 0.0)
+    monkeypatch.setattr(context_mixing, "_GAIN_RATE", 0.0)
+    (without_learning,) = _bits_per_byte(spark, model, [foreign])
+    assert whole < start and whole < 0.8 * without_learning
 
 
 def test_word_order_matters(spark):
