@@ -72,35 +72,35 @@ class TagSuggester:
         Distributed Networks" (2004), skip only the tags that cannot be among the best.
         """
         words = F.array_append(_untagged_words("text"), _EVERY_POST)
-        asked = posts.select("id", words.alias("words"))
-        rivals = self._possible_winners(asked.join(self._bars(asked, k), "id"))
-        uses = rivals.select("id", "hashtag", F.explode("words").alias("word"))
-        best = _best_tags(uses.join(self.evidence, ["word", "hashtag"]), k)
+        counted = posts.select("id", words.alias("words")).withColumn("size", F.size("words"))
+        uses = materialize(counted.select("id", "size", F.explode("words").alias("word")))
+        rivals = self._possible_winners(uses.join(self._bars(uses, k), "id"))
+        lookups = rivals.join(uses.select("id", "word"), "id")
+        best = _best_tags(lookups.join(self.evidence, ["word", "hashtag"]), k)
         return best.select("id", "place", "hashtag")
 
-    def _bars(self, asked: DataFrame, k: int) -> DataFrame:
+    def _bars(self, uses: DataFrame, k: int) -> DataFrame:
         """For each post a ``bar`` that ``k`` tags reach, from each word's best tags alone."""
         leading = first_per_group(self.evidence, ["word"], [F.desc("evidence"), "hashtag"], k)
-        uses = asked.select("id", F.explode("words").alias("word"))
         best = _best_tags(join_splitting_hot_keys(uses, leading, "word"), k)
         return best.groupBy("id").agg((F.min("chance") * (1 - _ROUNDING)).alias("bar"))
 
-    def _possible_winners(self, asked: DataFrame) -> DataFrame:
-        """``(id, words, hashtag)`` for the tags that may reach their post's ``bar``.
+    def _possible_winners(self, uses: DataFrame) -> DataFrame:
+        """``(id, hashtag)`` for the tags that may reach their post's ``bar``.
 
         Such a tag gets at least an even part of the bar from one word. Evidence is filed by its
         order of magnitude, so that the join fetches only what is that strong.
         """
-        lowest = F.floor(F.log2(F.col("bar") / F.size("words")))
-        uses = asked.select("*", lowest.alias("lowest"), F.explode("words").alias("word"))
-        probes = uses.withColumn("magnitude", F.explode(F.sequence("lowest", F.lit(0))))
+        probes = uses.withColumn("lowest", F.floor(F.log2(F.col("bar") / F.col("size"))))
+        probes = probes.withColumn("magnitude", F.explode(F.sequence("lowest", F.lit(0))))
         filed = self.evidence.withColumn("magnitude", F.floor(F.log2("evidence")))
-        unseen = (F.size("words") - F.count("*")) * F.pow(2, "lowest")
+        unseen = (F.col("size") - F.count("*")) * F.pow(2, "lowest")
         return (
             probes.join(filed, ["word", "magnitude"])
-            .groupBy("id", "words", "bar", "lowest", "hashtag")
+            .groupBy("id", "size", "bar", "lowest", "hashtag")
             .agg((F.sum("evidence") + unseen).alias("at_most"))
             .where(F.col("at_most") >= F.col("bar"))
+            .select("id", "hashtag")
         )
 
 
