@@ -4,22 +4,20 @@ import io
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tagtide.sources.schemas import TABLES
-from tagtide.sources.tables import table_path
-
 
 @contextmanager
 def duckdb_over(data_dir: str) -> Iterator[duckdb.DuckDBPyConnection]:
     """An in-process DuckDB with a view for each table in the folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         yield connection
 
 
