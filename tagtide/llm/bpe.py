@@ -11,7 +11,7 @@ import base64
 import os
 from array import array
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -66,9 +66,8 @@ class Tokenizer:
         codec = self._codec
 
         @F.arrow_udf("array<int>")
-        def bpe_encode(texts: pa.Array) -> pa.Array:
-            parts = slices_of_size(texts, _BLOCK_BYTES)
-            return pa.concat_arrays([codec().encode(texts[part]) for part in parts])
+        def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return codec().encode_in_blocks(batches)
 
         return bpe_encode(decodable(text))
 
@@ -82,6 +81,17 @@ class Tokenizer:
 
         return bpe_decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """``struct(ids, decoded)``: ``encode`` and then ``decode``, in one Python worker."""
+        codec = self._codec
+
+        @F.arrow_udf("ids array<int>, decoded binary")
+        def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in codec().encode_in_blocks(batches):
+                yield pa.StructArray.from_arrays([ids, codec().decode(ids)], ["ids", "decoded"])
+
+        return bpe_round_trip(decodable(text))
+
 
 class PieceEncoder(dict):
     """Maps a piece of text to its ids, packed as 32-bit integers, and remembers short pieces.
@@ -168,7 +178,12 @@ class _Codec:
     def _pieces(self) -> PieceEncoder:
         return PieceEncoder(self._ranks)
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode_in_blocks(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in slices_of_size(texts, _BLOCK_BYTES):
+                yield self._encode(texts[part])
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
         ids_of, split = self._pieces.__getitem__, self._pattern.findall
         pieces = (split(text, concurrent=False) for text in texts.to_pylist())
         packed = [b"".join(map(ids_of, of_text)) for of_text in pieces]

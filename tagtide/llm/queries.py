@@ -20,7 +20,7 @@ from tagtide.llm.near_dedup import find_near_copies
 from tagtide.llm.secret_scan import FORM_KINDS, scan_secrets
 from tagtide.llm.substring_dedup import remove_repeated_passages
 from tagtide.llm.unigram import count_tokens, score_tokens
-from tagtide.operators.distribution import spread, with_computed
+from tagtide.operators.distribution import spread
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,13 +94,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's BPE token count, with digests of its ids and of their decoding."""
-    tokenizer = Tokenizer(spark, read_ranks())
-    docs = _documents(spark, data_dir).select("doc_id", "text")
-    return with_computed(docs, "ids", tokenizer.encode("text")).select(
+    round_trip = Tokenizer(spark, read_ranks()).round_trip("text")
+    coded, ids = _documents(spark, data_dir).withColumn("coded", round_trip), F.col("coded.ids")
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
