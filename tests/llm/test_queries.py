@@ -5,6 +5,7 @@ import zlib
 import duckdb
 import pytest
 
+from tagtide.llm import __main__ as command
 from tagtide.llm import queries, queries_sql
 from tagtide.sources.tables import table_path
 from tests.comparing import assert_same_table
@@ -37,6 +38,12 @@ def test_report_matches_its_sql(spark, request, tables, query, sql):
     _assert_matches(spark, request.getfixturevalue(tables), query, sql)
 
 
+def test_a_report_from_the_command_line(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command, "build_session", lambda: spark)
+    command.main(["exact_copies", "--tables", small_dir, "--output", str(tmp_path / "report")])
+    assert spark.read.parquet(str(tmp_path / "report")).count() == 200
+
+
 def test_near_copies_match_the_comparison_of_all_pairs(spark, medium_dir):
     _assert_matches(spark, medium_dir, queries.near_copies, queries_sql.NEAR_COPIES)
 
