@@ -1,5 +1,6 @@
 """Helpers for the NumPy and Arrow code that runs inside tasks."""
 
+import gc
 from collections.abc import Callable, Iterator
 from typing import Any, TypeVar
 
@@ -10,6 +11,18 @@ from pyspark.sql import SparkSession
 
 Built = TypeVar("Built")
 
+BATCH_BYTES = 8 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session pass texts to Python in ``BATCH_BYTES``, unless it has a limit of its own.
+
+    The JVM and a worker each hold several copies of a batch, which by default may be 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def slices_of_size(texts: pa.Array, size: int) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, each of ``size`` bytes plus at most one text."""
@@ -45,7 +58,11 @@ def once_per_worker(
     def built() -> Built:
         slot = shared.value
         if "built" not in slot:
+            # What the worker built for an earlier job is held in cycles, and has to go first.
+            gc.collect()
+            pa.default_memory_pool().release_unused()
             slot["built"] = build(slot["data"])
+            del slot["data"]
         return slot["built"]
 
     return built

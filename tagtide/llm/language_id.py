@@ -10,6 +10,7 @@ Words are lower-cased runs of letters and combining marks.
 
 import unicodedata
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -40,7 +41,9 @@ class LanguageModel:
     def __init__(self, spark: SparkSession, counts: pd.DataFrame):
         codes, names = pd.factorize(counts["lang"], sort=True)
         self.languages: list[str] = list(names)
-        self._levels = once_per_worker(spark, counts.assign(lang=codes), _index_levels)
+        coded = counts.assign(lang=codes)
+        arrays = {level: _level_arrays(coded[coded["level"] == level]) for level in _BACKOFF}
+        self._levels = once_per_worker(spark, arrays, _index_levels)
 
     def identify(self, text: Column | str) -> Column:
         """``struct(lang, score)`` for a whole text, from the text alone.
@@ -166,25 +169,30 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     )
 
 
-class _Level:
+class _Level(NamedTuple):
     """The features of one level, each with the languages that have it.
 
-    A gain is how far the log frequency lies above that of a feature the language lacks.
+    A feature owns ``widths`` entries of ``languages`` and ``gains``, from ``firsts`` on. A gain is
+    how far the log frequency lies above that of a feature the language lacks.
     """
 
-    def __init__(self, counts: pd.DataFrame):
-        counts = counts.sort_values(["feature", "lang"])
-        totals = counts.groupby("lang")["n"].transform("sum")
-        self.gains = np.log(counts["n"] / totals * totals.max() / _UNSEEN_COUNT).to_numpy()
-        self.languages = counts["lang"].to_numpy()
-        features, self.firsts, self.widths = np.unique(
-            counts["feature"].to_numpy(), return_index=True, return_counts=True
-        )
-        self.index = pd.Index(features)
+    features: pd.Index
+    firsts: np.ndarray
+    widths: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
 
 
-def _index_levels(counts: pd.DataFrame) -> dict[int, _Level]:
-    return {level: _Level(counts[counts["level"] == level]) for level in _BACKOFF}
+def _level_arrays(counts: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    counts = counts.sort_values(["feature", "lang"])
+    totals = counts.groupby("lang")["n"].transform("sum")
+    gains = np.log(counts["n"] / totals * totals.max() / _UNSEEN_COUNT).to_numpy(np.float32)
+    features, *spans = np.unique(counts["feature"], return_index=True, return_counts=True)
+    return features, *np.array(spans, np.int32), counts["lang"].to_numpy(np.int32), gains
+
+
+def _index_levels(arrays: dict[int, tuple[np.ndarray, ...]]) -> dict[int, _Level]:
+    return {level: _Level(pd.Index(keys), *rest) for level, (keys, *rest) in arrays.items()}
 
 
 def _log_likelihoods(words: _Words, levels: dict[int, _Level], n_languages: int) -> np.ndarray:
@@ -193,7 +201,7 @@ def _log_likelihoods(words: _Words, levels: dict[int, _Level], n_languages: int)
     unscored = np.arange(len(words.text_of))
     for level, known in levels.items():
         places, hashes = words.features(unscored, level)
-        found = known.index.get_indexer(hashes)
+        found = known.features.get_indexer(hashes)
         places, found = places[found >= 0], found[found >= 0]
         found_per_word = np.bincount(places, minlength=len(unscored))
         hits, entries = ranges(known.firsts[found], known.widths[found])

@@ -7,6 +7,7 @@ can be compared without storing the corpus again.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.llm.batches import prefer_small_batches
 from tagtide.llm.bpe import Tokenizer, read_ranks
 from tagtide.llm.chat import format_transcripts, thread_messages
 from tagtide.llm.context_mixing import train_mixing_model
@@ -145,6 +146,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for a report that reads them in Python."""
+    prefer_small_batches(spark)
     return spread(read_corpus_table(spark, data_dir, "documents"))
 
 
