@@ -14,6 +14,10 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
+    # Iterations and micro-batches repeat their plans. A larger cache, shared by all queries of the
+    # session, lets them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column makes each micro-batch's plan slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -20,6 +20,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+            "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
             "spark.ui.enabled": "false",
         },
     )
