@@ -249,7 +249,6 @@ def _mix(block: _Block, log_odds: np.ndarray) -> np.ndarray:
         # Arrow gathers from a large table twice as fast as NumPy does.
         gathered = pa.array(log_odds).take(cells).to_numpy()
         predicted[:, number % 2, number // 2] = gathered.reshape(-1, _STEP)
-    by_bit = predicted.view(np.int8).reshape(*predicted.shape, 4).transpose(0, 1, 4, 2, 3)
 
     weights = np.tile(_FIRST_WEIGHTS / _ODDS_SCALE, (n_segments, 8, 1, 1))
     gains = np.ones(n_segments * _CONFIDENCE_LEVELS, np.float32)
@@ -258,7 +257,8 @@ def _mix(block: _Block, log_odds: np.ndarray) -> np.ndarray:
     for step in range(block.row_counts[0]):
         active = np.count_nonzero(block.row_counts > step)
         rows = block.first_rows[:active] + step
-        inputs = by_bit[rows].astype(np.float32, order="C").reshape(active, 8, n_predictors, _STEP)
+        by_bit = predicted[rows].view(np.int8).reshape(2 * active, -1, 4).swapaxes(1, 2)
+        inputs = by_bit.astype(np.float32, order="C").reshape(active, 8, n_predictors, _STEP)
         mixed = weights[:active] @ inputs
         levels = np.minimum(np.abs(mixed), _CONFIDENCE_LEVELS - 1).astype(np.intp)
         levels += first_gains[:active]

@@ -14,13 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.batches import slices_of_size
+from tagtide.llm.batches import BATCH_BYTES, slices_of_size
 from tagtide.llm.corpus import utf8_bytes
 from tagtide.storage.workspace import materialize
 
 # Words are lower-cased, so a capital cannot be mistaken for one.
 _END = "E"
-_BLOCK_BYTES = 16 << 20
 _LONGEST_BROADCAST_WORD = 64
 
 
@@ -81,7 +80,7 @@ def score_tokens(
 
 def _token_blocks(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """The tokens of one block of texts after another, and the offsets between the texts."""
-    for part in slices_of_size(texts, _BLOCK_BYTES):
+    for part in slices_of_size(texts, BATCH_BYTES):
         block = pc.ascii_lower(texts[part].cast(pa.string(), safe=False))
         block = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(block, _END, " "))
         block = pc.ascii_split_whitespace(block)
