@@ -21,7 +21,7 @@ from tagtide.llm.license_texts import FURTHER_NAMES, LICENSE_NAMES, NOTICES
 from tagtide.operators.distribution import broadcast_if_small, with_computed
 from tagtide.storage.workspace import materialize, stored_result
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 # One changed word turns a name into another name, so a shorter template must match exactly.
 _SHORTEST_NOTICE = 10
 
