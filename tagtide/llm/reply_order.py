@@ -1,20 +1,27 @@
-"""Number the messages of reply trees in reading order, without gathering any tree.
+"""Number the messages of reply trees in reading order, however large a tree is.
 
-A walk through a tree enters and leaves each message once. Every such stop knows the stop before
-it from local facts alone, so the walk is a linked list, and pointer jumping ranks it in a
-logarithmic number of joins (Tarjan and Vishkin's Euler tour technique). A list has no hot keys,
-even where one message has millions of replies.
+A conversation of a bounded size is numbered in one piece. A larger one is never gathered. A walk
+through its tree enters and leaves each message once, and every such stop knows the stop before it
+from local facts alone. So the walk is a linked list, and pointer jumping ranks it in a logarithmic
+number of joins (Tarjan and Vishkin's Euler tour technique). A list has no hot keys, even where one
+message has millions of replies.
 """
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tagtide.operators.distribution import join_splitting_hot_keys
 from tagtide.operators.sequences import with_even_slices
 from tagtide.storage.workspace import materialize
 
+MESSAGES_IN_ONE_PIECE = 1000
+
+_PLACES = pa.list_(pa.struct([("position", pa.int64()), ("depth", pa.int64())]))
+
 
 def in_reading_order(tree: DataFrame) -> DataFrame:
     """``(message, parent, position, depth)`` for distinct ``(conversation, message, parent)`` rows.
@@ -22,8 +29,43 @@ def in_reading_order(tree: DataFrame) -> DataFrame:
     Replies follow their parent directly, in the order of ``message``, and so do the messages
     without a parent. Position and depth start at 0 in each conversation.
     """
+    lengths = tree.groupBy("conversation").agg((2 * F.count("*")).alias("walk_length"))
+    large = materialize(lengths.where(F.col("walk_length") > 2 * MESSAGES_IN_ONE_PIECE))
+    longest = large.agg(F.max("walk_length")).first()[0]
+    if longest is None:
+        return _in_one_piece(tree)
+    sized = join_splitting_hot_keys(tree, large, "conversation", "left")
+    is_large = F.col("walk_length").isNotNull()
+    return _in_one_piece(sized.where(~is_large)).union(_by_walk(sized.where(is_large), longest))
+
+
+def _in_one_piece(tree: DataFrame) -> DataFrame:
+    @F.arrow_udf(from_arrow_type(_PLACES))
+    def number_replies(parents: pa.Array) -> pa.Array:
+        return pa.array(map(_places, parents.to_pylist()), _PLACES)
+
+    links = F.sort_array(F.collect_list(F.struct("message", "parent"))).alias("links")
+    whole = tree.groupBy("conversation").agg(links).select("links.message", "links.parent")
+    parents = F.transform("parent", lambda parent: F.array_position("message", parent))
+    placed = F.arrays_zip("message", "parent", number_replies(parents).alias("place"))
+    return whole.select(F.inline(placed)).select("message", "parent", "place.*")
+
+
+def _places(parents: list[int | None]) -> list[tuple[int, int]]:
+    """Position and depth of messages that are numbered from 1, each higher than its parent."""
+    sizes = [1] * (len(parents) + 1)
+    for number in range(len(parents), 0, -1):
+        sizes[parents[number - 1] or 0] += sizes[number]
+    places, next_free = [(-1, -1)], [0]
+    for number, parent in enumerate((parent or 0 for parent in parents), 1):
+        places.append((next_free[parent], places[parent][1] + 1))
+        next_free.append(next_free[parent] + 1)
+        next_free[parent] += sizes[number]
+    return places[1:]
+
+
+def _by_walk(tree: DataFrame, longest: int) -> DataFrame:
     stops, finished, reach = materialize(_stops(tree)), [], 1
-    longest = stops.agg(F.max("walk_length")).first()[0] or 0
     while reach < longest:
         finished.append(stops.where(F.col("walk_length") <= reach))
         stops = materialize(_jump(stops.where(F.col("walk_length") > reach)))
@@ -45,7 +87,6 @@ def _stop(message: str, enters: bool) -> Column:
 
 def _stops(tree: DataFrame) -> DataFrame:
     """Each stop with the ``previous`` one, and how many messages it has entered and left."""
-    lengths = tree.groupBy("conversation").agg((2 * F.count("*")).alias("walk_length"))
     last_replies = tree.groupBy("parent").agg(F.max("message")).toDF("message", "last_reply")
     related = _with_elder_sibling(tree).join(last_replies, "message", "left")
 
@@ -59,9 +100,7 @@ def _stops(tree: DataFrame) -> DataFrame:
 
     entering = visit(True, _stop("elder", False), _stop("parent", True))
     leaving = visit(False, _stop("last_reply", False), _stop("message", True))
-    return join_splitting_hot_keys(related, lengths, "conversation").select(
-        "parent", "walk_length", F.inline(F.array(entering, leaving))
-    )
+    return related.select("parent", "walk_length", F.inline(F.array(entering, leaving)))
 
 
 def _with_elder_sibling(tree: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import random
 
-from tagtide.llm import queries
+import pytest
+
+from tagtide.llm import queries, reply_order
 from tagtide.llm.chat import format_transcripts, thread_messages
 from tagtide.llm.quotes import without_quotes
 from tests.comparing import rows
@@ -48,9 +50,11 @@ def test_a_thread_by_hand(spark):
     )
 
 
-def test_random_trees_come_out_depth_first(spark):
+@pytest.mark.parametrize("in_one_piece", [1, 1000], ids=["walked", "gathered"])
+def test_random_trees_come_out_depth_first(spark, monkeypatch, in_one_piece):
+    monkeypatch.setattr(reply_order, "MESSAGES_IN_ONE_PIECE", in_one_piece)
     rng, messages, expected = random.Random(6), [], []
-    for conv_id, size in enumerate([1, 2, 5, 120]):
+    for conv_id, size in [(None, 5), (1, 1), (2, 2), (3, 120)]:
         parents = [None, *(rng.choice([None, 0, n - 1, rng.randrange(n)]) for n in range(1, size))]
         messages += [
             (conv_id, turn, "user", f"> message {parent}\nmessage {turn}")
