@@ -3,7 +3,7 @@
 It follows Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005),
 in the logistic form of its successors:
 
-1. Four predictors look up how often each bit was 0 and 1 in a hashed context: the last two bytes,
+1. Four predictors look up how often each bit was 0 and 1 in a hashed context: the last byte,
    the last four, the word so far, and a word's start together with the word before it. Spark sums
    these counts over the whole training corpus.
 2. A mixer adds the predictors' log odds with one of eight weight sets, gated by the bit's place
@@ -30,7 +30,7 @@ from tagtide.llm.batches import once_per_worker
 from tagtide.llm.corpus import utf8_bytes
 from tagtide.llm.hashing import BASE, SECOND_BASE
 
-# The predictors' first weights: last two bytes, last four, word so far, word pair.
+# The predictors' first weights: last byte, last four, word so far, word pair.
 _FIRST_WEIGHTS = np.array([0.15, 0.3, 0.4, 0.15], np.float32)
 _WEIGHT_RATE, _GAIN_RATE = 0.007, 0.001
 _CONFIDENCE_LEVELS = 8
@@ -129,7 +129,7 @@ class _Block:
         """For each predictor, the context of every byte as 32 bits."""
         last_eight = np.ndarray(len(codes), "<u8", self._data, strides=(1,)).copy()
         last_four = (last_eight >> np.uint64(32)).astype(np.uint32)
-        yield last_four >> 16
+        yield last_four >> 24
         yield last_four
         starts_word = np.roll(codes == ord(" "), 1)
         starts_word[(self.first_rows - 1) * _STEP] = True

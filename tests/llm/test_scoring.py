@@ -52,7 +52,7 @@ def test_the_mixer_learns_to_distrust_its_predictors_on_foreign_text(spark, mode
     monkeypatch.setattr(context_mixing, "_WEIGHT_RATE", 0.0)
     monkeypatch.setattr(context_mixing, "_GAIN_RATE", 0.0)
     (without_learning,) = _bits_per_byte(spark, model, [foreign])
-    assert whole < start and whole < 0.8 * without_learning
+    assert whole < 0.8 * start and whole < 0.8 * without_learning
 
 
 def test_word_order_matters(spark):
