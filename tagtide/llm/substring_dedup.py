@@ -90,8 +90,10 @@ def _repeated_windows(rows: DataFrame, window: int) -> DataFrame:
         hashes, doc_ids = _unpacked(bucket)
         return pa.table(lists_by_key(doc_ids, hashes), ["doc_id", "hashes"])
 
+    # The order also makes a repeated task cut the same blocks, and so route its windows alike.
     return (
-        rows.mapInArrow(partial(_bucket_windows, window=window, buckets=buckets), _PACKED)
+        rows.sortWithinPartitions("doc_id", "text")
+        .mapInArrow(partial(_bucket_windows, window=window, buckets=buckets), _PACKED)
         .repartitionById(shuffle_width(rows), "bucket")
         .groupBy("bucket")
         .applyInArrow(later_uses, _PACKED)
@@ -103,14 +105,14 @@ def _repeated_windows(rows: DataFrame, window: int) -> DataFrame:
 def _bucket_windows(
     batches: Iterator[pa.RecordBatch], window: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Send each block's earliest use of a window to the window's bucket.
+    """Send each block's earliest use of a window to the window's bucket. Ids must be ascending.
 
     Later uses in the block are known repeats, and go straight to their document's bucket.
     """
     first, second = RollingHash(), RollingHash(SECOND_BASE)
     for batch in batches:
         for part in slices_of_size(batch["text"], _BLOCK_BYTES):
-            block = batch[part].sort_by("doc_id")
+            block = batch[part]
             words = [hash_words(text.split()) for text in block["text"].to_pylist()]
             windows = [first.windows(values, window) for values in words]
             hashes = np.concatenate(windows)
