@@ -103,7 +103,11 @@ class PieceFolder(Folder):
     def stage(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` under a fresh name that Spark's readers skip, and return that name."""
         name = self.fresh_name("_staging/")
-        self.write(df, name, partition_by)
+        try:
+            self.write(df, name, partition_by)
+        except Exception:
+            self.discard(name)
+            raise
         return name
 
     def publish(self, df: DataFrame, name: str, files: Mapping[str, str] | None = None) -> None:
