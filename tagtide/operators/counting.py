@@ -98,8 +98,13 @@ def top_k_per_group(
     return first_per_group(counts, per, [F.desc(count), key], k).select(*per, "place", key, count)
 
 
-def query_counts(views: Mapping[str, DataFrame], sql: str) -> DataFrame:
-    """Register count tables under the given names and run a caller's SQL on them."""
+def query_counts(
+    views: Mapping[str, DataFrame], sql: str, parameters: dict[str, int] | None = None
+) -> DataFrame:
+    """Register count tables under the given names and run a caller's SQL on them.
+
+    The SQL may use any of the ``parameters`` as ``:name``.
+    """
     for name, counts in views.items():
         counts.createOrReplaceTempView(name)
-    return next(iter(views.values())).sparkSession.sql(sql)
+    return next(iter(views.values())).sparkSession.sql(sql, parameters)

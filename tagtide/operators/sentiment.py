@@ -125,23 +125,31 @@ def function_scorer(score_text: Callable[[str], float | tuple[float, float]]) ->
     """A scorer that calls ``score_text`` on the executors, once per distinct text in a batch.
 
     The function returns a polarity, or a polarity and a subjectivity. A text on which it fails
-    gets null scores and the exception's class name in ``scorer_error``, and the job carries on.
+    gets null scores, the exception's class name in ``scorer_error`` and its ``repr`` in
+    ``scorer_message``, and the job carries on.
     """
 
     def verdict(text: str) -> tuple:
         try:
             scores = score_text(text)
             if isinstance(scores, tuple):
-                return float(scores[0]), float(scores[1]), None
-            return float(scores), None, None
+                return float(scores[0]), float(scores[1]), None, None
+            return float(scores), None, None, None
         except Exception as error:
-            return None, None, type(error).__name__
+            return None, None, type(error).__name__, repr(error)
 
-    @F.pandas_udf("polarity DOUBLE, subjectivity DOUBLE, scorer_error STRING")
+    fields = {
+        "polarity": "DOUBLE",
+        "subjectivity": "DOUBLE",
+        "scorer_error": "STRING",
+        "scorer_message": "STRING",
+    }
+
+    @F.pandas_udf(", ".join(map(" ".join, fields.items())))
     def verdicts(texts: pd.Series) -> pd.DataFrame:
         known = {text: verdict(text) for text in texts.dropna().unique()}
-        rows = [known.get(text, (None, None, None)) for text in texts]
-        return pd.DataFrame(rows, columns=["polarity", "subjectivity", "scorer_error"])
+        rows = [known.get(text, (None,) * len(fields)) for text in texts]
+        return pd.DataFrame(rows, columns=list(fields))
 
     return lambda df: with_computed(df, "_verdict", verdicts("text")).select(
         *df.columns, "_verdict.*"

@@ -4,22 +4,29 @@ Totals live in Spark's state store and only those that changed leave it. Each ba
 made from the previous board and those changes, so no batch reads all totals.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tagtide.functions.clock import HOUR, slot_start
 from tagtide.operators.boards import HASHTAGS, Board, Ranking
-from tagtide.operators.counting import count_by, count_hashtags, query_counts
+from tagtide.operators.counting import count_by, count_hashtags, line_hashtags, query_counts
 from tagtide.operators.decoding import classify_messages, select_posts
-from tagtide.operators.filters import filter_subscription
+from tagtide.operators.filters import Subscription, filter_subscription
 from tagtide.operators.routing import SubscriptionIndex
-from tagtide.operators.sentiment import Scorer, filter_negative
+from tagtide.operators.sentiment import Scorer, filter_negative, function_scorer
 from tagtide.sinks.latest import LatestBoard
 from tagtide.sinks.publishers import Publisher, console_sink
 from tagtide.storage.tables import empty_table
-from tagtide.streaming.feed import audit_sink, unscored
-from tagtide.streaming.runner import Job, JobOptions, reused
+from tagtide.streaming.feed import audit_sink, unscored, verdict_sink
+from tagtide.streaming.runner import Job, JobOptions
+
+# What a caller's SQL finds counted under each table name. Unlike a board, it sees the empty line.
+_COUNTED_FOR_SQL = {
+    "hashtags": line_hashtags,
+    "tweet": lambda lines: lines.withColumnRenamed("line", "tweet"),
+}
 
 
 def keep_board(
@@ -61,23 +68,28 @@ def start_live_sql(
 ) -> Job:
     """Keep the table ``answer``: a caller's SQL over the running totals of relayed lines.
 
-    The SQL finds the totals under the name ``ranking.table``. As it may ask anything, every batch
-    reads all totals, which a board does not. Publishers get the whole answer.
+    The SQL finds the totals under the name ``ranking.table``, and the ranking's limits as the
+    parameters ``:size`` and ``:more_than``. As it may ask anything, every batch reads all totals,
+    which a board does not. Publishers get the whole answer.
+
+    SQL that cannot be analysed is refused at the start. If it fails on the data of a batch, the
+    error is logged, the last answer stays and counting goes on.
     """
     job = Job(lines.sparkSession, f"{ranking.key}_sql", options)
-    totals = count_by(ranking.in_lines(lines), ranking.key)
-    no_totals = empty_table(job.spark, totals.schema)
-    answer = job.snapshot_table("answer", query_counts({ranking.table: no_totals}, sql).schema)
+    totals = count_by(_COUNTED_FOR_SQL[ranking.table](lines), ranking.key)
+
+    def ask(counts: DataFrame) -> DataFrame:
+        limits = {"size": ranking.size, "more_than": ranking.more_than}
+        return query_counts({ranking.table: counts}, sql, limits)
+
+    answer = job.snapshot_table("answer", ask(empty_table(job.spark, totals.schema)).schema)
 
     def handle(current: DataFrame, batch_id: int) -> None:
-        with reused(current):
-            # All totals are computed first, so that state advances even if the SQL has a LIMIT.
-            current.count()
-            answer.replace(query_counts({ranking.table: current}, sql), batch_id)
+        answer.replace(ask(current), batch_id)
         for publish in publishers:
             publish(answer.read(), job.batch_time("count", batch_id))
 
-    job.run_batches("count", totals, handle, output_mode="complete")
+    job.run_batches("count", totals, handle, output_mode="complete", on_error="log")
     return job.returning(answer.read)
 
 
@@ -106,6 +118,35 @@ def start_feed_board(
     return job.returning(latest.read)
 
 
+def start_scored_board(
+    messages: DataFrame,
+    options: JobOptions,
+    subscription: Subscription,
+    score_text: Callable[[str], float | tuple[float, float]],
+    ranking: Ranking = HASHTAGS,
+    publishers: Sequence[Publisher] = (console_sink,),
+) -> Job:
+    """Keep the board of the subscribed posts that a caller's ``score_text`` rates below zero.
+
+    Those posts are appended to ``audit`` and lines that are no posts to ``rejects``. A post on
+    which the function raises counts for nothing and goes to ``failures`` with its error; the
+    result gives their number as ``failed_posts`` in every row. The board and the tables follow the
+    feed side by side, so the function should rate a text alike whenever it is asked.
+    """
+    job = Job(messages.sparkSession, f"scored_{ranking.key}_board", options)
+    scorer = function_scorer(score_text)
+    posts = filter_subscription(select_posts(classify_messages(messages)), subscription)
+    occurrences = ranking.in_posts(filter_negative(scorer(posts)))
+    with job.side_by_side():
+        latest = keep_board(job, occurrences, ranking, publishers)
+        failures = verdict_sink(job, messages, subscription, scorer)
+
+    def board_with_failures() -> DataFrame:
+        return latest.read().withColumn("failed_posts", failures.read().agg(F.count("*")).scalar())
+
+    return job.returning(board_with_failures)
+
+
 def start_subscription_boards(
     posts: DataFrame, options: JobOptions, subscriptions: DataFrame, ranking: Ranking = HASHTAGS
 ) -> Job:

@@ -4,7 +4,7 @@ All of them keep a ``rejects`` table with every line that is not a post, unchang
 reason, so each line ends up accounted for and none stops the job.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tagtide.operators.counting import split_lines
 from tagtide.operators.decoding import classify_messages, is_post, with_post_fields
 from tagtide.operators.distribution import spread
 from tagtide.operators.filters import Subscription, filter_subscription
-from tagtide.operators.sentiment import Scorer
+from tagtide.operators.sentiment import Scorer, filter_negative
 from tagtide.sources.feeds import HASHTAG_PORT
 from tagtide.storage.tables import AppendTable
 from tagtide.streaming.runner import BatchHandler, Job, JobOptions, reused
@@ -30,6 +30,9 @@ AUDIT = (
     "msg_id BIGINT, received_at TIMESTAMP, text STRING, polarity DOUBLE, subjectivity DOUBLE, "
     "scorer_error STRING"
 )
+FAILURES = (
+    "msg_id BIGINT, received_at TIMESTAMP, text STRING, scorer_error STRING, scorer_message STRING"
+)
 RELAYED_LINES = "msg_id BIGINT, line_no INT, port INT, received_at TIMESTAMP, line STRING"
 
 _SUBSCRIPTION_FIELDS = ("lang", "lon", "lat", "text")
@@ -37,13 +40,9 @@ _ALL_FIELDS = ("id", "ts", "user_id", *_SUBSCRIPTION_FIELDS)
 
 
 def _sort_lines(
-    rejects_path: str,
-    table: AppendTable,
-    prepare: Callable[[DataFrame], DataFrame],
-    fields: Sequence[str] = _SUBSCRIPTION_FIELDS,
+    rejects: AppendTable, store_posts: BatchHandler, fields: Sequence[str] = _SUBSCRIPTION_FIELDS
 ) -> BatchHandler:
-    """A handler that decodes each line once: posts are prepared for ``table``, others rejected."""
-    rejects = AppendTable(table.spark, rejects_path, REJECTS)
+    """A handler that decodes each line once: posts go to ``store_posts``, others are rejected."""
 
     def handle(messages: DataFrame, batch_id: int) -> None:
         lines = with_post_fields(classify_messages(spread(messages))).select(
@@ -56,7 +55,7 @@ def _sort_lines(
             *fields,
         )
         with reused(lines):
-            table.append(prepare(lines.where(is_post())), batch_id)
+            store_posts(lines.where(is_post()), batch_id)
             rejects.append(lines.where(~is_post()).withColumnRenamed("status", "reason"), batch_id)
 
     return handle
@@ -66,7 +65,7 @@ def start_ingest(messages: DataFrame, options: JobOptions) -> Job:
     """Land a stream of feed lines as a typed ``posts`` table."""
     job = Job(messages.sparkSession, "ingest", options)
     posts = job.append_table("posts", INGESTED_POSTS)
-    handler = _sort_lines(job.path_of("rejects"), posts, lambda rows: rows, _ALL_FIELDS)
+    handler = _sort_lines(job.append_table("rejects", REJECTS), posts.append, _ALL_FIELDS)
     job.run_batches("decode", messages, handler)
     return job.returning(posts.read)
 
@@ -74,7 +73,8 @@ def start_ingest(messages: DataFrame, options: JobOptions) -> Job:
 def ingest_batch(messages: DataFrame, output: str, load: int = 0) -> DataFrame:
     """``start_ingest`` for a batch of lines. Repeating a ``load`` number changes nothing."""
     posts = AppendTable(messages.sparkSession, f"{output}/posts", INGESTED_POSTS)
-    _sort_lines(f"{output}/rejects", posts, lambda rows: rows, _ALL_FIELDS)(messages, load)
+    rejects = AppendTable(messages.sparkSession, f"{output}/rejects", REJECTS)
+    _sort_lines(rejects, posts.append, _ALL_FIELDS)(messages, load)
     return posts.read()
 
 
@@ -85,10 +85,11 @@ def start_line_relay(
     job = Job(messages.sparkSession, "line_relay", options)
     lines = job.append_table("lines", RELAYED_LINES)
 
-    def to_lines(posts: DataFrame) -> DataFrame:
-        return split_lines(filter_subscription(posts, subscription)).withColumn("port", F.lit(port))
+    def relay(posts: DataFrame, batch_id: int) -> None:
+        subscribed = filter_subscription(posts, subscription)
+        lines.append(split_lines(subscribed).withColumn("port", F.lit(port)), batch_id)
 
-    job.run_batches("decode", messages, _sort_lines(job.path_of("rejects"), lines, to_lines))
+    job.run_batches("decode", messages, _sort_lines(job.append_table("rejects", REJECTS), relay))
     return job.returning(lines.read)
 
 
@@ -108,14 +109,33 @@ def audit_sink(
     """Start the step that appends every subscribed text, with its scores, to ``audit``."""
     audit = job.append_table("audit", AUDIT)
 
-    def accept(posts: DataFrame) -> DataFrame:
+    def record(posts: DataFrame, batch_id: int) -> None:
         scored = scorer(filter_subscription(posts, subscription)).to(audit.schema)
-        return scored if only_if is None else scored.where(only_if)
+        audit.append(scored if only_if is None else scored.where(only_if), batch_id)
 
-    job.run_batches("decode", messages, _sort_lines(job.path_of("rejects"), audit, accept))
+    job.run_batches("decode", messages, _sort_lines(job.append_table("rejects", REJECTS), record))
     return audit
 
 
+def verdict_sink(
+    job: Job, messages: DataFrame, subscription: Subscription, scorer: Scorer
+) -> AppendTable:
+    """Start the step that sorts the subscribed posts by what a ``function_scorer`` makes of them.
+
+    Negative posts are appended to ``audit``, and those that it fails on to the returned table
+    ``failures``.
+    """
+    audit, failures = job.append_table("audit", AUDIT), job.append_table("failures", FAILURES)
+
+    def record(posts: DataFrame, batch_id: int) -> None:
+        with reused(scorer(filter_subscription(posts, subscription))) as scored:
+            audit.append(filter_negative(scored), batch_id)
+            failures.append(scored.dropna(subset=["scorer_error"]), batch_id)
+
+    job.run_batches("decode", messages, _sort_lines(job.append_table("rejects", REJECTS), record))
+    return failures
+
+
 def start_negative_audit(
     messages: DataFrame, options: JobOptions, subscription: Subscription, scorer: Scorer
 ) -> Job:
