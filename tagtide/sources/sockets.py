@@ -6,6 +6,7 @@ resume from a checkpoint. This source connects again at the next trigger, and ca
 
 import logging
 import socket
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import suppress
@@ -23,23 +24,28 @@ _BYTES_PER_TASK = 4 << 20
 _TASKS_PER_BATCH = 16
 
 
-def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+def read_socket_lines(
+    spark: SparkSession, host: str, port: int, source: type["SocketLines"] | None = None
+) -> DataFrame:
     """The lines that a TCP endpoint sends, as ``(line_id, port, received_at, line)``.
 
-    A socket cannot be read twice, so lines in flight are lost when the job stops. Land the
-    lines as files wherever the counts must be exact.
+    Ids rise in the order of arrival. They follow the clock, so they go on rising after a restart.
+    To connect in another way, pass a subclass of ``SocketLines`` as ``source``.
+
+    A socket cannot be read twice, so lines in flight are lost when the job stops. Have the sender
+    land files wherever the counts must be exact.
     """
-    spark.dataSource.register(SocketLines)
-    lines = spark.readStream.load(format=SocketLines.name(), host=host, port=port)
-    line_id = F.lit(None).cast("bigint").alias("line_id")
-    return lines.select(line_id, F.lit(port).alias("port"), "received_at", "line")
+    source = source or SocketLines
+    spark.dataSource.register(source)
+    lines = spark.readStream.load(format=source.name(), host=host, port=port)
+    return lines.select("line_id", F.lit(port).alias("port"), "received_at", "line")
 
 
 class SocketLines(DataSource):
     """The data source behind ``read_socket_lines``."""
 
     def schema(self) -> str:
-        return "received_at TIMESTAMP, line STRING"
+        return "line_id BIGINT, received_at TIMESTAMP, line STRING"
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
         return _SocketReader(self)
@@ -66,6 +72,7 @@ class _SocketReader(DataSourceStreamReader):
         self._unfinished = bytearray()
         self._chunks: dict[int, InputPartition] = {}
         self._received = 0
+        self._free_id = 0
 
     def initialOffset(self) -> dict:
         return {"run": self._run, "chunks": 0}
@@ -73,21 +80,21 @@ class _SocketReader(DataSourceStreamReader):
     def latestOffset(self) -> dict:
         for _ in range(_TASKS_PER_BATCH):
             if lines := self._receive_lines():
-                self._chunks[self._received] = InputPartition((datetime.now(UTC), lines))
-                self._received += 1
+                self._hold(lines)
             if not lines or self._connection is None:
                 break
         return {"run": self._run, "chunks": self._received}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         numbers = range(self._own_chunks(start), self._own_chunks(end))
-        return [self._chunks[number] for number in numbers] or [InputPartition((None, b""))]
+        return [self._chunks[number] for number in numbers] or [InputPartition((0, None, b""))]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        received_at, data = partition.value
+        first_id, received_at, data = partition.value
         lines = pa.array([line.decode(errors="replace") for line in data.splitlines()], pa.string())
         times = pa.repeat(pa.scalar(received_at, pa.timestamp("us", "UTC")), len(lines))
-        yield pa.record_batch([times, lines], ["received_at", "line"])
+        ids = pa.array(range(first_id, first_id + len(lines)), pa.int64())
+        yield pa.record_batch([ids, times, lines], ["line_id", "received_at", "line"])
 
     def commit(self, end: dict) -> None:
         self._chunks = {n: chunk for n, chunk in self._chunks.items() if n >= self._own_chunks(end)}
@@ -97,6 +104,13 @@ class _SocketReader(DataSourceStreamReader):
             self._connection.close()
             self._connection = None
 
+    def _hold(self, lines: bytes) -> None:
+        """Keep a chunk and set ids aside for it: it has no more lines than bytes."""
+        first_id = max(self._free_id, time.time_ns())
+        self._free_id = first_id + len(lines)
+        self._chunks[self._received] = InputPartition((first_id, datetime.now(UTC), lines))
+        self._received += 1
+
     def _own_chunks(self, offset: dict) -> int:
         return offset["chunks"] if offset["run"] == self._run else 0
 
