@@ -31,7 +31,9 @@ from tagtide.sources import feeds, sockets
 from tagtide.sources.tables import read_table
 from tagtide.storage.workspace import scratch_scope
 from tagtide.streaming import (
+    backfill,
     boards,
+    capture,
     dashboards,
     deletions,
     feed,
@@ -140,11 +142,45 @@ def _feed_board(spark: SparkSession, args: Namespace) -> Job:
     )
 
 
+def _scored_board(spark: SparkSession, args: Namespace) -> Job:
+    """keep a live board of the hashtags in posts that your own function rates as negative"""
+    return boards.start_scored_board(
+        _stream(spark, args, "feed_messages"),
+        _options(args),
+        _subscription(args, PRESETS["english"]),
+        pkgutil.resolve_name(_required(args, "scorer")),
+        _ranking(args, HASHTAGS),
+        _publishers(args),
+    )
+
+
+def _backfill_board(spark: SparkSession, args: Namespace) -> Job:
+    """count an archive's hashtags, then follow the raw feed without counting a post twice"""
+    return backfill.start_backfilled_board(
+        _stream(spark, args, "feed_messages", in_order=True),
+        _options(args),
+        _posts(spark, args.archive),
+        _ranking(args, HASHTAGS),
+        _publishers(args),
+    )
+
+
+def _socket_lines(spark: SparkSession, address: str) -> DataFrame:
+    endpoint = urlsplit(address)
+    if endpoint.scheme != "tcp" or not (endpoint.hostname and endpoint.port):
+        raise SystemExit(f"{address} is not of the form tcp://HOST:PORT")
+    return sockets.read_socket_lines(spark, endpoint.hostname, endpoint.port)
+
+
+def _capture(spark: SparkSession, args: Namespace) -> Job:
+    """land the lines of --input tcp://HOST:PORT, for the counting jobs to replay"""
+    return capture.start_line_capture(_socket_lines(spark, args.input), _options(args))
+
+
 def _line_board(spark: SparkSession, args: Namespace) -> Job:
     """keep a live board from relayed lines, landed as files or read from tcp://HOST:PORT"""
-    source = urlsplit(args.input)
-    if source.scheme == "tcp":
-        lines = sockets.read_socket_lines(spark, source.hostname, source.port)
+    if urlsplit(args.input).scheme == "tcp":
+        lines = _socket_lines(spark, args.input)
     else:
         lines = _stream(spark, args, "relay_lines")
     ranking = _ranking(args, _RANKINGS[args.board])
@@ -315,6 +351,10 @@ def build_parser() -> ArgumentParser:
     from_feed = (*streaming, "subscription")
     feed_board = command("feed-board", _feed_board, *from_feed, "scoring", "publishing")
     feed_board.add_argument("board", choices=STANDARD_BOARDS)
+    command("scored-board", _scored_board, *from_feed, "scoring", "publishing")
+    backfill_board = command("backfill-board", _backfill_board, *streaming, "publishing")
+    backfill_board.add_argument("--archive", required=True, help="table of posts to start from")
+    command("capture", _capture, "paths", "pacing")
     line_board = command("line-board", _line_board, *streaming, "publishing")
     line_board.add_argument("board", choices=_RANKINGS)
     line_board.add_argument("--sql", help="show this query of hashtags or tweet instead of a board")

@@ -11,6 +11,7 @@ from tagtide.plans import (
     dashboards,
     feed,
     learning,
+    live,
     sentiment,
     sketches,
     steps,
@@ -28,6 +29,7 @@ _GROUPS = (
     dashboards,
     feed,
     learning,
+    live,
     sentiment,
     sketches,
     steps,

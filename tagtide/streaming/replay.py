@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import floor_div
@@ -14,17 +14,24 @@ from tagtide.streaming.runner import Job, JobOptions
 _BATCH_ROWS_PER_CORE = 2_000_000
 
 
-class _Tape:
-    """A table cut into equally long periods of ``received_at``, which land one at a time."""
+class Tape:
+    """A table cut into equally long periods of ``received_at``, which land one at a time.
 
-    def __init__(self, table: DataFrame, batch_rows: int):
+    There are two periods, or as many as give each about ``batch_rows`` rows. A row on the border
+    between two belongs to the later one.
+    """
+
+    def __init__(self, table: DataFrame, batch_rows: int | None = None):
         spark = table.sparkSession
         arrival = F.unix_micros("received_at")
         first, last, rows = table.agg(
             F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival)), F.count("*")
         ).first()
-        self.periods = range(max(2, rows // batch_rows))
-        period = floor_div(arrival - first, (last - first) // len(self.periods) + 1)
+        self.periods = range(max(2, rows // batch_rows) if batch_rows else 2)
+        length = -((first - last) // len(self.periods))
+        period = F.lit(self.periods[-1])
+        if length:
+            period = F.least(floor_div(arrival - first, length), period)
         self.landing = AppendTable(spark, work_folder(spark, "replay"), table.schema)
         self._staged = self.landing.folder.stage(table.withColumn("period", period), ["period"])
 
@@ -37,6 +44,11 @@ class _Tape:
             self.landing.append(self.landing.read_pieces([]), period)
 
 
+def replay_options(spark: SparkSession) -> JobOptions:
+    """Options for a job in fresh folders that takes each period of a tape as soon as it lands."""
+    return replace(JobOptions.one_off(spark), interval="0 seconds", mode="live")
+
+
 def replay(
     table: DataFrame,
     start: Callable[[DataFrame, JobOptions], Job],
@@ -50,8 +62,8 @@ def replay(
     is stopped after half of the batches and resumed from its checkpoint.
     """
     spark = table.sparkSession
-    tape = _Tape(table, batch_rows or spark.sparkContext.defaultParallelism * _BATCH_ROWS_PER_CORE)
-    options = replace(JobOptions.one_off(spark), interval="0 seconds", mode="live")
+    tape = Tape(table, batch_rows or spark.sparkContext.defaultParallelism * _BATCH_ROWS_PER_CORE)
+    options = replay_options(spark)
     half = len(tape.periods) // 2
     for run in [tape.periods[:half], tape.periods[half:]] if restart_halfway else [tape.periods]:
         job = start(tape.landing.stream(split_backlog=False), options)

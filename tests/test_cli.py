@@ -7,8 +7,11 @@ import pytest
 
 from tagtide import cli
 from tagtide.sources import sockets
+from tagtide.sources.feeds import read_lines
 from tagtide.sources.tables import table_path
-from tagtide.streaming.runner import Job
+from tagtide.streaming.boards import start_line_board
+from tagtide.streaming.runner import Job, JobOptions
+from tests.building import START, write_tables
 from tests.comparing import rows
 
 
@@ -89,7 +92,29 @@ def test_the_audit_names_the_posts_that_a_scorer_fails_on(run, tmp_path):
     assert rows(audited) == [("-1", -1.0, None), ("word", None, "ValueError")]
 
 
-def test_a_socket_board_reconnects_and_keeps_its_totals_over_a_restart(run, monkeypatch):
+def test_a_board_by_a_callers_scorer_with_its_failures(run, tmp_path):
+    feed = tmp_path / "feed.jsonl"
+    feed.write_text("\n".join(f'{{"lang":"en","text":"{"😡 #jam " * n}"}}' for n in (1, 50)))
+    scorer = ["--scorer", "tagtide.plans.live:emoji_balance"]
+    read = run("scored-board", "--input", feed, "--format", "text", *scorer, streaming=True)
+    assert rows(read("board").drop("version")) == [("#jam", 1)]
+    assert rows(read("failures").select("scorer_error")) == [("ValueError",)]
+
+
+def test_a_board_that_starts_from_the_archive(run, tmp_path, capsys):
+    tables = write_tables(tmp_path, {"posts": [{"id": 1, "received_at": START, "text": "#old"}]})
+    feed = tmp_path / "feed.jsonl"
+    feed.write_text('{"id":1,"text":"#old"}\n{"id":2,"text":"#old #new"}\n{"id":2,"text":"#again"}')
+    source = ["--input", feed, "--format", "text", "--archive", table_path(tables, "posts")]
+    run("backfill-board", *source, streaming=True)
+    run("chart", "hashtags")
+    assert capsys.readouterr().out.endswith('{"sLabel":["#old","#new"],"sData":[2,1]}\n')
+
+
+@pytest.fixture
+def run_on_socket(run, monkeypatch):
+    """Run a live command on a scripted endpoint until ``is_done(result)``."""
+
     class Scripted(sockets.SocketLines):
         """Stands in for an endpoint that hangs up, is away, and is back. It opens no port."""
 
@@ -105,22 +130,41 @@ def test_a_socket_board_reconnects_and_keeps_its_totals_over_a_restart(run, monk
                 theirs.sendall(sent)
             return ours
 
-    def wait(job, interruption):
-        deadline = time.monotonic() + 120
-        try:
-            while rows(job.result()) != expected:
-                assert time.monotonic() < deadline and job.queries[0].exception() is None
-                time.sleep(0.2)
-        finally:
-            job.stop()
+    def run_until(is_done, *command):
+        def wait(job, interruption):
+            deadline = time.monotonic() + 120
+            try:
+                while not is_done(job.result()):
+                    assert time.monotonic() < deadline and job.queries[0].exception() is None
+                    time.sleep(0.2)
+            finally:
+                job.stop()
+
+        monkeypatch.setattr(Job, "wait", wait)
+        source = ["--input", "tcp://relay.example:9009", "--interval", "200 milliseconds"]
+        return run(*command, *source, streaming=True, mode="live")
 
     monkeypatch.setattr(sockets, "SocketLines", Scripted)
-    monkeypatch.setattr(Job, "wait", wait)
     monkeypatch.setattr(cli.signal, "signal", lambda *_: None)
-    source = ["--input", "tcp://relay.example:9009", "--interval", "200 milliseconds"]
-    for runs in (1, 2):
-        expected = [("#a", 3 * runs), ("#é", runs)]
-        run("line-board", "hashtags", *source, streaming=True, mode="live")
+    return run_until
+
+
+def test_a_socket_board_reconnects_and_keeps_its_totals_over_a_restart(run_on_socket):
+    run_on_socket(lambda board: rows(board) == [("#a", 3), ("#é", 1)], "line-board", "hashtags")
+    run_on_socket(lambda board: rows(board) == [("#a", 6), ("#é", 2)], "line-board", "hashtags")
+
+
+def test_captured_lines_keep_their_order_over_a_restart_and_can_be_counted(
+    spark, run_on_socket, tmp_path
+):
+    run_on_socket(lambda lines: lines.count() == 3, "capture")
+    read = run_on_socket(lambda lines: lines.count() == 6, "capture")
+    ids, times, ports, lines = zip(*rows(read("lines")["line_id", "received_at", "port", "line"]))
+    assert lines == ("#a #é", "#a", "#a") * 2
+    assert len(set(ids)) == 6 and list(times) == sorted(times) and set(ports) == {9009}
+    replayed = read_lines(spark, str(tmp_path / "output" / "lines"))
+    board = start_line_board(replayed, JobOptions.one_off(spark)).result()
+    assert rows(board) == [("#a", 6), ("#é", 2)]
 
 
 def test_inspecting_a_job_prints_its_result_and_runs_nothing(run, tmp_path, capsys):

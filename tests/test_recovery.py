@@ -16,15 +16,18 @@ from tagtide.plans import (
     copies_sql,
     dashboards_sql,
     feed_sql,
+    live_sql,
     sentiment_sql,
     subscriptions_sql,
     totals_sql,
     trends_sql,
 )
 from tagtide.plans.inputs import read_lexicon
+from tagtide.plans.live import emoji_balance
 from tagtide.sources.feeds import HASHTAG_PORT, REPEATS_PORT
 from tagtide.sources.tables import read_table
 from tagtide.streaming import (
+    backfill,
     boards,
     dashboards,
     deletions,
@@ -109,6 +112,17 @@ def test_feed_board(check):
     check(start, "feed_messages", boards_sql.LANGUAGE_HASHTAGS)
 
 
+def test_scored_board(check):
+    english = PRESETS["english"]
+    start = partial(boards.start_scored_board, subscription=english, score_text=emoji_balance)
+    check(start, "feed_messages", live_sql.PLUGIN_NEGATIVE_BOARD)
+
+
+def test_backfilled_board(check, spark, odd_dir):
+    start = partial(backfill.start_backfilled_board, archive=read_table(spark, odd_dir, "posts"))
+    check(start, "feed_messages", live_sql.BACKFILL_THEN_FOLLOW, ["received_at", "msg_id"])
+
+
 def test_repeated_line_board(check):
     start = partial(boards.start_line_board, ranking=REPEATED_LINES)
     check(start, "relay_lines", boards_sql.RELAY_REPEATED_BOARD, port=REPEATS_PORT)
