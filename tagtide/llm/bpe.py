@@ -31,6 +31,20 @@ from tagtide.llm.corpus import decodable
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
+# The code points of the letters and numbers that came after Unicode 16. ``regex`` knows them, but
+# tiktoken takes them for symbols, and so must the split here to give the same ids.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEW_CHARACTER = "[{}]".format(
+    regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _AFTER_UNICODE_16)
+)
+
 _MAX_VOCABULARY_BYTES = 32 << 20
 _BLOCK_BYTES = 1 << 20
 _REMEMBERED_PAIRS = 1 << 20
@@ -184,12 +198,19 @@ class _Codec:
                 yield self._encode(texts[part])
 
     def _encode(self, texts: pa.Array) -> pa.Array:
-        ids_of, split = self._pieces.__getitem__, self._pattern.findall
-        pieces = (split(text, concurrent=False) for text in texts.to_pylist())
+        ids_of = self._pieces.__getitem__
+        has_new_characters = pc.match_substring_regex(texts, _NEW_CHARACTER).to_pylist()
+        pieces = map(self._split, texts.to_pylist(), has_new_characters)
         packed = [b"".join(map(ids_of, of_text)) for of_text in pieces]
         offsets = list(accumulate((len(ids) // 4 for ids in packed), initial=0))
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
+    def _split(self, text: str, has_new_characters: bool) -> list[str]:
+        if not has_new_characters:
+            return self._pattern.findall(text, concurrent=False)
+        as_symbols = regex.sub(_NEW_CHARACTER, "\N{REPLACEMENT CHARACTER}", text)
+        return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(as_symbols)]
+
     def decode(self, lists: pa.Array) -> pa.Array:
         tokens = self._tokens.take(pc.index_in(lists.flatten(), self._ids))
         offsets = pc.subtract(lists.offsets, lists.offsets[0])

@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import sys
+import unicodedata
 from array import array
 
 import pytest
@@ -71,6 +73,17 @@ def test_whole_tables_make_the_round_trip(spark, request, encoders, tables):
     assert sorted(found, key=str) == sorted(map(expected, read_rows(folder, "documents")), key=str)
 
 
+def test_letters_and_numbers_of_recent_unicode_versions(spark, encoders):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    recent = [character for character in known if unicodedata.category(character) == "Cn"]
+    # An apostrophe goes with a symbol before it, but starts a new piece after a letter or number.
+    texts = [" ".join(f"{character}'s" for character in recent[n::50]) for n in range(50)]
+    table = spark.createDataFrame(enumerate(["it's plain", *texts]), "n int, text string")
+    ids = Tokenizer(spark, read_ranks()).encode("text")
+    for _, text, found in rows(table.coalesce(1).select("n", "text", ids)):
+        assert found == encoders[1](text)
+
+
 def test_unknown_and_missing_ids_decode_to_null(spark):
     tokenizer = Tokenizer(spark, {bytes([byte]): byte for byte in range(256)})
     lists = [(0, [104, 105]), (1, None), (2, []), (3, [104, 999]), (4, [None]), (5, [255])]
