@@ -3,9 +3,9 @@
 It follows Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005),
 in the logistic form of its successors:
 
-1. Four predictors look up how often each bit was 0 and 1 in a hashed context: the last byte,
-   the last four, the word so far, and a word's start together with the word before it. Spark sums
-   these counts over the whole training corpus.
+1. Four predictors look up how often each bit was 0 and 1 in a context: the last byte, the last
+   four, the word so far, and a word's start together with the word before it. Spark sums these
+   counts over the whole training corpus, into a table in which every context has its own.
 2. A mixer adds the predictors' log odds with one of eight weight sets, gated by the bit's place
    in its byte.
 3. An adaptive map refines the mixed odds by how far such confidence has lately been borne out.
@@ -18,25 +18,25 @@ The model reads a text's words with A-Z lower-cased, one space between them, and
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.llm import context_counts
 from tagtide.llm.batches import once_per_worker
-from tagtide.llm.corpus import utf8_bytes
+from tagtide.llm.context_counts import ODDS_SCALE, CommonEvents, ask, count_events, read_answers
+from tagtide.llm.corpus import keyed, utf8_bytes
 from tagtide.llm.hashing import BASE, SECOND_BASE
+from tagtide.storage.workspace import materialize
 
 # The predictors' first weights: last byte, last four, word so far, word pair.
 _FIRST_WEIGHTS = np.array([0.15, 0.3, 0.4, 0.15], np.float32)
 _WEIGHT_RATE, _GAIN_RATE = 0.007, 0.001
 _CONFIDENCE_LEVELS = 8
-_PSEUDO_COUNT = 0.4
-# Log odds are stored as signed bytes, in steps of one twelfth.
-_ODDS_SCALE = 12
 
 _WORD_START = 2
 _BITS_BEFORE_WORD = np.array([64, 56, 48, 40, 32, 24, 16, 8, 0], np.uint64)
@@ -45,65 +45,99 @@ _STEP = 64
 _SEGMENT_BYTES = 8 << 10
 _BLOCK_BYTES = 1 << 18
 
-# A slot has a cell for each value of a half byte. A context owns one slot for the first half of
-# the next byte and, after it, sixteen for the second half.
-_CELLS = 16
-_SLOTS_PER_CONTEXT = 17
-_SHARD_CELLS = 1 << 16
 _SLOT_BITS = range(12, 25)
-_TASKS_PER_PARTIAL_SUM = 512
-# A task hands in its 32-bit counts before they can overflow.
-_BLOCKS_PER_HAND_IN = 1024
+# Bytes of text for which the counts get one more shard, and that are scored together.
+_SHARD_BYTES, _CHUNK_BYTES = 8 << 20, 2 << 20
+_LEAST_SHARDS = 256
+_CHUNKS_PER_TASK = 8
+
+_SCORES = (
+    "key struct<id: long not null, tag: long not null>, doc_id long, "
+    "n_bytes long, bits double, bits_per_byte double, log10_probability double"
+)
 
 
 class MixingModel:
-    """The predictors' log odds. Make one with ``train_mixing_model``."""
+    """The predictors' counts. Make one with ``train_mixing_model``."""
 
-    def __init__(self, spark: SparkSession, shards: dict[int, bytes], n_cells: int):
-        self._log_odds = once_per_worker(spark, shards, partial(_unpacked_table, n_cells=n_cells))
+    def __init__(self, counts: DataFrame, n_shards: int, place_bits: int):
+        self._counts, self._n_shards = counts, n_shards
+        self._common = once_per_worker(
+            counts.sparkSession,
+            context_counts.commonest(counts, n_shards, place_bits),
+            partial(CommonEvents, place_bits=place_bits),
+        )
 
-    def score(self, text: Column | str) -> Column:
-        """``struct(n_bytes, bits, bits_per_byte, log10_probability)`` of a whole text.
+    def score(self, docs: DataFrame) -> DataFrame:
+        """``(key, doc_id, n_bytes, bits, bits_per_byte, log10_probability)`` of whole texts.
 
-        It works row by row, so ids, repeated rows and other columns play no part. A null or blank
-        text is the closing newline alone.
+        The result is stored. ``key`` is that of ``keyed``, so repeated rows give their score once.
+        A score depends on the text alone. A null or blank text is the closing newline alone.
         """
-        log_odds = self._log_odds
+        common, n_shards = self._common, self._n_shards
+
+        def ask_for_rare(chunk: pa.Table) -> pa.Table:
+            events = (each for block in _blocks(chunk["text"]) for each in block.text_events())
+            rare = (each[common().look_up(each)[1]] for each in events)
+            return pa.table(ask(chunk["chunk"][0], rare, n_shards))
+
+        def code_lengths(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+            rare, rare_odds = read_answers(answers)
 
-        @F.arrow_udf("n_bytes long, bits double, bits_per_byte double, log10_probability double")
-        def code_length(texts: pa.Array) -> pa.Array:
-            n_bytes, bits = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-            for block in _blocks(texts):
+            def log_odds(events: np.ndarray) -> np.ndarray:
+                odds, missing = common().look_up(events)
+                odds[missing] = rare_odds[rare.searchsorted(events[missing])]
+                return odds
+
+            n_bytes, bits = np.zeros(len(chunk), np.int64), np.zeros(len(chunk))
+            for block in _blocks(chunk["text"]):
                 np.add.at(n_bytes, block.owners, block.lengths)
-                np.add.at(bits, block.owners, _mix(block, log_odds()))
-            return pa.StructArray.from_arrays(
-                [n_bytes, bits, bits / n_bytes, -bits * math.log10(2)],
-                ["n_bytes", "bits", "bits_per_byte", "log10_probability"],
+                np.add.at(bits, block.owners, _mix(block, log_odds))
+            lengths = [n_bytes, bits, bits / n_bytes, -bits * math.log10(2)]
+            return pa.table(
+                [chunk["key"], chunk["doc_id"], *lengths],
+                ["key", "doc_id", "n_bytes", "bits", "bits_per_byte", "log10_probability"],
             )
 
-        return code_length(utf8_bytes(text))
+        chunks = _chunked(docs).groupBy("chunk")
+        questions = chunks.applyInArrow(ask_for_rare, context_counts.QUESTIONS)
+        answers = context_counts.answer(questions, self._counts).groupBy("chunk")
+        return materialize(chunks.cogroup(answers).applyInArrow(code_lengths, _SCORES))
 
 
 def train_mixing_model(docs: DataFrame, slot_bits: int = 20) -> MixingModel:
-    """Count every bit of every row's ``text`` in its contexts; a repeated row counts again.
+    """Count every byte of every row's ``text`` in its contexts; a repeated row counts again.
 
-    Contexts are hashed into ``2 ** slot_bits`` slots of 64 bytes, which bounds what is broadcast,
-    compressed, whatever the corpus. With no rows to learn from, every byte costs eight bits.
+    The counts are a stored table, which lasts as long as the enclosing ``scratch_scope``. The
+    commonest are also broadcast, in ``2 ** slot_bits`` slots of 64 bytes; that number changes the
+    cost but not the scores. With no rows to learn from, every byte costs eight bits.
     """
     if slot_bits not in _SLOT_BITS:
         raise ValueError(f"slot_bits must be from {_SLOT_BITS[0]} to {_SLOT_BITS[-1]}")
-    n_cells = _CELLS << slot_bits
+    n_shards = max(_LEAST_SHARDS, _text_bytes(docs) // _SHARD_BYTES)
+
+    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = _blocks(text for batch in batches for text in batch["text"])
+        return count_events((np.concatenate([*block.text_events()]) for block in blocks), n_shards)
+
     texts = docs.select(utf8_bytes("text").alias("text"))
-    schema = "shard int, width int, counts binary"
-    shards = (
-        texts.mapInArrow(partial(_count_in_task, n_cells=n_cells), schema)
-        .withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_PARTIAL_SUM))
-        .groupBy("shard", "tasks")
-        .applyInArrow(_partial_sum, schema)
-        .groupBy("shard")
-        .applyInArrow(_shard_log_odds, "shard int, log_odds binary")
-    )
-    return MixingModel(docs.sparkSession, dict(shards.collect()), n_cells)
+    counts = context_counts.sum_counts(texts.mapInArrow(count_in_task, context_counts.COUNTS))
+    # A slot has room for four events with their log odds.
+    return MixingModel(materialize(counts), n_shards, slot_bits + 2)
+
+
+def _text_bytes(docs: DataFrame) -> int:
+    """The size of all texts, each with the row that leads up to it."""
+    return docs.agg(F.sum(F.length(utf8_bytes("text")) + _STEP)).first()[0] or 0
+
+
+def _chunked(docs: DataFrame) -> DataFrame:
+    """``(chunk, key, doc_id, text)`` of the distinct documents, dealt by their key."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, -(-_text_bytes(docs) // (_CHUNK_BYTES * _CHUNKS_PER_TASK)))
+    chunk = F.pmod(F.xxhash64("key"), F.lit(n_tasks * _CHUNKS_PER_TASK)).alias("chunk")
+    rows = keyed(docs).select(chunk, "key", "doc_id", utf8_bytes("text").alias("text"))
+    return rows.repartition(n_tasks, "chunk").dropDuplicates(["chunk", "key"])
 
 
 class _Block:
@@ -126,10 +160,10 @@ class _Block:
         self.is_text = np.arange(_STEP) < filled[:, None]
 
     def _contexts(self, codes: np.ndarray) -> Iterator[np.ndarray]:
-        """For each predictor, the context of every byte as 32 bits."""
+        """For each predictor, the context of every byte as 64 bits."""
         last_eight = np.ndarray(len(codes), "<u8", self._data, strides=(1,)).copy()
-        last_four = (last_eight >> np.uint64(32)).astype(np.uint32)
-        yield last_four >> 24
+        last_four = last_eight >> np.uint64(32)
+        yield last_four >> np.uint64(24)
         yield last_four
         starts_word = np.roll(codes == ord(" "), 1)
         starts_word[(self.first_rows - 1) * _STEP] = True
@@ -139,26 +173,23 @@ class _Block:
         so_far = np.arange(len(codes)) - starts.take(word_of)
         last_eight >>= _BITS_BEFORE_WORD.take(so_far, mode="clip")
         last_eight *= np.uint64(BASE)
-        word = (last_eight >> np.uint64(32)).astype(np.uint32) + so_far.astype(np.uint32)
+        word = (last_eight ^ last_eight >> np.uint64(32)) + so_far.astype(np.uint64)
         yield word
         # The word before tells most about how a word starts. Further on, three bytes tell more.
-        pair = word + (word[starts - 1] * np.uint32(SECOND_BASE % 2**32)).take(word_of)
-        is_start = so_far < _WORD_START
-        yield pair * is_start + (last_four >> 8) * ~is_start
+        before = (word[starts - 1] + np.uint64(1)) * np.uint64(SECOND_BASE)
+        yield np.where(so_far < _WORD_START, word + before.take(word_of), last_four >> np.uint64(8))
 
-    def cells(self, n_cells: int) -> Iterator[np.ndarray]:
-        """For each predictor and half byte, the table cell that every byte falls into."""
+    def text_events(self) -> Iterator[np.ndarray]:
+        """For each predictor, every byte of text behind the hash of its context."""
         codes = np.frombuffer(self._data, np.uint8, offset=8)
-        halves = (codes >> np.uint32(4), codes + np.uint32(_CELLS))
-        n_slots = n_cells // _CELLS
+        is_text = self.is_text.ravel()
+        text = codes[is_text]
         for number, context in enumerate(self._contexts(codes), 1):
-            slots = context + number
-            slots *= pow(BASE, number, 2**32)
-            slots >>= 33 - n_slots.bit_length()
-            firsts = np.minimum(slots, n_slots - _SLOTS_PER_CONTEXT, out=slots)
-            firsts *= _CELLS
-            for half in halves:
-                yield firsts + half
+            events = context[is_text]
+            events += np.uint64(number)
+            events *= np.uint64(pow(BASE, number, 2**64))
+            events.view(np.uint8)[::8] = text
+            yield events
 
 
 def _blocks(texts: Iterable[pa.Scalar]) -> Iterator[_Block]:
@@ -176,81 +207,19 @@ def _blocks(texts: Iterable[pa.Scalar]) -> Iterator[_Block]:
         yield _Block(segments)
 
 
-def _count_in_task(batches: Iterator[pa.RecordBatch], n_cells: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(n_cells, np.uint32)
-
-    def hand_in() -> Iterator[pa.RecordBatch]:
-        for shard, part in enumerate(counts.reshape(-1, _SHARD_CELLS)):
-            if part.any():
-                yield _packed(shard, part)
-                part[:] = 0
-
-    texts = (text for batch in batches for text in batch["text"])
-    for number, block in enumerate(_blocks(texts), 1):
-        ones = block.is_text.ravel().astype(np.uint32)
-        for cells in block.cells(n_cells):
-            np.add.at(counts, cells, ones)
-        if number % _BLOCKS_PER_HAND_IN == 0:
-            yield from hand_in()
-    yield from hand_in()
-
-
-def _packed(shard: int, counts: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array([number], pa.int32()) for number in (shard, counts.itemsize)]
-    compressed = pa.compress(counts.tobytes(), "zstd", asbytes=True)
-    return pa.record_batch([*columns, pa.array([compressed])], ["shard", "width", "counts"])
-
-
-def _summed(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    total = np.zeros(_SHARD_CELLS, np.uint64)
-    for batch in batches:
-        for width, counts in zip(batch["width"].to_pylist(), batch["counts"]):
-            unpacked = pa.decompress(counts.as_buffer(), width * _SHARD_CELLS, "zstd")
-            total += np.frombuffer(unpacked, f"u{width}")
-    return total
-
-
-def _partial_sum(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    yield _packed(key[0].as_py(), _summed(batches))
-
-
-def _shard_log_odds(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Give every cell the log odds of its own four bits, each given the bits before it."""
-    counts = _summed(batches).astype(np.float64)
-    log_odds = np.empty((_SHARD_CELLS, 4), np.int8)
-    for bit, cells_below in enumerate((8, 4, 2, 1)):
-        sides = np.log(counts.reshape(-1, 2, cells_below).sum(axis=2) + _PSEUDO_COUNT)
-        steps = np.clip(np.rint((sides - sides[:, ::-1]) * _ODDS_SCALE), -127, 127)
-        log_odds[:, bit] = np.repeat(steps.ravel(), cells_below)
-    compressed = pa.compress(log_odds.tobytes(), "zstd", asbytes=True)
-    yield pa.record_batch([pa.repeat(key[0], 1), [compressed]], ["shard", "log_odds"])
-
-
-def _unpacked_table(shards: dict[int, bytes], n_cells: int) -> np.ndarray:
-    """Every cell's four log odds as one integer. A shard without counts has even odds."""
-    table = np.zeros((n_cells // _SHARD_CELLS, _SHARD_CELLS), np.uint32)
-    for shard, compressed in shards.items():
-        table[shard] = np.frombuffer(pa.decompress(compressed, 4 * _SHARD_CELLS, "zstd"), np.uint32)
-    return table.ravel()
-
-
-def _mix(block: _Block, log_odds: np.ndarray) -> np.ndarray:
+def _mix(block: _Block, log_odds: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The bits that each segment costs. All segments advance together, one row at a time.
 
     Odds are those of the bit that really came, so a mixed value above 0 is a right guess.
     """
     n_segments, n_predictors = len(block.owners), len(_FIRST_WEIGHTS)
     predicted = np.empty((len(block.is_text), 2, n_predictors, _STEP), np.uint32)
-    for number, cells in enumerate(block.cells(len(log_odds))):
-        # Arrow gathers from a large table twice as fast as NumPy does.
-        gathered = pa.array(log_odds).take(cells).to_numpy()
-        predicted[:, number % 2, number // 2] = gathered.reshape(-1, _STEP)
+    odds = np.zeros(block.is_text.size, np.uint64)
+    for number, events in enumerate(block.text_events()):
+        odds[block.is_text.ravel()] = log_odds(events)
+        predicted[:, :, number] = odds.view(np.uint32).reshape(-1, _STEP, 2).swapaxes(1, 2)
 
-    weights = np.tile(_FIRST_WEIGHTS / _ODDS_SCALE, (n_segments, 8, 1, 1))
+    weights = np.tile(_FIRST_WEIGHTS / ODDS_SCALE, (n_segments, 8, 1, 1))
     gains = np.ones(n_segments * _CONFIDENCE_LEVELS, np.float32)
     first_gains = np.arange(0, len(gains), _CONFIDENCE_LEVELS).reshape(-1, 1, 1, 1)
     nats = np.zeros(n_segments)
@@ -268,6 +237,6 @@ def _mix(block: _Block, log_odds: np.ndarray) -> np.ndarray:
         losses = np.log(one_in).sum(axis=(1, 2))
         nats[:active] += (losses * block.is_text[rows]).sum(axis=1)
         errors = odds_against / one_in
-        weights[:active] += _WEIGHT_RATE / _ODDS_SCALE**2 * (errors @ inputs.swapaxes(2, 3))
+        weights[:active] += _WEIGHT_RATE / ODDS_SCALE**2 * (errors @ inputs.swapaxes(2, 3))
         np.add.at(gains, levels.ravel(), (_GAIN_RATE * errors * mixed).ravel())
     return nats / math.log(2)

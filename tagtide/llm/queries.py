@@ -11,7 +11,7 @@ from tagtide.llm.batches import prefer_small_batches
 from tagtide.llm.bpe import Tokenizer, read_ranks
 from tagtide.llm.chat import format_transcripts, thread_messages
 from tagtide.llm.context_mixing import train_mixing_model
-from tagtide.llm.corpus import read_corpus_table
+from tagtide.llm.corpus import keyed, read_corpus_table
 from tagtide.llm.decontamination import report_contamination
 from tagtide.llm.exact_dedup import find_exact_copies
 from tagtide.llm.language_id import train_language_model
@@ -31,16 +31,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = _documents(spark, data_dir).select("doc_id", _held_out(7), "text")
     training = docs.where(~F.col("held_out"))
-    mixed = docs.withColumn("mixed", train_mixing_model(training).score("text"))
-    return score_tokens(mixed, count_tokens(training)).select(
+    mixed = train_mixing_model(training).score(docs).drop("doc_id")
+    by_tokens = score_tokens(keyed(docs).select("key", "row.*"), count_tokens(training))
+    return by_tokens.join(mixed, "key").select(
         "doc_id",
         "held_out",
         "n_tokens",
         "n_known",
         "train_tokens",
         "base_score",
-        F.col("mixed.log10_probability").alias("score"),
-        "mixed.bits_per_byte",
+        F.col("log10_probability").alias("score"),
+        "bits_per_byte",
     )
 
 

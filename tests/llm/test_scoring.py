@@ -2,11 +2,13 @@
 
 import math
 import random
+import string
+from functools import partial
 
 import numpy as np
 import pytest
 
-from tagtide.llm import context_mixing, queries
+from tagtide.llm import context_counts, context_mixing, queries
 from tagtide.llm.context_mixing import train_mixing_model
 from tagtide.llm.unigram import count_tokens, score_tokens
 from tests.building import read_rows
@@ -15,7 +17,7 @@ from tests.llm.corpora import docs_of
 
 
 def _bits_per_byte(spark, model, texts, parts=1):
-    scored = docs_of(spark, texts, parts).select("doc_id", model.score("text")["bits_per_byte"])
+    scored = model.score(docs_of(spark, texts, parts)).select("doc_id", "bits_per_byte")
     return [bits for _, bits in rows(scored)]
 
 
@@ -42,7 +44,10 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(model, texts):
     lead = b" " * context_mixing._STEP + texts[175].encode()[:300]
     segments = [(256, lead), *((byte, lead + bytes([byte])) for byte in range(256))]
     block = context_mixing._Block(segments)
-    bits = dict(zip(block.owners, context_mixing._mix(block, model._log_odds())))
+    shards = context_counts._counts_in(model._counts.toArrow().to_batches())
+    events, counts = context_counts._summed(list(shards))
+    log_odds = partial(context_counts._log_odds, events=events, counts=counts)
+    bits = dict(zip(block.owners, context_mixing._mix(block, log_odds)))
     assert sum(2 ** (bits[256] - bits[byte]) for byte in range(256)) == pytest.approx(1, abs=1e-4)
 
 
@@ -65,17 +70,35 @@ def test_word_order_matters(spark):
 def test_scores_do_not_depend_on_partitions_or_neighbours(spark, model, texts, monkeypatch):
     expected = _bits_per_byte(spark, model, texts[170:])
     monkeypatch.setattr(context_mixing, "_BLOCK_BYTES", 20_000)
-    monkeypatch.setattr(context_mixing, "_BLOCKS_PER_HAND_IN", 3)
-    monkeypatch.setattr(context_mixing, "_TASKS_PER_PARTIAL_SUM", 2)
+    monkeypatch.setattr(context_mixing, "_LEAST_SHARDS", 7)
+    monkeypatch.setattr(context_counts, "_EVENTS_PER_MERGE", 30_000)
+    monkeypatch.setattr(context_counts, "_EVENTS_PER_HAND_IN", 40_000)
     again = train_mixing_model(docs_of(spark, texts[:170][::-1], parts=3), slot_bits=18)
     found = _bits_per_byte(spark, again, texts[170:][::-1], parts=3)[::-1]
     assert found == pytest.approx(expected, rel=1e-6)
 
 
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model, texts):
+    cramped = train_mixing_model(docs_of(spark, texts[:170]), slot_bits=12)
+    expected = _bits_per_byte(spark, model, texts[160:])
+    assert _bits_per_byte(spark, cramped, texts[160:]) == pytest.approx(expected, rel=1e-6)
+
+
+def test_a_rare_word_is_not_drowned_by_unrelated_ones(spark):
+    # The words are made up. Those of the noise share no letter with the rare one.
+    rng, rare = random.Random(3), "жираф" * 12
+    noise = ["".join(rng.choices(string.ascii_lowercase, k=200_000))]
+    alone, among_noise = (
+        _bits_per_byte(spark, train_mixing_model(docs_of(spark, each), slot_bits=12), [rare])
+        for each in ([rare, noise[0][0]], [rare, *noise])
+    )
+    assert among_noise == pytest.approx(alone, rel=1e-6)
+
+
 def test_an_untrained_model_spends_eight_bits_on_every_byte(spark):
     model = train_mixing_model(docs_of(spark, []), slot_bits=12)
     docs = docs_of(spark, [None, " \n", "A  é", "x" * 20_000])
-    scored = docs.select("doc_id", model.score("text").alias("s")).select("doc_id", "s.*")
+    scored = model.score(docs).drop("key")
     assert [row[1:] for row in rows(scored)] == [
         pytest.approx((size, 8 * size, 8, -size * math.log10(256))) for size in (1, 1, 5, 20_001)
     ]
