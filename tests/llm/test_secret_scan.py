@@ -83,6 +83,25 @@ def test_only_values_that_are_hard_to_guess_are_passwords(spark):
     assert found == secrets
 
 
+@pytest.mark.parametrize("copies", [1, 3000])
+def test_a_password_of_random_letters_is_not_its_own_word(spark, copies):
+    secret = "xkqjzmwpvbtrnhgd"
+    texts = [f"pwd={secret}"] * copies
+    texts += [f"{n}: the password is {secret}, yes, {secret.upper()}" for n in range(copies)]
+    found = [
+        (texts[doc_id][span.start : span.end], round(span.log10_guesses, 1))
+        for doc_id, spans in scan_secrets(docs_of(spark, texts)).collect()
+        for span in spans
+    ]
+    assert found == [(secret, round(total_cost(cheapest_segments(secret, {})), 1))] * len(texts)
+
+
+def test_copies_of_a_text_do_not_make_its_words_commoner(spark):
+    docs = docs_of(spark, ["pwd=meadow", *["a meadow lies here"] * 500])
+    (span,) = scan_secrets(docs, min_log10_guesses=0).where("doc_id = 0").first().spans
+    assert 10 ** (span.log10_guesses - guess_cost.SEGMENT_COST) == pytest.approx(5)
+
+
 def _spans_by_form(text):
     names = "password|passwd|secret|token|api_?key"
     assignment = rf"""({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
