@@ -10,7 +10,8 @@ set size, in powers of two, and each partition gets a bottom-k signature of its
 - An item keeps so many of its least hashes that a document which contains it has two of them.
 - A document keeps so many that they reach up to the largest hash in any item's signature.
 
-Pairs that share enough signature values are verified on the shingles themselves.
+Pairs that share enough signature values are verified on the shingles themselves. An item that is
+shorter than a shingle needs no signature: documents are shingled at its own width as well.
 """
 
 import math
@@ -40,15 +41,17 @@ def find_contained_items(
     """``(key, doc_id, item_id, containment)`` for each ``(item_id, text)`` item in a document.
 
     ``containment`` is exact and at least ``threshold``; such a pair is overlooked with at most
-    ``miss_probability``. A text with fewer words than a shingle is one shingle, so a very short
-    item is found only in a document that is nothing else. Texts that are null or have no words
-    match nothing. Repeated rows on either side give their pair once.
+    ``miss_probability``. An item with fewer words than a shingle is found wherever all its words
+    stand in a row. Texts that are null or have no words match nothing. Repeated rows on either
+    side give their pair once.
     """
     if not 0 < threshold <= 1 or not 0 < miss_probability < 1:
         raise ValueError("threshold must be in (0, 1] and miss_probability in (0, 1)")
     rows = keyed(docs).drop("row")
     sketches = materialize(_sketch_items(items, threshold, shingle_words, miss_probability / 2))
-    candidates = _candidates(rows, sketches, threshold, shingle_words, miss_probability / 2)
+    is_short = F.col("width") < shingle_words
+    long, short = sketches.where(~is_short), sketches.where(is_short)
+    candidates = _candidates(rows, long, threshold, shingle_words, miss_probability / 2)
     suspects = materialize(
         candidates.join(sketches, "item")
         .groupBy("key")
@@ -57,11 +60,13 @@ def find_contained_items(
     texts = _with_words(join_few(rows, suspects, "key").dropDuplicates(["key"]))
     shingled = with_computed(texts, "own", _shingles(shingle_words, _spelled))
     containment = F.size(F.array_intersect("own", "shingles")) / F.size("shingles")
-    return (
+    found = (
         shingled.select("key", "doc_id", "own", F.inline("items"))
         .select("key", "doc_id", "item_id", containment.alias("containment"))
         .where(F.col("containment") >= threshold)
     )
+    widths = [width for (width,) in short.select("width").distinct().collect()]
+    return found.unionByName(_find_short_items(rows, short, widths)) if widths else found
 
 
 def report_contamination(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
@@ -94,7 +99,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame
 
 
 def _sketch_items(items: DataFrame, threshold: float, width: int, miss: float) -> DataFrame:
-    """``(item, shingles, signature)`` for each distinct item that has words."""
+    """``(item, width, shingles, signature)`` for each distinct item that has words."""
 
     # A small partition can afford certainty: more hashes than a containing document may lack.
     def length(largest_size: Column) -> Column:
@@ -104,6 +109,7 @@ def _sketch_items(items: DataFrame, threshold: float, width: int, miss: float) -
     distinct = items.select("item_id", text_or_empty("text").alias("text")).distinct()
     return _with_signature(_with_words(distinct), width, length).select(
         F.struct("item_id", F.xxhash64("text").alias("tag")).alias("item"),
+        F.least(F.size("words"), F.lit(width)).alias("width"),
         _shingles(width, _spelled).alias("shingles"),
         "signature",
     )
@@ -145,6 +151,19 @@ def _candidates(
     )
 
 
+def _find_short_items(rows: DataFrame, sketches: DataFrame, widths: list[int]) -> DataFrame:
+    """The findings for items that are a single shingle of one of the ``widths``."""
+    index = sketches.select("item", F.explode("shingles").alias("shingle"))
+    shingles = F.concat(*(_shingles(width, _spelled) for width in widths))
+    return (
+        _with_words(rows)
+        .select("key", "doc_id", F.explode(shingles).alias("shingle"))
+        .join(broadcast_if_small(index), "shingle")
+        .dropDuplicates(["key", "item"])
+        .select("key", "doc_id", "item.item_id", F.lit(1.0).alias("containment"))
+    )
+
+
 def _with_words(df: DataFrame) -> DataFrame:
     """The rows whose ``text`` has words, with those ``words``."""
     words = F.array_remove(F.split(F.lower("text"), _BETWEEN_WORDS), "")

@@ -83,17 +83,23 @@ _LETTER_RUNS = rf"regexp_extract_all(lower({_TEXT}), '[\p{{L}}\p{{M}}\p{{N}}]+')
 
 BENCHMARK_CONTAMINATION = f"""
     WITH docs AS MATERIALIZED (
-        SELECT row_number() OVER () AS row_id, doc_id, {_SHINGLES} AS shingles
+        SELECT row_number() OVER () AS row_id, doc_id, words, {_SHINGLES} AS shingles
         FROM (SELECT doc_id, {_LETTER_RUNS} AS words FROM documents)),
     items AS MATERIALIZED (
-        SELECT row_number() OVER () AS item, item_id, {_SHINGLES} AS shingles
+        SELECT row_number() OVER () AS item, item_id, words, {_SHINGLES} AS shingles
         FROM (SELECT item_id, {_LETTER_RUNS} AS words FROM benchmark)),
     found AS (
         SELECT row_id, item_id, count(*) / n AS share
         FROM (SELECT row_id, unnest(shingles) AS shingle FROM docs)
         JOIN (SELECT item, item_id, len(shingles) AS n, unnest(shingles) AS shingle FROM items)
         USING (shingle)
-        GROUP BY row_id, item, item_id, n HAVING share >= 0.75)
+        GROUP BY row_id, item, item_id, n HAVING share >= 0.75
+        UNION ALL
+        SELECT row_id, item_id, 1
+        FROM (SELECT row_id, ' ' || array_to_string(words, ' ') || ' ' AS said FROM docs)
+        JOIN (SELECT item_id, ' ' || array_to_string(words, ' ') || ' ' AS phrase
+              FROM items WHERE len(words) BETWEEN 1 AND 4)
+        ON contains(said, phrase))
     SELECT doc_id, count(share) > 0 AS contaminated, count(DISTINCT item_id) AS n_items,
            coalesce(max(share), 0) AS containment,
            coalesce(array_to_string(list_sort(list_distinct(list(item_id))), ','), '') AS items

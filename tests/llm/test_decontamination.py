@@ -30,6 +30,17 @@ def test_items_of_every_size_at_the_threshold(spark, broadcast_limit):
     assert rows(found.drop("key")) == [(0, 1, 0.75), (2, 2, 0.75), (4, 1, 1.0), (4, 3, 0.75)]
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    items = [(size, numbered(letter, size)) for size, letter in enumerate("abcde", 1)]
+    filler = numbered("filler", 50)
+    texts = [f"{filler} {text.upper()}, {filler} {text}" for _, text in items]
+    texts += [f"a00 b1 b0 c0 c1 {filler} c2 d0 d1 d2", "b0 b1", "a0 b0"]
+    docs = docs_of(spark, texts)
+    found = find_contained_items(docs.union(docs), frame(spark, "benchmark", items * 2))
+    expected = [(0, 1), (1, 2), (2, 3), (3, 4), (4, 5), (6, 2), (7, 1)]
+    assert rows(found.drop("key")) == [(*pair, 1.0) for pair in expected]
+
+
 def test_long_items_need_only_short_signatures(spark):
     items = frame(spark, "benchmark", _ITEMS)
     sketches = decontamination._sketch_items(items, 0.75, 5, 1e-9)
