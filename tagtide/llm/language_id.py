@@ -31,6 +31,8 @@ _WHOLE_WORD = 0
 _BACKOFF = (_WHOLE_WORD, 5, 4, 3, 2, 1)
 # What a language lacks counts as seen this often in the largest training set.
 _UNSEEN_COUNT = 0.1
+# A text must reach this part of the share of known words that is usual in its language.
+_LEAST_FIT = 0.5
 _BLOCK_BYTES = 1 << 19
 _SPACE = ord(" ")
 
@@ -44,6 +46,10 @@ class LanguageModel:
         coded = counts.assign(lang=codes)
         arrays = {level: _level_arrays(coded[coded["level"] == level]) for level in _BACKOFF}
         self._levels = once_per_worker(spark, arrays, _index_levels)
+        # By Good and Turing, new text has unknown words as often as training had single ones.
+        words = coded[coded["level"] == _WHOLE_WORD]
+        single = np.bincount(words["lang"], words["n"] == 1, len(names))
+        self._usual_shares = 1 - single / np.bincount(words["lang"], words["n"], len(names))
 
     def identify(self, text: Column | str) -> Column:
         """``struct(lang, score)`` for a whole text, from the text alone.
@@ -64,6 +70,24 @@ class LanguageModel:
             return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         return identify_language(decodable(text))
 
+    def recognises(self, text: Column | str, min_score: float) -> Column:
+        """Whether a text has a language with at least ``min_score``, and also fits the model.
+
+        A score only ranks the learned languages. A text does not fit if most of its words have no
+        known letter, or if clearly under half as many are known as is usual in its language.
+        """
+        levels, usual_shares = self._levels, self._usual_shares
+
+        @F.arrow_udf("boolean")
+        def recognise_language(texts: pa.Array) -> pa.Array:
+            rolling = RollingHash()
+            blocks = (_Words(texts[part], rolling) for part in slices_of_size(texts, _BLOCK_BYTES))
+            return pa.concat_arrays(
+                [_recognise(words, levels(), usual_shares, min_score) for words in blocks]
+            )
+
+        return recognise_language(decodable(text)) if self.languages else F.lit(False)
+
 
 def train_language_model(
     labelled: DataFrame, rows_per_language: int = 2000, sample_bytes: int = 32 << 20
@@ -82,14 +106,13 @@ def train_language_model(
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows whose text has a language with at least ``min_score``, unchanged.
+    """The rows whose text fits a learned language with at least ``min_score``, unchanged.
 
     A model that has learned no language cannot judge, and drops only texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    language = model.identify("text")
-    return docs.where((language["lang"] != UNDETERMINED) & (language["score"] >= min_score))
+    return docs.where(model.recognises("text", min_score))
 
 
 def _sample(labelled: DataFrame, rows_per_language: int, sample_bytes: int) -> DataFrame:
@@ -195,8 +218,11 @@ def _index_levels(arrays: dict[int, tuple[np.ndarray, ...]]) -> dict[int, _Level
     return {level: _Level(pd.Index(keys), *rest) for level, (keys, *rest) in arrays.items()}
 
 
-def _log_likelihoods(words: _Words, levels: dict[int, _Level], n_languages: int) -> np.ndarray:
-    """By text and language, the sum of the words' scores."""
+def _log_likelihoods(
+    words: _Words, levels: dict[int, _Level], n_languages: int
+) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """By text and language, the sum of the words' scores; by level, the words still unknown."""
+    unknown = {}
     totals = np.zeros(len(words.per_text) * n_languages)
     unscored = np.arange(len(words.text_of))
     for level, known in levels.items():
@@ -208,17 +234,42 @@ def _log_likelihoods(words: _Words, levels: dict[int, _Level], n_languages: int)
         cells = words.text_of[unscored[places]][hits] * n_languages + known.languages[entries]
         gains = known.gains[entries] / found_per_word[places][hits]
         totals += np.bincount(cells, gains, len(totals))
-        unscored = unscored[found_per_word == 0]
-    return totals.reshape(-1, n_languages)
+        unknown[level] = unscored = unscored[found_per_word == 0]
+    return totals.reshape(-1, n_languages), unknown
 
 
-def _identify(words: _Words, levels: dict[int, _Level], languages: list[str]) -> pa.Array:
+def _best(words: _Words, log_likelihoods: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By text, the likeliest language and the confidence in it."""
     # The words of a text are far from independent, so evidence counts by the root of their number.
-    evidence = _log_likelihoods(words, levels, len(languages))
-    evidence /= np.sqrt(np.maximum(words.per_text, 1))[:, None]
+    evidence = log_likelihoods / np.sqrt(np.maximum(words.per_text, 1))[:, None]
     confidence = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-    best = np.where(words.has_letter, evidence.argmax(axis=1), len(languages))
+    return evidence.argmax(axis=1), confidence
+
+
+def _identify(words: _Words, levels: dict[int, _Level], languages: list[str]) -> pa.Array:
+    best, confidence = _best(words, _log_likelihoods(words, levels, len(languages))[0])
+    best = np.where(words.has_letter, best, len(languages))
     return pa.StructArray.from_arrays(
         [pa.array([*languages, UNDETERMINED]).take(best), confidence * words.has_letter],
         ["lang", "score"],
     )
+
+
+def _recognise(
+    words: _Words, levels: dict[int, _Level], usual_shares: np.ndarray, min_score: float
+) -> pa.Array:
+    log_likelihoods, unknown = _log_likelihoods(words, levels, len(usual_shares))
+    best, confidence = _best(words, log_likelihoods)
+    n_words = np.maximum(words.per_text, 1)
+    known, readable = (
+        1 - np.bincount(words.text_of[unknown[level]], minlength=len(n_words)) / n_words
+        for level in (_WHOLE_WORD, 1)
+    )
+    shortfall = _LEAST_FIT * usual_shares[best] - known
+    ends = words.per_text.cumsum()
+    # A few words can all be rare by chance, so a text is allowed two standard errors.
+    for text in np.flatnonzero(shortfall > 0):
+        _, hashes = words.features(np.arange(ends[text] - n_words[text], ends[text]), _WHOLE_WORD)
+        shortfall[text] -= len(np.unique(hashes)) ** -0.5
+    fits = (shortfall <= 0) & (readable >= _LEAST_FIT)
+    return pa.array(words.has_letter & fits & (confidence >= min_score))

@@ -37,6 +37,26 @@ def test_words_come_first_then_ever_shorter_grams(spark):
     assert [found[at][1] for at in (0, 3, 4, 5)] == pytest.approx([10 / 11, 0.75, 0.5, 0])
 
 
+@pytest.mark.parametrize("n_learned", [1, 4])
+def test_unlearned_languages_go_and_unseen_clean_documents_stay(spark, medium_dir, n_learned):
+    given = [(d["doc_id"], d["text"], d["lang"]) for d in read_rows(medium_dir, "documents")]
+    learned = sorted({lang for *_, lang in given})[:n_learned]
+    given = [doc for doc in given if doc[2] in learned]
+    model = train_language_model(frame(spark, "documents", given[::2]))
+    # The foreign texts are made up for the test.
+    foreign = [
+        "Hyvää huomenta, tänään menemme järvelle uimaan koska aurinko paistaa kirkkaasti ja "
+        "lapset haluavat leikkiä rannalla ennen kuin illalla lämmitämme saunan yhdessä",
+        "Сегодня мы идём на озеро",
+    ]
+    clean = [text for _, text, _ in given[1::2] if text.count(". ") >= 5]
+    kept = drop_unidentified(docs_of(spark, [*foreign, *clean]), model)
+    assert len(clean) > 20 and [text for _, text, _ in rows(kept)] == clean
+    # A single word may belong to several languages, but however rare it is, it fits.
+    words = [max(text.split(), key=lambda word: sum(map(str.isalpha, word))) for text in clean]
+    assert drop_unidentified(docs_of(spark, words), model, min_score=0).count() == len(words)
+
+
 def test_the_sample_is_bounded_and_keeps_rare_languages(spark):
     labelled = [(n, f"common{n:04}", "aa") for n in range(2000)] + [(0, "rare", "bb")] * 500
     docs = frame(spark, "documents", [*labelled, (1, "x", None), (2, "y", "und")])
