@@ -111,7 +111,7 @@ def _spans_by_form(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 32),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in kinds
         for match in pattern.finditer(text)
         if len(match[group]) >= shortest
@@ -134,8 +134,20 @@ def test_secrets_by_form_in_jumbled_texts(spark, tmp_path):
         assert ",".join(s for s in spans.split(",") if not s.startswith("password")) == expected
 
 
+def test_an_assignment_is_reported_from_its_keyword_to_the_end_of_its_value(spark):
+    key = "0123456789abcdef" * 2
+    text = f'İ😀\0 secret=1234567 my_Token" : "{key}" passwd=12345678'
+    spans = scan_secrets(docs_of(spark, [text])).first().spans
+    assert [(s.kind, text[s.start : s.end]) for s in spans if s.kind != "password"] == [
+        ("assign", f'Token" : "{key}'),
+        ("hex", key),
+        ("assign", "passwd=12345678"),
+    ]
+
+
 def test_odd_rows(spark, odd_corpus):
     found = rows(queries.document_secrets(spark, odd_corpus).select("doc_id", "spans"))
     span = f"{LONG_TEXT.index('made-up')}:{len(LONG_TEXT) - 1}"
+    assignment = f"{LONG_TEXT.index('token =')}:{len(LONG_TEXT) - 1}"
     assert len(found) == 14
-    assert [row for row in found if row[1]] == [(9, f"assign:{span},password:{span}")]
+    assert [row for row in found if row[1]] == [(9, f"assign:{assignment},password:{span}")]
