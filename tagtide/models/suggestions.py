@@ -1,28 +1,45 @@
 """Suggest hashtags for a text from the words that have gone with each tag before."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import utc_date
 from tagtide.functions.text import has_hash, hashtags, letter_and_digit_runs, on_one_line, tokens
-from tagtide.operators.counting import first_per_group, sum_by
+from tagtide.operators.counting import first_per_group, sum_by, top_k
 from tagtide.operators.deliveries import earliest_deliveries
-from tagtide.operators.distribution import join_splitting_hot_keys
+from tagtide.operators.distribution import fits_everywhere, hot_keys
 from tagtide.storage.workspace import materialize
 
 # The word that every post has. Its evidence for a tag is the tag's overall share.
 _EVERY_POST = "*"
-_ROUNDING = 1e-9
+# Evidence is added up in whole units, so that a sum does not depend on the order of its terms.
+_UNITS = 1 << 40
+# How many of a word's best tags are read at first, and how many times more with each new try.
+_FIRST_DEPTH, _DEEPER = 32, 8
+# The commonest words are broadcast, up to these sizes. All other words are joined.
+_BROADCAST_WORDS, _BROADCAST_LEADERS = 1 << 17, 1 << 19
+_LEAST_PAIRS_PER_TASK, _MOST_PAIRS_PER_TASK = 100_000, 2_000_000
 
 
 def _untagged_words(text: str) -> Column:
     """The words outside the text's tags, and one more that stands for all of them together.
 
-    That one lets the model recognize a copied text even if each of its words is common.
+    That one lets the model recognize a copied text even if each of its words is common. The words
+    are joined by spaces, which takes far less room in a shuffle than an array does.
     """
     untagged = F.filter(tokens(on_one_line(text)), lambda token: ~has_hash(token))
     wording = F.array_join(untagged, " ")
-    return F.array_append(letter_and_digit_runs(wording), F.concat(F.lit("="), F.xxhash64(wording)))
+    whole = F.concat(F.lit("="), F.xxhash64(wording))
+    return F.array_join(F.array_append(letter_and_digit_runs(wording), whole), " ")
+
+
+def _by_word(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("word", F.explode(tokens("words"))).drop("words")
 
 
 class TagSuggester:
@@ -45,73 +62,204 @@ class TagSuggester:
                 "posts",
             )
         )
-        by_tag = examples.withColumn("hashtag", F.explode("tags"))
-        share = F.sum("posts") / (examples.agg(F.sum("posts")).first()[0] or 1)
-        shares = materialize(by_tag.groupBy("hashtag").agg(share.alias("share")))
-        word_posts = sum_by(examples.select(F.explode("words").alias("word"), "posts"), ["word"])
-        together = (
-            by_tag.withColumn("word", F.explode("words"))
-            .groupBy("word", "hashtag")
-            .agg(F.sum("posts").alias("together"))
-        )
+        pairs = F.sum(F.size(tokens("words")).cast("long") * F.size("tags"))
+        total, n_pairs = (value or 1 for value in examples.agg(F.sum("posts"), pairs).first())
+        by_tag = examples.select(F.explode("tags").alias("hashtag"), "words", "posts")
+        shares = materialize(by_tag.groupBy("hashtag").agg((F.sum("posts") / total).alias("share")))
+        word_posts = sum_by(_by_word(examples.drop("tags")), ["word"])
+        together = _with_word_posts(_together(by_tag, shares, n_pairs), materialize(word_posts))
         excess = F.col("together") - F.col("posts") * F.col("share")
         trust = F.col("together") / (F.col("together") + doubt)
-        with_posts = join_splitting_hot_keys(together, word_posts, "word")
-        by_word = join_splitting_hot_keys(with_posts, shares, "hashtag").select(
+        by_word = together.select(
             "word", "hashtag", (trust * excess / (F.col("posts") + shrinkage)).alias("evidence")
         )
         by_default = shares.select(F.lit(_EVERY_POST), "hashtag", "share")
         self.evidence = materialize(by_word.where(F.col("evidence") > 0).union(by_default))
+        self._shares = shares
 
     def suggest(self, posts: DataFrame, k: int = 3) -> DataFrame:
         """``(id, place, hashtag)``: the ``k`` likeliest tags for each post, whose own tags are
         ignored.
 
         A common word has slight evidence for nearly every tag, so not all of it can be added up
-        for every post. The three phases of Cao and Wang, "Efficient Top-K Query Calculation in
-        Distributed Networks" (2004), skip only the tags that cannot be among the best.
+        for every post. Each word's best tags give a lower and an upper bound on every chance, as
+        in Fagin et al., "Optimal Aggregation Algorithms for Middleware" (2003). All the evidence
+        is added up wherever those bounds leave a tag's place open, so the result is exact.
         """
-        words = F.array_append(_untagged_words("text"), _EVERY_POST)
-        counted = posts.select("id", words.alias("words")).withColumn("size", F.size("words"))
-        uses = materialize(counted.select("id", "size", F.explode("words").alias("word")))
-        rivals = self._possible_winners(uses.join(self._bars(uses, k), "id"))
-        lookups = rivals.join(uses.select("id", "word"), "id")
-        best = _best_tags(lookups.join(self.evidence, ["word", "hashtag"]), k)
+        words = F.concat_ws(" ", _untagged_words("text"), F.lit(_EVERY_POST)).alias("words")
+        asked = materialize(posts.dropna(subset=["id", "text"]).select("id", words))
+        evidence = self.evidence.withColumn("evidence", _in_units("evidence"))
+        commonest = top_k(self._shares, "hashtag", "share", k)
+        floor = commonest.agg(F.min(_in_units("share"))).first()[0] or 1
+        rivals = _possible_winners(asked, evidence, k, floor)
+        doubtful = rivals.where("in_doubt")
+        wanted = _narrowed(evidence, doubtful.select("hashtag").distinct())
+        terms = _by_word(doubtful.join(asked, "id")).join(wanted, ["word", "hashtag"])
+        placed = rivals.where(~F.col("in_doubt")).select("id", "hashtag", "at_least")
+        by_post = terms.select("id", "hashtag", "evidence").union(placed).repartition("id")
+        chances = sum_by(by_post, ["id", "hashtag"])
+        best = first_per_group(chances, ["id"], [F.desc("evidence"), "hashtag"], k)
         return best.select("id", "place", "hashtag")
 
-    def _bars(self, uses: DataFrame, k: int) -> DataFrame:
-        """For each post a ``bar`` that ``k`` tags reach, from each word's best tags alone."""
-        leading = first_per_group(self.evidence, ["word"], [F.desc("evidence"), "hashtag"], k)
-        best = _best_tags(join_splitting_hot_keys(uses, leading, "word"), k)
-        return best.groupBy("id").agg((F.min("chance") * (1 - _ROUNDING)).alias("bar"))
 
-    def _possible_winners(self, uses: DataFrame) -> DataFrame:
-        """``(id, hashtag)`` for the tags that may reach their post's ``bar``.
+def _in_units(name: str) -> Column:
+    return F.ceil(F.col(name) * _UNITS)
 
-        Such a tag gets at least an even part of the bar from one word. Evidence is filed by its
-        order of magnitude, so that the join fetches only what is that strong.
-        """
-        probes = uses.withColumn("lowest", F.floor(F.log2(F.col("bar") / F.col("size"))))
-        probes = probes.withColumn("magnitude", F.explode(F.sequence("lowest", F.lit(0))))
-        filed = self.evidence.withColumn("magnitude", F.floor(F.log2("evidence")))
-        unseen = (F.col("size") - F.count("*")) * F.pow(2, "lowest")
-        return (
-            probes.join(filed, ["word", "magnitude"])
-            .groupBy("id", "size", "bar", "lowest", "hashtag")
-            .agg((F.sum("evidence") + unseen).alias("at_most"))
-            .where(F.col("at_most") >= F.col("bar"))
-            .select("id", "hashtag")
+
+def _dealt_by(df: DataFrame, key: str, n_pairs: int) -> DataFrame:
+    """Partition rows by the pairs that they will expand into, which then need no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(cores, n_pairs // _LEAST_PAIRS_PER_TASK), n_pairs // _MOST_PAIRS_PER_TASK)
+    return df.repartition(parts, key)
+
+
+def _narrowed(evidence: DataFrame, keys: DataFrame) -> DataFrame:
+    """The evidence for at least the ``keys``. The rest is left out if that takes no shuffle."""
+    if not fits_everywhere(keys):
+        return evidence
+    return evidence.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
+def _together(by_tag: DataFrame, shares: DataFrame, n_pairs: int) -> DataFrame:
+    """``(word, hashtag, share, together)``: how many posts hold both the word and the tag.
+
+    A tag's texts meet in one task. Those of a hot tag are summed up where they lie instead.
+    """
+    is_hot = F.col("hashtag").isin(hot_keys(by_tag, "hashtag"))
+    hot = by_tag.join(F.broadcast(shares.where(is_hot)), "hashtag")
+    others = _dealt_by(by_tag.where(~is_hot), "hashtag", n_pairs)
+    others = others.join(_dealt_by(shares, "hashtag", n_pairs).hint("merge"), "hashtag")
+    hot, others = (
+        _by_word(texts).groupBy("word", "hashtag", "share").agg(F.sum("posts").alias("together"))
+        for texts in (hot, others)
+    )
+    return hot.union(others)
+
+
+def _with_word_posts(pairs: DataFrame, word_posts: DataFrame) -> DataFrame:
+    """Add the word's ``posts``. Only the pairs of rare words are shuffled, so no key is hot."""
+    common = F.broadcast(materialize(top_k(word_posts, "word", "posts", _BROADCAST_WORDS)))
+    rare = pairs.join(common, "word", "left_anti").join(word_posts.hint("merge"), "word")
+    return pairs.join(common, "word").unionByName(rare)
+
+
+def _possible_winners(asked: DataFrame, evidence: DataFrame, k: int, floor: int) -> DataFrame:
+    """``(id, hashtag, at_least, in_doubt)`` for the tags that may be among their post's best.
+
+    ``k`` tags reach the ``floor`` in any post. A post is read again, with more tags per word, for
+    as long as a tag that none of its words has named could still win.
+    """
+    found, depth = [], max(k, _FIRST_DEPTH)
+    while True:
+        leaders = materialize(_leaders(asked, evidence, depth, least=floor // (4 * depth)))
+        rivals = materialize(_with_doubt(_rivals(asked, leaders, depth, k, floor)))
+        found.append(rivals.where("is_complete"))
+        incomplete = rivals.where(~F.col("is_complete"))
+        if incomplete.isEmpty():
+            return reduce(DataFrame.union, found)
+        asked, depth = materialize(asked.join(incomplete, "id", "left_semi")), depth * _DEEPER
+
+
+def _leaders(asked: DataFrame, evidence: DataFrame, depth: int, least: int) -> DataFrame:
+    """``(word, count, leaders, rest)``: each used word's best tags with their evidence, up to
+    ``depth`` of them and none below ``least``. No other tag gets more than ``rest`` from it."""
+    words = materialize(_by_word(asked).groupBy("word").count())
+    strong = _narrowed(evidence.where(F.col("evidence") >= least), words.select("word"))
+    leads = F.col("place") <= depth
+    lists = (
+        first_per_group(strong, ["word"], [F.desc("evidence"), "hashtag"], depth + 1)
+        .groupBy("word")
+        .agg(
+            F.collect_list(F.when(leads, F.struct("hashtag", "evidence"))).alias("leaders"),
+            F.max(F.when(~leads, F.col("evidence"))).alias("rest"),
         )
+    )
+    return words.join(lists, "word", "left").withColumn("rest", F.coalesce("rest", F.lit(least)))
+
+
+def _rivals(asked: DataFrame, leaders: DataFrame, depth: int, k: int, floor: int) -> DataFrame:
+    """``(id, hashtag, at_least, at_most, is_complete)`` for the tags that a post's words name and
+    that may be among its best. They are complete if no unnamed tag may be.
+
+    The leaders of common words are looked up in place, so only those of rare ones are shuffled.
+    """
+    common = materialize(top_k(leaders, "word", "count", _BROADCAST_LEADERS // depth))
+    shared = asked.sparkSession.sparkContext.broadcast(common.toArrow())
 
+    @F.arrow_udf("array<struct<hashtag string, at_least long, at_most long, is_complete boolean>>")
+    def bound_tags(words: pa.Array, rare: pa.Array) -> pa.Array:
+        places = pc.index_in(words.flatten(), shared.value["word"])
+        owners = words.value_parent_indices().filter(places.is_valid())
+        looked_up = (owners, shared.value.take(places.drop_null()))
+        joined = (rare.value_parent_indices(), pa.Table.from_struct_array(rare.flatten()))
+        return _add_up([looked_up, joined], len(words), k, floor)
 
-def _best_tags(evidence: DataFrame, k: int) -> DataFrame:
-    chances = evidence.groupBy("id", "hashtag").agg(F.sum("evidence").alias("chance"))
-    return first_per_group(chances, ["id"], [F.desc("chance"), "hashtag"], k)
+    uses = _by_word(asked)
+    rare = (
+        uses.join(F.broadcast(common), "word", "left_anti")
+        .join(leaders.hint("merge"), "word")
+        .select("id", F.struct("leaders", "rest").alias("rare"))
+    )
+    rows = _dealt_by(asked.unionByName(rare, allowMissingColumns=True), "id", uses.count() * depth)
+    words = tokens(F.array_join(F.collect_list("words"), " "))
+    by_post = rows.groupBy("id").agg(words.alias("words"), F.collect_list("rare").alias("rare"))
+    return by_post.select("id", F.inline_outer(bound_tags("words", "rare")))
+
+
+def _add_up(uses: list[tuple[pa.Array, pa.Table]], n_posts: int, k: int, floor: int) -> pa.Array:
+    """Each post's list of rivals, from post numbers beside the ``leaders, rest`` of their words."""
+    slack, terms = np.zeros(n_posts, np.int64), []
+    for posts, words in uses:
+        leaders, rest = (words[name].combine_chunks() for name in ("leaders", "rest"))
+        np.add.at(slack, posts.to_numpy(), rest.to_numpy())
+        use = leaders.value_parent_indices()
+        columns = [posts.take(use), rest.take(use), *leaders.flatten().flatten()]
+        terms.append(pa.table(columns, ["post", "rest", "hashtag", "evidence"]))
+    by_tag = pa.concat_tables(terms).group_by(["post", "hashtag"], use_threads=False)
+    sums = by_tag.aggregate([("evidence", "sum"), ("rest", "sum")])
+    post, at_least, rest = (sums[name].to_numpy() for name in ("post", "evidence_sum", "rest_sum"))
+    at_most = at_least + slack[post] - rest
+    sure = at_least >= floor
+    bar = _bars(post[sure], at_least[sure], n_posts, k)[post]
+    is_complete = slack[post] < bar
+    # A post that has to be read again needs only a few rows to say so.
+    kept = np.flatnonzero(np.where(is_complete, at_most, at_least) >= bar)
+    kept = kept[post[kept].argsort()]
+    tags = sums["hashtag"].take(kept).combine_chunks()
+    rivals = pa.StructArray.from_arrays(
+        [tags, at_least[kept], at_most[kept], is_complete[kept]],
+        ["hashtag", "at_least", "at_most", "is_complete"],
+    )
+    return pa.ListArray.from_arrays(post[kept].searchsorted(np.arange(n_posts + 1)), rivals)
+
+
+def _bars(posts: np.ndarray, chances: np.ndarray, n_posts: int, k: int) -> np.ndarray:
+    """For each post the lowest of its ``k`` highest chances."""
+    order = np.lexsort((-chances, posts))
+    best = order[np.arange(len(order)) - posts[order].searchsorted(posts[order]) < k]
+    bars = np.full(n_posts, np.iinfo(np.int64).max)
+    np.minimum.at(bars, posts[best], chances[best])
+    return bars
+
+
+def _with_doubt(rivals: DataFrame) -> DataFrame:
+    """A tag's place is ``in_doubt`` if its bounds overlap those of another tag of its post."""
+    at_least, at_most = F.col("at_least"), F.col("at_most")
+    rising = Window.partitionBy("id").orderBy("at_least", "hashtag")
+    below = rising.rowsBetween(Window.unboundedPreceding, -1)
+    overlaps = (at_most >= F.lead(at_least).over(rising)) | (F.max(at_most).over(below) >= at_least)
+    return rivals.withColumn("in_doubt", overlaps.eqNullSafe(True)).drop("at_most")
 
 
 def suggest_for_last_day(posts: DataFrame, k: int = 3) -> DataFrame:
     """Learn from the posts received before the last UTC date; suggest for those of that date."""
     last_day = F.lit(posts.agg(utc_date(F.max("received_at"))).first()[0])
-    once = earliest_deliveries(posts.select("id", "received_at", "text")).dropna(subset=["text"])
-    suggester = TagSuggester(once.where(utc_date("received_at") < last_day))
-    return suggester.suggest(materialize(once.where(utc_date("received_at") == last_day)), k)
+
+    def first_delivered(wanted: Column) -> DataFrame:
+        # Every delivery may be the earliest, but only a wanted one needs its text in the shuffle.
+        slim = posts.select("id", "received_at", F.when(wanted, F.col("text")).alias("text"))
+        return earliest_deliveries(slim).dropna(subset=["text"])
+
+    day = utc_date("received_at")
+    suggester = TagSuggester(first_delivered((day < last_day) & has_hash("text")))
+    return suggester.suggest(first_delivered(day == last_day), k)

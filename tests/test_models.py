@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.maintenance.learning import extend_lexicon, train_and_rate
+from tagtide.models import suggestions
 from tagtide.models.forecast import backtest_last_day, forecast_hourly
 from tagtide.models.hotspots import find_hotspots
 from tagtide.models.sentiment import SentimentModel, training_posts
@@ -23,6 +24,7 @@ from tagtide.sources.tables import read_table, stream_table
 from tagtide.streaming.sentiment import start_learned_negative_board
 from tests.building import at, frame, posts_of, read_rows
 from tests.comparing import rows
+from tests.measuring import with_shuffled_rows
 
 
 def _tags(text):
@@ -167,6 +169,38 @@ def test_suggestions_are_the_best_by_all_evidence(spark):
     assert [chances[key][tag] for key, _, tag in found] == pytest.approx(best)
 
 
+def _random_texts(rng, count, words, tags):
+    """Made-up texts with so many of 300 words and of 200 tags each."""
+    return [
+        " ".join(f"w{n}" for n in rng.sample(range(300), words))
+        + "".join(f" #t{n}" for n in rng.sample(range(200), tags))
+        for _ in range(count)
+    ]
+
+
+def test_pairs_of_common_words_and_tags_are_not_shuffled(spark):
+    posts = posts_of(spark, _random_texts(random.Random(4), 400, words=40, tags=5))
+    suggester, shuffled = with_shuffled_rows(spark, lambda: TagSuggester(posts))
+    assert 0 < shuffled < suggester.evidence.count() / 2
+
+
+def test_suggestions_stay_exact_when_few_tags_are_read_or_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(suggestions, "_FIRST_DEPTH", 4)
+    monkeypatch.setattr(suggestions, "_BROADCAST_WORDS", 50)
+    monkeypatch.setattr(suggestions, "_BROADCAST_LEADERS", 100)
+    rng = random.Random(6)
+    hot = [f"{text} #hot" for text in _random_texts(rng, 300, words=5, tags=0)]
+    suggester = TagSuggester(posts_of(spark, hot + _random_texts(rng, 400, words=10, tags=3)))
+    asked = _random_texts(rng, 40, words=8, tags=0) + _random_texts(rng, 2, words=250, tags=0)
+    evidence, expected = suggester.evidence.collect(), []
+    for text in asked:
+        words, chances = {"*", *text.split()}, Counter()
+        for word, tag, value in evidence:
+            chances[tag] += value * (word in words)
+        expected += sorted(chances, key=lambda tag: (-round(chances[tag], 10), tag))[:3]
+    assert [tag for *_, tag in rows(suggester.suggest(posts_of(spark, asked)))] == expected
+
+
 def test_suggestions_follow_the_words_and_ignore_the_posts_own_tags(spark):
     suggester = TagSuggester(posts_of(spark, ["goal #sport"] * 20 + ["vote #news"] * 30 + [None]))
     suggested = suggester.suggest(posts_of(spark, ["a goal #news", "#goal #sport", ""]))
