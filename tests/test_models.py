@@ -9,6 +9,7 @@ from operator import itemgetter
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
 from pyspark.sql import functions as F
 
 from tagtide.maintenance.learning import extend_lexicon, train_and_rate
@@ -307,3 +308,19 @@ def test_planted_themes_are_found(spark, odd_dir):
     topics = negative_topics(posts, read_lexicon(spark, odd_dir), topics=2, top_words=6)
     found = {count: (set(words), share) for _, words, count, share, _ in rows(topics)}
     assert found == {150: (themes[0], 0.75), 48: (themes[1], 0.24), 2: (set(), 0.01)}
+
+
+def test_every_core_learns_themes_from_as_many_texts(spark, odd_dir, monkeypatch):
+    sizes, fit = [], LDA.fit
+
+    def measured_fit(lda, documents):
+        sizes.extend(size for _, size in rows(documents.groupBy(F.spark_partition_id()).count()))
+        return fit(lda, documents)
+
+    monkeypatch.setattr(LDA, "fit", measured_fit)
+    monkeypatch.setattr("tagtide.models.topics._LEAST_TEXTS_PER_TASK", 10)
+    cores = spark.sparkContext.defaultParallelism
+    posts = posts_of(spark, [f"bad train {n}" for n in range(20 * cores)])
+    themes = negative_topics(posts, read_lexicon(spark, odd_dir), topics=2, passes=2)
+    assert sizes == [20] * cores
+    assert sum(count for _, _, count, *_ in rows(themes)) == 20 * cores
