@@ -2,21 +2,33 @@
 
 The scheme is that of Blondel et al., "Fast Unfolding of Communities in Large Networks" (2008):
 move nodes to better communities, shrink each community to a node, and repeat. Here all nodes
-move at once, as a join and two aggregations.
+move at once, as a join and two aggregations. While the nodes' labels are within the broadcast
+limit, the edges stay where they are from sweep to sweep and only the labels travel.
 """
 
+from collections.abc import Callable
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tagtide.operators.counting import sum_by
-from tagtide.operators.distribution import hot_keys, join_group_summary, join_salted
+from tagtide.operators.distribution import (
+    broadcast_limit,
+    hot_keys,
+    join_group_summary,
+    join_salted,
+    join_splitting_hot_keys,
+)
 from tagtide.operators.graph import strengths
 from tagtide.storage.workspace import Steps, materialize
 
 # Gains in modularity below this are rounding error.
 _ROUNDING = 1e-12
+# A label is the number of a node and that of its community.
+_LABEL_BYTES = 16
+_LEAST_TIES_PER_TASK, _MOST_TIES_PER_TASK = 50_000, 2_000_000
 
 
 def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
@@ -50,43 +62,101 @@ def _shrink(edges: DataFrame, labels: DataFrame, hubs: list) -> DataFrame:
 def _move_nodes(edges: DataFrame, hubs: list, resolution: float, total: int) -> DataFrame | None:
     """The best ``(node, community)`` that moves find; None if no node is better off than alone.
 
+    The sweeps know nodes by numbers, which rise as the names do.
+    """
+    in_order = strengths(edges).orderBy("node")
+    nodes = materialize(in_order.withColumn("number", F.monotonically_increasing_id()))
+    ties = materialize(_numbered_ties(edges, nodes, hubs))
+    alone = nodes.select("number", "strength", "number", F.xxhash64("node"))
+    alone = alone.toDF("src", "strength", "community", "scrambled")
+    if nodes.count() * _LABEL_BYTES <= broadcast_limit(nodes):
+        # Even a hub has no more ties than there are nodes, so the limit bounds its task too.
+        ties = _by_source(ties).persist()
+        options = partial(_options_in_place, ties)
+    else:
+        numbered_hubs = nodes.where(F.col("node").isin(hubs)).collect()
+        options = partial(_options_by_shuffle, ties, [hub.number for hub in numbered_hubs])
+    try:
+        labels = _sweep(alone, options, resolution, total)
+    finally:
+        ties.unpersist()
+    if labels is None:
+        return None
+    names = nodes.select("number", "node")
+    members = labels.join(names.toDF("src", "node"), "src")
+    named = join_splitting_hot_keys(members, names.toDF("community", "name"), "community")
+    return materialize(named.select("node", F.col("name").alias("community")))
+
+
+def _numbered_ties(edges: DataFrame, nodes: DataFrame, hubs: list) -> DataFrame:
+    """``(src, dst, weight, strength)`` with the nodes' numbers and the strength of ``src``."""
+    leaving = edges.where(F.col("src") != F.col("dst"))
+    leaving = join_salted(leaving, nodes.toDF("src", "strength", "from"), "src", hubs)
+    leaving = join_salted(leaving, nodes.drop("strength").toDF("dst", "to"), "dst", hubs)
+    # An edge of weight 0 to itself makes staying at home one of every node's options.
+    staying = nodes.select("number", F.col("number").alias("to"), F.lit(0), "strength")
+    ties = leaving.select("from", "to", "weight", "strength").union(staying)
+    return ties.toDF("src", "dst", "weight", "strength")
+
+
+def _by_source(ties: DataFrame) -> DataFrame:
+    """The ties with all of a node's in one partition, so that its choice needs no shuffle."""
+    rows, cores = ties.count(), ties.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(cores, rows // _LEAST_TIES_PER_TASK), rows // _MOST_TIES_PER_TASK)
+    return ties.repartition(parts, "src").sortWithinPartitions("src")
+
+
+def _options_in_place(ties: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each tie with the ``community`` that it leads to, and that community's ``volume``."""
+    neighbours = labels.select(F.col("src").alias("dst"), "community")
+    volumes = labels.groupBy("community", "scrambled").agg(F.sum("strength").alias("volume"))
+    return ties.join(F.broadcast(neighbours), "dst").join(F.broadcast(volumes), "community")
+
+
+def _options_by_shuffle(ties: DataFrame, hubs: list, labels: DataFrame) -> DataFrame:
+    """The rows of ``_options_in_place`` for any number of nodes."""
+    volume = {"volume": (F.sum, F.col("strength"))}
+    sized = join_group_summary(labels, "community", ["src"], volume, only_if=F.lit(True))
+    return join_salted(ties, sized.drop("strength").withColumnRenamed("src", "dst"), "dst", hubs)
+
+
+def _sweep(
+    labels: DataFrame, options: Callable[[DataFrame], DataFrame], resolution: float, total: int
+) -> DataFrame | None:
+    """The best labels that sweeps lead to; None if they do not beat the given ones.
+
     A sweep moves only up or only down a scrambled order of the communities, so that two nodes
     never swap places and a chain of nodes does not merely shift by one. Sweeps end when neither
     direction raises modularity.
     """
-    nodes = materialize(strengths(edges).toDF("src", "strength"))
-    # An edge of weight 0 to itself makes staying at home one of every node's options.
-    staying = nodes.select("src", F.col("src").alias("dst"), F.lit(0).alias("weight"), "strength")
-    leaving = join_salted(edges.where(F.col("src") != F.col("dst")), nodes, "src", hubs)
-    ties = materialize(staying.unionByName(leaving))
     is_home = F.bool_or(F.col("src") == F.col("dst"))
     others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)
     gain = (F.sum("weight") - resolution / total * F.col("strength") * others) / total
-    best = F.max(F.struct("gain", "is_home", "community")).community
-    home = F.max(F.when(F.col("is_home"), F.struct("community", "gain")))
-    is_upward = F.xxhash64(best) > F.xxhash64(home.community)
-    volume = {"volume": (F.sum, F.col("strength"))}
+    best = F.max(F.struct("gain", "is_home", "community", "scrambled"))
+    home = F.max(F.when(F.col("is_home"), F.struct("gain", "is_home", "community", "scrambled")))
+    is_upward = F.col("best.scrambled") > F.col("home.scrambled")
+    choices = [
+        F.when(moves, F.col("best")).otherwise(F.col("home")).alias("next")
+        for moves in (~is_upward, is_upward)
+    ]
 
-    labels, steps = nodes.withColumn("community", F.col("src")), Steps(edges.sparkSession, keep=4)
+    steps = Steps(labels.sparkSession, keep=4)
     record, record_sweep, record_labels = 0.0, 0, None
     for sweep in count():
-        moves = is_upward if sweep % 2 else ~is_upward
-        sized = join_group_summary(labels, "community", ["src"], volume, only_if=F.lit(True))
-        neighbours = sized.select(F.col("src").alias("dst"), "community", "volume")
-        moved = (
-            join_salted(ties, neighbours, "dst", hubs)
-            .groupBy("src", "strength", "community", "volume")
+        # What all nodes gain at home adds up to the modularity that ``labels`` has won so far.
+        before = Observation()
+        moved = steps.save(
+            options(labels)
+            .groupBy("src", "strength", "community", "scrambled", "volume")
             .agg(gain.alias("gain"), is_home.alias("is_home"))
             .groupBy("src", "strength")
-            .agg(F.when(moves, best).otherwise(home.community).alias("next"), home.alias("home"))
+            .agg(best.alias("best"), home.alias("home"))
+            .observe(before, F.sum("home.gain").alias("won"))
+            .select("src", "strength", choices[sweep % 2])
+            .select("src", "strength", "next.community", "next.scrambled")
         )
-        # What all nodes gain at home adds up to the modularity that ``labels`` has won so far.
-        before = Observation()
-        moved = moved.observe(before, F.sum("home.gain").alias("won"))
-        moved = steps.save(moved.select("src", "strength", F.col("next").alias("community")))
-        if before.get["won"] > record + _ROUNDING:
-            record, record_sweep = before.get["won"], sweep
-            record_labels = labels.select(F.col("src").alias("node"), "community")
+        if (won := before.get["won"]) > record + _ROUNDING:
+            record, record_sweep, record_labels = won, sweep, labels
         elif sweep >= record_sweep + 2:
             return record_labels
         labels = moved

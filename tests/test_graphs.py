@@ -9,12 +9,15 @@ import numpy as np
 import pytest
 
 from tagtide.operators.communities import find_communities
+from tagtide.operators.distribution import BROADCAST_LIMIT_SETTING
 from tagtide.operators.graph import both_directions, connected_components, nearest_seeds
 from tagtide.plans import tag_graph
 from tagtide.reports.tag_graph import TagGraph
+from tagtide.session import default_settings
 from tagtide.storage.tables import AppendTable
 from tests.building import posts_of, read_rows
 from tests.comparing import rows
+from tests.measuring import with_shuffled_rows
 
 
 def _tags(text):
@@ -120,6 +123,18 @@ def test_a_chain_is_cut_into_stretches(spark):
     assert 5 <= sum(community[a] != community[b] for a, b, _ in links) <= 25
 
 
+def test_sweeps_in_place_find_the_same_communities_with_less_shuffling(spark):
+    groups = ["abcd", "efgh", "ijkl"]
+    links = [(a, b, 5) for group in groups for a, b in combinations(group, 2)]
+    links += [("a", "e", 1), ("f", "i", 2)]
+    edges = both_directions(spark.createDataFrame(links, ["src", "dst", "weight"]))
+    in_place, few = with_shuffled_rows(spark, lambda: rows(find_communities(edges)))
+    with default_settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        by_shuffle, many = with_shuffled_rows(spark, lambda: rows(find_communities(edges)))
+    assert in_place == by_shuffle and few < many
+    assert len({community for _, community in in_place}) == len(groups)
+
+
 def test_communities_in_the_sample_archive_are_dense(spark, medium_dir):
     tags, weights = _weights([post["text"] for post in read_rows(medium_dir, "posts")])
     result = tag_graph.hashtag_communities(spark, medium_dir)
