@@ -3,6 +3,7 @@
 import math
 import random
 import string
+import time
 from functools import partial
 
 import numpy as np
@@ -14,6 +15,7 @@ from tagtide.llm.unigram import count_tokens, score_tokens
 from tests.building import read_rows
 from tests.comparing import rows
 from tests.llm.corpora import docs_of
+from tests.measuring import shuffle_files
 
 
 def _bits_per_byte(spark, model, texts, parts=1):
@@ -84,6 +86,29 @@ def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model, texts):
     assert _bits_per_byte(spark, cramped, texts[160:]) == pytest.approx(expected, rel=1e-6)
 
 
+def test_scores_do_not_depend_on_waves(spark, model, texts, monkeypatch):
+    expected = _bits_per_byte(spark, model, texts[170:])
+    docs, cores = docs_of(spark, texts[170:]), spark.sparkContext.defaultParallelism
+    chunks = 2 * cores * context_mixing._CHUNKS_PER_TASK
+    monkeypatch.setattr(context_mixing, "_CHUNK_BYTES", context_mixing._text_bytes(docs) // chunks)
+    assert [wave.isEmpty() for wave in context_mixing._waves(docs)] == [False, False]
+    assert _bits_per_byte(spark, model, texts[170:]) == pytest.approx(expected, rel=1e-6)
+
+
+def test_training_and_scoring_free_their_shuffle_files(spark, texts):
+    earlier, docs = shuffle_files(spark), docs_of(spark, texts[:50])
+    scored = train_mixing_model(docs, slot_bits=12).score(docs)
+
+    def bytes_left():
+        return sum(size for path, size in shuffle_files(spark).items() if path not in earlier)
+
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 10
+    while bytes_left() >= 10_000 and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert bytes_left() < 10_000 and scored.count() == 50
+
+
 def test_a_rare_word_is_not_drowned_by_unrelated_ones(spark):
     # The words are made up. Those of the noise share no letter with the rare one.
     rng, rare = random.Random(3), "жираф" * 12

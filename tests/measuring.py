@@ -1,5 +1,7 @@
 """What Spark has recorded about the work that it did."""
 
+from contextlib import suppress
+from pathlib import Path
 from uuid import uuid4
 
 
@@ -19,3 +21,13 @@ def with_shuffled_rows(spark, work):
     known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
     stages = map(engine.statusStore().lastStageAttempt, known)
     return result, sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def shuffle_files(spark):
+    """The size of every shuffle file that a local session holds, by its path."""
+    sizes = {}
+    for folder in spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
