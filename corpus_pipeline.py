@@ -5,46 +5,52 @@ all that the stage before it kept. All but the last return whole rows of ``docs`
 columns those have. Null and empty texts go in the first stage and repeated rows in the second. A
 row without an id is kept like any other, but gives way to a copy that has one. An empty table
 gives an empty result.
+
+All stages run on the same executors, so they ask the session for small buffers. A stage that is
+called by itself leaves those settings in place, as its result is lazy; ``run`` takes them back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.llm.batches import prefer_small_batches
+from tagtide.llm.batches import prefer_small_buffers, small_buffers
 from tagtide.llm.bpe import Tokenizer, read_ranks
 from tagtide.llm.corpus import read_corpus_table
 from tagtide.llm.decontamination import drop_contaminated
 from tagtide.llm.exact_dedup import drop_exact_copies
 from tagtide.llm.language_id import drop_unidentified, train_language_model
 from tagtide.llm.near_dedup import drop_near_copies
+from tagtide.session import default_settings
 from tagtide.storage.workspace import Steps, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that read as one of the languages which the ``lang`` column names."""
-    prefer_small_batches(spark)
+    prefer_small_buffers(spark)
     return drop_unidentified(docs, train_language_model(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep, of identical texts, the one with the smallest id."""
+    prefer_small_buffers(spark)
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep, of each group of near copies, the one with the smallest id."""
-    prefer_small_batches(spark)
+    prefer_small_buffers(spark)
     return drop_near_copies(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that contain no item of the ``benchmark`` table."""
+    prefer_small_buffers(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, token_ids, n_tokens)`` by the 50k byte-level vocabulary in ``TOKENIZER_DIR``."""
-    prefer_small_batches(spark)
+    prefer_small_buffers(spark)
     token_ids = Tokenizer(spark, read_ranks()).encode("text")
     encoded = docs.select("doc_id", token_ids.alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
@@ -63,6 +69,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table, storing each result in the shared folder."""
     docs, results = read_corpus_table(spark, sf_dir, "documents"), Steps(spark, keep=1)
     for _, stage in STAGES:
-        with scratch_scope():
+        with default_settings(spark, small_buffers(spark)), scratch_scope():
             docs = results.save(stage(spark, docs, sf_dir))
     return docs

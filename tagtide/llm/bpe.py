@@ -48,8 +48,8 @@ _NEW_CHARACTER = "[{}]".format(
 _MAX_VOCABULARY_BYTES = 32 << 20
 _BLOCK_BYTES = 1 << 20
 _REMEMBERED_PAIRS = 1 << 20
-_REMEMBERED_PIECES = 1 << 19
-_LONGEST_REMEMBERED_PIECE = 64
+_REMEMBERED_BYTES = 12 << 20
+_ENCODED_PIECES = pa.schema({"piece": pa.string(), "ids": pa.binary()})
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -107,8 +107,8 @@ class Tokenizer:
         return bpe_round_trip(decodable(text))
 
 
-class PieceEncoder(dict):
-    """Maps a piece of text to its ids, packed as 32-bit integers, and remembers short pieces.
+class PieceEncoder:
+    """Maps a piece of text to its ids, packed as 32-bit integers.
 
     Tokens are held as Latin-1 strings, one character per byte, which is what the automaton reads.
     """
@@ -126,17 +126,10 @@ class PieceEncoder(dict):
         self._compatible: defaultdict[str, dict[str, bool]] = defaultdict(dict)
         self._pairs_held = 0
 
-    def __missing__(self, piece: str) -> bytes:
+    def __getitem__(self, piece: str) -> bytes:
         spelled = piece.encode().decode("latin-1")
         tokens = [spelled] if spelled in self._ranks else self._search(spelled)
-        ids = array("i", map(self._ranks.__getitem__, tokens)).tobytes()
-        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
-            if len(self) >= _REMEMBERED_PIECES:
-                # Common pieces turn up early, so the half that came last is the one to forget.
-                for _ in range(_REMEMBERED_PIECES // 2):
-                    self.popitem()
-            self[piece] = ids
-        return ids
+        return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
 
     def _search(self, spelled: str) -> list[str]:
         """The tokens of a piece.
@@ -179,6 +172,39 @@ class PieceEncoder(dict):
         return parts == ([left, right] if left else [right])
 
 
+class _PieceMemory:
+    """Encodes arrays of pieces, and remembers the latest pieces in ``_REMEMBERED_BYTES``.
+
+    They are kept in Arrow arrays. As Python objects they would take several times the room, and
+    a worker that goes on to other jobs would not get all of it back.
+    """
+
+    def __init__(self, encoder: PieceEncoder):
+        self._encoder = encoder
+        self._known = pa.record_batch([[], []], schema=_ENCODED_PIECES)
+
+    def packed_ids(self, pieces: pa.Array) -> pa.Array:
+        coded = pieces.dictionary_encode()
+        places = pc.index_in(self._known["piece"], coded.dictionary)
+        is_new = np.ones(len(coded.dictionary), bool)
+        met = places.drop_null().to_numpy()
+        is_new[met] = False
+        new = coded.dictionary.filter(is_new)
+        new_ids = pa.array(map(self._encoder.__getitem__, new.to_pylist()), pa.binary())
+        known = pa.concat_batches(
+            [
+                self._known.filter(places.is_valid()),
+                pa.record_batch([new, new_ids], schema=_ENCODED_PIECES),
+                self._known.filter(places.is_null()),
+            ]
+        )
+        self._known = known
+        while self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = self._known[: len(self._known) * 15 // 16]
+        rows = np.concatenate([met, np.flatnonzero(is_new)]).argsort()
+        return known["ids"].take(rows).take(coded.indices)
+
+
 class _Codec:
     """Encodes and decodes Arrow arrays."""
 
@@ -189,19 +215,22 @@ class _Codec:
         self._tokens = pa.array(ranks.keys(), pa.binary())
 
     @cached_property
-    def _pieces(self) -> PieceEncoder:
-        return PieceEncoder(self._ranks)
+    def _pieces(self) -> _PieceMemory:
+        return _PieceMemory(PieceEncoder(self._ranks))
 
     def encode_in_blocks(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in slices_of_size(texts, _BLOCK_BYTES):
                 yield self._encode(texts[part])
+        pa.default_memory_pool().release_unused()
 
     def _encode(self, texts: pa.Array) -> pa.Array:
-        ids_of = self._pieces.__getitem__
         has_new_characters = pc.match_substring_regex(texts, _NEW_CHARACTER).to_pylist()
-        pieces = map(self._split, texts.to_pylist(), has_new_characters)
-        packed = [b"".join(map(ids_of, of_text)) for of_text in pieces]
+        split = map(self._split, texts.to_pylist(), has_new_characters)
+        by_text = [pa.array(pieces, pa.string()) for pieces in split]
+        packed = self._pieces.packed_ids(pa.concat_arrays(by_text))
+        firsts = list(accumulate(map(len, by_text), initial=0))
+        packed = pc.binary_join(pa.ListArray.from_arrays(firsts, packed), b"").to_pylist()
         offsets = list(accumulate((len(ids) // 4 for ids in packed), initial=0))
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 

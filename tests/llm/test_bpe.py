@@ -6,13 +6,14 @@ import sys
 import unicodedata
 from array import array
 
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tagtide.llm import queries
+from tagtide.llm import bpe, queries
 from tagtide.llm.bpe import SPLIT_PATTERN, PieceEncoder, Tokenizer, read_ranks
 from tests.building import read_rows
 from tests.comparing import rows
@@ -95,3 +96,22 @@ def test_unknown_and_missing_ids_decode_to_null(spark):
 def test_a_vocabulary_must_cover_every_byte(spark):
     with pytest.raises(ValueError, match="256"):
         Tokenizer(spark, {b"a": 0})
+
+
+def test_remembered_pieces_are_not_python_objects():
+    codec = bpe._Codec({bytes([byte]): byte for byte in range(256)}, SPLIT_PATTERN)
+    texts = pa.array([" ".join(map(str, range(50_000)))])
+    list(codec.encode_in_blocks([pa.array(["0 1"])]))
+    before = sys.getallocatedblocks()
+    list(codec.encode_in_blocks([texts]))
+    assert sys.getallocatedblocks() - before < 5_000
+
+
+def test_forgetting_pieces_changes_no_ids(encoders, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 2_000)
+    codec, rng = bpe._Codec(read_ranks(), SPLIT_PATTERN), random.Random(4)
+    texts = [" ".join(str(rng.randrange(300) ** 3) for _ in range(60)) for _ in range(20)]
+    for text in [*texts, "", "ab" * 3_000, *texts]:
+        (ids,) = codec.encode_in_blocks([pa.array([text, ""])])
+        assert ids.to_pylist() == [encoders[1](text), []]
+        assert codec._pieces._known.nbytes <= 2_000

@@ -1,5 +1,8 @@
 """The whole pipeline, stage by stage."""
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tagtide.llm.bpe import Tokenizer, read_ranks
 from tagtide.llm.corpus import read_corpus_table
@@ -37,3 +40,24 @@ def test_the_tokens_spell_distinct_documents(spark, small_dir):
 
 def test_empty_tables(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+def test_stages_keep_the_buffers_outside_the_heap_small(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    session = spark.newSession()
+    text = F.repeat(F.sha2(F.col("id").cast("string"), 256), 64).alias("text")
+    docs = session.range(1000, numPartitions=1).select(F.col("id").alias("doc_id"), text)
+    corpus_pipeline.encode_tokens(session, docs, "")
+    assert max(rows(docs.mapInArrow(sizes, "size long"))) < (1_200_000,)
+    assert session.conf.get("parquet.hadoop.vectored.io.enabled") == "false"
+
+
+def test_stages_respect_the_sessions_own_buffers(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "3000000")
+    session.conf.set("spark.hadoop.parquet.hadoop.vectored.io.enabled", "true")
+    before = session.conf.getAll
+    corpus_pipeline.encode_tokens(session, session.sql("select 1 doc_id, 'a' text"), "")
+    assert session.conf.getAll == before
