@@ -11,6 +11,7 @@ from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -43,11 +44,16 @@ class CommonEvents:
         return found[:, 1], np.flatnonzero(found[:, 0] != events)
 
 
-def count_events(blocks: Iterable[np.ndarray], n_shards: int) -> Iterator[pa.RecordBatch]:
-    """One task's share of the ``COUNTS``, handed in whenever it holds too many."""
+def count_events(
+    tallies: Iterable[tuple[np.ndarray, np.ndarray | None]], n_shards: int
+) -> Iterator[pa.RecordBatch]:
+    """One task's share of the ``COUNTS``, handed in whenever it holds too many.
+
+    A tally is some events with how often each counts, or with ``None`` if each counts once.
+    """
     held, unmerged = [], 0
-    for events in blocks:
-        held.append(_runs(np.sort(events)))
+    for counted in _sorted_lots(tallies):
+        held.append(counted)
         unmerged += len(held[-1][0])
         if unmerged >= _EVENTS_PER_MERGE:
             held, unmerged = [_summed(held)], 0
@@ -70,7 +76,7 @@ def commonest(counts: DataFrame, n_shards: int, place_bits: int) -> list[tuple[b
 
 def ask(chunk: pa.Scalar, events: Iterable[np.ndarray], n_shards: int) -> pa.RecordBatch:
     """The ``QUESTIONS`` of a chunk of texts. It asks for each event once, so none is a hot key."""
-    distinct, _ = _runs(np.sort(np.concatenate(list(events))))
+    distinct, _ = _runs(_sorted(list(events)))
     questions = _by_shard(n_shards, distinct)
     return questions.append_column("chunk", pa.repeat(chunk, len(questions)))
 
@@ -82,35 +88,40 @@ def answer(questions: DataFrame, counts: DataFrame) -> DataFrame:
     return in_order.mapInArrow(_answer, "chunk long, shard int, events binary, odds binary")
 
 
-def read_answers(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted events that one chunk asked for, and their log odds."""
+def read_answers(answers: pa.Table) -> tuple[pd.Index, np.ndarray]:
+    """The events that one chunk asked for, and their log odds."""
     by_shard = answers.sort_by("shard")
-    return tuple(
+    events, odds = (
         np.concatenate([np.empty(0, np.uint64), *map(_unpacked, by_shard[name].to_pylist())])
         for name in ("events", "odds")
     )
+    return pd.Index(events), odds
 
 
 def _log_odds(asked: np.ndarray, events: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each asked event, the log odds of its eight bits, each given the bits before it."""
-    before = np.insert(counts.cumsum(), 0, 0)
-
-    def starting_alike(free_bits: int) -> np.ndarray:
-        free = np.uint64((1 << free_bits) - 1)
-        ends = events.searchsorted(asked | free, "right")
-        return before[ends] - before[events.searchsorted(asked & ~free)]
-
-    odds, either = np.empty((len(asked), 8), np.int8), starting_alike(8)
+    """For each asked event, the log odds of its eight bits, each given the bits before it.
+
+    The events that start alike lie together, and each bit cuts their range in two.
+    """
+    before = np.insert(counts.cumsum(dtype=np.int64), 0, 0)
+    low = before.take(events.searchsorted(asked & ~np.uint64(0xFF)))
+    high = before.take(events.searchsorted(asked | np.uint64(0xFF), "right"))
+    odds = np.empty((len(asked), 8), np.int8)
     for bit in range(8):
-        same = starting_alike(7 - bit)
+        own, either = np.uint64(0x80 >> bit), high - low
+        with_one = asked | own
+        middle = before.take(events.searchsorted(with_one & ~(own - np.uint64(1))))
+        is_one = with_one == asked
+        low, high = low + (middle - low) * is_one, middle + (high - middle) * is_one
+        same = high - low
         ratio = (same + _PSEUDO_COUNT) / (either - same + _PSEUDO_COUNT)
-        odds[:, bit], either = np.clip(np.rint(np.log(ratio) * ODDS_SCALE), -127, 127), same
+        odds[:, bit] = np.clip(np.rint(np.log(ratio) * ODDS_SCALE), -127, 127)
     return odds.view(np.uint64).ravel()
 
 
 def _places(events: np.ndarray, place_bits: int) -> np.ndarray:
     places = events >> np.uint64(64 - place_bits)
-    places ^= events.astype(np.uint8)
+    places ^= events & np.uint64(0xFF)
     return places.view(np.int64)
 
 
@@ -124,6 +135,32 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed[8:], size, "zstd", asbytes=True), np.uint64)
 
 
+def _sorted_lots(
+    tallies: Iterable[tuple[np.ndarray, np.ndarray | None]],
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted events and their counts. Single ones are gathered, as they sort faster than merge."""
+    singles, size = [], 0
+    for events, counts in tallies:
+        if counts is None:
+            singles.append(events)
+            size += len(events)
+        elif len(events):
+            yield _summed([(events, counts)], kind="quicksort")
+        if size >= 3 * _EVENTS_PER_MERGE:
+            size = 0
+            yield _runs(_sorted(singles))
+    if size:
+        yield _runs(_sorted(singles))
+
+
+def _sorted(parts: list[np.ndarray]) -> np.ndarray:
+    """All events in order. ``parts`` is emptied, which frees its memory."""
+    events = np.concatenate(parts)
+    parts.clear()
+    events.sort()
+    return events
+
+
 def _run_starts(ordered: np.ndarray) -> np.ndarray:
     is_first = np.ones(len(ordered), bool)
     np.not_equal(ordered[1:], ordered[:-1], out=is_first[1:])
@@ -135,15 +172,21 @@ def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[starts], np.diff(starts, append=len(ordered)).astype(np.uint64)
 
 
-def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Merge sorted events with their counts. ``parts`` is emptied, which frees its memory."""
+def _summed(
+    parts: list[tuple[np.ndarray, np.ndarray]], kind: str = "stable"
+) -> tuple[np.ndarray, np.ndarray]:
+    """Merge events with their counts. ``parts`` is emptied, which frees its memory."""
     events, counts = map(np.concatenate, zip(*parts))
     parts.clear()
-    order = events.argsort(kind="stable")
-    events = events[order]
-    counts = counts[order]
-    starts = _run_starts(events)
-    return events[starts], np.add.reduceat(counts, starts)
+    order = events.argsort(kind=kind)
+    events = events.take(order)
+    counts = counts.take(order)
+    del order
+    lasts = np.flatnonzero(np.append(events[1:] != events[:-1], True))
+    events = events.take(lasts)
+    counts = counts.cumsum(out=counts).take(lasts)
+    counts[1:] = np.diff(counts)
+    return events, counts
 
 
 def _by_shard(n_shards: int, events: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
