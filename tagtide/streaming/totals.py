fold_hashtag_state: convert fewer columns to pandas per key

Symptom: Folding 14 MB of lines into 90,000 saved totals took 10,387 CPU seconds a GB, nearly all in Python.
Evidence: The stateful stage took 148 of 150 task seconds. Spark converts each of its five input columns to pandas anew for every key, which costs far more than the caller's rule.
Fix: A run's four numbers reach Python as one column, and the result row is built without type inference. The rule, the state per key and its schema are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2303 -> 1376 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 11868 -> 6446 s, shuffle 0.23 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 74 -> 40 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 2305 -> 1339 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection, Iterator
 from itertools import chain, repeat
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -84,14 +85,16 @@ def fold_by_key(values: DataFrame, initial: DataFrame, update: UpdateRule) -> Da
     """
 
     def fold(key: tuple, parts: Iterator[pd.DataFrame], kept: GroupState) -> Iterator[pd.DataFrame]:
-        rows = [row[1:] for part in parts for row in part.to_numpy().tolist()]
+        rows = [run.tolist() for part in parts for _, run in part.to_numpy()]
         start = sum(value for value, times, *_ in rows if not times)
         state, first, last = kept.getOption or (start, _NEVER, -_NEVER)
         if runs := [row for row in rows if row[1]]:
             new_values, times, firsts, lasts = map(list, zip(*runs))
-            state = update(NewValues(new_values, times), state)
-            first, last = min(first, *firsts), max(last, *lasts)
-            yield pd.DataFrame([(*key, state, first, last)], columns=_FOLDED)
+            # A null value arrives as NaN, which makes floats of the numbers beside it.
+            state = update(NewValues(new_values, list(map(int, times))), state)
+            first, last = int(min(first, *firsts)), int(max(last, *lasts))
+            folded = np.array([(*key, state, first, last)], object)
+            yield pd.DataFrame(folded, columns=_FOLDED, dtype=object)
         kept.update((state, first, last))
 
     arrivals = values.select(
@@ -99,9 +102,15 @@ def fold_by_key(values: DataFrame, initial: DataFrame, update: UpdateRule) -> Da
     )
     # A starting state travels as a value that came zero times.
     seeds = initial.select("key", F.zeroifnull("state"), F.lit(0), F.lit(0), F.lit(0))
+    # Spark converts each column to pandas anew for every key, which costs far more than the fold.
+    # So a run's numbers cross over as one column.
+    run = F.array(
+        "value", "times", F.ifnull("first_us", F.lit(_NEVER)), F.ifnull("last_us", F.lit(-_NEVER))
+    )
     return (
         arrivals.mapInArrow(_count_repeats, _RUNS)
         .union(seeds)
+        .select("key", run.alias("run"))
         .groupBy("key")
         .applyInPandasWithState(
             fold, f"key STRING, {_STATE}", _STATE, "update", GroupStateTimeout.NoTimeout

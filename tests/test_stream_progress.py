@@ -1,6 +1,7 @@
 """What streaming jobs have stored, and have let go of, between batches."""
 
 import json
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tagtide.streaming.deletions import start_totals_after_deletes
 from tagtide.streaming.repeats import start_expiring_counts, start_repeat_alerts
 from tagtide.streaming.replay import replay
 from tagtide.streaming.runner import Job
-from tagtide.streaming.totals import NewValues, start_hashtag_fold
+from tagtide.streaming.totals import NewValues, add_up, fold_by_key, start_hashtag_fold
 from tagtide.streaming.windows import start_on_time_counts
 from tests.building import Landing, at, frame, message_rows
 from tests.comparing import rows
@@ -104,6 +105,42 @@ def test_a_fold_applies_the_callers_rule_and_emits_only_changed_keys(spark, rela
     assert rows(emitted) == [(0, "#a"), (0, "#b"), (1, "#a"), (1, "#later")]
 
 
+def _folded(relay, update):
+    """The fold of the relay's ``line_id`` values by ``line``, with no starting states."""
+    values = relay.stream().selectExpr("line AS key", "line_id AS value", "received_at")
+    return fold_by_key(values, values.selectExpr("key", "value AS state").where("false"), update)
+
+
+def test_a_fold_hands_python_one_column_beside_the_key(relay):
+    stateful = _folded(relay, add_up)._jdf.queryExecution().analyzed().child()
+    assert stateful.nodeName() == "FlatMapGroupsInPandasWithState"
+    assert stateful.child().output().size() == 2
+
+
+def test_a_fold_takes_nulls_repeated_rows_and_large_values(spark, relay, options):
+    def add_known(new_values, prior):
+        return prior + sum(int(value) for value in new_values if not math.isnan(value))
+
+    large, later = 2**61 + 1, at(minutes=1)
+    arrivals = [
+        *[(None, 1, at()), ("", 2, at()), ("large", large, later)] * 2,
+        *[("no time", 1, None), ("no time", 2, later)],
+        *[("no value", None, at()), ("no value", 5, later)],
+    ]
+    relay.add([dict(zip(("line", "line_id", "received_at"), row)) for row in arrivals])
+    emitted = []
+    Job(spark, "fold", options).run_batches(
+        "fold", _folded(relay, add_known), lambda batch, _: emitted.extend(rows(batch))
+    )
+    assert len(emitted) == 5 and set(emitted) == {
+        (None, 2, at(), at()),
+        ("", 4, at(), at()),
+        ("large", 2 * large, later, later),
+        ("no time", 3, later, later),
+        ("no value", 5, at(), later),
+    }
+
+
 def test_new_values_behave_like_the_list_they_stand_for():
     values = NewValues([1, 5], [3, 1])
     assert (list(values), len(values), values.total()) == ([1, 1, 1, 5], 4, 8)
