@@ -5,16 +5,17 @@ count of its own. The table has one row per shard, a range of contexts, with sor
 arrays. The commonest events, a bounded number, are broadcast; all others are asked of their shard.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tagtide.llm.batches import ranges
+
 COUNTS = "shard int, events binary, counts binary"
 QUESTIONS = "shard int, events binary, chunk long"
 
@@ -74,28 +75,45 @@ def commonest(counts: DataFrame, n_shards: int, place_bits: int) -> list[tuple[b
     return [tuple(row) for row in counts.mapInArrow(choose, "events binary, odds binary").collect()]
 
 
-def ask(chunk: pa.Scalar, events: Iterable[np.ndarray], n_shards: int) -> pa.RecordBatch:
-    """The ``QUESTIONS`` of a chunk of texts. It asks for each event once, so none is a hot key."""
-    distinct, _ = _runs(_sorted(list(events)))
-    questions = _by_shard(n_shards, distinct)
+def ask(chunk: pa.Scalar, lots: Iterable[np.ndarray], n_shards: int) -> pa.RecordBatch:
+    """The ``QUESTIONS`` of a chunk of texts: for each shard, its events of one lot after another.
+
+    A lot asks for each event once, so none is a hot key.
+    """
+    events = np.concatenate([_runs(_sorted([lot]))[0] for lot in lots])
+    events = events.take(_shards(events, n_shards).argsort(kind="stable"))
+    questions = _by_shard(n_shards, events)
     return questions.append_column("chunk", pa.repeat(chunk, len(questions)))
 
 
 def answer(questions: DataFrame, counts: DataFrame) -> DataFrame:
-    """``(chunk, shard, events, odds)``. Each shard's counts are read just before its questions."""
+    """``(chunk, shard, odds)``, with the odds in the order in which their events were asked.
+
+    Each shard's counts are read just before its questions.
+    """
     together = counts.unionByName(questions, allowMissingColumns=True)
     in_order = together.repartition("shard").sortWithinPartitions("shard", "chunk")
-    return in_order.mapInArrow(_answer, "chunk long, shard int, events binary, odds binary")
+    return in_order.mapInArrow(_answer, "chunk long, shard int, odds binary")
 
 
-def read_answers(answers: pa.Table) -> tuple[pd.Index, np.ndarray]:
-    """The events that one chunk asked for, and their log odds."""
-    by_shard = answers.sort_by("shard")
-    events, odds = (
-        np.concatenate([np.empty(0, np.uint64), *map(_unpacked, by_shard[name].to_pylist())])
-        for name in ("events", "odds")
-    )
-    return pd.Index(events), odds
+def read_answers(answers: pa.Table, n_shards: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the log odds of a chunk's lots, taken in the order given to ``ask``.
+
+    The chunk knows what it asked, so the events need not be shuffled back with their odds.
+    """
+    by_shard = list(map(_unpacked, answers["odds"].to_pylist()))
+    odds = np.concatenate([np.empty(0, np.uint64), *by_shard])
+    first_unread = np.zeros(n_shards, np.int64)
+    first_unread[answers["shard"].to_numpy()] = np.cumsum([0, *map(len, by_shard)])[:-1]
+
+    def odds_of_next(lot: np.ndarray) -> np.ndarray:
+        asked, places = np.unique(lot, return_inverse=True)
+        shards, sizes = np.unique(_shards(asked, n_shards), return_counts=True)
+        _, answered = ranges(first_unread[shards], sizes)
+        first_unread[shards] += sizes
+        return odds[answered][places]
+
+    return odds_of_next
 
 
 def _log_odds(asked: np.ndarray, events: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -189,8 +207,12 @@ def _summed(
     return events, counts
 
 
+def _shards(events: np.ndarray, n_shards: int) -> np.ndarray:
+    return (events >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)
+
+
 def _by_shard(n_shards: int, events: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
-    shards = (events >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)
+    shards = _shards(events, n_shards)
     starts = _run_starts(shards)
     spans = list(pairwise([*starts, len(events)]))
     columns = {
@@ -245,7 +267,6 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 {
                     "chunk": [row["chunk"] for row in rows],
                     "shard": np.full(len(rows), shard, np.int32),
-                    "events": [row["events"] for row in rows],
                     "odds": [_packed(part) for part in by_row],
                 }
             )

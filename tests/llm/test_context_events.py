@@ -55,6 +55,24 @@ def test_every_byte_is_priced_by_its_own_events():
         np.testing.assert_allclose(context_mixing._code_lengths(sheet, predicted), bits, rtol=1e-6)
 
 
+def test_events_are_looked_up_in_the_order_in_which_they_are_asked_for(monkeypatch):
+    monkeypatch.setattr(context_mixing, "_BLOCK_BYTES", 5000)
+    monkeypatch.setattr(context_mixing, "_SEGMENTS_PER_SHEET", 4)
+    texts, looked_up = _segments(), []
+    keys = [{"id": n % 3, "tag": -n} for n in range(len(texts))]
+    chunk = pa.table({"key": keys, "text": texts})
+    reordered = pa.concat_tables([chunk[40:], chunk[:40][::-1]])
+
+    def log_odds(events):
+        looked_up.append(events.tolist())
+        return np.zeros_like(events)
+
+    for block in context_mixing._blocks_by_key(reordered)[1]:
+        context_mixing._mix(block, log_odds)
+    _, blocks = context_mixing._blocks_by_key(chunk)
+    assert looked_up == [lot.tolist() for block in blocks for lot in block.needed_events()]
+
+
 def test_repeated_words_are_looked_up_and_counted_together():
     text, looked_up = b"green apples taste sour " * 300, []
 

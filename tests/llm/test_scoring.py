@@ -7,6 +7,7 @@ import time
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tagtide.llm import context_counts, context_mixing, queries
@@ -23,6 +24,12 @@ def _bits_per_byte(spark, model, texts, parts=1):
     return [bits for _, bits in rows(scored)]
 
 
+def _log_odds_from_all_counts(model):
+    shards = context_counts._counts_in(model._counts.toArrow().to_batches())
+    events, counts = context_counts._summed(list(shards))
+    return partial(context_counts._log_odds, events=events, counts=counts)
+
+
 @pytest.fixture(scope="module")
 def texts(small_dir):
     return [doc["text"] for doc in read_rows(small_dir, "documents")]
@@ -95,6 +102,31 @@ def test_scores_do_not_depend_on_waves(spark, model, texts, monkeypatch):
     assert _bits_per_byte(spark, model, texts[170:]) == pytest.approx(expected, rel=1e-6)
 
 
+def test_answers_hold_the_odds_without_their_events(spark, model, texts):
+    (block,) = context_mixing._blocks(pa.array(texts[168:172], pa.binary()), 1 << 20)
+    lots, n_shards = [np.empty(0, np.uint64), *block.needed_events()] * 2, model._n_shards
+    questions = pa.table(context_counts.ask(pa.scalar(0), lots, n_shards))
+    answers = context_counts.answer(spark.createDataFrame(questions), model._counts)
+    assert answers.columns == ["chunk", "shard", "odds"]
+    odds_of_next = context_counts.read_answers(answers.toArrow(), n_shards)
+    expected = _log_odds_from_all_counts(model)
+    assert all(np.array_equal(odds_of_next(lot), expected(lot)) for lot in lots)
+
+
+def test_null_and_repeated_rows_are_scored_by_their_own_text(spark, texts):
+    model = train_mixing_model(docs_of(spark, texts[:30]), slot_bits=12)
+    docs = [(None, texts[0]), (None, None), (1, ""), (1, " \n"), (1, "new " * 5000)]
+    docs += [(n % 7, text) for n, text in enumerate(sorted({*texts[20:100]}))]
+    scored = model.score(spark.createDataFrame(docs * 2, "doc_id long, text string"))
+    log_odds, expected = _log_odds_from_all_counts(model), []
+    for doc_id, text in docs:
+        (block,) = context_mixing._blocks(pa.array([text or ""], pa.binary()), 1 << 20)
+        bits = context_mixing._mix(block, log_odds).sum()
+        expected.append((str(doc_id), block.lengths.sum(), bits))
+    found = sorted((str(row.doc_id), row.n_bytes, row.bits) for row in scored.collect())
+    assert found == [(*known, pytest.approx(bits)) for *known, bits in sorted(expected)]
+
+
 def test_training_and_scoring_free_their_shuffle_files(spark, texts):
     earlier, docs = shuffle_files(spark), docs_of(spark, texts[:50])
     scored = train_mixing_model(docs, slot_bits=12).score(docs)
