@@ -39,17 +39,25 @@ class Archive:
         ``msg_id`` wins.
         """
         lines = materialize(self._decode(messages))
-        posted = lines.where("is_usable").select(
-            *_POST_COLUMNS, F.lit("feed").alias("origin"), "msg_id"
-        )
-        tombstones = lines.select(F.col("deleted_id").alias("id"), F.lit(_DELETED).alias("origin"))
-        incoming = posted.unionByName(tombstones.dropna(), allowMissingColumns=True)
+        incoming = self._changes(lines)
         if archived is not None:
             older = archived.select(*_POST_COLUMNS, F.lit("archive").alias("origin"))
             incoming = incoming.unionByName(older, allowMissingColumns=True)
         self._set_aside.append(lines.dropna(subset=["reason"]), len(self._set_aside.numbers()))
         self._posts.update(incoming, self._winners)
 
+    @staticmethod
+    def _changes(lines: DataFrame) -> DataFrame:
+        """The posts and tombstones of decoded lines, in one scan. A line may give one of each."""
+        origins = F.array(
+            F.when(F.col("is_usable"), "feed"), F.when(F.col("deleted_id").isNotNull(), _DELETED)
+        )
+        changes = lines.withColumn("origin", F.explode(origins)).where(F.col("origin").isNotNull())
+        is_posted = F.col("origin") == "feed"
+        fields = {name: F.when(is_posted, F.col(name)) for name in (*_POST_COLUMNS, "msg_id")}
+        fields["id"] = fields["id"].otherwise(F.col("deleted_id"))
+        return changes.withColumns(fields).select(*fields, "origin")
+
     @staticmethod
     def _winners(versions: DataFrame) -> DataFrame:
         precedence = [

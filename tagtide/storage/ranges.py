@@ -1,6 +1,7 @@
 """A table of rows by id in which an update rewrites only the id ranges that it names."""
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -37,9 +38,11 @@ class RangeTable:
         """Replace the ranges that ``incoming`` touches by ``merge`` of their rows and its own."""
         current = self._ranges()
         previous = self._ranges(before=self._lists.version() or 0)
-        touched = {low for (low,) in incoming.select(_range_of(current)).distinct().collect()}
-        rows = self._read(current[low] for low in touched & current.keys()).unionByName(incoming)
-        merged = merge(rows).withColumn("low", _range_of([*current, *self._cuts(rows, touched)]))
+        touched = _range_sizes(incoming, current)
+        stored = self._read(folder for low, folder in current.items() if low in touched)
+        rows = stored.unionByName(incoming)
+        cuts = self._cuts(rows, touched + _range_sizes(stored, touched))
+        merged = merge(rows).withColumn("low", _range_of([*current, *cuts]))
         written = self._write(merged.hint("rebalance", "low"))
         kept = {low: folder for low, folder in current.items() if low not in touched}
         lows, folders = pa.array([*kept, *written], pa.int64()), [*kept.values(), *written.values()]
@@ -54,12 +57,12 @@ class RangeTable:
     def _read(self, folders: Iterable[str]) -> DataFrame:
         return read_folders(self._spark, self._schema, map(self._rows.path_of, folders))
 
-    def _cuts(self, rows: DataFrame, touched: set[int]) -> list[int]:
+    def _cuts(self, rows: DataFrame, sizes: Counter[int]) -> list[int]:
         """Ids at which to divide the ranges that have outgrown their size."""
-        by_range = rows.groupBy(_range_of(touched))
-        largest = by_range.count().agg(F.max("count")).first()[0] or 0
+        largest = max(sizes.values(), default=0)
         if largest <= self._rows_per_range:
             return []
+        by_range = rows.groupBy(_range_of(sizes))
         parts = math.ceil(2 * largest / self._rows_per_range)
         cuts = F.percentile_approx("id", [part / parts for part in range(1, parts)])
         outgrown = by_range.agg(F.when(F.count("*") > self._rows_per_range, cuts).alias("cuts"))
@@ -74,6 +77,11 @@ class RangeTable:
         return written
 
 
+def _range_sizes(rows: DataFrame, lows: Iterable[int]) -> Counter[int]:
+    """The number of ``rows`` in each range that has any, by the range's lowest id."""
+    return Counter(dict(rows.groupBy(_range_of(lows)).count().collect()))
+
+
 def _range_of(lows: Iterable[int]) -> Column:
     """The greatest of ``lows`` that is not above the row's id. A null id sorts first."""
     bounds = np.array(sorted({_LOWEST_ID, *lows}), np.int64)

@@ -7,6 +7,17 @@ from uuid import uuid4
 
 def with_shuffled_rows(spark, work):
     """The result of ``work()``, and how many rows it wrote to shuffles."""
+    result, stages = _with_stages(spark, work)
+    return result, sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def scanned_rows(spark, work):
+    """How many rows ``work()`` read from files."""
+    _, stages = _with_stages(spark, work)
+    return sum(stage.inputRecords() for stage in stages)
+
+
+def _with_stages(spark, work):
     context, tag = spark.sparkContext, uuid4().hex
     context.addJobTag(tag)
     try:
@@ -19,8 +30,7 @@ def with_shuffled_rows(spark, work):
     jobs = map(tracker.getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
     # Spark forgets skipped stages first, and those wrote nothing.
     known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    stages = map(engine.statusStore().lastStageAttempt, known)
-    return result, sum(stage.shuffleWriteRecords() for stage in stages)
+    return result, map(engine.statusStore().lastStageAttempt, known)
 
 
 def shuffle_files(spark):

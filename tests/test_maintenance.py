@@ -14,6 +14,7 @@ from tagtide.plans.inputs import read_lexicon
 from tagtide.sources.tables import read_table
 from tests.building import at, frame, message_rows, messages_of, posts_of
 from tests.comparing import rows
+from tests.measuring import scanned_rows
 
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
 
@@ -98,6 +99,50 @@ def test_an_archive_remembers_deletes_and_ignores_a_repeated_feed(spark, tmp_pat
     assert rows(archive.set_aside().select("msg_id", "reason")) == [(3, "no_id"), (4, "malformed")]
 
 
+def test_a_merge_counts_its_rows_once_and_merges_them_once(spark, tmp_path):
+    def stored(df, name):
+        df.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    lines = [json.dumps({"id": n, "text": "new"}) for n in range(10)]
+    feed = stored(messages_of(spark, lines), "feed")
+    older = stored(posts_of(spark, ["old"] * 100), "older")
+    archive = Archive(spark, str(tmp_path / "archive"))
+    # The feed is also read to decode it, and to set its bad lines aside.
+    assert scanned_rows(spark, lambda: archive.merge(feed, older)) <= 2 * 100 + 4 * 10
+    assert archive.read().count() == 100
+
+
+def test_a_range_is_divided_when_old_and_new_rows_together_outgrow_it(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path), rows_per_range=40)
+
+    def ranges_after(ids):
+        archive.merge(messages_of(spark, [json.dumps({"id": n, "text": "new"}) for n in ids]))
+        return len({path.rpartition("/")[0] for path in archive.read().inputFiles()})
+
+    assert [ranges_after(ids) for ids in ([], range(30), range(30, 60), [])] == [0, 1, 3, 3]
+    assert rows(archive.read().select("id")) == [(n,) for n in range(60)]
+
+
+def test_a_merge_takes_nulls_repeats_and_a_line_that_both_posts_and_deletes(spark, tmp_path):
+    # A made-up feed with odd lines.
+    lines = [
+        '{"id":5,"text":"stays","delete":{"status":{"id":0}}}',
+        '{"id":6,"text":"deletes itself","delete":{"status":{"id":6}}}',
+        '{"id":1,"text":null}',
+        "",
+        None,
+    ]
+    older = posts_of(spark, ["deleted", None]).union(posts_of(spark, ["no id"], id=None))
+    archive = Archive(spark, str(tmp_path))
+    archive.merge(messages_of(spark, lines * 2), older.union(older))
+    kept = rows(archive.read().select("id", "text", "origin"))
+    assert len(kept) == 3 and archive.set_aside().count() == 6
+    assert set(kept) == {(None, "no id", "archive"), (1, None, "archive"), (5, "stays", "feed")}
+    tombstones = archive._posts.read().where("origin = 'deleted'").drop("origin")
+    assert rows(tombstones) == [(post_id, *[None] * 8) for post_id in (0, 6)]
+
+
 def test_rebuilding_the_boards_again_changes_nothing(spark, odd_dir, tmp_path):
     posts, lexicon = read_table(spark, odd_dir, "posts"), read_lexicon(spark, odd_dir)
     first = rows(rebuild_boards(posts, str(tmp_path), lexicon))
