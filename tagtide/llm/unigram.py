@@ -61,21 +61,29 @@ def score_tokens(
     )
     rare = (
         looked_up.select("row_id", F.explode("common.rest").alias("token"))
-        .join(vocabulary, "token")
+        .join(vocabulary.where(~is_common), "token")
         .groupBy("row_id")
         .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("log_counts"))
     )
-    n_tokens = F.col("common.n_tokens")
-    log_numerator = F.col("common.log_counts") + F.zeroifnull("log_counts")
+    # The lists of rare tokens are most of a row, and only their length is needed after the join.
+    totals = looked_up.select(
+        "row_id",
+        "row",
+        "common.n_tokens",
+        F.col("common.log_counts").alias("common_log_counts"),
+        F.size("common.rest").alias("n_rare"),
+    )
+    n_tokens = F.col("n_tokens")
+    log_numerator = F.col("common_log_counts") + F.zeroifnull("log_counts")
     scored = (
         F.col("row")
         .withField("n_tokens", n_tokens)
-        .withField("n_known", n_tokens - F.size("common.rest") + F.zeroifnull("known"))
+        .withField("n_known", n_tokens - F.col("n_rare") + F.zeroifnull("known"))
         .withField("train_tokens", F.lit(total).cast("long"))
         .withField("base_score", log_numerator - n_tokens * math.log10(total + kinds + 1))
         .dropFields("text")
     )
-    return looked_up.join(rare, "row_id", "left").select(scored.alias("row")).select("row.*")
+    return totals.join(rare, "row_id", "left").select(scored.alias("row")).select("row.*")
 
 
 def _token_blocks(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:

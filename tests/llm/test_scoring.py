@@ -171,6 +171,26 @@ def test_unigram_scores_by_hand(spark, broadcast_words):
     ]
 
 
+@pytest.mark.parametrize("broadcast_words", [0, 1, 1000])
+def test_unigram_scores_keep_null_ids_repeated_rows_and_long_words(spark, broadcast_words):
+    long = "x" * 100
+    vocabulary = count_tokens(docs_of(spark, [f"a a {long}"]))
+    docs = spark.createDataFrame([(None, f"a {long} new"), (1, "")] * 2, "doc_id long, text string")
+    scored = score_tokens(docs, vocabulary, broadcast_words).orderBy("doc_id")
+    assert list(map(tuple, scored.collect())) == [
+        *[(None, 4, 3, 4, pytest.approx(math.log10(3 * 2 * 1 * 2 / 8**4)))] * 2,
+        *[(1, 1, 1, 4, pytest.approx(math.log10(2 / 8)))] * 2,
+    ]
+
+
+def test_lists_of_tokens_stay_out_of_the_unigram_join(spark):
+    docs = docs_of(spark, ["a b"])
+    plan = score_tokens(docs, count_tokens(docs))._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.child()
+    assert "array" not in plan.schema().catalogString()
+
+
 def test_odd_rows_get_finite_scores(spark, odd_corpus):
     scores = rows(queries.language_model_scores(spark, odd_corpus).select("score"))
     assert len(scores) == 14 and all(-math.inf < score < 0 for (score,) in scores)
